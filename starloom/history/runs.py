@@ -18,8 +18,12 @@ def in_run_order() -> WindowSpec:
 
 
 def each_run(extracts: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """Each run's number and its state of the table, oldest first."""
-    for number in sorted(row[RUN] for row in extracts.select(RUN).distinct().collect()):
+    """Each run's number and its state of the table, oldest first.
+
+    Extracts without any rows are one empty run, so that a job still creates its table.
+    """
+    numbers = sorted(row[RUN] for row in extracts.select(RUN).distinct().collect())
+    for number in numbers or [0]:
         yield number, extracts.where(F.col(RUN) == number).drop(RUN)
 
 
