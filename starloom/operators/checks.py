@@ -77,6 +77,35 @@ def check_report(relations: Mapping[str, DataFrame], checks: Sequence[Check]) ->
     return reduce(DataFrame.unionByName, reports).withColumn("status", status)
 
 
+def foreign_key_report(name: str, fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Per key column of a fact: its rows, those with a null key, and those its dimension lacks.
+
+    The keys must have one type. Fact and dimension keys are counted side by side instead of
+    joined, so the fact is scanned once and a hot key shrinks before the shuffle.
+    """
+    keys = list(dimensions)
+    uses = fact.unpivot([], keys, "column_name", "key").withColumn("in_fact", F.lit(True))
+    # Each column also gets a null key, so that it is reported even if all its tables are empty.
+    columns = fact.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(keys)), F.lit(None))
+    known = reduce(
+        DataFrame.union, [rows.select(F.lit(key), key) for key, rows in dimensions.items()], columns
+    )
+    per_key = (
+        uses.union(known.withColumn("in_fact", F.lit(False)))
+        .groupBy("column_name", "key")
+        .agg(F.count_if("in_fact").alias("uses"), F.bool_and("in_fact").alias("is_unknown"))
+    )
+    uses_if = {"null_rows": F.col("key").isNull(), "orphan_rows": F.col("is_unknown")}
+    return (
+        per_key.groupBy("column_name")
+        .agg(
+            F.sum("uses").alias("fact_rows"),
+            *[F.sum(F.col("uses") * test.cast("int")).alias(n) for n, test in uses_if.items()],
+        )
+        .select(F.lit(name).alias("relation"), "*")
+    )
+
+
 def _count_failures(rows: DataFrame, offences: Mapping[Check, Column]) -> DataFrame:
     results = [
         F.struct(

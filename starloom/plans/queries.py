@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans import build, orders, trips
-from starloom.plans.staged import read_clean_trips, read_delivered_orders
+from starloom.plans.staged import read_clean_trips, read_delivered_orders, read_order_fact
 from starloom.schemas import RAW_ORDERS, RAW_TRIPS, TAXI_ZONES
 from starloom.sources.tables import read_source
 from starloom.storage.warehouse import Warehouse, publish_view
@@ -103,10 +103,7 @@ def product_dimension(
 
 def order_fact(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The delivered order rows, linked to the customer, product and date dimensions."""
-    delivered = read_delivered_orders(spark, source_dir)
-    customers, products = orders.customer_dimension(delivered), orders.product_dimension(delivered)
-    fact = orders.order_fact(delivered, customers, products)
-    return Warehouse(spark, warehouse_dir).store("order_fact", fact)
+    return Warehouse(spark, warehouse_dir).store("order_fact", read_order_fact(spark, source_dir))
 
 
 def order_grain_fact(

@@ -1,18 +1,26 @@
-"""The two staged relations that most queries start from, read from a folder of source tables."""
+"""The relations that most queries start from, derived from a folder of source tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans.orders import delivered_orders
-from starloom.plans.trips import clean_trips
+from starloom.plans import orders, trips
 from starloom.schemas import RAW_ORDERS, RAW_TRIPS
 from starloom.sources.tables import read_source
 
 
 def read_clean_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    return clean_trips(read_source(spark, source_dir, RAW_TRIPS))
+    """The valid trips with their tip percentage."""
+    return trips.clean_trips(read_source(spark, source_dir, RAW_TRIPS))
 
 
 def read_delivered_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return delivered_orders(read_source(spark, source_dir, RAW_ORDERS))
+    """The delivered, paid order rows with their order value."""
+    return orders.delivered_orders(read_source(spark, source_dir, RAW_ORDERS))
+
+
+def read_order_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order fact, without storing it or its dimensions."""
+    delivered = read_delivered_orders(spark, source_dir)
+    customers, products = orders.customer_dimension(delivered), orders.product_dimension(delivered)
+    return orders.order_fact(delivered, customers, products)

@@ -76,9 +76,9 @@ def describe_deliveries(
 
 
 def parts_of(spark: SparkSession, entry: files.Entry) -> tuple[str, ...]:
-    """The files that make up an inbox entry."""
+    """The files that make up an inbox entry, without those of no bytes."""
     parts = files.list_folder(spark, entry.location) if entry.is_folder else [entry]
-    return tuple(part.location for part in parts if not part.is_folder)
+    return tuple(part.location for part in parts if part.size and not part.is_folder)
 
 
 def delivery_table(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame:

@@ -21,6 +21,7 @@ class Entry:
     name: str
     location: str
     is_folder: bool
+    size: int
     modified_at: datetime
 
 
@@ -73,4 +74,6 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None
 def _entry(status: JavaObject) -> Entry:
     path = status.getPath()
     modified_at = datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime())
-    return Entry(path.getName(), path.toString(), status.isDirectory(), modified_at)
+    return Entry(
+        path.getName(), path.toString(), status.isDirectory(), status.getLen(), modified_at
+    )
