@@ -38,15 +38,15 @@ def row_count_gate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def trip_load_counters(spark: SparkSession, source_dir: str) -> DataFrame:
     """A dry run of the load: each delivery's records read, rejected, inserted and ignored."""
-    gated, offered = _offers(spark, source_dir)
-    inserted = records.new_trips(offered, read_source(spark, source_dir, RAW_TRIPS))
+    gated, parsed = _gate_archive(spark, source_dir)
+    inserted = records.new_trips(gated, parsed, read_source(spark, source_dir, RAW_TRIPS))
     return records.load_counters(gated, inserted).drop("file_name", "run_date", "arrived_at")
 
 
 def conflicting_resends(spark: SparkSession, source_dir: str) -> DataFrame:
     """The re-sent trips that the load ignores although they differ from the trip it keeps."""
-    _, offered = _offers(spark, source_dir)
-    return records.conflicting_resends(offered, read_source(spark, source_dir, RAW_TRIPS))
+    gated, parsed = _gate_archive(spark, source_dir)
+    return records.conflicting_resends(gated, parsed, read_source(spark, source_dir, RAW_TRIPS))
 
 
 def run_log_append(
@@ -74,8 +74,7 @@ def _parse_archive(spark: SparkSession, source_dir: str) -> tuple[DataFrame, Dat
     return files, records.parse_records(archived_records(files, lines, records.TRIP_FIELDS))
 
 
-def _offers(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+def _gate_archive(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     files, parsed = _parse_archive(spark, source_dir)
     parsed = materialize(parsed)
-    gated = records.gate_deliveries(files, parsed, records.DELIVERY_RULE)
-    return gated, records.offered_trips(gated, parsed)
+    return materialize(records.gate_deliveries(files, parsed, records.DELIVERY_RULE)), parsed

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.amounts import or_zero
@@ -17,10 +17,10 @@ from starloom.functions.dates import duration_minutes
 from starloom.functions.parsing import parse_as
 from starloom.ingest.run_log import LOADED, SKIPPED
 from starloom.operators.checks import SizeRule
-from starloom.operators.increments import absent_from, first_per_key
-from starloom.operators.joins import lookup, semi_join
+from starloom.operators.increments import rows_to_insert
+from starloom.operators.joins import lookup, narrowed_to
 from starloom.operators.projection import select_once
-from starloom.schemas import RAW_TRIPS, TRIP_RECORD
+from starloom.schemas import TRIP_RECORD
 from starloom.storage.scratch import materialize
 
 TRIP_FIELDS = TRIP_RECORD.fieldNames()
@@ -103,33 +103,23 @@ def gate_deliveries(files: DataFrame, parsed: DataFrame, rule: SizeRule) -> Data
         F.count("*").alias("records"), F.count("bad_field").alias("bad_records")
     )
     admitted = rule.admits(or_zero("records"))
-    return materialize(
-        files.join(counts, "file_id", "left").select(
-            "file_id",
-            "file_name",
-            "run_date",
-            "arrived_at",
-            F.when(admitted, LOADED).otherwise(SKIPPED).alias("status"),
-            or_zero("records").alias("rows_read"),
-            or_zero(F.when(admitted, F.col("records") - F.col("bad_records"))).alias(
-                "rows_accepted"
-            ),
-            or_zero(F.when(admitted, F.col("bad_records"))).alias("rows_rejected"),
-        )
-    )
-
-
-def offered_trips(gated: DataFrame, parsed: DataFrame) -> DataFrame:
-    """The accepted records of the deliveries that pass the gate, stamped with their arrival."""
-    arrivals = gated.where(F.col("status") == LOADED).select(
-        "file_id", "file_name", F.col("arrived_at").alias("loaded_at")
+    accepted = F.when(admitted, F.col("records") - F.col("bad_records"))
+    return files.join(counts, "file_id", "left").select(
+        "file_id",
+        "file_name",
+        "run_date",
+        "arrived_at",
+        F.when(admitted, LOADED).otherwise(SKIPPED).alias("status"),
+        or_zero("records").alias("rows_read"),
+        or_zero(accepted).alias("rows_accepted"),
+        or_zero(F.when(admitted, F.col("bad_records"))).alias("rows_rejected"),
     )
-    return lookup(accepted_records(parsed), arrivals, ["file_id"], "inner")
 
 
-def new_trips(offered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The first record of each trip that is not stored yet."""
-    return absent_from(_first_offers(offered), stored, ["trip_id"])
+def new_trips(gated: DataFrame, parsed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The first accepted record of each trip that is not stored yet."""
+    known = narrowed_to(stored, parsed, ["trip_id"])
+    return rows_to_insert(_offers(gated, parsed), known, ["trip_id"], _arrival_order())
 
 
 def load_counters(gated: DataFrame, inserted: DataFrame) -> DataFrame:
@@ -142,19 +132,27 @@ def load_counters(gated: DataFrame, inserted: DataFrame) -> DataFrame:
     )
 
 
-def conflicting_resends(offered: DataFrame, stored: DataFrame) -> DataFrame:
+def conflicting_resends(gated: DataFrame, parsed: DataFrame, stored: DataFrame) -> DataFrame:
     """The ignored records whose values differ from the trip that is kept: maybe lost corrections.
 
-    A winning record equals itself, so it needs no special treatment.
+    Only trips that are stored or offered twice are looked at. A winning record equals itself, so
+    it needs no special treatment.
     """
     compared = [name for name in TRIP_FIELDS if name != "trip_id"]
     values = F.struct(*compared)
-    first = _first_offers(offered)
-    known = semi_join(stored, first, ["trip_id"]).select("trip_id", values.alias("stored"))
-    winners = first.join(known, "trip_id", "left").select(
-        "trip_id",
-        F.when(F.col("stored").isNull(), "file").otherwise("stored").alias("winner"),
-        F.coalesce("stored", values).alias("kept"),
+    offered = _offers(gated, parsed)
+    known = narrowed_to(stored, parsed, ["trip_id"]).select("trip_id", values.alias("stored"))
+    is_stored = F.col("stored").isNotNull()
+    winners = (
+        offered.groupBy("trip_id")
+        .agg(F.min_by(values, _arrival_order()).alias("first"), F.count("*").alias("offers"))
+        .join(known, "trip_id", "left")
+        .where(is_stored | (F.col("offers") > 1))
+        .select(
+            "trip_id",
+            F.when(is_stored, "stored").otherwise("file").alias("winner"),
+            F.coalesce("stored", "first").alias("kept"),
+        )
     )
     changed_fields = differing_fields(F.col("kept"), values, compared).alias("changed_fields")
     return (
@@ -164,6 +162,13 @@ def conflicting_resends(offered: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _first_offers(offered: DataFrame) -> DataFrame:
-    arrival_order = F.struct("loaded_at", "file_id", "line_no")
-    return materialize(first_per_key(offered, ["trip_id"], arrival_order))
+def _offers(gated: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The accepted records of the deliveries that pass the gate, stamped with their arrival."""
+    arrivals = gated.where(F.col("status") == LOADED).select(
+        "file_id", "file_name", F.col("arrived_at").alias("loaded_at")
+    )
+    return lookup(accepted_records(parsed), arrivals, ["file_id"], "inner")
+
+
+def _arrival_order() -> Column:
+    return F.struct("loaded_at", "file_id", "line_no")

@@ -1,26 +1,27 @@
 """Trip duration from what is known at pickup: the distance, the hour and the day of the week.
 
 Traffic multiplies a ride's time, and longer rides use faster roads. So the logarithm of the
-duration is modelled as a curve in the logarithm of the distance, plus a term per hour and day.
+duration is modelled as a parabola in the logarithm of the distance, plus a term per hour and day.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.amounts import clamp
 from starloom.functions.dates import day_of_week, wall_clock
 from starloom.learning.tariff import MAX_PLAUSIBLE_MILES, PLAUSIBLE_MINUTES
-from starloom.storage.scratch import materialize, scratch_scope
 
-# City traffic, assumed when there is nothing to learn from.
+# City traffic, assumed as far as the trips do not say otherwise.
 DEFAULT_MINUTES_PER_MILE = 5.0
 
+# Where each kind of term lies among the model's coefficients.
+_CURVE, _HOURS, _WEEKDAYS = slice(0, 3), slice(3, 27), slice(27, 34)
+
 # In the second fit, a trip counts half if the first one missed its log duration by this much.
 _OUTLIER_SCALE = 0.5
 _SHORTEST_MILES = 0.05
@@ -34,40 +35,47 @@ def predict_durations(trips: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def fit_duration(trips: DataFrame) -> Column:
-    """Fit on the trips with a plausible duration; return the prediction as a plain expression."""
-    log_miles = F.log(clamp(F.col("trip_distance"), _SHORTEST_MILES, MAX_PLAUSIBLE_MILES))
-    hour, weekday = F.hour("pickup_datetime"), day_of_week("pickup_datetime")
-    labelled = trips.where(F.col("trip_duration_min").between(*PLAUSIBLE_MINUTES)).select(
-        log_miles.alias("log_miles"),
-        hour.alias("hour"),
-        weekday.alias("weekday"),
-        F.log("trip_duration_min").alias("label"),
-    )
-    with scratch_scope():
-        cases = materialize(labelled.dropna().groupBy(*labelled.columns).count())
-        if cases.isEmpty():
-            return clamp(F.col("trip_distance") * DEFAULT_MINUTES_PER_MILE, *PLAUSIBLE_MINUTES)
-        rough = _least_squares(cases, F.col("count"))
-        miss = F.col("label") - _log_minutes(rough, cases.log_miles, cases.hour, cases.weekday)
-        robust = _least_squares(cases, F.col("count") / (1 + (miss / _OUTLIER_SCALE) ** 2))
-    return clamp(F.exp(_log_minutes(robust, log_miles, hour, weekday)), *PLAUSIBLE_MINUTES)
-
-
-def _least_squares(cases: DataFrame, weight: Column) -> list[float]:
-    """The intercept, two terms for the distance, 24 for the hours and 7 for the weekdays."""
-    indicators = [cases.hour == hour for hour in range(24)]
-    indicators += [cases.weekday == weekday for weekday in range(7)]
-    features = F.concat(
-        F.array(cases.log_miles, cases.log_miles**2), F.array(*indicators).cast("array<double>")
+    """Fit on the clean trips with a plausible duration; return the prediction as an expression."""
+    labelled = trips.where(
+        F.col("trip_duration_min").between(*PLAUSIBLE_MINUTES) & F.col("pickup_datetime").isNotNull()
     )
-    # The indicators add up to the intercept; a trace of ridge penalty settles that ambiguity.
-    model = LinearRegression(solver="normal", weightCol="weight", regParam=1e-4).fit(
-        cases.select(array_to_vector(features).alias("features"), "label", weight.alias("weight"))
+    rough = _least_squares(labelled, F.lit(1.0))
+    miss = (F.log("trip_duration_min") - _log_minutes(rough)) / _OUTLIER_SCALE
+    robust = _least_squares(labelled, 1 / (1 + miss * miss))
+    return clamp(F.exp(_log_minutes(robust)), *PLAUSIBLE_MINUTES)
+
+
+def _least_squares(labelled: DataFrame, weight: Column) -> np.ndarray:
+    """A weighted ridge fit. Spark sums the normal equations per hour of the week, in 168 rows."""
+    powers = [F.col("weight")]
+    for _ in range(4):
+        powers.append(powers[-1] * F.col("log_miles"))
+    slots = (
+        labelled.withColumns({"weight": weight, "log_miles": _log_miles()})
+        .groupBy(F.hour("pickup_datetime"), day_of_week("pickup_datetime"))
+        .agg(
+            F.array(*map(F.sum, powers)),
+            F.array(*[F.sum(power * F.log("trip_duration_min")) for power in powers[:3]]),
+        )
     )
-    return [model.intercept, *model.coefficients.toArray().tolist()]
+    # The default pace counts like one trip per coefficient. That settles hours without trips.
+    normal, target = np.eye(_WEEKDAYS.stop), np.zeros(_WEEKDAYS.stop)
+    target[_CURVE] = np.log(DEFAULT_MINUTES_PER_MILE), 1, 0
+    for hour, weekday, moments, label_moments in slots.collect():
+        # Within a slot, the terms of its hour and weekday are constants like the intercept.
+        terms = np.eye(_WEEKDAYS.stop, 3)
+        terms[_HOURS][hour, 0] = terms[_WEEKDAYS][weekday, 0] = 1
+        normal += terms @ np.array([moments[row : row + 3] for row in range(3)]) @ terms.T
+        target += terms @ label_moments
+    return np.linalg.solve(normal, target)
+
+
+def _log_miles() -> Column:
+    return F.log(clamp(F.col("trip_distance").cast("double"), _SHORTEST_MILES, MAX_PLAUSIBLE_MILES))
 
 
-def _log_minutes(terms: list[float], log_miles: Column, hour: Column, weekday: Column) -> Column:
-    intercept, slope, bend, *effects = terms
-    by_hour, by_weekday = F.get(F.lit(effects[:24]), hour), F.get(F.lit(effects[24:]), weekday)
-    return intercept + (slope + bend * log_miles) * log_miles + by_hour + by_weekday
+def _log_minutes(coefficients: np.ndarray) -> Column:
+    intercept, slope, bend = coefficients[_CURVE].tolist()
+    by_hour = F.get(F.lit(coefficients[_HOURS].tolist()), F.hour("pickup_datetime"))
+    by_weekday = F.get(F.lit(coefficients[_WEEKDAYS].tolist()), day_of_week("pickup_datetime"))
+    return intercept + (slope + bend * _log_miles()) * _log_miles() + by_hour + by_weekday

@@ -48,23 +48,23 @@ def fit_huber(rows: DataFrame, label: str, features: Sequence[str]) -> HuberFit
     with scratch_scope():
         values = [F.col(name).cast("double") for name in (label, *features)]
         points = materialize(rows.groupBy(label, *features).count().select(*values, "count"))
-        origin = np.zeros(len(features) + 1)
-        trials = _evaluate(points, label, features, origin, [origin])
+        best = np.zeros(len(features) + 1)
+        trials = _evaluate(points, label, features, best, [best])
         if not trials:
             return None
-        best = trials[0]
+        sums = trials[0]
         for _ in range(MAX_PASSES):
-            start = np.array(best.coefficients)
-            safe, newton = _solve(best.reweighted, best.pull), _solve(best.curvature, best.pull)
-            steps = [safe, 2 * safe, 4 * safe, newton, newton / 2]
-            trials = _evaluate(points, label, features, start, [start + step for step in steps])
-            best = min(trials, key=lambda trial: trial.loss)
-            gap = best.loss - _lower_bound(trials[0])
-            if gap <= RELATIVE_TOLERANCE * best.loss + ABSOLUTE_TOLERANCE * best.rows:
+            safe, newton = _solve(sums.reweighted, sums.pull), _solve(sums.curvature, sums.pull)
+            candidates = [best + step for step in (safe, 2 * safe, newton, newton / 2)]
+            trials = _evaluate(points, label, features, best, candidates)
+            sums = min(trials, key=lambda trial: trial.loss)
+            best = candidates[sums.trial]
+            gap = sums.loss - _lower_bound(trials[0])
+            if gap <= RELATIVE_TOLERANCE * sums.loss + ABSOLUTE_TOLERANCE * sums.rows:
                 break
         else:
             log.warning("The fit of %s was not proven optimal in %d passes", label, MAX_PASSES)
-    return HuberFit(features, best.coefficients, best.rows, best.loss / best.rows)
+    return HuberFit(features, best.tolist(), sums.rows, sums.loss / sums.rows)
 
 
 def _evaluate(
@@ -95,7 +95,7 @@ def _evaluate(
         points.select("*", tried.alias("trial", "coefficients"))
         .withColumn("residual", F.col(label) - _linear(F.col("coefficients"), features))
         .withColumns({"weight": weight_of(residual), "dual": weight_of(start_residual) * residual})
-        .groupBy("trial", "coefficients")
+        .groupBy("trial")
         .agg(
             F.sum("count").alias("rows"),
             summed(F.when(is_near, residual * residual / 2).otherwise(F.abs(residual) - 0.5)).alias(

@@ -1,20 +1,27 @@
 """Connected components by repeated contraction.
 
-Every pass merges each node into the neighbour with the least hash. A fresh hash per pass shrinks
-any graph, even one long chain, by a constant factor in expectation, so the number of passes is
-logarithmic (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
+In each pass, tasks find the components within bounded chunks of the edges, and every node merges
+into the node of least hash that it met in one. A fresh hash per pass shrinks any graph, even one
+long chain, by a constant factor in expectation, so the number of passes is at most logarithmic
+(Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
 """
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import count, islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
 from starloom.storage.scratch import materialize
 
+# Arrow batches per chunk: a million edges at Spark's default batch size.
+_CHUNK_BATCHES = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges (`a`, `b`), each linked `node` and its `component`.
@@ -36,18 +43,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def group_linked(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def linked_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Give `nodes` (node, weight) the least node and the summed weight of their component.
 
     The new columns are `group_id` and `group_weight`. A node without edges is a group of its own.
     """
-    labelled = lookup(nodes, connected_components(edges), ["node"])
+    components = connected_components(edges)
     groups = (
-        labelled.where(F.col("component").isNotNull())
+        nodes.join(components, "node")
         .groupBy("component")
         .agg(F.min("node").alias("group_id"), F.sum("weight").alias("group_weight"))
     )
-    return lookup(labelled, materialize(groups), ["component"]).select(
+    members = lookup(components, materialize(groups), ["component"])
+    return nodes.join(members, "node", "left").select(
         *nodes.columns,
         F.coalesce("group_id", "node").alias("group_id"),
         F.coalesce("group_weight", "weight").alias("group_weight"),
@@ -60,13 +68,34 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    hash_a, hash_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
+    # Nested, so that it is shipped by value and executors need not have this package installed.
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _CHUNK_BATCHES)):
+            a, b, hash_a, hash_b = pa.Table.from_batches(chunk).columns
+            ends = pa.concat_arrays([*a.chunks, *b.chunks]).dictionary_encode()
+            codes = ends.indices.to_numpy()
+            hashes = np.empty(len(ends.dictionary), np.int64)
+            hashes[codes] = np.concatenate([hash_a, hash_b])
+
+            # Union-find on the nodes' ranks by hash: hook each root to a lesser one, then flatten.
+            by_hash = np.argsort(hashes)
+            links = np.argsort(by_hash)[codes].reshape(2, -1)
+            root = np.arange(len(hashes))
+            while links.size:
+                np.minimum.at(root, links.max(axis=0), links.min(axis=0))
+                while not np.array_equal(root, root[root]):
+                    root = root[root]
+                links = root[links]
+                links = links[:, links[0] != links[1]]
+
+            nodes = ends.dictionary.take(by_hash)
+            columns = [nodes, nodes.take(root), hashes[by_hash][root]]
+            yield pa.record_batch(columns, names=["node", "target", "target_hash"])
+
+    node_type = edges.schema["a"].dataType.simpleString()
     return (
-        edges.select(
-            F.explode(F.array("a", "b")).alias("node"),
-            F.when(hash_a <= hash_b, F.col("a")).otherwise(F.col("b")).alias("target"),
-            F.least(hash_a, hash_b).alias("target_hash"),
-        )
+        edges.select("a", "b", *[F.xxhash64(F.lit(seed), end) for end in ("a", "b")])
+        .mapInArrow(contract, f"node {node_type}, target {node_type}, target_hash long")
         .groupBy("node")
         .agg(F.min_by("target", "target_hash").alias("component"))
     )

@@ -8,28 +8,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_SETTING = "spark.starloom.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 # Keys with at least this share of the rows are salted, so there are at most a thousand of them.
 HOT_KEY_SHARE = 0.001
 
-_BYTES_PER_VALUE = 16
-
 
 def semi_join(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in `other`. Null equals null."""
-    return _filter_join(rows, other, keys, "left_semi")
+    return null_safe_join(rows, other.select(*keys), keys, "left_semi")
 
 
 def anti_join(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys do not occur in `other`. Null equals null."""
-    return _filter_join(rows, other, keys, "left_anti")
+    return null_safe_join(rows, other.select(*keys), keys, "left_anti")
 
 
 def null_safe_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """An inner or left join on equally named keys, in which null equals null."""
+    """A join on equally named keys in which null equals null. The keys are those of `rows`."""
     renamed = {key: f"_other_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(name)) for key, name in renamed.items()]
     return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
@@ -38,20 +36,34 @@ def null_safe_join(
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join (left or inner) many rows, perhaps mostly of one key, to a table with few rows per key.
 
-    The table is measured, so it should be stored or materialized. If it is small it is broadcast
-    and the rows are not shuffled at all. Otherwise the rows of each hot key, null included, are
-    spread over all partitions. Null keys match nothing.
+    The table should be stored or materialized, so that its size is known. If it is small it is
+    broadcast and the rows are not shuffled at all. Otherwise the rows of each hot key, null
+    included, are spread over all partitions. Null keys match nothing.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return _salted_join(rows, table, keys, how)
 
 
+def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the rows of a large table that match a stored batch, ahead of a join with it.
+
+    If the batch's keys can be broadcast, the rest of the table is dropped as it is scanned and so
+    never reaches the join's shuffle.
+    """
+    wanted = batch.select(*keys)
+    return semi_join(table, F.broadcast(wanted), keys) if fits_broadcast(wanted) else table
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's uncompressed size is within the session's broadcast limit."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_VALUE * len(table.columns)
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) < limit
+    """Whether the table's size is below the session's broadcast limit."""
+    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES))
+    return size_in_bytes(table) < int(limit)
+
+
+def size_in_bytes(table: DataFrame) -> int:
+    """The size that Spark plans with, which for stored rows is the size of their files."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -65,7 +77,3 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     repeated = table.withColumn("_salt", F.explode(copies))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
-
-
-def _filter_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    return null_safe_join(rows, other.select(*keys), keys, how)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.components import group_linked
+from starloom.operators.components import linked_groups
 from starloom.operators.joins import lookup
 from starloom.operators.windows import SlicedWindow, running_min
 from starloom.storage.scratch import materialize
@@ -42,7 +42,7 @@ def chain_clusters(points: DataFrame, planes: Sequence[str], step: int) -> DataF
     )
     borders = materialize(_borders(cells, planes, step))
     links = _crossed_borders(lookup(placed, borders, cell, "inner"))
-    clustered = group_linked(cells, links).where(F.col("group_weight") > 1)
+    clustered = linked_groups(cells, links).where(F.col("group_weight") > 1)
     return lookup(placed, materialize(clustered), cell, "inner").select(
         "id", F.col("group_id").alias("cluster_id"), F.col("group_weight").alias("cluster_size")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.amounts import ratio
-from starloom.operators.components import group_linked
+from starloom.operators.components import linked_groups
 from starloom.operators.cooccurrence import repeated_pairs
 from starloom.operators.joins import lookup, null_safe_join
 from starloom.plans.orders import CATEGORY
@@ -56,7 +56,7 @@ def families(orders: DataFrame, min_percent: int = 2) -> DataFrame:
     is_regular = F.col("shared") * 100 >= F.greatest("orders_a", "orders_b") * min_percent
     links = _pairs(entries, products).where(is_regular)
     nodes = products.select(F.col("item").alias("node"), F.lit(1).alias("weight"))
-    return group_linked(nodes, links).select(
+    return linked_groups(nodes, links).select(
         F.col("node").alias("product_id"),
         F.col("group_id").alias("family_id"),
         F.col("group_weight").alias("family_size"),

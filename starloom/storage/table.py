@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from uuid import uuid4
 
@@ -18,9 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.operators.joins import anti_join, semi_join
+from starloom.operators.joins import anti_join, semi_join, size_in_bytes
 from starloom.storage import files
 
+# A merge rewrites a table below this size whole, which also keeps it from splintering into files.
+SMALL_TABLE_BYTES = 8 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -53,9 +57,6 @@ class Table:
     def exists(self) -> bool:
         return self._has_version(1)
 
-    def has_applied(self, batch: Batch | None) -> bool:
-        return self._current().includes(batch)
-
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
         current = self._current()
@@ -82,6 +83,16 @@ class Table:
             schema = _widened(current.schema, rows.schema)
             self._commit(current, schema, [*current.paths, self._write(rows)], batch)
 
+    @contextmanager
+    def appending(self, rows: DataFrame, batch: Batch | None = None) -> Iterator[DataFrame]:
+        """Write the rows and yield them as written. They are added if the block succeeds."""
+        current = self._current()
+        schema = _widened(current.schema, rows.schema)
+        added = self._write(rows)
+        yield self._scan(rows.schema, [added])
+        if not current.includes(batch):
+            self._commit(current, schema, [*current.paths, added], batch)
+
     def merge(
         self,
         rows: DataFrame,
@@ -130,6 +141,8 @@ class Table:
     def _paths_without(self, version: _Version, outdated: DataFrame) -> list[str]:
         keys = outdated.columns
         stored = self._scan(version.schema, version.paths)
+        if size_in_bytes(stored) < SMALL_TABLE_BYTES:
+            return [self._write(anti_join(stored, outdated, keys).coalesce(1))]
         located = stored.select(*keys, F.col("_metadata.file_path").alias("_file"))
         hits = semi_join(located, outdated, keys).select("_file").distinct().collect()
         touched = {_relative(hit["_file"]) for hit in hits}

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.amounts import total
 from starloom.functions.dates import month_start
-from starloom.operators.increments import absent_from
-from starloom.operators.joins import semi_join
+from starloom.operators.joins import anti_join, narrowed_to, semi_join
 from starloom.plans.orders import (
     CATEGORY,
     CUSTOMER_COLUMNS,
@@ -69,4 +68,5 @@ def category_revenue_job(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
 def _unseen(rows: DataFrame, table: Table) -> DataFrame:
     if not table.exists():
         return rows.distinct()
-    return absent_from(materialize(rows.distinct()), table.read(), rows.columns)
+    batch = materialize(rows.distinct())
+    return anti_join(batch, narrowed_to(table.read(), batch, rows.columns), rows.columns)

@@ -13,7 +13,8 @@ from starloom.history.incremental import fact_rows
 from starloom.history.runs import RUN
 from starloom.history.snapshots import snapshot_extracts
 from starloom.operators.checks import FreshnessLimits, any_negative
-from starloom.operators.increments import last_per_key, superseding
+from starloom.operators.increments import rows_to_upsert
+from starloom.operators.joins import narrowed_to
 from starloom.plans import trips
 from starloom.quality.loads import TRIP_FRESHNESS
 from starloom.storage.scratch import materialize
@@ -120,10 +121,11 @@ def upsert_job(warehouse: Warehouse, extracts: DataFrame) -> StreamJob:
     recency = F.struct("loaded_at", F.bitwise_not(RUN).alias("reversed_run"))
 
     def upsert(rows: DataFrame, batch: Batch) -> None:
-        latest = last_per_key(rows, ["trip_id"], recency)
+        stored = table.read_or_empty(rows.schema)
         if table.exists():
-            latest = superseding(materialize(latest), table.read(), ["trip_id"], recency)
-        table.merge(latest, ["trip_id"], batch=batch)
+            rows = materialize(rows)
+            stored = narrowed_to(stored, rows, ["trip_id"])
+        table.merge(rows_to_upsert(rows, stored, ["trip_id"], recency), ["trip_id"], batch=batch)
 
     return StreamJob(warehouse, LATEST_TRIP_FACT, fact_rows(extracts, RUN), upsert)
 
