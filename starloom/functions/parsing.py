@@ -55,15 +55,15 @@ def parse_as(text: Column, data_type: DataType) -> Column:
 
 
 def split_csv(line: Column) -> Column:
-    """The fields of a CSV line as an array, still in their quotes.
+    """The fields of a CSV line as an array, without their quotes.
 
     `from_csv` needs the number of fields beforehand, which differs from file to file.
     """
-    quote_aware = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD))
-    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
+    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD))
+    unquoted = F.transform(quoted_fields, _unquote)
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
-def unquote_csv(field: Column) -> Column:
-    """The text of a field from `split_csv`; null if it is empty."""
+def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.like('"%"'), inner).otherwise(field)
+    return F.when(field.like('"%"'), inner).otherwise(field)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from starloom.functions.amounts import or_zero
-from starloom.functions.parsing import split_csv, unquote_csv
+from starloom.functions.parsing import split_csv
 from starloom.operators.joins import lookup
 from starloom.schemas import TRIP_FILES
 from starloom.sources.tables import inline_table
@@ -172,14 +172,13 @@ def _describe_splits(lines: DataFrame, parts: DataFrame) -> DataFrame:
 
 def _with_field_positions(headers: DataFrame, names: Sequence[str]) -> DataFrame:
     """Replace `header_line` by each name's index in it; the last one if a name comes twice."""
-    columns = F.transform(split_csv(F.col("header_line")), unquote_csv)
 
     def position(name: Column) -> Column:
         from_end = F.array_position(F.reverse("header"), name)
         return F.when(from_end > 0, F.size("header") - from_end).cast("int")
 
     return (
-        headers.withColumn("header", columns)
+        headers.withColumn("header", split_csv(F.col("header_line")))
         .withColumn("positions", F.transform(F.lit(list(names)), position))
         .drop("header", "header_line")
     )
@@ -187,10 +186,9 @@ def _with_field_positions(headers: DataFrame, names: Sequence[str]) -> DataFrame
 
 def _named_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     origin = ["file_id", "line_no", "line_text"]
-    positions = F.col("positions")
+    fields = {name: F.get("fields", F.col("positions")[i]) for i, name in enumerate(names)}
     return (
         lines.where(is_record())
-        .select(*origin, positions, split_csv(F.col("line_text")).alias("fields"))
-        .select(*origin, *[F.get("fields", positions[i]).alias(n) for i, n in enumerate(names)])
-        .select(*origin, *[unquote_csv(F.col(name)).alias(name) for name in names])
+        .select(*origin, "positions", split_csv(F.col("line_text")).alias("fields"))
+        .select(*origin, *[F.nullif(text, F.lit("")).alias(name) for name, text in fields.items()])
     )

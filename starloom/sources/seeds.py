@@ -21,9 +21,9 @@ def read_csv(
     )
 
 
-def read_seed(
-    spark: SparkSession, location: str, source: Source, line_break: str = "\n"
-) -> DataFrame:
+def read_seed(spark: SparkSession, location: str, source: Source) -> DataFrame:
     """A seed's declared columns, found by name and given their types. A bad record is an error."""
-    text = read_csv(spark, location, multiline=True, line_break=line_break)
+    text = read_csv(spark, location, multiline=True, line_break="\n")
+    if any(name.endswith("\r") for name in text.columns):
+        text = read_csv(spark, location, multiline=True, line_break="\r\n")
     return conform(text, source).select(*source.columns)

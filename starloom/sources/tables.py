@@ -11,10 +11,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starloom.schemas import Source
+from starloom.storage.table import Table
 
 
 def read_source(spark: SparkSession, source_dir: str, source: Source) -> DataFrame:
-    """Read `<source_dir>/<name>.parquet`, which may be a file or a folder."""
+    """Read the file or folder `<source_dir>/<name>.parquet`.
+
+    `source_dir` may also be a warehouse into which the source was loaded or extracted.
+    """
+    loaded = Table(spark, f"{source_dir}/{source.name}")
+    if loaded.exists():
+        return conform(loaded.read(), source)
     return read_location(spark, f"{source_dir}/{source.name}.parquet", source)
 
 
