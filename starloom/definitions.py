@@ -12,6 +12,11 @@ from string import Template
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def has_definition(name: str) -> bool:
+    """Whether SQL can state the result of this query."""
+    return name in _FILES
+
+
 def sql_definition(name: str) -> str:
     """The self-contained SQL text of one definition."""
     return expand(_FILES[name].read_text(encoding="utf-8"))

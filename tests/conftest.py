@@ -9,9 +9,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from starloom.operators.joins import BROADCAST_LIMIT_SETTING
 from starloom.storage.warehouse import Warehouse
-from tests.support.sessions import local_session, settings
+from tests.support.awkward import write_awkward_tables, write_empty_tables
+from tests.support.sessions import AS_IF_LARGE, local_session, settings
 
 
 @pytest.fixture(scope="session")
@@ -20,8 +20,27 @@ def spark() -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_tables() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def larger_sample_tables() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    write_empty_tables(folder)
+    return str(folder)
 
 
 @pytest.fixture
@@ -31,13 +50,5 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Plan as for large data: nothing is small enough to broadcast, and partitions stay apart."""
-    with settings(
-        spark,
-        {
-            BROADCAST_LIMIT_SETTING: "0",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        },
-    ):
+    with settings(spark, AS_IF_LARGE):
         yield

@@ -9,6 +9,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from starloom.definitions import expand
+
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
@@ -21,6 +23,12 @@ def connect(source_dir: Path | str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def run_sql(sql: str, source_dir: Path | str) -> list[tuple]:
+    """The rows of a query over the folder's tables, which may use the library's definitions."""
+    with connect(source_dir) as connection:
+        return connection.sql(expand(sql)).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, source_dir: Path | str) -> None:
     """The result has the columns, types and rows of the SQL, in any row order."""
     with connect(source_dir) as connection:

@@ -7,8 +7,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from starloom.operators.joins import BROADCAST_LIMIT_SETTING
 from starloom.session import build_session
 
+# Plan as for large data: nothing is small enough to broadcast, and partitions stay apart.
+AS_IF_LARGE = {
+    BROADCAST_LIMIT_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def local_session() -> SparkSession:
     """A session in a zone with daylight saving, so that any reliance on the zone shows."""
