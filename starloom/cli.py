@@ -149,7 +149,7 @@ def _audit_keys(spark: SparkSession, options: Namespace) -> None:
 
 
 def _freshness(spark: SparkSession, options: Namespace) -> None:
-    """Judge the age of the newest loaded trip; fail above the error limit."""
+    """Check the age of the newest loaded trip; fail above the error limit."""
     limits = FreshnessLimits(options.warn_hours, options.error_hours)
     verdict = freshness(_raw_trips(spark, options), _now(options), limits).first()
     _print([verdict])
@@ -160,14 +160,15 @@ def _freshness(spark: SparkSession, options: Namespace) -> None:
 def _log_run(spark: SparkSession, options: Namespace) -> None:
     """Append one row to the run log."""
     now = _now(options)
-    log_run(Warehouse(spark, options.warehouse), options.run_date or now.date(), options.status, now)
+    run_date = options.run_date or now.date()
+    log_run(Warehouse(spark, options.warehouse), run_date, options.status, now)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a table current from the files that arrive in a source table's folder."""
     make_job, source = STREAMS[options.stream]
-    job = make_job(Warehouse(spark, options.warehouse), stream_source(spark, options.source, source))
-    job.start(options.every).awaitTermination()
+    arriving = stream_source(spark, options.source, source)
+    make_job(Warehouse(spark, options.warehouse), arriving).start(options.every).awaitTermination()
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:

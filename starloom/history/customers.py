@@ -28,7 +28,8 @@ def location_history(orders: DataFrame) -> DataFrame:
     timeline = SlicedWindow(["customer_id"], ["valid_from"])
     compared = timeline.apply(timeline.slice(sightings), previous=lag(F.col("location")))
     moves = compared.where(~F.col("location").eqNullSafe(F.col("previous")))
-    return timeline.apply(moves, version_no=row_number(), valid_to=lead(F.col("valid_from"))).select(
+    versions = timeline.apply(moves, version_no=row_number(), valid_to=lead(F.col("valid_from")))
+    return versions.select(
         "customer_id",
         F.col("version_no").cast("int"),
         "location.customer_state",

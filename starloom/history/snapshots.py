@@ -27,7 +27,9 @@ def snapshot_trips(warehouse: Warehouse, raw: DataFrame) -> None:
     snapshot_extracts(warehouse, raw.withColumn(RUN, F.lit(1)))
 
 
-def snapshot_extracts(warehouse: Warehouse, extracts: DataFrame, batch: Batch | None = None) -> None:
+def snapshot_extracts(
+    warehouse: Warehouse, extracts: DataFrame, batch: Batch | None = None
+) -> None:
     """Any number of whole runs in one pass, with the same outcome as one after the other."""
     table = warehouse.table(TRIP_HISTORY)
     history = table.read() if table.exists() else None

@@ -36,6 +36,12 @@ def row_count_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     return records.gate_outcomes(files, _record_lines(spark, source_dir), records.SIZE_RULES)
 
 
+def delivery_header_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The deliveries whose header lacks, adds or reorders columns, and the records affected."""
+    files = read_source(spark, source_dir, TRIP_FILES)
+    return records.header_drift(files, _record_lines(spark, source_dir))
+
+
 def trip_load_counters(spark: SparkSession, source_dir: str) -> DataFrame:
     """A dry run of the load: each delivery's records read, rejected, inserted and ignored."""
     gated, parsed = _gate_archive(spark, source_dir)

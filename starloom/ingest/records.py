@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starloom.functions.amounts import or_zero
 from starloom.functions.comparisons import differing_fields
 from starloom.functions.dates import duration_minutes
-from starloom.functions.parsing import parse_as
+from starloom.functions.parsing import parse_as, split_csv
 from starloom.ingest.run_log import LOADED, SKIPPED
 from starloom.operators.checks import SizeRule
 from starloom.operators.increments import rows_to_insert
@@ -81,6 +81,27 @@ def rejected_records(parsed: DataFrame) -> DataFrame:
     )
 
 
+def header_drift(files: DataFrame, records: DataFrame) -> DataFrame:
+    """The deliveries whose header is not the usual one, and how many records each affects.
+
+    Extra and reordered columns load unnoticed; a missing one has every record rejected.
+    """
+    expected, header = F.lit(TRIP_FIELDS), F.col("header")
+    in_file_order = F.array_intersect(header, expected)
+    return (
+        files.select("file_id", split_csv(F.col("header_line")).alias("header"))
+        .where(header != expected)
+        .join(records.groupBy("file_id").count(), "file_id", "left")
+        .select(
+            "file_id",
+            F.array_join(F.array_except(expected, header), ",").alias("missing_fields"),
+            F.array_join(F.array_except(header, expected), ",").alias("extra_fields"),
+            (in_file_order != F.array_intersect(expected, header)).alias("is_reordered"),
+            or_zero("count").alias("records"),
+        )
+    )
+
+
 def gate_outcomes(files: DataFrame, records: DataFrame, rules: Sequence[SizeRule]) -> DataFrame:
     """For each delivery and size rule, `pass` or what the rule does about too few records."""
     counts = records.groupBy("file_id").agg(F.count("*").alias("records"))

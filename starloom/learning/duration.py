@@ -36,9 +36,8 @@ def predict_durations(trips: DataFrame, cutoff: datetime) -> DataFrame:
 
 def fit_duration(trips: DataFrame) -> Column:
     """Fit on the clean trips with a plausible duration; return the prediction as an expression."""
-    labelled = trips.where(
-        F.col("trip_duration_min").between(*PLAUSIBLE_MINUTES) & F.col("pickup_datetime").isNotNull()
-    )
+    is_labelled = F.col("trip_duration_min").between(*PLAUSIBLE_MINUTES)
+    labelled = trips.where(is_labelled & F.col("pickup_datetime").isNotNull())
     rough = _least_squares(labelled, F.lit(1.0))
     miss = (F.log("trip_duration_min") - _log_minutes(rough)) / _OUTLIER_SCALE
     robust = _least_squares(labelled, 1 / (1 + miss * miss))

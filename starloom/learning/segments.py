@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.concurrency import run_together
 from starloom.learning.tariff import plausible_trips
 from starloom.storage.scratch import materialize, scratch_scope
 
 MEASURES = ["trip_distance", "fare_amount", "trip_duration_min"]
 
-# K-means can leave a cluster empty; it is then started again from another seed.
-_SEEDS = range(1, 11)
+# K-means can end in a poor optimum or with an empty cluster, so the best of a few starts is kept.
+_SEEDS = (1, 2, 3)
+
+
+class _Clustering(NamedTuple):
+    model: KMeansModel
+    # The numbers of the non-empty clusters, by ascending mean distance.
+    by_distance: list[int]
 
 
 def segment_trips(trips: DataFrame, segments: int = 5) -> DataFrame:
@@ -29,7 +39,12 @@ def segment_trips(trips: DataFrame, segments: int = 5) -> DataFrame:
         if clusters < 2:
             return used.select("trip_id", F.lit(1).alias("segment"))
         features = _standardised_logs(points)
-        model, by_distance = _fit(points.withColumn("features", features), clusters)
+        points = points.withColumn("features", features)
+        starts = [partial(_fit, points, clusters, seed) for seed in _SEEDS]
+        model, by_distance = min(
+            run_together(trips.sparkSession, *starts),
+            key=lambda fit: (-len(fit.by_distance), fit.model.summary.trainingCost),
+        )
     segment = F.array_position(F.lit(by_distance), F.col("prediction")).cast("int")
     return model.transform(used.withColumn("features", features)).select(
         "trip_id", segment.alias("segment")
@@ -54,16 +69,13 @@ def _standardised_logs(points: DataFrame) -> Column:
     return array_to_vector(F.array(*[c * scale for c, scale in zip(centred, scales, strict=True)]))
 
 
-def _fit(points: DataFrame, clusters: int) -> tuple[KMeansModel, list[int]]:
-    """A model without empty clusters, and its cluster numbers by ascending mean distance."""
-    for seed in _SEEDS:
-        model = KMeans(k=clusters, weightCol="count", seed=seed, tol=0.01, maxIter=200).fit(points)
-        distances = (
-            model.transform(points)
-            .groupBy("prediction")
-            .agg(_weighted_mean(F.col("trip_distance").cast("double")))
-            .collect()
-        )
-        if len(distances) == clusters:
-            return model, [cluster for cluster, _ in sorted(distances, key=lambda row: row[::-1])]
-    raise RuntimeError(f"K-means found no {clusters} non-empty segments")
+def _fit(points: DataFrame, clusters: int, seed: int) -> _Clustering:
+    model = KMeans(k=clusters, weightCol="count", seed=seed, tol=0.01, maxIter=200).fit(points)
+    distances = (
+        model.transform(points)
+        .groupBy("prediction")
+        .agg(_weighted_mean(F.col("trip_distance").cast("double")).alias("miles"))
+        .collect()
+    )
+    distances.sort(key=lambda cluster: (cluster.miles, cluster.prediction))
+    return _Clustering(model, [cluster.prediction for cluster in distances])

@@ -77,7 +77,9 @@ def check_report(relations: Mapping[str, DataFrame], checks: Sequence[Check]) ->
     return reduce(DataFrame.unionByName, reports).withColumn("status", status)
 
 
-def foreign_key_report(name: str, fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+def foreign_key_report(
+    name: str, fact: DataFrame, dimensions: Mapping[str, DataFrame]
+) -> DataFrame:
     """Per key column of a fact: its rows, those with a null key, and those its dimension lacks.
 
     The keys must have one type. Fact and dimension keys are counted side by side instead of

@@ -69,7 +69,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     # Nested, so that it is shipped by value and executors need not have this package installed.
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, _CHUNK_BATCHES)):
             a, b, hash_a, hash_b = pa.Table.from_batches(chunk).columns
             ends = pa.concat_arrays([*a.chunks, *b.chunks]).dictionary_encode()
@@ -95,7 +95,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     node_type = edges.schema["a"].dataType.simpleString()
     return (
         edges.select("a", "b", *[F.xxhash64(F.lit(seed), end) for end in ("a", "b")])
-        .mapInArrow(contract, f"node {node_type}, target {node_type}, target_hash long")
+        .mapInArrow(merge_locally, f"node {node_type}, target {node_type}, target_hash long")
         .groupBy("node")
         .agg(F.min_by("target", "target_hash").alias("component"))
     )

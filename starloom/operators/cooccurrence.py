@@ -63,12 +63,10 @@ def _count_pairs(sized: DataFrame, tile_width: int) -> DataFrame:
     tiles = F.coalesce(F.ceil(F.col("size") / tile_width), F.lit(1))
     own_tile = F.pmod(F.xxhash64("item"), tiles)
     every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
-    left = sized.select("basket", F.col("item").alias("a"), own_tile.alias("i"), every_tile.alias("j"))
-    right = sized.select(
-        "basket", F.col("item").alias("b"), own_tile.alias("j"), every_tile.alias("i")
-    )
+    tiled = sized.select("basket", "item", own_tile, every_tile)
+    left, right = tiled.toDF("basket", "a", "i", "j"), tiled.toDF("basket", "b", "j", "i")
     return (
-        left.join(right.hint("shuffle_hash"), ["basket", "i", "j"])
+        left.join(right.hint("merge"), ["basket", "i", "j"])
         .where(F.col("a") < F.col("b"))
         .groupBy("a", "b")
         .agg(F.count("*").alias("shared"))

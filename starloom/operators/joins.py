@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_SETTING = "spark.starloom.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+from starloom.operators.sketches import frequent_values
 
-# Keys with at least this share of the rows are salted, so there are at most a thousand of them.
-HOT_KEY_SHARE = 0.001
+# Keys with this share of the rows are salted. The estimate may take in keys with half of it, so
+# there are at most a thousand. Milder skew is left to adaptive execution.
+HOT_KEY_SHARE = 0.002
 
 
 def semi_join(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -56,9 +56,9 @@ def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size is below the session's broadcast limit."""
-    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    return size_in_bytes(table) < int(limit)
+    """Whether the table's size is within `spark.sql.autoBroadcastJoinThreshold`."""
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return size_in_bytes(table) <= settings.autoBroadcastJoinThreshold()
 
 
 def size_in_bytes(table: DataFrame) -> int:
@@ -69,8 +69,9 @@ def size_in_bytes(table: DataFrame) -> int:
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*[F.col(key).cast("string") for key in keys])
-    frequent = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    is_hot = key_hash.isin(frequent)
+    hashes = rows.select(key_hash.alias("key"))
+    hot_keys = frequent_values(hashes, ["key"], HOT_KEY_SHARE, HOT_KEY_SHARE / 2).collect()
+    is_hot = key_hash.isin([row.key_value for row in hot_keys])
     # The input partition is the salt: it separates even identical rows, and unlike a random
     # number it is the same when a lost task is run again.
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))

@@ -37,7 +37,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
     count = F.col("count")
     filled = F.coalesce(*[F.when(F.col(slot).isNotNull(), count) for slot in slots.values()])
-    numbers = [s for data_type, s in slots.items() if isinstance(data_type, IntegralType | DecimalType)]
+    numbers = [slots[kind] for kind in slots if isinstance(kind, IntegralType | DecimalType)]
     no_number = F.lit(None).cast(TOTAL)
     figures = frequencies.groupBy("position").agg(
         F.sum(count).alias("row_count"),

@@ -44,5 +44,6 @@ def frequent_values(
     return (
         sketches.select("column_name", "row_count", F.inline(leaders))
         .where(F.col("count") > F.col("row_count") * (min_share - tolerance / 2))
-        .select("column_name", F.col("item").alias("key_value"), F.col("count").alias("approx_rows"))
+        .drop("row_count")
+        .withColumnsRenamed({"item": "key_value", "count": "approx_rows"})
     )

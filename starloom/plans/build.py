@@ -11,6 +11,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.concurrency import run_together
 from starloom.functions.amounts import total
 from starloom.history.incremental import INCREMENTAL_FACT, update_trip_fact
 from starloom.plans import orders, trips
@@ -67,8 +68,10 @@ def build_trip_warehouse(warehouse: Warehouse, raw_trips: DataFrame, zones: Data
         "trip_date_dimension": trips.trip_date_dimension(clean),
         "location_dimension": trips.location_dimension(zones),
     }
-    warehouse.run_together(
-        partial(warehouse.store_all, tables), partial(update_trip_fact, warehouse, raw_trips)
+    run_together(
+        warehouse.spark,
+        partial(warehouse.store_all, tables),
+        partial(update_trip_fact, warehouse, raw_trips),
     )
 
 

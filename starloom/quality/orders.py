@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.plans.orders import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, order_totals
+from starloom.functions.amounts import ratio, total_or_zero
+from starloom.functions.dates import month_start
+from starloom.plans.orders import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, PURCHASED_AT, order_totals
 
 
 def dimension_key_conflicts(orders: DataFrame) -> DataFrame:
@@ -26,6 +28,29 @@ def unreconciled_orders(orders: DataFrame) -> DataFrame:
     )
 
 
+def revenue_inflation(orders: DataFrame) -> DataFrame:
+    """Per month, how far summing order rows overstates the revenue of the items behind them.
+
+    The export repeats an item for each payment of its order, and some rows come twice.
+    """
+    as_summed = orders.where(F.col("order_id").isNotNull()).select(
+        month_start(PURCHASED_AT).alias("purchase_month"), "total_order_value"
+    )
+    counted_once = order_totals(orders).select(
+        month_start("purchased_at").alias("purchase_month"), "order_value"
+    )
+    excess = F.col("row_revenue") - F.col("item_revenue")
+    return (
+        as_summed.unionByName(counted_once, allowMissingColumns=True)
+        .groupBy("purchase_month")
+        .agg(
+            total_or_zero("total_order_value").alias("row_revenue"),
+            total_or_zero("order_value").alias("item_revenue"),
+        )
+        .withColumn("inflation", ratio(excess, F.col("item_revenue")))
+    )
+
+
 def _conflicts(orders: DataFrame, dimension: str, columns: Sequence[str]) -> DataFrame:
     key = F.col(columns[0])
     return (

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.concurrency import run_together
 from starloom.operators import checks
 from starloom.operators.profile import column_profile
 from starloom.plans.build import build_order_star, build_trip_warehouse
@@ -102,12 +103,18 @@ def order_payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFr
     return orders.unreconciled_orders(read_delivered_orders(spark, source_dir))
 
 
+def order_revenue_inflation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month, how much repeated order rows overstate revenue."""
+    return orders.revenue_inflation(read_delivered_orders(spark, source_dir))
+
+
 def _trial_build(spark: SparkSession, source_dir: str) -> tuple[Warehouse, DataFrame, DataFrame]:
     raw_trips, raw_orders, zones = (
         read_source(spark, source_dir, source) for source in (RAW_TRIPS, RAW_ORDERS, TAXI_ZONES)
     )
     warehouse = Warehouse(spark)
-    warehouse.run_together(
+    run_together(
+        spark,
         partial(build_order_star, warehouse, raw_orders),
         partial(build_trip_warehouse, warehouse, raw_trips, zones),
     )

@@ -31,7 +31,8 @@ results AS (
     UNION ALL
     SELECT relation, 'not_null', column_name, missing FROM keys
     UNION ALL
-    SELECT 'clean_trips', 'not_null', 'passenger_count', count(*) - count(passenger_count) FROM clean
+    SELECT 'clean_trips', 'not_null', 'passenger_count', count(*) - count(passenger_count)
+    FROM clean
     UNION ALL
     SELECT 'clean_trips', 'not_null', 'trip_distance', count(*) - count(trip_distance) FROM clean
     UNION ALL

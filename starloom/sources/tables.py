@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 from starloom.schemas import Source
 from starloom.storage.table import Table
 
+# By default a stream ignores a new file whose modification time is a week behind the newest one.
+NO_FILE_AGE_LIMIT = {"maxFileAge": "36500d"}
+
 
 def read_source(spark: SparkSession, source_dir: str, source: Source) -> DataFrame:
     """Read the file or folder `<source_dir>/<name>.parquet`.
@@ -38,7 +41,7 @@ def stream_source(
     spark: SparkSession, source_dir: str, source: Source, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read `<source_dir>/<name>.parquet` as a stream, in which each new file is picked up once."""
-    reader = spark.readStream.schema(source.schema)
+    reader = spark.readStream.schema(source.schema).options(**NO_FILE_AGE_LIMIT)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses a path that is a single file, but takes a pattern that matches one.

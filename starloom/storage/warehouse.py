@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.concurrency import run_together
 from starloom.storage.scratch import scratch_folder
 from starloom.storage.table import Table
 
@@ -32,17 +31,9 @@ class Warehouse:
         return self.read(name)
 
     def store_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace several independent tables side by side, so small ones fill idle cores."""
-        self.run_together(
-            *(partial(self.table(name).replace, rows) for name, rows in tables.items())
-        )
-
-    def run_together(self, *steps: Callable[[], object]) -> None:
-        """Run steps that write different tables at the same time. All finish before any raises."""
-        with ThreadPoolExecutor() as pool:
-            running = [pool.submit(inheritable_thread_target(self.spark)(step)) for step in steps]
-        for step in running:
-            step.result()
+        """Replace several independent tables side by side."""
+        writes = [partial(self.table(name).replace, rows) for name, rows in tables.items()]
+        run_together(self.spark, *writes)
 
 
 def publish_view(name: str, rows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from starloom.ingest.load import load_deliveries
 from starloom.ingest.records import DELIVERY_RULE
 from starloom.operators.checks import SizeRule
 from starloom.sources.deliveries import describe_deliveries, parts_of
+from starloom.sources.tables import NO_FILE_AGE_LIMIT
 from starloom.storage import files
 from starloom.storage.table import Batch
 from starloom.storage.warehouse import Warehouse
@@ -17,9 +18,6 @@ from starloom.streaming.job import StreamJob
 
 _FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 
-# By default Spark ignores a new file whose modification time is a week behind the newest one.
-_NO_AGE_LIMIT = "36500d"
-
 
 def load_job(
     warehouse: Warehouse,
@@ -37,9 +35,7 @@ def load_job(
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema(_FILE_COLUMNS)
-        .options(
-            recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=_NO_AGE_LIMIT
-        )
+        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, **NO_FILE_AGE_LIMIT)
         .load(inbox)
         .select("_metadata.file_path")
     )

@@ -62,7 +62,8 @@ def category_revenue_job(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
         totals.merge(changed, groups, batch=batch)
         counted.append(items, batch)
 
-    return StreamJob(warehouse, CATEGORY_REVENUE, delivered_orders(raw).select(*_ITEM), count_unseen)
+    arriving_items = delivered_orders(raw).select(*_ITEM)
+    return StreamJob(warehouse, CATEGORY_REVENUE, arriving_items, count_unseen)
 
 
 def _unseen(rows: DataFrame, table: Table) -> DataFrame:

@@ -170,7 +170,8 @@ class _Maker(Random):
             fields[self.randrange(len(fields))] = self.choice(ODD_FIELDS)
         text = io.StringIO()
         quoting = self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-        csv.writer(text, quoting=quoting, lineterminator="").writerow(fields + self.choice([[], [9]]))
+        surplus = self.choice([[], [9]])
+        csv.writer(text, quoting=quoting, lineterminator="").writerow(fields + surplus)
         return text.getvalue()
 
     def zones(self) -> list[dict]:

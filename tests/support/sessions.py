@@ -7,12 +7,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from starloom.operators.joins import BROADCAST_LIMIT_SETTING
 from starloom.session import build_session
 
 # Plan as for large data: nothing is small enough to broadcast, and partitions stay apart.
 AS_IF_LARGE = {
-    BROADCAST_LIMIT_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
@@ -25,6 +23,7 @@ def local_session() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-Duser.timezone=UTC",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",

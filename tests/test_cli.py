@@ -62,7 +62,8 @@ def test_freshness_takes_the_clock_and_both_limits(source_dir, capsys):
 
 
 def test_a_query_is_exported(source_dir, tmp_path):
-    assert run(f"query revenue_by_category --source {source_dir} --output {tmp_path}/out --format csv") == 0
+    output = f"--output {tmp_path}/out --format csv"
+    assert run(f"query revenue_by_category --source {source_dir} {output}") == 0
     (exported,) = (tmp_path / "out").glob("*.csv")
     assert exported.read_text().splitlines()[1] == "games,1,12.00"
 

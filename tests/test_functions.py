@@ -25,7 +25,8 @@ ANY_AMOUNT = st.decimals("-9999999999.99", "9999999999.99", places=2)
 
 def evaluate(spark: SparkSession, expression: Column, data_type: str, values: list) -> list:
     """The expression's result for each value of column x."""
-    rows = inline_table(spark, [{X: value} for value in values], StructType.fromDDL(f"x {data_type}"))
+    schema = StructType.fromDDL(f"{X} {data_type}")
+    rows = inline_table(spark, [{X: value} for value in values], schema)
     return [row[0] for row in rows.select(expression).collect()]
 
 
@@ -37,7 +38,7 @@ def assert_gives(spark: SparkSession, expression: Column, data_type: str, cases:
 @settings(max_examples=10, deadline=None, database=None)
 @given(st.lists(st.tuples(ANY_AMOUNT, ANY_AMOUNT), min_size=30, max_size=60))
 def test_tip_percentage_is_exactly_rounded(spark, pairs):
-    pairs = [*pairs, (Decimal("2.30"), Decimal(16)), (Decimal("-2.30"), Decimal(16)), (CENT, 0 * CENT)]
+    pairs = [*pairs, (230 * CENT, 1600 * CENT), (-230 * CENT, 1600 * CENT), (CENT, 0 * CENT)]
     percentage = amounts.tip_percentage(F.col(X)[0], F.col(X)[1])
     assert evaluate(spark, percentage, "array<decimal(12,2)>", pairs) == [
         (100 * tip / fare).quantize(CENT, ROUND_HALF_UP) if fare else None for tip, fare in pairs
@@ -46,9 +47,9 @@ def test_tip_percentage_is_exactly_rounded(spark, pairs):
 
 def test_mean_is_not_rounded_twice(spark):
     amount = F.when(F.col("id") == 0, 100).otherwise(0).cast(AMOUNT)
-    just_under_half = spark.range(20001).agg(amounts.rounded_mean(amount))
-    exactly_half = spark.range(20000).agg(amounts.rounded_mean(amount), amounts.rounded_mean(-amount))
-    assert tuple(just_under_half.first()) == (0,)
+    means = amounts.rounded_mean(amount), amounts.rounded_mean(-amount)
+    just_under_half, exactly_half = spark.range(20001).agg(*means), spark.range(20000).agg(*means)
+    assert tuple(just_under_half.first()) == (0, 0)
     assert tuple(exactly_half.first()) == (CENT, -CENT)
 
 
@@ -90,7 +91,8 @@ def test_version_key_hashes_the_time_without_trailing_zeros(spark):
 def test_timestamps_parse_strictly(spark):
     # Deliberately corrupted texts, made up for the test.
     bad = ["2024-01-05", "2024-01-05T03:04:05", "2024-01-05 03:04:05.0", "2024-01-05 03:04:05 "]
-    bad += ["2023-02-29 0:0:0", "2024-1-1 24:0:0", "2024-1-1 0:0:60", "0000-1-1 0:0:0", "24-1-1 0:0:0"]
+    bad += ["2023-02-29 0:0:0", "2024-1-1 24:0:0", "2024-1-1 0:0:60"]
+    bad += ["0000-1-1 0:0:0", "24-1-1 0:0:0"]
     good = {"2024-3-10 2:4:5": at("2024-03-10 02:04:05"), "2024-02-29 00:00:00": at("2024-02-29")}
     assert_gives(spark, parsing.parse_timestamp(F.col(X)), "string", good | dict.fromkeys(bad))
 

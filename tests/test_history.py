@@ -83,8 +83,8 @@ def test_a_history_gains_a_column_without_opening_versions(warehouse, state):
     snapshots.snapshot_trips(warehouse, state({1: (10, T1), 2: (20, T1)}).drop("total_amount"))
     assert "total_amount" not in warehouse.read(snapshots.TRIP_HISTORY).columns
     snapshots.snapshot_trips(warehouse, state({1: (10, T1), 2: (20, T2)}))
-    history = rows_of(warehouse.read(snapshots.TRIP_HISTORY), "trip_id", "valid_from", "total_amount")
-    assert history == [(1, T1, None), (2, T1, None), (2, T2, 22)]
+    history = warehouse.read(snapshots.TRIP_HISTORY).select("trip_id", "valid_from", "total_amount")
+    assert rows_of(history) == [(1, T1, None), (2, T1, None), (2, T2, 22)]
 
 
 @pytest.mark.parametrize(

@@ -61,7 +61,8 @@ def test_the_tariff_has_the_least_loss(spark, request, tables):
 def test_the_tariff_of_identical_trips_and_of_none(spark):
     same = tariff.tariff_table(frame(spark, RAW_TRIPS, [trip(1), trip(2)])).first()
     assert same.base_fare + 5 * same.per_mile + 30 * same.per_minute == pytest.approx(20)
-    assert rows_of(tariff.tariff_table(frame(spark, RAW_TRIPS, []))) == [(0, None, None, None, None)]
+    unknown = tariff.tariff_table(frame(spark, RAW_TRIPS, []))
+    assert rows_of(unknown) == [(0, None, None, None, None)]
 
 
 def test_segments_are_tight_stable_and_ordered_by_distance(spark, sample_tables):

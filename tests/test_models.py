@@ -67,7 +67,8 @@ def test_daily_revenue_lists_the_unknown_date_and_then_the_newest(spark, source_
 
 
 def test_long_trip_revenue_sums_fares_not_totals(spark, source_dir):
-    assert rows_of(queries.long_trip_revenue(spark, source_dir)) == [(date(2024, 1, 7), 1, 40, 10.01)]
+    days = queries.long_trip_revenue(spark, source_dir)
+    assert rows_of(days) == [(date(2024, 1, 7), 1, 40, 10.01)]
 
 
 def test_delivered_orders_pass_unknown_columns_on(spark, tmp_path):
@@ -97,7 +98,7 @@ def test_the_order_fact_repeats_a_row_for_each_matching_dimension_row(spark):
     assert rows_of(fact.groupBy("order_id").count()) == [("a", 4), ("b", 4), ("c", 2), ("d", 1)]
 
 
-def test_a_rebuild_replaces_tables_but_only_extends_the_incremental_fact(spark, source_dir, warehouse):
+def test_a_rebuild_replaces_all_tables_but_the_incremental_fact(spark, source_dir, warehouse):
     queries.trip_warehouse_build(spark, source_dir, warehouse.location)
     stored = {path.name for path in Path(warehouse.location).iterdir()}
     assert len(stored) == 6 and not spark.catalog.tableExists("long_trips")

@@ -36,7 +36,8 @@ def largest_share(rows: DataFrame, partition: object) -> float:
 
 
 def pairs_of(entries: DataFrame, **options: int) -> DataFrame:
-    return repeated_pairs(entries, entries.groupBy("item").count().toDF("item", "baskets"), **options)
+    item_counts = entries.groupBy("item").agg(F.count("*").alias("baskets"))
+    return repeated_pairs(entries, item_counts, **options)
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
@@ -100,7 +101,8 @@ def test_repeated_pairs_equal_brute_force_however_baskets_are_handled(spark, lar
     baskets = [random.sample(range(60), random.choice([1, 2, 3, 5, 5, 40])) for _ in range(30)]
     entries = [(basket, item) for basket, items in enumerate(baskets) for item in items]
     shared = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
-    found = pairs_of(spark.createDataFrame(entries, "basket int, item int"), large_basket=large_basket)
+    rows = spark.createDataFrame(entries, "basket int, item int")
+    found = pairs_of(rows, large_basket=large_basket)
     assert rows_of(found) == sorted((a, b, count) for (a, b), count in shared.items() if count > 1)
 
 
@@ -119,7 +121,8 @@ def test_chain_clusters_equal_brute_force(spark):
         for p, q in combinations(points, 2)
         if p[1] == q[1] and abs(p[2] - q[2]) <= step and abs(p[3] - q[3]) <= step
     ]
-    expected = [(n, min(group), len(group)) for group in brute_force_components(links) for n in group]
+    groups = brute_force_components(links)
+    expected = [(n, min(group), len(group)) for group in groups for n in group]
     rows = spark.createDataFrame(points, "id long, plane int, x long, y long")
     assert_same_rows(chain_clusters(rows, ["plane"], step).collect(), expected)
 
@@ -136,5 +139,6 @@ def test_frequent_values_keep_their_bounds_when_the_sketch_overflows(spark):
     rows, slot = 1_000_000, F.col("id") % 10_000
     value = F.when(slot < 51, "in").when(slot < 90, "out").when(slot < 3090, "")
     values = spark.range(0, rows, 1, 16).select(value.otherwise(F.hex("id")).alias("key"))
-    found = dict(rows_of(frequent_values(values, ["key"], 0.005, 0.001), "key_value", "approx_rows"))
+    report = frequent_values(values, ["key"], min_share=0.005, tolerance=0.001)
+    found = dict(rows_of(report, "key_value", "approx_rows"))
     assert found == pytest.approx({"in": 5_100, "": 300_000}, abs=0.0005 * rows)

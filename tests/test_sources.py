@@ -31,7 +31,8 @@ def embedded_database(spark, source: Source, rows: list[dict]) -> DatabaseTable:
     columns = [f"{name} {types.get(kind, kind)}" for name, kind in frame(spark, source, []).dtypes]
     with closing(jvm.java.sql.DriverManager.getConnection(f"{url};create=true")) as connection:
         connection.createStatement().execute(f"CREATE TABLE stock ({', '.join(columns)})")
-        insert = connection.prepareStatement(f"INSERT INTO stock VALUES ({','.join('?' * len(columns))})")
+        slots = ", ".join("?" * len(columns))
+        insert = connection.prepareStatement(f"INSERT INTO stock VALUES ({slots})")
         for row in rows:
             for position, name in enumerate(source.columns, start=1):
                 insert.setString(position, None if row.get(name) is None else str(row[name]))
@@ -65,8 +66,8 @@ def test_each_delivery_is_read_by_its_own_header(spark, tmp_path):
 
 
 def test_line_numbers_run_on_across_splits_and_parts(spark, tmp_path, as_if_large):
-    write_csv(tmp_path / "big" / "part-1.csv", [f"{n},x" for n in range(1, 501)], header="n,other")
-    write_csv(tmp_path / "big" / "part-2.csv", [f"x,{n}" for n in range(501, 901)], header="other,n")
+    write_csv(tmp_path / "big" / "part-1.csv", [f"{n},x" for n in range(1, 501)], header="n,x")
+    write_csv(tmp_path / "big" / "part-2.csv", [f"x,{n}" for n in range(501, 901)], header="x,n")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         records = read_inbox(spark, tmp_path, ["n"])
     assert rows_of(records, "line_no", "n") == [(n, str(n)) for n in range(1, 901)]
@@ -83,7 +84,8 @@ def test_zone_text_is_kept_character_for_character(spark, warehouse, tmp_path, l
 
 def test_a_database_table_is_copied_exactly_in_even_parts_despite_stray_ids(spark, warehouse):
     rows = [trip(4_000_000_000 + n) for n in range(200)]
-    rows += [trip(2**63 - 1, loaded_at="2024-03-10 02:30:00.000001"), trip(-(2**63), tip_amount=None)]
+    rows += [trip(2**63 - 1, loaded_at="2024-03-10 02:30:00.000001")]
+    rows += [trip(-(2**63), tip_amount=None)]
     rows += [trip(None, pickup_datetime=None, fare_amount="-9999999999.99")]
     table = embedded_database(spark, RAW_TRIPS, rows)
     copy = extract_table(warehouse, table, RAW_TRIPS)

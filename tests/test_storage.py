@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from starloom.storage import files
 from starloom.storage import table as table_module
-from starloom.storage.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder, scratch_scope
+from starloom.storage.scratch import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+)
 from starloom.storage.table import Batch, Table
 from starloom.storage.warehouse import export
 from tests.support.comparing import rows_of

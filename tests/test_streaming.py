@@ -73,7 +73,8 @@ def test_a_late_row_splits_or_closes_a_silence(spark, warehouse, tmp_path):
         found = queries.stream_freshness_breaches(spark, str(tmp_path), warehouse.location)
         return rows_of(found, "last_loaded_at", "gap_seconds", "status")
 
-    assert breaches_after("2024-03-10", "2024-03-11 06:00") == [(at("2024-03-10"), 108_000, "error")]
+    at_first = breaches_after("2024-03-10", "2024-03-11 06:00")
+    assert at_first == [(at("2024-03-10"), 108_000, "error")]
     assert breaches_after("2024-03-10 06:00") == [(at("2024-03-10 06:00"), 86_400, "warn")]
     assert breaches_after("2024-03-10 12:00", "2024-03-10 18:00", "2024-03-11") == []
 
