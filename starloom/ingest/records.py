@@ -56,13 +56,12 @@ def parse_records(records: DataFrame) -> DataFrame:
     failed = {name: F.col(name).isNull() for name in FIELD_CHECK_ORDER}
     bad_field = F.coalesce(*[F.when(failed[name], name) for name in failed])
     is_missing = F.coalesce(*[F.when(failed[name], F.col(f"{name}_is_missing")) for name in failed])
+    minutes = duration_minutes(F.col("pickup_datetime"), F.col("dropoff_datetime"))
     return select_once(typed, "*").select(
         "file_id",
         "line_no",
         *TRIP_FIELDS,
-        duration_minutes(F.col("pickup_datetime"), F.col("dropoff_datetime")).alias(
-            "trip_duration_min"
-        ),
+        minutes.alias("trip_duration_min"),
         F.when(bad_field.isNotNull(), F.col("line_text")).alias("line_text"),
         bad_field.alias("bad_field"),
         F.when(is_missing, "missing").when(~is_missing, "invalid").alias("reason"),

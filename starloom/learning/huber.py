@@ -36,6 +36,7 @@ class HuberFit:
     mean_loss: float
 
     def prediction(self) -> Column:
+        """The fitted value, for any rows that have the features."""
         return _linear(F.lit(list(self.coefficients)), self.features)
 
 
@@ -78,6 +79,7 @@ def _evaluate(
     residual, weight, dual = F.col("residual"), F.col("weight"), F.col("dual")
     terms = [F.lit(1.0), *map(F.col, features)]
     is_near = F.abs(residual) <= 1
+    loss = F.when(is_near, residual * residual / 2).otherwise(F.abs(residual) - 0.5)
 
     def summed(value: Column) -> Column:
         return F.sum(value * F.col("count"))
@@ -98,9 +100,7 @@ def _evaluate(
         .groupBy("trial")
         .agg(
             F.sum("count").alias("rows"),
-            summed(F.when(is_near, residual * residual / 2).otherwise(F.abs(residual) - 0.5)).alias(
-                "loss"
-            ),
+            summed(loss).alias("loss"),
             F.array(*[summed(weight * residual * term) for term in terms]).alias("pull"),
             moments(weight).alias("reweighted"),
             moments(is_near.cast("double")).alias("curvature"),

@@ -15,7 +15,9 @@ from starloom.functions.dates import day_of_week, wall_clock
 from starloom.plans.orders import CATEGORY, PURCHASED_AT
 from starloom.storage.scratch import materialize
 
-# Hashing needs no dictionary of states and categories, and gives unseen ones no weight.
+FEATURES = ["state", "payment_type", "category", "weekday", "shipping", "log_freight"]
+
+# Hashing needs no dictionary of states and categories, and copes with null and unseen ones.
 _HASHED_FEATURES = 4096
 
 # The ridge penalty in orders' worth of evidence, so that it fades as the history grows.
@@ -23,52 +25,54 @@ _PRIOR_ORDERS = 50
 
 
 def score_lateness(orders: DataFrame, cutoff: datetime) -> DataFrame:
-    """Learn from the orders placed before `cutoff`, and give each later one a probability."""
-    cases = _with_features(materialize(_order_attributes(orders)))
+    """Learn from the orders placed before `cutoff`, and give each later one a probability.
+
+    Orders with equal features are fitted as one weighted case, so the regression's many passes
+    do not grow with the history.
+    """
+    described = materialize(_order_features(orders))
     is_earlier = F.col("purchased_at") < wall_clock(cutoff)
-    training = cases.where(is_earlier & F.col("label").isNotNull())
-    scored = cases.where(~is_earlier)
+    is_late = F.col("is_late_delivery")
+    cases = materialize(
+        described.where(is_earlier & is_late.isNotNull())
+        .groupBy(*FEATURES, is_late.cast("int").alias("label"))
+        .count()
+    )
+    outcomes = dict(cases.groupBy("label").sum("count").collect())
+    known, late = sum(outcomes.values()), outcomes.get(1, 0)
 
-    known, late = training.agg(F.count("*"), F.count_if("is_late_delivery")).first()
+    scored = described.where(~is_earlier)
     if 0 < late < known:
-        regression = LogisticRegression(regParam=_PRIOR_ORDERS / known, tol=1e-4)
-        scored = regression.fit(training).transform(scored)
+        hasher = FeatureHasher(inputCols=FEATURES, outputCol="features")
+        hashed = hasher.setNumFeatures(_HASHED_FEATURES).transform
+        regression = LogisticRegression(weightCol="count", regParam=_PRIOR_ORDERS / known, tol=1e-4)
+        scored = regression.fit(hashed(cases)).transform(hashed(scored))
         probability = vector_to_array("probability")[1]
     else:
         # With one outcome or none there is only a base rate to learn.
         probability = F.lit((late + 1) / (known + 2))
-    return scored.select("order_id", "is_late_delivery", probability.alias("late_probability"))
+    return scored.select("order_id", is_late, probability.alias("late_probability"))
 
 
-def _order_attributes(orders: DataFrame) -> DataFrame:
-    """One row per order. Its bulkiest item, judged by freight, stands for its contents."""
+def _order_features(orders: DataFrame) -> DataFrame:
+    """One row per order. The item with the highest freight stands for its contents."""
+    purchased_at = F.min(PURCHASED_AT)
     bulkiest = F.max(F.struct("freight_value", CATEGORY))
+    freight = bulkiest["freight_value"].cast("double")
+    shipping = F.when(freight > 0, "charged").when(freight <= 0, "free").otherwise("unknown")
+    # Measured against ten dollars, so that free shipping sits amid the usual charges.
+    log_freight = or_zero(F.when(freight > 0, F.round(F.log(freight / 10), 1)))
     return (
         orders.dropna(subset=["order_id", PURCHASED_AT])
         .groupBy("order_id")
         .agg(
-            F.min(PURCHASED_AT).alias("purchased_at"),
+            purchased_at.alias("purchased_at"),
             F.bool_or("is_late_delivery").alias("is_late_delivery"),
             F.min("customer_state").alias("state"),
             F.min("payment_type").alias("payment_type"),
             bulkiest[CATEGORY].alias("category"),
-            bulkiest["freight_value"].alias("freight"),
+            day_of_week(purchased_at).cast("string").alias("weekday"),
+            shipping.alias("shipping"),
+            log_freight.alias("log_freight"),
         )
     )
-
-
-def _with_features(attributes: DataFrame) -> DataFrame:
-    freight = F.col("freight")
-    derived = {
-        "weekday": day_of_week("purchased_at").cast("string"),
-        "shipping": F.when(freight > 0, "charged").when(freight <= 0, "free").otherwise("unknown"),
-        # Measured against ten dollars, so that free shipping sits amid the usual charges.
-        "log_freight": or_zero(F.when(freight > 0, F.log(freight / 10))),
-    }
-    hasher = FeatureHasher(
-        inputCols=["state", "payment_type", "category", *derived],
-        outputCol="features",
-        numFeatures=_HASHED_FEATURES,
-    )
-    label = F.col("is_late_delivery").cast("double")
-    return hasher.transform(attributes.withColumns({**derived, "label": label}))

@@ -40,6 +40,8 @@ def any_negative(amounts: Sequence[str]) -> Column:
 
 
 class Kind(StrEnum):
+    """What a check demands of its column."""
+
     UNIQUE = "unique"
     NOT_NULL = "not_null"
     NON_NEGATIVE = "non_negative"
@@ -137,6 +139,7 @@ class SizeRule:
             raise ValueError(f"on_fail must be 'skip' or 'raise', not {self.on_fail!r}")
 
     def admits(self, row_count: Column) -> Column:
+        """Whether a row count is enough, for reports that must not fail themselves."""
         return row_count >= self.min_rows
 
     def guard(self, name: str, row_count: int) -> bool:

@@ -6,13 +6,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from starloom.operators.sketches import frequent_values
+from starloom.storage.scratch import materialize
 
 # Keys with this share of the rows are salted. The estimate may take in keys with half of it, so
 # there are at most a thousand. Milder skew is left to adaptive execution.
 HOT_KEY_SHARE = 0.002
 
+# A block is 2^12 consecutive integer keys.
+_KEY_BLOCK_BITS = 12
+
 
 def semi_join(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in `other`. Null equals null."""
@@ -49,10 +54,21 @@ def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     """At least the rows of a large table that match a stored batch, ahead of a join with it.
 
     If the batch's keys can be broadcast, the rest of the table is dropped as it is scanned and so
-    never reaches the join's shuffle.
+    never reaches the join's shuffle. A larger batch of serial ids still covers few blocks of
+    consecutive ids, and then those are broadcast instead.
     """
     wanted = batch.select(*keys)
-    return semi_join(table, F.broadcast(wanted), keys) if fits_broadcast(wanted) else table
+    if size_in_bytes(table.select(*keys)) <= 2 * size_in_bytes(wanted):
+        return table
+    if fits_broadcast(wanted):
+        return semi_join(table, F.broadcast(wanted.distinct()), keys)
+    if isinstance(wanted.schema[0].dataType, IntegralType):
+        block = F.shiftright(keys[0], _KEY_BLOCK_BITS).alias("_block")
+        blocks = materialize(wanted.select(block).distinct())
+        if fits_broadcast(blocks):
+            in_blocks = semi_join(table.select("*", block), F.broadcast(blocks), ["_block"])
+            return in_blocks.drop("_block")
+    return table
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -89,14 +89,13 @@ def order_totals(orders: DataFrame) -> DataFrame:
         .agg(*_order_header(PURCHASED_AT))
     )
     is_item = F.col("item_no").isNotNull()
+    known_amounts = or_zero("price") + or_zero("freight_value")
     return entries.groupBy("order_id").agg(
         *_order_header("purchased_at"),
         F.count("item_no").alias("item_count"),
         F.count("payment_value").alias("payment_count"),
         total(F.when(is_item, item_value())).alias("order_value"),
-        total_or_zero(F.when(is_item, or_zero("price") + or_zero("freight_value"))).alias(
-            "due_value"
-        ),
+        total_or_zero(F.when(is_item, known_amounts)).alias("due_value"),
         total("payment_value").alias("paid_value"),
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from starloom.plans import orders, trips
 from starloom.schemas import RAW_ORDERS, RAW_TRIPS
@@ -19,8 +19,9 @@ def read_delivered_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return orders.delivered_orders(read_source(spark, source_dir, RAW_ORDERS))
 
 
-def read_order_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The order fact, without storing it or its dimensions."""
+def read_order_fact(spark: SparkSession, source_dir: str, only: Column | None = None) -> DataFrame:
+    """The order fact, unstored; or its rows for `only` some order rows, before they are joined."""
     delivered = read_delivered_orders(spark, source_dir)
     customers, products = orders.customer_dimension(delivered), orders.product_dimension(delivered)
-    return orders.order_fact(delivered, customers, products)
+    wanted = delivered if only is None else delivered.where(only)
+    return orders.order_fact(wanted, customers, products)

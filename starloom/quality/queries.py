@@ -47,7 +47,8 @@ def negative_trip_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def negative_order_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order fact rows with a negative payment."""
-    return checks.negatives(read_order_fact(spark, source_dir), "order_id", ["payment_value"])
+    fact = read_order_fact(spark, source_dir, only=checks.any_negative(["payment_value"]))
+    return fact.select("order_id", "payment_value")
 
 
 def source_freshness(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.operators.joins import anti_join, semi_join, size_in_bytes
+from starloom.operators.joins import anti_join, narrowed_to, semi_join, size_in_bytes
 from starloom.storage import files
+from starloom.storage.scratch import scratch_scope
 
 # A merge rewrites a table below this size whole, which also keeps it from splintering into files.
 SMALL_TABLE_BYTES = 8 * 1024 * 1024
@@ -55,6 +56,7 @@ class Table:
     location: str
 
     def exists(self) -> bool:
+        """Whether any write has taken effect."""
         return self._has_version(1)
 
     def read(self) -> DataFrame:
@@ -144,8 +146,9 @@ class Table:
         if size_in_bytes(stored) < SMALL_TABLE_BYTES:
             return [self._write(anti_join(stored, outdated, keys).coalesce(1))]
         located = stored.select(*keys, F.col("_metadata.file_path").alias("_file"))
-        hits = semi_join(located, outdated, keys).select("_file").distinct().collect()
-        touched = {_relative(hit["_file"]) for hit in hits}
+        with scratch_scope():
+            hits = semi_join(narrowed_to(located, outdated, keys), outdated, keys)
+            touched = {_relative(file) for (file,) in hits.select("_file").distinct().collect()}
         if not touched:
             return version.paths
         survivors = anti_join(self._scan(version.schema, sorted(touched)), outdated, keys)

@@ -20,9 +20,11 @@ class Warehouse:
         self.location = scratch_folder(spark) if location is None else location.rstrip("/")
 
     def table(self, name: str) -> Table:
+        """The table of this name, which need not exist yet."""
         return Table(self.spark, f"{self.location}/{name}")
 
     def read(self, name: str) -> DataFrame:
+        """The current rows of a table."""
         return self.table(name).read()
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:

@@ -83,7 +83,9 @@ def test_segments_are_tight_stable_and_ordered_by_distance(spark, sample_tables)
 
 @pytest.mark.parametrize("distances", [[], [2, 2], [1, 1, 9], [1] * 300 + [1.01, 1.02, 1.03, 99]])
 def test_each_of_few_distinct_trips_gets_its_own_segment(spark, distances):
-    trips = frame(spark, RAW_TRIPS, [trip(n, trip_distance=d) for n, d in enumerate(distances)])
+    rows = [trip(n, trip_distance=distance) for n, distance in enumerate(distances)]
+    implausible = [trip(-1, trip_distance=100.01), trip(-2, trip_duration_min=None)]
+    trips = frame(spark, RAW_TRIPS, rows + implausible)
     ranks = [sorted(set(distances)).index(distance) + 1 for distance in distances]
     assert rows_of(segments.segment_trips(trips)) == list(enumerate(ranks))
 
@@ -179,7 +181,8 @@ def test_the_forecast_follows_trend_and_weekday_and_ignores_sales_and_the_future
         for n in range(count)
     ]
     rows.append(order("first of its state", customer_state="ZZ", **{PURCHASED_AT: start}))
-    result = rows_of(forecast.forecast_orders(frame(spark, RAW_ORDERS, rows), start, days=8))
+    rows += [order(None), order("nowhere", customer_state=None), order("x", **{PURCHASED_AT: None})]
+    result = rows_of(forecast.forecast_orders(frame(spark, RAW_ORDERS, rows * 2), start, days=8))
     assert [row[2] for row in result] == [40, 3, 0, 0, 0, 0, 0, 0]
     assert [row[3] for row in result] == pytest.approx([6.2, 0, 0, 0, 0, 0, 0, 7.2])
 

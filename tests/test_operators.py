@@ -18,6 +18,7 @@ from starloom.operators.joins import lookup, narrowed_to
 from starloom.operators.proximity import chain_clusters
 from starloom.operators.sketches import frequent_values
 from tests.support.comparing import assert_same_rows, rows_of
+from tests.support.sessions import settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -51,8 +52,12 @@ def test_lookup_equals_a_join_and_spreads_hot_and_null_keys(spark, how):
     assert largest_share(found, F.spark_partition_id()) < 0.45
 
 
-def test_narrowing_keeps_every_matching_row_if_the_batch_is_too_large_to_broadcast(spark):
-    assert narrowed_to(spark.range(10), spark.range(3), ["id"]).where("id < 3").count() == 3
+@pytest.mark.parametrize(("broadcast_limit", "kept"), [("1m", 5000), ("4k", 8192), ("-1", 100_000)])
+def test_a_table_is_narrowed_by_keys_or_blocks_as_far_as_they_fit(spark, broadcast_limit, kept):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        narrowed = narrowed_to(spark.range(-50_000, 50_000), spark.range(-2000, 3000), ["id"])
+    assert narrowed.where("id BETWEEN -2000 AND 2999").count() == 5000
+    assert narrowed.count() == kept
 
 
 @pytest.mark.parametrize("groups", [[], ["group"]])
