@@ -5,31 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import lookup
 from starloom.operators.windows import SlicedWindow, lag, lead, row_number
 from starloom.plans.orders import PURCHASED_AT
+from starloom.storage.scratch import materialize
 
 
 def location_history(orders: DataFrame) -> DataFrame:
     """A type-2 customer dimension: one row per stretch of purchases from the same location.
 
-    Of several locations at one moment, the least state and then city counts, nulls last.
+    Of several locations at one moment, the least state and then city counts, nulls last. Most
+    customers never move; one aggregate settles those, and only the others are put in time order.
     """
-    location = F.struct(
-        F.col("customer_state").isNull().alias("lacks_state"),
-        "customer_state",
-        F.col("customer_city").isNull().alias("lacks_city"),
-        "customer_city",
+    sightings = orders.dropna(subset=["customer_id", PURCHASED_AT]).select(
+        "customer_id",
+        F.col(PURCHASED_AT).alias("valid_from"),
+        F.struct(
+            F.col("customer_state").isNull().alias("lacks_state"),
+            "customer_state",
+            F.col("customer_city").isNull().alias("lacks_city"),
+            "customer_city",
+        ).alias("location"),
     )
-    sightings = (
-        orders.dropna(subset=["customer_id", PURCHASED_AT])
-        .groupBy("customer_id", F.col(PURCHASED_AT).alias("valid_from"))
-        .agg(F.min(location).alias("location"))
+    customers = materialize(
+        sightings.groupBy("customer_id").agg(
+            F.min("valid_from").alias("valid_from"),
+            F.min("location").alias("location"),
+            (F.min("location") != F.max("location")).alias("has_moved"),
+        )
     )
-    timeline = SlicedWindow(["customer_id"], ["valid_from"])
-    compared = timeline.apply(timeline.slice(sightings), previous=lag(F.col("location")))
-    moves = compared.where(~F.col("location").eqNullSafe(F.col("previous")))
-    versions = timeline.apply(moves, version_no=row_number(), valid_to=lead(F.col("valid_from")))
-    return versions.select(
+    settled = customers.where(~F.col("has_moved")).withColumn("version_no", F.lit(1))
+    movers = materialize(customers.where("has_moved").select("customer_id"))
+    stretches = _stretches(lookup(sightings, movers, ["customer_id"], "inner"))
+    return stretches.unionByName(settled, allowMissingColumns=True).select(
         "customer_id",
         F.col("version_no").cast("int"),
         "location.customer_state",
@@ -37,3 +45,12 @@ def location_history(orders: DataFrame) -> DataFrame:
         "valid_from",
         "valid_to",
     )
+
+
+def _stretches(sightings: DataFrame) -> DataFrame:
+    location = F.col("location")
+    moments = sightings.groupBy("customer_id", "valid_from").agg(F.min(location).alias("location"))
+    timeline = SlicedWindow(["customer_id"], ["valid_from"])
+    compared = timeline.apply(timeline.slice(moments), previous=lag(location))
+    moves = compared.where(~location.eqNullSafe(F.col("previous")))
+    return timeline.apply(moves, version_no=row_number(), valid_to=lead(F.col("valid_from")))

@@ -1,11 +1,10 @@
 """Exact counts of the item pairs that share at least two baskets, for baskets of any size.
 
-Pairing everything in a basket is quadratic, so candidates are pruned first without losing a
-result. Items that are in one basket only are dropped. And two items that share two baskets share
-one that is the largest of neither, so each item's largest basket need not be paired: it is only
-probed for the candidates that other baskets bring up. One giant basket thus yields no pairs at
-all. This is prefix filtering (Bayardo, Ma and Srikant, "Scaling up all pairs similarity search",
-2007).
+Pairing the items of a small basket costs a bounded amount per item. Large baskets are pruned
+first, without losing a result: two items that share two baskets share one that is the largest of
+neither. So an item is set aside in its largest basket, which is only probed for the candidates
+that other baskets bring up, and one giant basket yields no pairs at all. This is prefix filtering
+(Bayardo, Ma and Srikant, "Scaling up all pairs similarity search", 2007).
 """
 
 from __future__ import annotations
@@ -19,33 +18,28 @@ from starloom.storage.scratch import materialize
 LARGE_BASKET = 64
 
 
-def repeated_pairs(
-    entries: DataFrame, item_counts: DataFrame, large_basket: int = LARGE_BASKET
-) -> DataFrame:
+def repeated_pairs(entries: DataFrame, large_basket: int = LARGE_BASKET) -> DataFrame:
     """Pairs of items `a` < `b` with the number of baskets that they have `shared`, if above one.
 
-    `entries` holds the distinct (basket, item) rows and `item_counts` each item's number of
-    `baskets`; both are stored. `large_basket` changes how the work is done, never the result.
+    `entries` holds stored, distinct (basket, item) rows. `large_basket` changes how the work is
+    done, never the result.
     """
-    recurring = item_counts.where(F.col("baskets") > 1).select("item")
-    entries = materialize(lookup(entries, recurring, ["item"], "inner"))
     sizes = entries.groupBy("basket").agg(F.count("*").alias("size"))
     large = materialize(sizes.where(F.col("size") > large_basket))
-    sized = lookup(entries, large, ["basket"])
     if large.isEmpty():
-        pairs = _count_pairs(sized, large_basket)
+        pairs = _count_pairs(*(entries.withColumnRenamed("item", side) for side in ("a", "b")))
     else:
-        pairs = _count_pairs_around_largest(sized, large_basket)
+        pairs = _count_around_largest(lookup(entries, large, ["basket"]), large_basket)
     return pairs.where(F.col("shared") > 1)
 
 
-def _count_pairs_around_largest(sized: DataFrame, tile_width: int) -> DataFrame:
+def _count_around_largest(sized: DataFrame, tile_width: int) -> DataFrame:
     in_large = materialize(sized.where(F.col("size").isNotNull()))
     largest = materialize(
         in_large.groupBy("item").agg(F.max_by("basket", F.struct("size", "basket")).alias("aside"))
     )
     paired = lookup(sized, largest, ["item"]).where(~F.col("basket").eqNullSafe(F.col("aside")))
-    pairs = materialize(_count_pairs(paired, tile_width))
+    pairs = materialize(_count_in_tiles(paired, tile_width))
     for own, other in (("a", "b"), ("b", "a")):
         pairs = lookup(pairs, largest.toDF(own, f"aside_{own}"), [own])
         members = in_large.select(
@@ -58,16 +52,16 @@ def _count_pairs_around_largest(sized: DataFrame, tile_width: int) -> DataFrame:
     return pairs.select("a", "b", (F.col("shared") + F.size(found)).alias("shared"))
 
 
-def _count_pairs(sized: DataFrame, tile_width: int) -> DataFrame:
-    """Count pairs within baskets. A large basket is cut into tiles that go to different tasks."""
+def _count_in_tiles(sized: DataFrame, tile_width: int) -> DataFrame:
+    """What is left of a large basket is cut into tiles, which go to different tasks."""
     tiles = F.coalesce(F.ceil(F.col("size") / tile_width), F.lit(1))
     own_tile = F.pmod(F.xxhash64("item"), tiles)
-    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
-    tiled = sized.select("basket", "item", own_tile, every_tile)
-    left, right = tiled.toDF("basket", "a", "i", "j"), tiled.toDF("basket", "b", "j", "i")
-    return (
-        left.join(right.hint("merge"), ["basket", "i", "j"])
-        .where(F.col("a") < F.col("b"))
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("shared"))
-    )
+    tiled = sized.select("basket", "item", own_tile, F.explode(F.sequence(F.lit(0), tiles - 1)))
+    return _count_pairs(tiled.toDF("basket", "a", "i", "j"), tiled.toDF("basket", "b", "j", "i"))
+
+
+def _count_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+    meeting_place = [name for name in left.columns if name != "a"]
+    # A broadcast would leave all pairing to the few tasks that read the other side.
+    together = left.join(right.hint("merge"), meeting_place).where(F.col("a") < F.col("b"))
+    return together.groupBy("a", "b").agg(F.count("*").alias("shared"))

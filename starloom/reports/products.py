@@ -72,7 +72,7 @@ def _baskets(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _pairs(entries: DataFrame, products: DataFrame) -> DataFrame:
-    pairs = materialize(repeated_pairs(entries, products))
+    pairs = materialize(repeated_pairs(entries))
     for side in ("a", "b"):
         pairs = lookup(pairs, products.toDF(side, f"orders_{side}"), [side], "inner")
     return pairs

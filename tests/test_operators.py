@@ -36,11 +36,6 @@ def largest_share(rows: DataFrame, partition: object) -> float:
     return max(sizes.values()) / sizes.total()
 
 
-def pairs_of(entries: DataFrame, **options: int) -> DataFrame:
-    item_counts = entries.groupBy("item").agg(F.count("*").alias("baskets"))
-    return repeated_pairs(entries, item_counts, **options)
-
-
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_lookup_equals_a_join_and_spreads_hot_and_null_keys(spark, how):
     number = F.col("id")
@@ -107,7 +102,7 @@ def test_repeated_pairs_equal_brute_force_however_baskets_are_handled(spark, lar
     entries = [(basket, item) for basket, items in enumerate(baskets) for item in items]
     shared = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
     rows = spark.createDataFrame(entries, "basket int, item int")
-    found = pairs_of(rows, large_basket=large_basket)
+    found = repeated_pairs(rows, large_basket)
     assert rows_of(found) == sorted((a, b, count) for (a, b), count in shared.items() if count > 1)
 
 
@@ -115,7 +110,7 @@ def test_a_giant_basket_is_counted_without_being_paired(spark):
     item = F.col("id")
     baskets = F.explode(F.array(F.lit(-1), F.floor(item / 2)))
     entries = spark.range(200_000).select(baskets.alias("basket"), item.alias("item"))
-    assert rows_of(pairs_of(entries).groupBy("shared").count()) == [(2, 100_000)]
+    assert rows_of(repeated_pairs(entries).groupBy("shared").count()) == [(2, 100_000)]
 
 
 def test_chain_clusters_equal_brute_force(spark):
