@@ -19,7 +19,7 @@ from starloom.catalog import QUERIES
 from starloom.history import changes, incremental, snapshots
 from starloom.ingest import load
 from starloom.ingest.records import DELIVERY_RULE
-from starloom.ingest.run_log import SUCCESS, log_run
+from starloom.ingest.run_log import SUCCESS, Run, log_runs
 from starloom.operators.checks import FreshnessLimits, SizeRule, TooFewRows
 from starloom.plans import queries as plans
 from starloom.quality.loads import TRIP_FRESHNESS, freshness
@@ -58,7 +58,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         options.run(build_session(f"starloom {options.command}"), options)
-    except (UnfitData, TooFewRows) as fault:
+    except (UnfitData, TooFewRows, FileNotFoundError) as fault:
         log.error("%s", fault)
         return 1
     return 0
@@ -160,8 +160,8 @@ def _freshness(spark: SparkSession, options: Namespace) -> None:
 def _log_run(spark: SparkSession, options: Namespace) -> None:
     """Append one row to the run log."""
     now = _now(options)
-    run_date = options.run_date or now.date()
-    log_run(Warehouse(spark, options.warehouse), run_date, options.status, now)
+    run = Run(options.run_date or now.date(), options.status, now)
+    log_runs(Warehouse(spark, options.warehouse), [run])
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:

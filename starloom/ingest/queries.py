@@ -65,8 +65,9 @@ def run_log_append(
         log.replace(read_source(spark, source_dir, RUN_LOG))
     files = read_source(spark, source_dir, TRIP_FILES)
     gate = records.gate_outcomes(files, _record_lines(spark, source_dir), [records.DELIVERY_RULE])
-    status = F.when(F.col("outcome") == "pass", LOADED).otherwise(SKIPPED)
-    log_deliveries(warehouse, materialize(files.join(gate, "file_id").withColumn("status", status)))
+    status = F.when(F.col("outcome") == "pass", LOADED).otherwise(SKIPPED).alias("status")
+    gated = files.join(gate, "file_id").select("file_id", "run_date", "arrived_at", status)
+    log_deliveries(warehouse, gated.collect())
     return log.read()
 
 

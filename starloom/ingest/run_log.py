@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from starloom.functions.amounts import or_zero
-from starloom.operators.checks import nulls
 from starloom.schemas import RUN_LOG
 from starloom.sources.tables import inline_table
 from starloom.storage.table import Batch
@@ -20,31 +20,29 @@ SKIPPED = "SKIPPED"
 SUCCESS = "SUCCESS"
 
 
-def append_runs(
-    warehouse: Warehouse, runs: DataFrame, order: Sequence[str], batch: Batch | None = None
-) -> None:
-    """Log runs (run_date, status, created_at), creating the log if it is missing.
+@dataclass(frozen=True)
+class Run:
+    """A run of any job: the day it was for, how it ended, and when."""
 
-    Ids count on from the greatest stored one, in the given order. If any run lacks its date, none
-    is logged.
-    """
-    if not nulls(runs, "run_date").isEmpty():
-        raise ValueError("A run cannot be logged without its run_date")
-    log = warehouse.table(RUN_LOG.name)
-    last_id = log.read_or_empty(RUN_LOG.schema).agg(or_zero(F.max("id"))).scalar()
-    # One row per delivery of a single load, so one task can number them.
-    numbered = runs.withColumn("position", F.row_number().over(Window.orderBy(*order)))
-    entries = numbered.withColumn("id", last_id + F.col("position"))
-    log.append(entries.select(*RUN_LOG.columns), batch)
+    run_date: date
+    status: str | None
+    created_at: datetime | None
+
+    def __post_init__(self) -> None:
+        if self.run_date is None:
+            raise ValueError("A run cannot be logged without its run_date")
 
 
-def log_deliveries(warehouse: Warehouse, gated: DataFrame, batch: Batch | None = None) -> None:
-    """Log one run per delivery, loaded or refused, in order of arrival."""
-    runs = gated.withColumnRenamed("arrived_at", "created_at")
-    append_runs(warehouse, runs, ["created_at", "file_id"], batch)
+def log_runs(warehouse: Warehouse, runs: Sequence[Run], batch: Batch | None = None) -> None:
+    """Append runs, creating the log if it is missing. Ids count on from the greatest stored one."""
+    log = warehouse.table(RUN_LOG.name)
+    last_id = log.read_or_empty(RUN_LOG.schema).agg(or_zero(F.max("id"))).scalar()
+    numbered = [{"id": number, **asdict(run)} for number, run in enumerate(runs, start=1)]
+    entries = inline_table(warehouse.spark, numbered, RUN_LOG.schema).coalesce(1)
+    log.append(entries.withColumn("id", F.col("id") + last_id), batch)
 
 
-def log_run(warehouse: Warehouse, run_date: date, status: str, now: datetime) -> None:
-    """Log a single run of any job."""
-    run = {"run_date": run_date, "status": status, "created_at": now}
-    append_runs(warehouse, inline_table(warehouse.spark, [run], RUN_LOG.schema), ["created_at"])
+def log_deliveries(warehouse: Warehouse, gated: Sequence[Row], batch: Batch | None = None) -> None:
+    """Log one run for each delivery of a load, loaded or refused, in order of arrival."""
+    in_order = sorted(gated, key=lambda row: (row.arrived_at, row.file_id))
+    log_runs(warehouse, [Run(row.run_date, row.status, row.arrived_at) for row in in_order], batch)

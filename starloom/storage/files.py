@@ -39,17 +39,13 @@ def exists(spark: SparkSession, location: str) -> bool:
 
 def describe(spark: SparkSession, location: str) -> Entry:
     """The listing entry of one file or folder."""
-    file_system, path = resolve(spark, location)
-    if not file_system.exists(path):
-        raise FileNotFoundError(location)
+    file_system, path = _resolve_existing(spark, location)
     return _entry(file_system.getFileStatus(path))
 
 
 def list_folder(spark: SparkSession, location: str) -> list[Entry]:
     """A folder's entries by name. Names that start with `.` or `_` are hidden, as in Spark."""
-    file_system, path = resolve(spark, location)
-    if not file_system.exists(path):
-        raise FileNotFoundError(location)
+    file_system, path = _resolve_existing(spark, location)
     entries = sorted(map(_entry, file_system.listStatus(path)), key=lambda entry: entry.name)
     return [entry for entry in entries if not entry.name.startswith((".", "_"))]
 
@@ -71,6 +67,13 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None
         raise FileExistsError(f"{folder}/{name}")
 
 
+def _resolve_existing(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    file_system, path = resolve(spark, location)
+    if not file_system.exists(path):
+        raise FileNotFoundError(f"No such file or folder: {location}")
+    return file_system, path
+
+
 def _entry(status: JavaObject) -> Entry:
     path = status.getPath()
     modified_at = datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime())

@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 
 from starloom.ingest import load
-from starloom.ingest.run_log import log_run
+from starloom.ingest.run_log import Run, log_runs
 from starloom.operators.checks import SizeRule, TooFewRows
 from starloom.schemas import RAW_TRIPS
 from starloom.sources.deliveries import find_deliveries
@@ -115,6 +115,6 @@ def test_revenue_is_written_only_after_the_load_and_counts_each_trip_once(spark,
 def test_a_run_needs_a_date_to_be_logged(warehouse):
     now = at("2024-03-10 02:30")
     with pytest.raises(ValueError, match="run_date"):
-        log_run(warehouse, None, "SUCCESS", now)
-    log_run(warehouse, RUN_DATE, "SUCCESS", now)
+        log_runs(warehouse, [Run(None, "SUCCESS", now)])
+    log_runs(warehouse, [Run(RUN_DATE, "SUCCESS", now)])
     assert rows_of(warehouse.read("run_log")) == [(1, RUN_DATE, "SUCCESS", now)]
