@@ -8,11 +8,13 @@ score is that of the trip's most unusual signal, so every score comes with its r
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.concurrency import run_together
 from starloom.functions.amounts import ratio
 from starloom.functions.dates import MINUTE, elapsed
 from starloom.learning.duration import fit_duration
@@ -59,13 +61,15 @@ def score_trips(raw: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFrame:
 def _signals(valid: DataFrame) -> dict[str, _Signal]:
     fare, tip, minutes = F.col("fare_amount"), F.col("tip_amount"), F.col("trip_duration_min")
     pickup = F.col("pickup_datetime")
-    tariff = fit_tariff(valid)
+    tariff, usual_minutes = run_together(
+        valid.sparkSession, partial(fit_tariff, valid), partial(fit_duration, valid)
+    )
     tariff_fare = tariff.prediction() if tariff else fare
     missing_values = sum(F.col(name).isNull().cast("int") for name in RAW_TRIPS.columns)
     # asinh acts as a logarithm that also takes zero and negative values.
     return {
         "fare": _Signal(F.asinh(fare) - F.asinh(tariff_fare), 0.2),
-        "duration": _Signal(F.asinh(minutes) - F.asinh(fit_duration(valid)), 0.2),
+        "duration": _Signal(F.asinh(minutes) - F.asinh(usual_minutes), 0.2),
         "distance": _Signal(F.asinh("trip_distance"), 0.2),
         "tip": _Signal(ratio(tip, fare), 0.02),
         "extras": _Signal(F.col("total_amount") - fare - tip, 1),

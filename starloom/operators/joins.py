@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from starloom.operators.sizes import fits_broadcast, size_in_bytes
 from starloom.operators.sketches import frequent_values
 from starloom.storage.scratch import materialize
 
@@ -71,17 +72,6 @@ def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     return table
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size is within `spark.sql.autoBroadcastJoinThreshold`."""
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return size_in_bytes(table) <= settings.autoBroadcastJoinThreshold()
-
-
-def size_in_bytes(table: DataFrame) -> int:
-    """The size that Spark plans with, which for stored rows is the size of their files."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*[F.col(key).cast("string") for key in keys])

@@ -19,6 +19,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 from starloom.functions.amounts import or_zero
 from starloom.functions.parsing import split_csv
 from starloom.operators.joins import lookup
+from starloom.operators.sizes import spread_if_small
 from starloom.schemas import TRIP_FILES
 from starloom.sources.tables import inline_table
 from starloom.storage import files
@@ -116,6 +117,7 @@ def read_records(
 def archived_records(headers: DataFrame, lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """What `read_records` gives, for deliveries kept as tables of their headers and lines."""
     layouts = _with_field_positions(headers.select("file_id", "header_line"), names)
+    lines = spread_if_small(lines, "file_id", "line_no")
     return _named_fields(lookup(lines, layouts, ["file_id"], "inner"), names)
 
 

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.operators.joins import anti_join, narrowed_to, semi_join, size_in_bytes
+from starloom.operators.joins import anti_join, narrowed_to, semi_join
+from starloom.operators.sizes import size_in_bytes
 from starloom.storage import files
 from starloom.storage.scratch import scratch_scope
 
