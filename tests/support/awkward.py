@@ -18,7 +18,7 @@ from tests.support.rows import HEADER, at, write_source
 
 SOURCES = [value for value in vars(schemas).values() if isinstance(value, schemas.Source)]
 
-TEXTS = ["", " ", "a", "A", "a ", "é", "é", "￮", "\U0001f44d", "NULL", 'x,"y"']
+TEXTS = ["", " ", "a", "A", "a ", "é", "e\u0301", "\uffee", "\U0001f44d", "NULL", 'x,"y"']
 AMOUNTS = [0, "0.01", -3, 1, 5, "2.30", 10, "10.01", 16, "12.35", 250, "99999999.99"]
 MOMENTS = [
     at("1969-12-31 23:59:30"),
@@ -33,8 +33,9 @@ MOMENTS = [
 # Deliberately corrupted or unusual field texts.
 ODD_FIELDS = [
     *["", " ", "nan", "NULL", "1.0", "1e2", " +007 ", "-.005", "5.", "1,5", "1_0", "0x1F", "1d"],
+    "\N{ARABIC-INDIC DIGIT ONE}",
     *["9999999999.995", "99999999999999999999", "2024-2-30 1:2:3", "2024-3-10 2:3:4", "2024-03-10"],
-    *["2024-01-01T00:00:00", "2024-01-01 24:00:00", "2024-01-01 00:00:60", 'say "no"', "١"],
+    *["2024-01-01T00:00:00", "2024-01-01 24:00:00", "2024-01-01 00:00:60", 'say "no"'],
 ]
 RUNS = [-2, 3, 4, 9, 10, 17]
 

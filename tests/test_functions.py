@@ -99,7 +99,7 @@ def test_timestamps_parse_strictly(spark):
 
 def test_integers_parse_strictly(spark):
     # Deliberately corrupted texts, made up for the test.
-    bad = ["1.0", "1e2", "1_000", "+-1", "1 2", " ", "2147483648", "١", "1\n"]
+    bad = ["1.0", "1e2", "1_000", "+-1", "1 2", " ", "2147483648", "\u0661", "1\n"]
     good = {" +007 ": 7, "-2147483648": -(2**31)}
     parsed = parsing.parse_integer(F.col(X), IntegerType())
     assert_gives(spark, parsed, "string", good | dict.fromkeys(bad))

@@ -8,8 +8,12 @@ import pytest
 from pyspark.sql import DataFrame
 
 from starloom.catalog import QUERIES
+from starloom.operators.increments import above_high_water
 from starloom.plans import trips
 from starloom.plans.staged import read_clean_trips, read_order_fact
+from starloom.schemas import RAW_TRIPS
+from tests.support.comparing import rows_of
+from tests.support.rows import frame, trip
 
 
 @pytest.fixture
@@ -44,6 +48,18 @@ def test_nothing_is_broadcast_to_the_order_fact_beyond_the_limit(
     assert "Broadcast" not in plan_of(read_order_fact(spark, sample_tables))
 
 
+def test_the_high_water_mark_skips_earlier_days_but_not_unknown_ones(spark, warehouse, plan_of):
+    def loaded(*moments):
+        return frame(spark, RAW_TRIPS, [trip(1, loaded_at=moment) for moment in moments])
+
+    raw = warehouse.table(RAW_TRIPS.name)
+    raw.append(loaded("2024-03-01", "2024-03-12"))
+    raw.append(loaded("2024-03-09", "2024-03-10 02:31").select("*", trips.load_date()))
+    newer = above_high_water(raw.read(), loaded("2024-03-10 02:30"), "loaded_at", "load_date")
+    assert "GreaterThanOrEqual(load_date,2024-03-10)" in plan_of(newer)
+    assert [moment.day for (moment,) in rows_of(newer, "loaded_at")] == [10, 12]
+
+
 def test_each_line_is_split_and_parsed_once(spark, sample_tables, plan_of):
     plan = plan_of(QUERIES["parse_trip_records"](spark, sample_tables))
     assert plan.count("split(line_text") == 1 and plan.count("RLIKE(pickup_datetime") == 1

@@ -51,7 +51,7 @@ def test_a_source_gets_its_declared_types_and_must_have_every_column(spark):
 
 def test_each_delivery_is_read_by_its_own_header(spark, tmp_path):
     write_csv(tmp_path / "1 [odd]+100%é.csv", ["1,2,3", "", '"x,""y""", ', "4"], header="a,b")
-    (tmp_path / "2.csv").write_bytes('﻿"b",a,b\r\n1,2,3\r\n,NULL,'.encode())
+    (tmp_path / "2.csv").write_bytes('\N{BYTE ORDER MARK}"b",a,b\r\n1,2,3\r\n,NULL,'.encode())
     (tmp_path / "3.csv.gz").write_bytes(gzip.compress(b"A,b\n1,2\n"))
     (tmp_path / "4.csv").touch()
     write_csv(tmp_path / ".still-uploading.csv", ["9,9"], header="a,b")
