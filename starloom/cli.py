@@ -8,7 +8,7 @@ from __future__ import annotations
 import inspect
 import logging
 import tomllib
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -71,7 +71,7 @@ def _load(spark: SparkSession, options: Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
-    """Load CSV deliveries, then rebuild the revenue per day."""
+    """Load CSV deliveries, then rebuild the table `loaded_daily_revenue`."""
     deliveries = find_deliveries(spark, options.input, options.run_date)
     load.refresh_daily_revenue(Warehouse(spark, options.warehouse), deliveries, _rule(options))
 
@@ -218,7 +218,7 @@ _OPTIONS = {
     "--input": dict(required=True, help="a CSV file, or a folder of them"),
     "--run-date": dict(type=date.fromisoformat, help="the day that the run is for"),
     "--min-rows": dict(type=int, default=DELIVERY_RULE.min_rows, help="records a delivery needs"),
-    "--on-fail": dict(choices=["skip", "raise"], default=DELIVERY_RULE.on_fail),
+    "--on-fail": dict(choices=["skip", "raise"], default="skip", help="if it has fewer"),
     "--every": dict(help="keep running at this interval, such as '5 minutes'"),
     "--connection": dict(type=Path, required=True, help="TOML file: `url` and other JDBC options"),
     "--into": dict(choices=[RAW_TRIPS.name, RAW_ORDERS.name], default=RAW_TRIPS.name),
@@ -227,15 +227,15 @@ _OPTIONS = {
     "--full-refresh": dict(action="store_true", help="rebuild the table from all trips"),
     "--run-no": dict(type=int, required=True, help="a number above that of the previous run"),
     "--now": dict(type=datetime.fromisoformat, help="the clock; by default the time in UTC"),
-    "--warn-hours": dict(type=_hours, default=TRIP_FRESHNESS.warn_after),
-    "--error-hours": dict(type=_hours, default=TRIP_FRESHNESS.error_after),
-    "--status": dict(default=SUCCESS),
+    "--warn-hours": dict(type=_hours, default=TRIP_FRESHNESS.warn_after, help="age that warns"),
+    "--error-hours": dict(type=_hours, default=TRIP_FRESHNESS.error_after, help="age that fails"),
+    "--status": dict(default=SUCCESS, help="how the run ended"),
     "--output": dict(help="a new folder for the result"),
     "--format": dict(choices=["parquet", "orc", "json", "csv"], default="parquet"),
     "--partition-by": dict(nargs="+", default=[], metavar="COLUMN"),
     "--cluster-by": dict(nargs="+", default=[], metavar="COLUMN"),
     "stream": dict(choices=list(STREAMS)),
-    "query": dict(choices=sorted(QUERIES), metavar="QUERY", help=", ".join(sorted(QUERIES))),
+    "query": dict(choices=sorted(QUERIES), metavar="QUERY", help="one of the queries below"),
     "table": dict(help="the table's name"),
 }
 
@@ -267,8 +267,18 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (run, option_names) in _COMMANDS.items():
         summary = inspect.getdoc(run)
-        command = commands.add_parser(name, help=summary, description=summary)
+        command = commands.add_parser(
+            name,
+            help=summary,
+            description=summary,
+            epilog=_query_list() if run is _query else None,
+            formatter_class=RawDescriptionHelpFormatter,
+        )
         command.set_defaults(run=run)
         for option in option_names.split():
             command.add_argument(option, **_OPTIONS[option])
     return parser
+
+
+def _query_list() -> str:
+    return "\n".join(f"{name}\n    {inspect.getdoc(query)}" for name, query in QUERIES.items())

@@ -24,7 +24,7 @@ from starloom.operators.sizes import size_in_bytes
 from starloom.storage import files
 from starloom.storage.scratch import scratch_scope
 
-# A merge rewrites a table below this size whole, which also keeps it from splintering into files.
+# A merge rewrites a table whole while it stays this small, so it does not splinter into tiny files.
 SMALL_TABLE_BYTES = 8 * 1024 * 1024
 
 
@@ -144,7 +144,7 @@ class Table:
     def _paths_without(self, version: _Version, outdated: DataFrame) -> list[str]:
         keys = outdated.columns
         stored = self._scan(version.schema, version.paths)
-        if size_in_bytes(stored) < SMALL_TABLE_BYTES:
+        if size_in_bytes(stored) + size_in_bytes(outdated) < SMALL_TABLE_BYTES:
             return [self._write(anti_join(stored, outdated, keys).coalesce(1))]
         located = stored.select(*keys, F.col("_metadata.file_path").alias("_file"))
         with scratch_scope():

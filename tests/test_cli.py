@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import pytest
 
+from starloom.catalog import QUERIES
 from starloom.cli import main
 from starloom.history.snapshots import TRIP_HISTORY, TRIP_VALUE_HISTORY
 from starloom.schemas import RAW_ORDERS, RAW_TRIPS, TAXI_ZONES
 from tests.support.comparing import rows_of
+from tests.support.database import embedded_database
 from tests.support.rows import order, record, trip, write_csv, write_source
 
 
@@ -44,6 +46,28 @@ def test_from_csv_files_to_marts_and_histories(warehouse, tmp_path, capsys):
     assert rows_of(warehouse.read("run_log"), "id", "status") == [(1, "LOADED"), (2, "SUCCESS")]
 
 
+def test_an_extract_is_extended_by_watched_and_refreshed_files(spark, warehouse, tmp_path):
+    database = embedded_database(spark, RAW_TRIPS, [trip(1)])
+    (tmp_path / "source.toml").write_text(f'url = "{database.url}"\nfetchsize = 10\n')
+    target = f"--warehouse {warehouse.location}"
+    assert run(f"extract {database.name} --connection {tmp_path}/source.toml {target}") == 0
+
+    from_inbox = f"--input {tmp_path}/inbox {target}"
+    assert run(f"load {from_inbox}") == 1
+    write_csv(tmp_path / "inbox" / "a.csv", [record(1), record(2)])
+    assert run(f"watch {from_inbox} --min-rows 1") == 0
+    write_csv(tmp_path / "inbox" / "b.csv", [record(3)])
+    assert run(f"refresh {from_inbox} --min-rows 1") == 0
+    assert rows_of(warehouse.read("loaded_daily_revenue"), "total_trips", "new_trips") == [(3, 2)]
+
+
+def test_the_help_describes_every_query(capsys):
+    with pytest.raises(SystemExit):
+        run("query --help")
+    assert "daily_revenue\n    Trips, revenue" in capsys.readouterr().out
+    assert all(query.__doc__ for query in QUERIES.values())
+
+
 def test_the_exit_code_tells_whether_a_check_failed(warehouse, source_dir, tmp_path, capsys):
     locations = f"--source {source_dir} --warehouse {warehouse.location}"
     assert run(f"build-trips {locations}") == run(f"build-orders {locations}") == 0

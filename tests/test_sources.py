@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 import gzip
-from contextlib import closing
-from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
 
 from starloom.ingest.load import extract_table, load_zones
-from starloom.schemas import RAW_ORDERS, RAW_TRIPS, TAXI_ZONES, Source
-from starloom.sources.database import DatabaseTable, read_database
+from starloom.schemas import RAW_ORDERS, RAW_TRIPS, TAXI_ZONES
+from starloom.sources.database import read_database
 from starloom.sources.deliveries import find_deliveries, read_records
 from starloom.sources.tables import conform, read_location
 from tests.support.comparing import assert_same_rows, rows_of
+from tests.support.database import embedded_database
 from tests.support.rows import frame, order, trip, write_csv
 from tests.support.sessions import settings
 
@@ -23,23 +22,6 @@ def read_inbox(spark, inbox, names):
     return read_records(spark, find_deliveries(spark, str(inbox)), names)
 
 
-def embedded_database(spark, source: Source, rows: list[dict]) -> DatabaseTable:
-    """The rows in an in-memory database inside Spark's own process."""
-    jvm, url = spark._jvm, f"jdbc:derby:memory:test_{uuid4().hex}"
-    jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    types = {"string": "VARCHAR(99)", "timestamp_ntz": "TIMESTAMP"}
-    columns = [f"{name} {types.get(kind, kind)}" for name, kind in frame(spark, source, []).dtypes]
-    with closing(jvm.java.sql.DriverManager.getConnection(f"{url};create=true")) as connection:
-        connection.createStatement().execute(f"CREATE TABLE stock ({', '.join(columns)})")
-        slots = ", ".join("?" * len(columns))
-        insert = connection.prepareStatement(f"INSERT INTO stock VALUES ({slots})")
-        for row in rows:
-            for position, name in enumerate(source.columns, start=1):
-                insert.setString(position, None if row.get(name) is None else str(row[name]))
-            insert.execute()
-    return DatabaseTable(url, "stock", source.columns[0])
-
-
 def test_a_source_gets_its_declared_types_and_must_have_every_column(spark):
     zones = spark.sql("SELECT 'x' AS extra, '7' AS zone_id, 'Pier' AS zone_name, 'East' AS borough")
     zones.createOrReplaceTempView("zones_in_the_catalog")
