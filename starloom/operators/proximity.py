@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.components import linked_groups
@@ -53,7 +53,7 @@ def _borders(cells: DataFrame, planes: Sequence[str], step: int) -> DataFrame:
     directions = [F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in _DIRECTIONS]
     cell = [*planes, "cell_x", "cell_y"]
 
-    def moved(rows: DataFrame, distance: object) -> DataFrame:
+    def moved(rows: DataFrame, distance: Column | int) -> DataFrame:
         return rows.withColumns(
             {
                 "cell_x": F.col("cell_x") + F.col("dx") * distance,

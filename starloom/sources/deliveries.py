@@ -96,7 +96,7 @@ def read_records(
     split of a file; the lines in earlier splits come from a table with one row per split.
     """
     parts = [
-        {"file_id": delivery.file_id, "part": part}
+        {"file_id": delivery.file_id, "part": files.qualified(spark, part)}
         for delivery in deliveries
         for part in delivery.parts
     ]
@@ -104,12 +104,11 @@ def read_records(
     lines = materialize(_read_lines(spark, [row["part"] for row in parts]))
     splits = _describe_splits(lines, inline_table(spark, parts, _PART))
     layouts = materialize(_with_field_positions(splits, names))
+    place_in_split = F.col("sequence") - F.col("first_sequence")
     below_header = (
         lookup(lines, layouts, ["path", "split_start"], "inner")
-        .where(F.col("sequence") >= F.col("first_sequence"))
-        .withColumn(
-            "line_no", F.col("sequence") - F.col("first_sequence") + F.col("lines_before") + 1
-        )
+        .where(place_in_split >= 0)
+        .withColumn("line_no", F.col("lines_before") + place_in_split + 1)
     )
     return _named_fields(below_header, names)
 
@@ -150,6 +149,7 @@ def _describe_splits(lines: DataFrame, parts: DataFrame) -> DataFrame:
     part = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
     earlier = Window.partitionBy("file_id").orderBy("part", "split_start")
     header = F.when(F.col("split_start") == 0, F.col("first_line"))
+    unknown_file = F.raise_error(F.format_string("%s is not a part of any delivery", "part"))
     return (
         lines.groupBy("path", "split_start")
         .agg(
@@ -158,7 +158,8 @@ def _describe_splits(lines: DataFrame, parts: DataFrame) -> DataFrame:
             F.min_by("line_text", "sequence").alias("first_line"),
         )
         .withColumn("part", part)
-        .join(parts, "part")
+        .join(parts, "part", "left")
+        .withColumn("file_id", F.coalesce("file_id", unknown_file))
         .select(
             "path",
             "split_start",

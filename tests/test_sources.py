@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,6 +48,25 @@ def test_each_delivery_is_read_by_its_own_header(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_no_file_is_lost_however_its_location_is_spelled(spark, tmp_path, scheme):
+    parts = [tmp_path / "big" / f"part-{n:02}.csv" for n in range(1, 41)]
+    for number, part in enumerate(parts, start=1):
+        write_csv(part, [str(number)], header="n")
+    (listed,) = find_deliveries(spark, f"{scheme}{tmp_path}")
+    named = replace(listed, parts=tuple(f"{scheme}{part}" for part in parts))
+    for delivery in (listed, named):
+        records = read_records(spark, [delivery], ["n"])
+        assert rows_of(records, "line_no", "n") == [(n, str(n)) for n in range(1, 41)]
+
+
+def test_lines_that_fit_no_delivery_are_an_error_not_a_loss(spark, tmp_path):
+    write_csv(tmp_path / "a.csv", ["1"], header="n")
+    (delivery,) = find_deliveries(spark, str(tmp_path))
+    with pytest.raises(Exception, match="a.csv is not a part of any delivery"):
+        read_records(spark, [replace(delivery, parts=(str(tmp_path),))], ["n"])
+
+
 def test_line_numbers_run_on_across_splits_and_parts(spark, tmp_path, as_if_large):
     write_csv(tmp_path / "big" / "part-1.csv", [f"{n},x" for n in range(1, 501)], header="n,x")
     write_csv(tmp_path / "big" / "part-2.csv", [f"x,{n}" for n in range(501, 901)], header="x,n")

@@ -91,7 +91,7 @@ def test_a_stream_with_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, ware
 def test_each_delivery_in_the_inbox_is_loaded_and_logged_once(warehouse, tmp_path):
     inbox = tmp_path / "in box"
     write_csv(inbox / "first.csv", [record(1), "made up to be unparseable"])
-    job = load_job(warehouse, str(inbox), SizeRule(2), files_per_batch=1)
+    job = load_job(warehouse, f"file://{inbox}/", SizeRule(2), files_per_batch=1)
     job.catch_up()
 
     write_csv(inbox / "second" / "part-1.csv", [record(1, fare_amount=99)])
