@@ -1,15 +1,18 @@
 """Exact counts of the item pairs that share at least two baskets, for baskets of any size.
 
 Pairing the items of a small basket costs a bounded amount per item. Large baskets are pruned
-first, without losing a result: two items that share two baskets share one that is the largest of
-neither. So an item is set aside in its largest basket, which is only probed for the candidates
-that other baskets bring up, and one giant basket yields no pairs at all. This is prefix filtering
-(Bayardo, Ma and Srikant, "Scaling up all pairs similarity search", 2007).
+first, in two ways that lose no result:
+
+- Copies of a basket are paired once, and count as often as there are copies.
+- Two items that share two baskets share one that is the largest of neither. So an item is set
+  aside in its largest basket, which is only probed for the candidates that other baskets bring
+  up, and one giant basket yields no pairs at all. This is prefix filtering (Bayardo, Ma and
+  Srikant, "Scaling up all pairs similarity search", 2007).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
@@ -27,14 +30,35 @@ def repeated_pairs(entries: DataFrame, large_basket: int = LARGE_BASKET) -> Data
     sizes = entries.groupBy("basket").agg(F.count("*").alias("size"))
     large = materialize(sizes.where(F.col("size") > large_basket))
     if large.isEmpty():
-        pairs = _count_pairs(*(entries.withColumnRenamed("item", side) for side in ("a", "b")))
+        left, right = (entries.withColumnRenamed("item", side) for side in ("a", "b"))
+        pairs = _count_pairs(left, right, F.lit(1))
     else:
-        pairs = _count_around_largest(lookup(entries, large, ["basket"]), large_basket)
+        sized = lookup(entries, large, ["basket"])
+        pairs = _count_around_largest(_without_copies(sized), large_basket)
     return pairs.where(F.col("shared") > 1)
 
 
+def _without_copies(sized: DataFrame) -> DataFrame:
+    """Of large baskets equal in size and 128-bit fingerprint, keep one and count the `copies`."""
+    is_small = F.col("size").isNull()
+    fingerprint = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (1, 2)])
+    originals = (
+        sized.where(~is_small)
+        .groupBy("basket", "size")
+        .agg(fingerprint.alias("fingerprint"))
+        .groupBy("size", "fingerprint")
+        .agg(F.min("basket").alias("basket"), F.count("*").alias("copies"))
+    )
+    return (
+        lookup(sized, materialize(originals.select("basket", "copies")), ["basket"])
+        .where(is_small | F.col("copies").isNotNull())
+        .fillna(1, "copies")
+    )
+
+
 def _count_around_largest(sized: DataFrame, tile_width: int) -> DataFrame:
-    in_large = materialize(sized.where(F.col("size").isNotNull()))
+    # A basket with copies makes pairs on its own, so no item is set aside in it.
+    in_large = materialize(sized.where(F.col("size").isNotNull() & (F.col("copies") == 1)))
     largest = materialize(
         in_large.groupBy("item").agg(F.max_by("basket", F.struct("size", "basket")).alias("aside"))
     )
@@ -56,12 +80,15 @@ def _count_in_tiles(sized: DataFrame, tile_width: int) -> DataFrame:
     """What is left of a large basket is cut into tiles, which go to different tasks."""
     tiles = F.coalesce(F.ceil(F.col("size") / tile_width), F.lit(1))
     own_tile = F.pmod(F.xxhash64("item"), tiles)
-    tiled = sized.select("basket", "item", own_tile, F.explode(F.sequence(F.lit(0), tiles - 1)))
-    return _count_pairs(tiled.toDF("basket", "a", "i", "j"), tiled.toDF("basket", "b", "j", "i"))
+    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
+    tiled = sized.select("copies", "basket", "item", own_tile, every_tile)
+    left = tiled.toDF("copies", "basket", "a", "i", "j")
+    right = tiled.drop("copies").toDF("basket", "b", "j", "i")
+    return _count_pairs(left, right, F.col("copies"))
 
 
-def _count_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-    meeting_place = [name for name in left.columns if name != "a"]
+def _count_pairs(left: DataFrame, right: DataFrame, weight: Column) -> DataFrame:
+    meeting_place = [name for name in right.columns if name != "b"]
     # A broadcast would leave all pairing to the few tasks that read the other side.
     together = left.join(right.hint("merge"), meeting_place).where(F.col("a") < F.col("b"))
-    return together.groupBy("a", "b").agg(F.count("*").alias("shared"))
+    return together.groupBy("a", "b").agg(F.sum(weight).alias("shared"))

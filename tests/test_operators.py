@@ -99,6 +99,7 @@ def test_components_of_chains_stars_and_random_edges(spark):
 def test_repeated_pairs_equal_brute_force_however_baskets_are_handled(spark, large_basket):
     random = Random(2)
     baskets = [random.sample(range(60), random.choice([1, 2, 3, 5, 5, 40])) for _ in range(30)]
+    baskets += [*baskets[:8], *[list(range(55, 70))] * 2]
     entries = [(basket, item) for basket, items in enumerate(baskets) for item in items]
     shared = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
     rows = spark.createDataFrame(entries, "basket int, item int")
@@ -113,6 +114,11 @@ def test_a_giant_basket_is_counted_without_being_paired(spark):
     assert rows_of(repeated_pairs(entries).groupBy("shared").count()) == [(2, 100_000)]
 
 
+def test_copies_of_a_large_basket_are_paired_once(spark):
+    entries = spark.range(1000 * 500).selectExpr("id div 1000 AS basket", "id % 1000 AS item")
+    assert rows_of(repeated_pairs(entries).groupBy("shared").count()) == [(500, 1000 * 999 // 2)]
+
+
 def test_chain_clusters_equal_brute_force(spark):
     random, step = Random(3), 5
     points = [(n, n % 2, random.randrange(-70, 70), random.randrange(-70, 70)) for n in range(900)]
