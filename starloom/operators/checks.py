@@ -89,7 +89,7 @@ def foreign_key_report(
     """
     keys = list(dimensions)
     uses = fact.unpivot([], keys, "column_name", "key").withColumn("in_fact", F.lit(True))
-    # Each column also gets a null key, so that it is reported even if all its tables are empty.
+    # Null is made a known key of each column: it is no orphan, and empty tables get a report row.
     columns = fact.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(keys)), F.lit(None))
     known = reduce(
         DataFrame.union, [rows.select(F.lit(key), key) for key, rows in dimensions.items()], columns

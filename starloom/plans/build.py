@@ -5,7 +5,7 @@ Each table is swapped in whole, so a stopped build leaves every table readable a
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -58,8 +58,16 @@ def order_views(raw_orders: DataFrame) -> dict[str, DataFrame]:
     return {"delivered_orders": orders.delivered_orders(raw_orders)}
 
 
-def build_trip_warehouse(warehouse: Warehouse, raw_trips: DataFrame, zones: DataFrame) -> None:
-    """Publish the three trip views, replace five tables and update the incremental fact."""
+def build_trip_warehouse(
+    warehouse: Warehouse,
+    raw_trips: DataFrame,
+    zones: DataFrame,
+    only: Collection[str] = TRIP_RELATIONS.keys(),
+) -> None:
+    """Publish the three trip views, replace five tables and update the incremental fact.
+
+    No table reads another, so they are written side by side, and `only` may name any of them.
+    """
     clean = _publish(trip_views(raw_trips))["clean_trips"]
     tables = {
         "trip_fact": trips.trip_fact(clean),
@@ -68,11 +76,9 @@ def build_trip_warehouse(warehouse: Warehouse, raw_trips: DataFrame, zones: Data
         "trip_date_dimension": trips.trip_date_dimension(clean),
         "location_dimension": trips.location_dimension(zones),
     }
-    run_together(
-        warehouse.spark,
-        partial(warehouse.store_all, tables),
-        partial(update_trip_fact, warehouse, raw_trips),
-    )
+    steps = {name: partial(warehouse.table(name).replace, rows) for name, rows in tables.items()}
+    steps[INCREMENTAL_FACT] = partial(update_trip_fact, warehouse, raw_trips)
+    run_together(warehouse.spark, *[step for name, step in steps.items() if name in only])
 
 
 def build_order_star(warehouse: Warehouse, raw_orders: DataFrame) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,13 @@ from starloom.operators.profile import column_profile
 from starloom.plans.build import build_order_star, build_trip_warehouse
 from starloom.plans.staged import read_clean_trips, read_delivered_orders, read_order_fact
 from starloom.quality import loads, orders, trips
-from starloom.quality.warehouse import TRIP_AMOUNTS, audit_foreign_keys, check_warehouse
+from starloom.quality.warehouse import (
+    CHECKED_RELATIONS,
+    LINKED_RELATIONS,
+    TRIP_AMOUNTS,
+    audit_foreign_keys,
+    check_warehouse,
+)
 from starloom.schemas import BUILD_RUNS, RAW_ORDERS, RAW_TRIPS, RUN_LOG, TAXI_ZONES, TRIP_EXTRACTS
 from starloom.sources.tables import read_source
 from starloom.storage.warehouse import Warehouse
@@ -21,12 +28,12 @@ from starloom.storage.warehouse import Warehouse
 
 def warehouse_check_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build a throwaway warehouse and report the failures of each of its declared checks."""
-    return check_warehouse(*_trial_build(spark, source_dir))
+    return check_warehouse(*_trial_build(spark, source_dir, CHECKED_RELATIONS))
 
 
 def star_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build a throwaway warehouse and count the null and orphaned foreign keys of both facts."""
-    warehouse, _, _ = _trial_build(spark, source_dir)
+    warehouse, _, _ = _trial_build(spark, source_dir, LINKED_RELATIONS)
     return audit_foreign_keys(warehouse)
 
 
@@ -109,7 +116,10 @@ def order_revenue_inflation(spark: SparkSession, source_dir: str) -> DataFrame:
     return orders.revenue_inflation(read_delivered_orders(spark, source_dir))
 
 
-def _trial_build(spark: SparkSession, source_dir: str) -> tuple[Warehouse, DataFrame, DataFrame]:
+def _trial_build(
+    spark: SparkSession, source_dir: str, needed: Collection[str]
+) -> tuple[Warehouse, DataFrame, DataFrame]:
+    """A warehouse with at least the `needed` relations, and the raw trips and orders behind it."""
     raw_trips, raw_orders, zones = (
         read_source(spark, source_dir, source) for source in (RAW_TRIPS, RAW_ORDERS, TAXI_ZONES)
     )
@@ -117,6 +127,6 @@ def _trial_build(spark: SparkSession, source_dir: str) -> tuple[Warehouse, DataF
     run_together(
         spark,
         partial(build_order_star, warehouse, raw_orders),
-        partial(build_trip_warehouse, warehouse, raw_trips, zones),
+        partial(build_trip_warehouse, warehouse, raw_trips, zones, needed),
     )
     return warehouse, raw_trips, raw_orders

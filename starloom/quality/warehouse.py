@@ -42,12 +42,14 @@ FOREIGN_KEYS: Mapping[str, Mapping[str, str]] = {
     },
 }
 
+CHECKED_RELATIONS = {check.relation for check in DECLARED_CHECKS}
+LINKED_RELATIONS = {name for fact, keys in FOREIGN_KEYS.items() for name in (fact, *keys.values())}
+
 
 def check_warehouse(warehouse: Warehouse, raw_trips: DataFrame, raw_orders: DataFrame) -> DataFrame:
     """Run all declared checks on the stored tables and on the views over the two sources."""
     relations = trip_views(raw_trips) | order_views(raw_orders)
-    stored = {check.relation for check in DECLARED_CHECKS} - relations.keys()
-    relations |= {name: warehouse.read(name) for name in stored}
+    relations |= {name: warehouse.read(name) for name in CHECKED_RELATIONS - relations.keys()}
     return check_report(relations, DECLARED_CHECKS)
 
 
