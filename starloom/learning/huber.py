@@ -44,7 +44,8 @@ def fit_huber(rows: DataFrame, label: str, features: Sequence[str]) -> HuberFit
     """Minimise the mean of r*r/2 for residuals up to 1, and |r| - 1/2 beyond; None without rows.
 
     A reweighted least-squares step always lowers the loss, but slowly. A Newton step is fast near
-    the optimum, but can overshoot. Each pass takes the best of several lengths of both.
+    the optimum, but can overshoot. Repeating the last two moves gathers speed along the narrow
+    valleys that huge outliers make. Each pass takes the best of these.
     """
     with scratch_scope():
         values = [F.col(name).cast("double") for name in (label, *features)]
@@ -53,13 +54,16 @@ def fit_huber(rows: DataFrame, label: str, features: Sequence[str]) -> HuberFit
         trials = _evaluate(points, label, features, best, [best])
         if not trials:
             return None
-        sums = trials[0]
+        sums, path = trials[0], [best, best, best]
         for _ in range(MAX_PASSES):
             safe, newton = _solve(sums.reweighted, sums.pull), _solve(sums.curvature, sums.pull)
-            candidates = [best + step for step in (safe, 2 * safe, newton, newton / 2)]
+            momentum = best - path[-3]
+            steps = (safe, safe + momentum, safe + 8 * momentum, newton)
+            candidates = [best + step for step in steps]
             trials = _evaluate(points, label, features, best, candidates)
             sums = min(trials, key=lambda trial: trial.loss)
             best = candidates[sums.trial]
+            path.append(best)
             gap = sums.loss - _lower_bound(trials[0])
             if gap <= RELATIVE_TOLERANCE * sums.loss + ABSOLUTE_TOLERANCE * sums.rows:
                 break
@@ -125,7 +129,9 @@ def _lower_bound(safe_step: Row) -> float:
 def _solve(upper_triangle: Sequence[float], pull: Sequence[float]) -> np.ndarray:
     matrix = np.zeros((len(pull), len(pull)))
     matrix[np.triu_indices(len(pull))] = upper_triangle
-    return np.linalg.lstsq(matrix + np.triu(matrix, 1).T, np.array(pull), rcond=1e-14)[0]
+    matrix += np.triu(matrix, 1).T
+    scale = np.sqrt(np.where(matrix.diagonal() > 0, matrix.diagonal(), 1))
+    return np.linalg.lstsq(matrix / np.outer(scale, scale), pull / scale, rcond=None)[0] / scale
 
 
 def _linear(coefficients: Column, features: Sequence[str]) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -58,6 +59,23 @@ def test_the_tariff_has_the_least_loss(spark, request, tables):
     assert loss <= mean_loss(best) * 1.001
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_the_tariff_is_found_when_many_fares_are_absurd(spark, seed, caplog):
+    random = np.random.default_rng(seed)
+    miles, minutes = random.integers(1, 900, 10) / 100, random.integers(1, 60, 10)
+    fares = np.where(np.arange(10) < 4, 9_999_999_999, 3 + 2 * miles + minutes / 2).round(2)
+    rows = [
+        trip(n, trip_distance=miles[n], trip_duration_min=minutes[n], fare_amount=fares[n])
+        for n in range(10)
+    ]
+    # The least absolute error, which is never below the loss, lies on a plane through three trips.
+    design = np.column_stack([np.ones(10), miles, minutes])
+    planes = [np.linalg.lstsq(design[[*t]], fares[[*t]])[0] for t in combinations(range(10), 3)]
+    least_error = min(np.abs(fares - design @ plane).mean() for plane in planes)
+    assert tariff.fit_tariff(frame(spark, RAW_TRIPS, rows)).mean_loss <= least_error * 1.001
+    assert "not proven optimal" not in caplog.text
+
+
 def test_the_tariff_of_identical_trips_and_of_none(spark):
     same = tariff.tariff_table(frame(spark, RAW_TRIPS, [trip(1), trip(2)])).first()
     assert same.base_fare + 5 * same.per_mile + 30 * same.per_minute == pytest.approx(20)
