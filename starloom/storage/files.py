@@ -63,12 +63,12 @@ def read_text(spark: SparkSession, location: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+def publish(spark: SparkSession, folder: str, name: str, contents: bytes) -> None:
     """Create a small file that readers see whole or not at all. It must not exist yet."""
     file_system, final = resolve(spark, f"{folder}/{name}")
     _, draft = resolve(spark, f"{folder}/.{name}.{uuid4().hex}")
     with closing(file_system.create(draft, False)) as stream:
-        stream.write(text.encode())
+        stream.write(contents)
     if file_system.exists(final) or not file_system.rename(draft, final):
         raise FileExistsError(f"{folder}/{name}")
 

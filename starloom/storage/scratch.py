@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -14,18 +14,25 @@ from starloom.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RUN = uuid4().hex
 _cleanups: ContextVar[ExitStack | None] = ContextVar("scratch_cleanups", default=None)
 
 
+def application_folder(spark: SparkSession) -> str:
+    """This run's own folder within the shared one. It is removed when the application ends."""
+    location = f"{_shared_folder(spark)}/starloom-{_RUN}"
+    file_system, created = files.resolve(spark, location)
+    file_system.mkdirs(created)
+    file_system.deleteOnExit(created)
+    return location
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty folder that lasts until the enclosing `scratch_scope` or the job ends."""
-    location = f"{_shared_folder(spark)}/starloom-{uuid4().hex}"
+    location = f"{application_folder(spark)}/{uuid4().hex}"
     file_system, created = files.resolve(spark, location)
     file_system.mkdirs(created)
-    cleanups = _cleanups.get()
-    if cleanups is None:
-        file_system.deleteOnExit(created)
-    else:
+    if (cleanups := _cleanups.get()) is not None:
         cleanups.callback(file_system.delete, created, True)
     return location
 
@@ -47,10 +54,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache this survives the loss of executors, and unlike `checkpoint()` it gives later
     steps column pruning and a true size from which Spark chooses its joins.
     """
-    spark = rows.sparkSession
+    return _stored(rows, scratch_folder(rows.sparkSession))
+
+
+def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `steps` returns, and release the scratch that it used to get there."""
     location = scratch_folder(spark)
+    with scratch_scope():
+        return _stored(steps(), location)
+
+
+def _stored(rows: DataFrame, location: str) -> DataFrame:
     rows.write.mode("append").parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 def _shared_folder(spark: SparkSession) -> str:

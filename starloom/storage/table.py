@@ -187,9 +187,8 @@ class Table:
     ) -> None:
         last_batches = base.last_batches | ({batch.writer: batch.number} if batch else {})
         contents = {"schema": schema.jsonValue(), "paths": paths, "last_batches": last_batches}
-        files.publish_text(
-            self.spark, f"{self.location}/versions", f"{base.number + 1}.json", json.dumps(contents)
-        )
+        name = f"{base.number + 1}.json"
+        files.publish(self.spark, f"{self.location}/versions", name, json.dumps(contents).encode())
 
 
 def _relative(file_location: str) -> str:

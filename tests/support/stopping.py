@@ -15,7 +15,7 @@ from starloom.storage import files
 @contextmanager
 def stopped_before_changing(table_name: str) -> Iterator[None]:
     """Expect the block to be stopped as it is about to change the named table."""
-    publish = files.publish_text
+    publish = files.publish
 
     def publish_or_stop(spark: SparkSession, folder: str, name: str, text: str) -> None:
         if folder.endswith(f"/{table_name}/versions"):
@@ -23,7 +23,7 @@ def stopped_before_changing(table_name: str) -> Iterator[None]:
         publish(spark, folder, name, text)
 
     with (
-        patch.object(files, "publish_text", publish_or_stop),
+        patch.object(files, "publish", publish_or_stop),
         pytest.raises(Exception, match="stopped by the test"),
     ):
         yield
