@@ -9,7 +9,6 @@ long chain, by a constant factor in expectation, so the number of passes is at m
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,30 +16,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
-from starloom.storage.scratch import materialize
+from starloom.storage.scratch import materialize, materialize_outcome
 
-# Arrow batches per chunk: a million edges at Spark's default batch size.
-_CHUNK_BATCHES = 100
+CHUNK_EDGES = 1_000_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
     """For undirected edges (`a`, `b`), each linked `node` and its `component`.
 
     The component is named by one of its nodes. Nodes that only link to themselves are left out.
+    A task holds about `chunk_edges` edges at a time, which never changes the components.
     """
-    merges = []
-    remaining = _simplified(edges)
-    for seed in count():
-        merged = materialize(_merge_targets(remaining, seed))
-        merges.append(merged)
-        remaining = _simplified(_relabel(_relabel(remaining, "a", merged), "b", merged))
-        if remaining.isEmpty():
-            break
-    # Going from the last, smallest pass back to the first keeps the total work linear.
-    labels = merges.pop()
-    while merges:
-        labels = materialize(_relabel(merges.pop(), "component", labels))
-    return labels
+
+    def contracted(links: DataFrame, seed: int) -> DataFrame:
+        remaining = _simplified(links)
+        if remaining.count() <= chunk_edges:
+            return _merged_in_chunks(remaining.coalesce(1), seed, chunk_edges).drop("rank")
+        merged = materialize(
+            _merged_in_chunks(remaining, seed, chunk_edges)
+            .groupBy("node")
+            .agg(F.min_by("component", "rank").alias("component"))
+        )
+        coarser = _relabel(_relabel(remaining, "a", merged), "b", merged)
+        return _relabel(merged, "component", labelled(coarser, seed + 1))
+
+    def labelled(links: DataFrame, seed: int) -> DataFrame:
+        return materialize_outcome(links.sparkSession, lambda: contracted(links, seed))
+
+    return labelled(edges, 0)
 
 
 def linked_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -52,9 +55,13 @@ def linked_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     groups = (
         nodes.join(components, "node")
         .groupBy("component")
-        .agg(F.min("node").alias("group_id"), F.sum("weight").alias("group_weight"))
+        .agg(
+            F.min("node").alias("group_id"),
+            F.sum("weight").alias("group_weight"),
+            F.count("*").alias("members"),
+        )
     )
-    members = lookup(components, materialize(groups), ["component"])
+    members = lookup(components, materialize(groups), ["component"], row_count="members")
     return nodes.join(members, "node", "left").select(
         *nodes.columns,
         F.coalesce("group_id", "node").alias("group_id"),
@@ -67,10 +74,17 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    # Nested, so that it is shipped by value and executors need not have this package installed.
+def _merged_in_chunks(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
+    # Nested, so that they are shipped by value and executors need not have this package installed.
+    def next_chunk(batches: Iterator[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        chunk, size = [], 0
+        while size < chunk_edges and (batch := next(batches, None)) is not None:
+            chunk.append(batch)
+            size += batch.num_rows
+        return chunk
+
     def merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := list(islice(batches, _CHUNK_BATCHES)):
+        while chunk := next_chunk(batches):
             a, b, hash_a, hash_b = pa.Table.from_batches(chunk).columns
             ends = pa.concat_arrays([*a.chunks, *b.chunks]).dictionary_encode()
             codes = ends.indices.to_numpy()
@@ -90,15 +104,11 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
             nodes = ends.dictionary.take(by_hash)
             columns = [nodes, nodes.take(root), hashes[by_hash][root]]
-            yield pa.record_batch(columns, names=["node", "target", "target_hash"])
+            yield pa.record_batch(columns, names=["node", "component", "rank"])
 
     node_type = edges.schema["a"].dataType.simpleString()
-    return (
-        edges.select("a", "b", *[F.xxhash64(F.lit(seed), end) for end in ("a", "b")])
-        .mapInArrow(merge_locally, f"node {node_type}, target {node_type}, target_hash long")
-        .groupBy("node")
-        .agg(F.min_by("target", "target_hash").alias("component"))
-    )
+    ranked = edges.select("a", "b", *[F.xxhash64(F.lit(seed), end) for end in ("a", "b")])
+    return ranked.mapInArrow(merge_locally, f"node {node_type}, component {node_type}, rank long")
 
 
 def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:

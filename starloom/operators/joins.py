@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from starloom.operators.sizes import fits_broadcast, size_in_bytes
+from starloom.operators.projection import quoted
+from starloom.operators.sizes import fits_broadcast, shuffle_partitions, size_in_bytes
 from starloom.operators.sketches import frequent_values
 from starloom.storage.scratch import materialize
 
@@ -16,6 +17,9 @@ from starloom.storage.scratch import materialize
 # there are at most a thousand. Milder skew is left to adaptive execution.
 HOT_KEY_SHARE = 0.002
 
+# A hot key gets one salt for so many of its rows, which bounds the copies of its table rows.
+ROWS_PER_SALT = 64
+
 # A block is 2^12 consecutive integer keys.
 _KEY_BLOCK_BITS = 12
 
@@ -39,16 +43,38 @@ def null_safe_join(
     return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    row_count: str | None = None,
+) -> DataFrame:
     """Join (left or inner) many rows, perhaps mostly of one key, to a table with few rows per key.
 
     The table should be stored or materialized, so that its size is known. If it is small it is
     broadcast and the rows are not shuffled at all. Otherwise the rows of each hot key, null
-    included, are spread over all partitions. Null keys match nothing.
+    included, are spread over many partitions. Finding those keys takes a pass over the rows,
+    unless `row_count` names a column in which the table counts them. Null keys match nothing.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    return _salted_join(rows, table, keys, how)
+    key_hash = F.xxhash64(*[F.col(key).cast("string") for key in keys])
+    if row_count is None:
+        hashes = rows.select(key_hash.alias("key"))
+        frequent = frequent_values(hashes, ["key"], HOT_KEY_SHARE, HOT_KEY_SHARE / 2)
+        heaviest = frequent.select("key_value", "approx_rows")
+    else:
+        heavy = table.where(F.col(row_count) > ROWS_PER_SALT).select(key_hash, row_count)
+        heaviest = heavy.orderBy(F.desc(row_count)).limit(round(1 / HOT_KEY_SHARE))
+    salts = _salt_count(key_hash, dict(heaviest.collect()), shuffle_partitions(rows))
+    # The contents spread the rows of one input partition, and the partition separates identical
+    # rows. Unlike a random number, both are the same when a lost task is run again.
+    hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind]
+    spread = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), salts).cast("int")
+    salted = rows.withColumn("_salt", F.when(salts > 1, spread).otherwise(0))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -72,15 +98,10 @@ def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     return table
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*[F.col(key).cast("string") for key in keys])
-    hashes = rows.select(key_hash.alias("key"))
-    hot_keys = frequent_values(hashes, ["key"], HOT_KEY_SHARE, HOT_KEY_SHARE / 2).collect()
-    is_hot = key_hash.isin([row.key_value for row in hot_keys])
-    # The input partition is the salt: it separates even identical rows, and unlike a random
-    # number it is the same when a lost task is run again.
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    repeated = table.withColumn("_salt", F.explode(copies))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+def _salt_count(key_hash: Column, row_counts: Mapping[int, int], most: int) -> Column:
+    salts = {key: min(most, count // ROWS_PER_SALT) for key, count in row_counts.items()}
+    hot = {key: count for key, count in salts.items() if count > 1}
+    if not hot:
+        return F.lit(1)
+    by_key = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(list(hot.values())))
+    return F.when(key_hash.isin(list(hot)), by_key[key_hash]).otherwise(1)

@@ -1,4 +1,4 @@
-"""Control over where an expensive expression is computed."""
+"""Naming columns safely, and control over where an expensive expression is computed."""
 
 from __future__ import annotations
 
@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column name that Spark takes literally, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """`select`, for columns that are costly and that later filters use.
 

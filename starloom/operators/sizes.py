@@ -24,6 +24,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size_in_bytes(rows) <= int(number) * 1024 ** _UNITS.index(unit)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions into which the session shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread_if_small(rows: DataFrame, *unique_key: str) -> DataFrame:
     """Share a small relation among all cores; Spark would read it in very few tasks."""
     if size_in_bytes(rows) >= SPREAD_BELOW_BYTES:

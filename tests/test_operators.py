@@ -47,6 +47,14 @@ def test_lookup_equals_a_join_and_spreads_hot_and_null_keys(spark, how):
     assert largest_share(found, F.spark_partition_id()) < 0.45
 
 
+def test_a_counted_hot_key_is_spread_even_from_a_single_partition(spark):
+    rows = spark.range(0, 20_000, 1, 1).withColumn("key", F.greatest(F.col("id"), F.lit(19_000)))
+    counts = rows.groupBy("key").count()
+    found = lookup(rows, counts, ["key"], row_count="count")
+    assert_same_rows(found.collect(), rows.join(counts, "key").collect())
+    assert largest_share(found, F.spark_partition_id()) < 0.45
+
+
 @pytest.mark.parametrize(("broadcast_limit", "kept"), [("1m", 5000), ("4k", 8192), ("-1", 100_000)])
 def test_a_table_is_narrowed_by_keys_or_blocks_as_far_as_they_fit(spark, broadcast_limit, kept):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
@@ -84,13 +92,14 @@ def test_sliced_windows_equal_plain_windows(spark, groups):
     assert largest_share(sliced.slice(rows), windows.SLICE) < 0.25
 
 
-def test_components_of_chains_stars_and_random_edges(spark):
+@pytest.mark.parametrize("chunk_edges", [100, 10_000])
+def test_components_of_chains_stars_and_random_edges(spark, chunk_edges):
     random = Random(1)
     edges = list(pairwise(random.sample(range(400), 400)))
     edges += [(1000, leaf) for leaf in range(1001, 1200)]
     edges += [(random.randrange(2000, 2400), random.randrange(2000, 2400)) for _ in range(200)]
     edges += [(5000, 5000), (1001, 1000)]
-    labels = connected_components(spark.createDataFrame(edges, "a long, b long"))
+    labels = connected_components(spark.createDataFrame(edges, "a long, b long"), chunk_edges)
     found = labels.groupBy("component").agg(F.collect_list("node")).collect()
     assert {frozenset(members) for _, members in found} == brute_force_components(edges)
 
