@@ -1,0 +1,27 @@
+"""Finding documents again after narrow facts about them have been through shuffles."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starloom.operators.sizes import size_in_bytes
+
+# Stored facts up to this size are broadcast, since that spares a shuffle of all texts.
+BROADCAST_FACT_BYTES = 8 * 1024 * 1024
+
+
+def identity() -> Column:
+    """The id with a hash of the text, which also tells apart rows with a null or repeated id."""
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    return F.struct(doc_id, F.xxhash64("text").alias("text_hash"))
+
+
+def join_facts(documents: DataFrame, facts: DataFrame, how: str) -> DataFrame:
+    """Join stored facts, keyed by `identity`, to documents that are wrapped in a `document` struct.
+
+    The wrapping keeps the documents' own columns from clashing with those of the facts.
+    """
+    wrapped = documents.select(F.struct("*").alias("document"), identity().alias("identity"))
+    small = size_in_bytes(facts) <= BROADCAST_FACT_BYTES
+    return wrapped.join(F.broadcast(facts) if small else facts, "identity", how)
