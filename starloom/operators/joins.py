@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from starloom.operators.projection import quoted
+from starloom.operators.projection import constant, quoted
 from starloom.operators.sizes import fits_broadcast, shuffle_partitions, size_in_bytes
 from starloom.operators.sketches import frequent_values
 from starloom.storage.scratch import materialize
@@ -59,13 +59,13 @@ def lookup(
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    key_hash = F.xxhash64(*[F.col(key).cast("string") for key in keys])
+    key_hash = f"xxhash64({', '.join(f'string({quoted(key)})' for key in keys)})"
     if row_count is None:
-        hashes = rows.select(key_hash.alias("key"))
+        hashes = rows.select(F.expr(key_hash).alias("key"))
         frequent = frequent_values(hashes, ["key"], HOT_KEY_SHARE, HOT_KEY_SHARE / 2)
         heaviest = frequent.select("key_value", "approx_rows")
     else:
-        heavy = table.where(F.col(row_count) > ROWS_PER_SALT).select(key_hash, row_count)
+        heavy = table.where(F.col(row_count) > ROWS_PER_SALT).select(F.expr(key_hash), row_count)
         heaviest = heavy.orderBy(F.desc(row_count)).limit(round(1 / HOT_KEY_SHARE))
     salts = _salt_count(key_hash, dict(heaviest.collect()), shuffle_partitions(rows))
     # The contents spread the rows of one input partition, and the partition separates identical
@@ -77,6 +77,25 @@ def lookup(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def with_group_figures(
+    rows: DataFrame, key: str, *figures: Column, having: Column | None = None
+) -> DataFrame:
+    """Give each row the aggregates of all rows with its key, which must not be null.
+
+    Only groups for which `having` holds are kept. Unlike a window this gathers no group in one
+    task: rows get one of 64 salts, and each group notes in a bit mask which salts to answer to.
+    """
+    salt = F.pmod(F.xxhash64(*map(quoted, rows.columns)), F.lit(64)).cast("int")
+    salted = rows.withColumn("_salt", salt)
+    groups = salted.groupBy(key).agg(*figures, F.expr("bit_or(shiftleft(1L, _salt)) AS _salts"))
+    answers = (
+        (groups if having is None else groups.where(having))
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.getbit("_salts", "_salt") == 1)
+    )
+    return salted.join(answers, [key, "_salt"]).drop("_salt", "_salts")
+
+
 def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least the rows of a large table that match a stored batch, ahead of a join with it.
 
@@ -98,10 +117,12 @@ def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     return table
 
 
-def _salt_count(key_hash: Column, row_counts: Mapping[int, int], most: int) -> Column:
+def _salt_count(key_hash: str, row_counts: Mapping[int, int], most: int) -> Column:
     salts = {key: min(most, count // ROWS_PER_SALT) for key, count in row_counts.items()}
     hot = {key: count for key, count in salts.items() if count > 1}
     if not hot:
         return F.lit(1)
-    by_key = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(list(hot.values())))
-    return F.when(key_hash.isin(list(hot)), by_key[key_hash]).otherwise(1)
+    # Written as SQL, since passing hundreds of literals to the JVM one by one takes seconds.
+    is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{key}L' for key in hot)})")
+    place = F.array_position(constant(list(hot), "array<long>"), F.expr(key_hash)).cast("int")
+    return F.when(is_hot, F.get(constant(list(hot.values()), "array<int>"), place - 1)).otherwise(1)

@@ -1,7 +1,9 @@
-"""Naming columns safely, and control over where an expensive expression is computed."""
+"""Column names and constants, and control over where an expensive expression is computed."""
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def constant(values: list, data_type: str) -> Column:
+    """A whole array as one literal, where `F.lit` would make an expression of each element."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)
+
+
 def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """`select`, for columns that are costly and that later filters use.
 

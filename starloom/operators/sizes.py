@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -30,7 +31,20 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def spread_if_small(rows: DataFrame, *unique_key: str) -> DataFrame:
-    """Share a small relation among all cores; Spark would read it in very few tasks."""
-    if size_in_bytes(rows) >= SPREAD_BELOW_BYTES:
+    """Share a relation of a few small files among all cores; Spark would read it in few tasks."""
+    if size_in_bytes(rows) >= SPREAD_BELOW_BYTES or len(rows.inputFiles()) >= _cores(rows):
+        return rows
+    return rows.repartition(_cores(rows), *unique_key)
+
+
+def clustered_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Gather the rows of each partition before a write. A large partition gets several tasks."""
+    if not columns:
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *unique_key)
+    if size_in_bytes(rows) >= SPREAD_BELOW_BYTES:
+        return rows.hint("rebalance", *columns)
+    return rows.repartition(_cores(rows), *columns)
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism

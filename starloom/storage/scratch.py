@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _RUN = uuid4().hex
 _cleanups: ContextVar[ExitStack | None] = ContextVar("scratch_cleanups", default=None)
@@ -58,12 +59,25 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
-    """Materialize what `steps` returns, and release the scratch that it used to get there."""
+    """Materialize what `steps` returns, and release the scratch and shuffle files on the way."""
     location = scratch_folder(spark)
-    with scratch_scope():
+    with scratch_scope(), _releasing_shuffles(spark):
         return _stored(steps(), location)
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have each job's shuffle files deleted when it ends, not at some later garbage collection."""
+    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+
+
 def _stored(rows: DataFrame, location: str) -> DataFrame:
     rows.write.mode("append").parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
