@@ -8,7 +8,7 @@ cost only m collections: by default 378 tables of 8 minhashes each, from 112 ins
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import count, pairwise
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -60,7 +60,7 @@ class TensoredBands:
             for multiplier in collection:
                 np.multiply(sets.values, multiplier, out=permuted)
                 key[:] = mixed(key + sets.reduce(np.minimum, permuted))
-        digests = [xxh3_128_digest(sets.values[low:high]) for low, high in pairwise(sets.offsets)]
+        digests = list(map(xxh3_128_digest, sets.lists()))
         half_keys = PerText(keys.T.ravel(), np.arange(len(sets.offsets)) * self.collections)
         return pa.StructArray.from_arrays(
             [sets.sizes, pa.array(digests, pa.binary()), half_keys.to_arrow()],

@@ -12,15 +12,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.identity import identity, join_facts
+from starloom.llm.facts import broadcast_if_few
 from starloom.llm.minhash import SKETCH_TYPE, TensoredBands, shingle_sets, table_keys
 from starloom.llm.prefix_filter import crossing_candidates
 from starloom.llm.workers import text_function
 from starloom.operators.components import connected_components
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, with_group_figures
 from starloom.storage.scratch import materialize, materialize_outcome
 
 
@@ -29,177 +31,157 @@ class Similarity:
     """Texts are linked if their shingles of so many words have this Jaccard similarity or more.
 
     Words are the runs between ASCII white space, with A to Z in lower case. A text with fewer
-    words than a shingle has its whole word sequence as its only shingle.
+    words than a shingle has its whole word sequence as its only shingle. MinHash overlooks a link
+    right at the threshold with probability `max_miss` at most, and closer ones far more rarely.
     """
 
     shingle_words: int = 5
     percent: int = 80
+    max_miss: float = 1e-5
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.percent <= 100:
             raise ValueError("Shingles need a word at least, and the percentage is 1 to 100")
 
+    def links(self, lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        """Whether each pair of texts with words is linked, judged by their full sets."""
+        left, right = (shingle_sets(texts, self.shingle_words) for texts in (lefts, rights))
+        pairs = zip(left.lists(), right.lists(), strict=True)
+        shared = np.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in pairs])
+        return pa.array(100 * shared >= self.percent * (left.sizes + right.sizes - shared))
 
-def near_duplicate_classes(
-    documents: DataFrame, similarity: Similarity = Similarity(), bands: TensoredBands | None = None
-) -> DataFrame:
-    """For each row of (`doc_id`, `text`): `doc_id`, `n_shingles`, `component_id` and `kept`.
 
-    `component_id` is the least id that chains of links reach, and `kept` says that it is the row's
-    own. A null text or one without words links with nothing. Rows are linked by their texts alone:
-    repeated rows get equal results, and a null id names a class only if the class has no other.
-    Other columns are ignored. `bands` defaults to missing one in 100,000 links at the threshold.
+def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """For each document of (`doc_id`, `text`): `doc_id`, `n_shingles`, `component_id` and `kept`.
+
+    `component_id` is the least id that chains of links reach, and `kept` says that it is the
+    document's own. A null text or one without words links with nothing. Rows that share an id are
+    one document, whose text is that of least hash. Rows without an id are left out, and other
+    columns are ignored.
     """
-    classes = _classes(documents, similarity, bands)
-    return classes.select("identity.doc_id", "n_shingles", "component_id", "kept")
+    sketches = _sketches(documents, similarity)
+    classes = materialize_outcome(
+        documents.sparkSession, lambda: _classes(documents, sketches, similarity)
+    )
+    component_id = F.coalesce("component_id", "doc_id")
+    return sketches.join(classes, "doc_id", "left").select(
+        "doc_id",
+        "n_shingles",
+        component_id.alias("component_id"),
+        (component_id == F.col("doc_id")).alias("kept"),
+    )
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that `near_duplicate_classes` marks as kept, with all their columns."""
-    classes = _classes(documents, similarity, None)
-    dropped = materialize(classes.where(~F.col("kept")).select("identity").distinct())
-    return join_facts(documents, dropped, "left_anti").select("document.*")
+    """All rows, with all their columns, but those of ids that `near_duplicate_classes` drops."""
 
+    def find_dropped() -> DataFrame:
+        classes = _classes(documents, _sketches(documents, similarity), similarity)
+        return classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
 
-def _classes(documents: DataFrame, similarity: Similarity, bands: TensoredBands | None) -> DataFrame:
-    spark = documents.sparkSession
-    bands = bands or TensoredBands.for_threshold(similarity.percent / 100)
+    dropped = materialize_outcome(documents.sparkSession, find_dropped)
+    return documents.join(broadcast_if_few(dropped), documents.doc_id == dropped.doc_id, "left_anti")
+
+
+def _sketches(documents: DataFrame, similarity: Similarity) -> DataFrame:
+    bands = TensoredBands.for_threshold(similarity.percent / 100, similarity.max_miss)
     sketch = text_function(
-        spark, lambda texts: bands.sketch(shingle_sets(texts, similarity.shingle_words)), SKETCH_TYPE
+        documents.sparkSession,
+        lambda texts: bands.sketch(shingle_sets(texts, similarity.shingle_words)),
+        SKETCH_TYPE,
     )
+    return materialize(_once_per_id(documents, sketch("text")).select("doc_id", "value.*"))
 
-    def classify() -> DataFrame:
-        sketched = documents.select(identity().alias("identity"), sketch("text").alias("sketch"))
-        sketches = materialize(sketched.select("identity", "sketch.*"))
-        nodes = materialize(_distinct_sets(sketches))
-        members = materialize_outcome(spark, lambda: _bucket_members(nodes))
-        sets = materialize(_full_sets(documents, nodes, members, similarity.shingle_words))
-        return _named_classes(sketches, nodes, _components(members, sets, similarity.percent))
 
-    return materialize_outcome(spark, classify)
+def _once_per_id(documents: DataFrame, value: Column) -> DataFrame:
+    """The `value` of the text that stands for each id."""
+    valued = documents.select("doc_id", value.alias("value"), F.xxhash64("text").alias("order"))
+    chosen = F.min_by("value", "order").alias("value")
+    return valued.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(chosen)
 
 
-def _distinct_sets(sketches: DataFrame) -> DataFrame:
-    """A numbered node for each set, with its least id and the identity of one of its documents."""
-    return (
-        sketches.where(F.col("n_shingles") > 0)
-        .groupBy("digest")
-        .agg(
-            F.min("identity").alias("identity"),
-            F.min("identity.doc_id").alias("least_id"),
+def _classes(documents: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `doc_id` and `component_id` of the documents that have links."""
+    worded = sketches.where(F.col("n_shingles") > 0)
+    nodes = materialize(
+        worded.groupBy("digest").agg(
+            F.min("doc_id").alias("node"),
             F.count("*").alias("copies"),
             F.first("half_keys").alias("half_keys"),
         )
-        .withColumn("node", F.monotonically_increasing_id())
     )
+    stars = materialize(_stars(nodes))
+    texts = materialize(_texts_of(documents, stars))
+    partial = connected_components(_verified(stars.select("node", "centre"), texts, similarity))
+    unsettled = materialize(texts.join(_unsettled_nodes(stars, partial), "node"))
+    hidden = _verified(_remaining_candidates(unsettled, similarity), unsettled, similarity)
 
+    copied = nodes.where(F.col("copies") > 1).drop("half_keys")
+    copies = lookup(worded.select("doc_id", "digest"), copied, ["digest"], "inner", "copies")
+    links = hidden.union(partial).union(copies.select("doc_id", "node"))
+    least = F.min("node").alias("component_id")
+    named = with_group_figures(connected_components(links), "component", least)
+    return named.select(F.col("node").alias("doc_id"), "component_id")
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """(`bucket`, `size`, `centre`, `node`) for the buckets with several members."""
+
+def _stars(nodes: DataFrame) -> DataFrame:
+    """Each `node` with each `centre` of its shared buckets, and whether one of them is `crowded`.
+
+    Near copies meet in most tables, but under few centres, so this is far smaller than the tables.
+    """
     halves = nodes.select("node", F.explode("half_keys").alias("half_key"))
-    shared = materialize(halves.groupBy("half_key").count().where(F.col("count") > 1))
-    sociable = materialize(
-        lookup(halves, shared, ["half_key"], "inner", row_count="count")
+    size, is_shared = F.count("*").alias("size"), F.col("size") > 1
+    entries = (
+        with_group_figures(halves, "half_key", size, having=is_shared)
         .groupBy("node")
         .agg(
             F.sort_array(F.collect_list("half_key")).alias("half_keys"),
-            F.sum("count").alias("agreements"),
+            F.sum("size").alias("agreements"),
         )
-        .where(F.size("half_keys") > 1)
+        .select("node", "agreements", F.explode(table_keys(F.col("half_keys"))).alias("table_key"))
     )
-    entries = sociable.select(
-        "node", "agreements", F.explode(table_keys(F.col("half_keys"))).alias("bucket")
-    )
-    # Near copies meet in most tables. Of buckets with the same members, one is enough.
-    buckets = materialize(
-        entries.groupBy("bucket")
-        .agg(
-            F.count("*").alias("size"),
-            F.max(F.struct("agreements", "node"))["node"].alias("centre"),
-            F.bit_xor(F.xxhash64("node")).alias("membership"),
-        )
-        .where(F.col("size") > 1)
-        .groupBy("size", "centre", "membership")
-        .agg(F.min("bucket").alias("bucket"))
-    )
-    members = lookup(entries.drop("agreements"), buckets, ["bucket"], "inner", row_count="size")
-    return members.select("bucket", "size", "centre", "node")
+    centre = F.max(F.struct("agreements", "node"))["node"].alias("centre")
+    members = with_group_figures(entries, "table_key", size, centre, having=is_shared)
+    return members.groupBy("node", "centre").agg((F.max("size") > 2).alias("crowded"))
 
 
-def _full_sets(documents: DataFrame, nodes: DataFrame, members: DataFrame, width: int) -> DataFrame:
-    """The `shingles` of the nodes in buckets, which are few enough to make again and store."""
-    wanted = nodes.select("node", "identity").join(members.select("node").distinct(), "node")
-    texts = join_facts(documents.select("doc_id", "text"), materialize(wanted), "inner")
-    full_set = text_function(
-        documents.sparkSession, lambda part: shingle_sets(part, width).to_arrow(), "array<long>"
-    )
-    once = texts.select("node", "document.text").distinct()
-    return once.select("node", full_set("text").alias("shingles"))
+def _texts_of(documents: DataFrame, stars: DataFrame) -> DataFrame:
+    """The `text` of each `node` in a bucket. A text is less than half the size of its shingles."""
+    wanted = broadcast_if_few(stars.select(F.col("node").alias("doc_id")))
+    texts = documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+    return _once_per_id(texts, F.col("text")).toDF("node", "text")
 
 
-def _components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    stars = members.select(F.col("centre").alias("a"), F.col("node").alias("b"))
-    links = _verified(stars.where(F.col("a") != F.col("b")).distinct(), sets, percent)
-    components = connected_components(links)
-    unsettled = materialize(sets.join(_unsettled_nodes(members, components), "node"))
-    hidden = materialize_outcome(
-        sets.sparkSession, lambda: _verified(crossing_candidates(unsettled, percent), sets, percent)
-    )
-    if hidden.isEmpty():
-        return components
-    return connected_components(components.toDF("a", "b").unionByName(hidden))
-
-
-def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The candidate pairs whose full sets reach the threshold."""
-    pairs = materialize(candidates)
-    if pairs.isEmpty():
-        return pairs
-    degrees = pairs.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
-    paired_sets = materialize(sets.join(degrees, "node"))
+def _verified(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs (`a`, `b`) whose full sets reach the threshold.
+
+    A node with many partners should come second. Its pairs carry a text each by then, so adaptive
+    execution sees their weight and splits them.
+    """
+    pairs = candidates.toDF("a", "b").where(F.col("a") != F.col("b"))
     for end in ("a", "b"):
-        side = paired_sets.toDF(end, f"set_{end}", f"pairs_{end}")
-        pairs = lookup(pairs, side, [end], "inner", row_count=f"pairs_{end}")
-    shared = F.size(F.array_intersect("set_a", "set_b")).cast("long")
-    sizes = F.size("set_a").cast("long") + F.size("set_b")
-    return pairs.where((100 + percent) * shared >= percent * sizes).select("a", "b")
+        pairs = pairs.join(texts.select("node", "text").toDF(end, f"text_{end}"), end)
+    are_linked = text_function(texts.sparkSession, similarity.links, "boolean")
+    return pairs.where(are_linked("text_a", "text_b")).select("a", "b")
 
 
-def _unsettled_nodes(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The nodes of buckets that span components. A bucket of two has had its only comparison."""
-    placed = materialize(
-        members.where(F.col("size") > 2)
+def _unsettled_nodes(stars: DataFrame, components: DataFrame) -> DataFrame:
+    """The nodes of stars that span components. A bucket of two has had its only comparison."""
+    placed = (
+        stars.where("crowded")
         .join(components, "node", "left")
-        .select("bucket", "node", F.coalesce("component", "node").alias("component"))
+        .select("centre", "node", F.coalesce("component", "node").alias("component"))
     )
-    mixed = materialize(
-        placed.groupBy("bucket")
-        .agg(F.count("*").alias("size"), (F.min("component") < F.max("component")).alias("mixed"))
-        .where("mixed")
-    )
-    unsettled = lookup(placed, mixed, ["bucket"], "inner", row_count="size")
+    is_mixed = (F.min("component") < F.max("component")).alias("is_mixed")
+    unsettled = with_group_figures(placed, "centre", is_mixed, having=F.col("is_mixed"))
     return unsettled.select("node", "component").distinct()
 
 
-def _named_classes(sketches: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
-    placed = nodes.join(components, "node", "left").select(
-        "digest", "least_id", "copies", F.coalesce("component", "node").alias("component")
-    )
-    names = materialize(
-        placed.groupBy("component").agg(
-            F.min("least_id").alias("class_id"), F.count("*").alias("nodes")
-        )
-    )
-    named = lookup(placed, names, ["component"], "inner", row_count="nodes")
-    classes = materialize(named.select("digest", "copies", "class_id"))
-
-    own_id, has_words = F.col("identity.doc_id"), F.col("n_shingles") > 0
-    rows = sketches.drop("half_keys")
-    linked = lookup(rows.where(has_words), classes, ["digest"], "inner", row_count="copies")
-    alone = rows.where(~has_words).withColumn("class_id", own_id)
-    return linked.unionByName(alone, allowMissingColumns=True).select(
-        "identity",
-        "n_shingles",
-        F.col("class_id").alias("component_id"),
-        own_id.eqNullSafe(F.col("class_id")).alias("kept"),
+def _remaining_candidates(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
+    full_set = text_function(
+        unsettled.sparkSession,
+        lambda texts: shingle_sets(texts, similarity.shingle_words).to_arrow(),
+        "array<long>",
     )
+    sets = unsettled.select("node", "component", full_set("text").alias("shingles"))
+    return crossing_candidates(materialize(sets), similarity.percent)

@@ -8,10 +8,10 @@ them, unless it makes up almost all of both.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup
+from starloom.operators.joins import with_group_figures
 from starloom.storage.scratch import materialize
 
 # The sets under one shingle are cut into tiles of about this many, which go to different tasks.
@@ -26,30 +26,27 @@ def crossing_candidates(sets: DataFrame, percent: int) -> DataFrame:
     prefixes = materialize(_prefixes(sets, percent))
     # Every crossing pair has a member outside a shingle's largest component, so that component
     # is never paired with itself, however large it is.
-    meetings = materialize(
-        prefixes.groupBy("shingle", "component")
-        .count()
-        .groupBy("shingle")
-        .agg(
-            F.max_by("component", "count").alias("largest"),
-            F.sum("count").alias("sets"),
-            F.count("*").alias("components"),
-        )
-        .where(F.col("components") > 1)
-    )
-    met = lookup(prefixes, meetings, ["shingle"], "inner", row_count="sets")
+    met = with_group_figures(
+        prefixes,
+        "shingle",
+        F.count("*").alias("sets"),
+        _crosses(),
+        F.mode("component", deterministic=True).alias("largest"),
+        having=F.col("crosses"),
+    ).withColumn("inside", F.col("component") == F.col("largest"))
     tiles = F.ceil(F.col("sets") / _TILE)
-    member = F.struct("node", "component", "size", "left")
-    anyone = met.select("shingle", F.pmod(F.xxhash64("node"), tiles).alias("tile"), member.alias("x"))
-    outsiders = met.where(F.col("component") != F.col("largest")).select(
-        "shingle", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), member.alias("y")
+    own_tile, every_tile = F.pmod(F.xxhash64("node"), tiles), F.sequence(F.lit(0), tiles - 1)
+    member = F.struct("node", "component", "inside", "size", "left")
+    anyone = met.select("shingle", own_tile.alias("tile"), member.alias("x"))
+    outsiders = met.where(~F.col("inside")).select(
+        "shingle", F.explode(every_tile).alias("tile"), member.alias("y")
     )
     most_shared = F.least("x.left", "y.left")
     return (
         anyone.join(outsiders, ["shingle", "tile"])
-        .where(F.col("x.component") != F.col("y.component"))
+        .where(F.col("x.inside") | (F.col("x.component") < F.col("y.component")))
         .where((100 + percent) * most_shared >= percent * (F.col("x.size") + F.col("y.size")))
-        .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
         .distinct()
     )
 
@@ -61,13 +58,9 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """
     size = F.size("shingles").cast("long").alias("size")
     entries = sets.select("node", "component", size, F.explode("shingles").alias("shingle"))
-    crossing = materialize(
-        entries.groupBy("shingle")
-        .agg(F.count("*").alias("sets"), (F.min("component") < F.max("component")).alias("crosses"))
-        .where("crosses")
-    )
+    holders = F.count("*").alias("sets")
     return (
-        lookup(entries, crossing, ["shingle"], "inner", row_count="sets")
+        with_group_figures(entries, "shingle", holders, _crosses(), having=F.col("crosses"))
         .groupBy("node", "component", "size")
         .agg(F.sort_array(F.collect_list(F.struct("sets", "shingle")), asc=False).alias("tail"))
         .select("node", "component", "size", F.posexplode("tail.shingle").alias("later", "shingle"))
@@ -75,3 +68,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
         .where(100 * F.col("left") >= percent * F.col("size"))
         .drop("later")
     )
+
+
+def _crosses() -> Column:
+    return (F.min("component") < F.max("component")).alias("crosses")

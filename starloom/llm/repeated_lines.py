@@ -126,7 +126,7 @@ def _hashed_units(batch: pa.RecordBatch, units: Units) -> pa.RecordBatch:
     rows = distinct.sort_by([(name, "ascending") for name in _PLACE])["row_min"].to_numpy()
 
     layout = np.dtype([("digest", "V16"), ("start", "i4"), ("end", "i4"), ("whole", "?")])
-    texts = (text for part in text_slices(batch["text"]) for text in part.to_pylist())
+    texts = (text for (part,) in text_slices(batch["text"]) for text in part.to_pylist())
     per_row = [np.fromiter(units.of(text), layout) for text in texts]
     found = np.concatenate([per_row[row] for row in rows])
     high, low = np.frombuffer(found["digest"].tobytes(), np.int64).reshape(-1, 2).T

@@ -25,6 +25,10 @@ class PerText:
         """The length of each list."""
         return np.diff(self.offsets)
 
+    def lists(self) -> list[np.ndarray]:
+        """A view of each list."""
+        return [self.values[start:end] for start, end in pairwise(self.offsets.tolist())]
+
     def reduce(self, operation: np.ufunc, values: np.ndarray) -> np.ndarray:
         """Reduce values that are laid out like these to one per text; 0 for an empty list."""
         filled = self.sizes > 0
@@ -36,8 +40,8 @@ class PerText:
     def distinct(self) -> tuple[PerText, np.ndarray]:
         """Each list's distinct values in ascending order, and how often each of them occurs."""
         values = self.values.copy()
-        for start, end in pairwise(self.offsets.tolist()):
-            values[start:end].sort()
+        for own in PerText(values, self.offsets).lists():
+            own.sort()
         opens = np.append(values != np.roll(values, 1), True)
         opens[self.offsets] = True
         places = np.flatnonzero(opens)

@@ -22,6 +22,7 @@ from starloom.storage.scratch import application_folder
 
 # Working arrays take some tens of times the text they describe, so texts are taken in slices.
 SLICE_BYTES = 1 << 20
+_ROW_BYTES = 16
 
 _shipping = Lock()
 
@@ -33,29 +34,27 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def text_function(
-    spark: SparkSession, compute: Callable[[pa.Array], pa.Array], return_type: str
-) -> Callable[[Column | str], Column]:
-    """A column function from one that maps an array of texts, free of nulls, to as many results.
+    spark: SparkSession, compute: Callable[..., pa.Array], return_type: str
+) -> Callable[..., Column]:
+    """A column function from one that maps arrays of texts, free of nulls, to as many results.
 
     A null text reaches `compute` as an empty one.
     """
     ship_library(spark)
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in text_slices(texts)])
+    def apply(*columns: pa.Array) -> pa.Array:
+        return pa.concat_arrays([compute(*parts) for parts in text_slices(*columns)])
 
     return F.arrow_udf(apply, return_type)
 
 
-def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Runs of whole texts with about so many bytes. A longer text is a slice of its own."""
-    texts = texts.fill_null("")
-    ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + 1)
-    start = 0
-    while start < len(texts):
-        limit = slice_bytes + (ends[start - 1] if start else 0)
-        stop = max(start + 1, int(np.searchsorted(ends, limit, side="right")))
-        yield texts[start:stop]
+def text_slices(*columns: pa.Array) -> Iterator[list[pa.Array]]:
+    """Runs of whole rows with about `SLICE_BYTES` of text. A longer row is a slice of its own."""
+    sizes = sum(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) for texts in columns)
+    offsets, start = offsets_of(sizes + _ROW_BYTES), 0
+    while start < len(sizes):
+        stop = max(start + 1, np.searchsorted(offsets, offsets[start] + SLICE_BYTES) - 1)
+        yield [texts[start:stop].fill_null("") for texts in columns]
         start = stop
 
 
