@@ -6,7 +6,6 @@ tried. Overlapping detections are then resolved, so that "CC BY-NC" is not also
 
 from __future__ import annotations
 
-import json
 import string
 from collections.abc import Sequence
 from dataclasses import asdict
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.expressions import let, matches, running, text_or_empty, with_fields
 from starloom.llm.license_rules import RULES, Priority, Rule
+from starloom.operators.projection import constant
 
 # Digits, small letters and everything beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -59,8 +59,8 @@ def _detections(words: Column, rules: Sequence[Rule]) -> Column:
         asdict(rule) | {"rule": number, "pattern": f" (?:{rule.pattern})(?= )"}
         for number, rule in enumerate(rules)
     ]
-    table = _constant(numbered, _RULE_TYPE)
-    keywords = _constant(sorted({rule.keyword for rule in rules}), "array<string>")
+    table = constant(numbered, _RULE_TYPE)
+    keywords = constant(sorted({rule.keyword for rule in rules}), "array<string>")
 
     def blanks(part: Column) -> Column:
         return F.length(part) - F.length(F.replace(part, F.lit(" ")))
@@ -116,7 +116,3 @@ def _resolved(detections: Column) -> Column:
     levels = F.sequence(F.lit(int(min(Priority))), F.lit(int(max(Priority)) + 1))
     resolved = let(F.transform(levels, sweeps), marked)
     return F.when(F.size(detections) > 0, resolved).otherwise(F.array())
-
-
-def _constant(value: list, data_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), data_type)

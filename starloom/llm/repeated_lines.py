@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from starloom.llm.expressions import columns_except, merged_spans, replace_spans
-from starloom.llm.identity import identity, join_facts
+from starloom.llm.facts import broadcast_if_few
 from starloom.llm.workers import ship_library, text_slices
-from starloom.storage.scratch import materialize
+from starloom.storage.scratch import materialize_outcome
 
 LINES = r"\n"
 PARAGRAPHS = r"\n(?:[^\S\n]*+\n)+"
@@ -91,20 +91,31 @@ def remove_repeated_lines(
     text is left, and null and empty texts stay as they are. Rows equal in id and text count as one
     document and get the same result.
     """
-    spans = materialize(_removed_spans(_later_occurrences(documents, units, rank), units))
+    spans = materialize_outcome(
+        documents.sparkSession,
+        lambda: _removed_spans(_later_occurrences(documents, units, rank), units),
+    )
+    # In a struct, the documents' own columns cannot clash with those of the spans.
+    wrapped = documents.select(F.struct("*").alias("document"), _identity())
     removed = F.coalesce("removed_spans", F.array())
     others = [f"document.{name}" for name in columns_except(documents, "removed_spans")]
     return (
-        join_facts(documents, spans, "left")
+        wrapped.join(broadcast_if_few(spans, "removed_spans"), "identity", "left")
         .select(*others, removed.alias("removed_spans"))
         .withColumn("text", replace_spans(F.col("text"), F.col("removed_spans"), ""))
     )
 
 
+def _identity() -> Column:
+    """The id with a hash of the text, so that spans never reach another text of the same id."""
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    return F.struct(doc_id, F.xxhash64("text").alias("text_hash")).alias("identity")
+
+
 def _later_occurrences(documents: DataFrame, units: Units, rank: Column | None) -> DataFrame:
     ship_library(documents.sparkSession)
     order = (F.lit(0) if rank is None else rank).cast("double")
-    placed = documents.select(order.alias("rank"), identity().alias("identity"), "text")
+    placed = documents.select(order.alias("rank"), _identity(), "text")
     hashed = placed.select("rank", "identity.*", "text").mapInArrow(
         lambda batches: (_hashed_units(batch, units) for batch in batches), _UNIT_COLUMNS
     )
