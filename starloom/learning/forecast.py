@@ -1,24 +1,28 @@
 """A forecast of daily orders per customer state.
 
-Each state gets a straight line through its recent weekly totals. A week is spread over its days
-by the weekday pattern of the whole shop, which is far steadier than that of a small state.
+Each state gets a straight line through all its weekly totals, in which recent weeks weigh more. A
+week is spread over its days by the weekday pattern of the whole shop, which is far steadier than
+that of a small state.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.amounts import or_zero, ratio
 from starloom.plans.orders import PURCHASED_AT
 from starloom.storage.scratch import materialize
 
-TREND_WEEKS = 26
+# A week counts half as much as one that is so many weeks more recent.
+HALF_LIFE_WEEKS = 13
 
 # A day with this many times the usual orders of its weekday is a sale and says nothing of trend.
 SALE_FACTOR = 3
+# What is usual is judged from the days up to so many before and after.
+USUAL_WITHIN_DAYS = 56
 
 
 def forecast_orders(orders: DataFrame, start: date, days: int = 28) -> DataFrame:
@@ -31,14 +35,14 @@ def forecast_orders(orders: DataFrame, start: date, days: int = 28) -> DataFrame
     day = F.col("day")
     history = daily.where(day < 0)
     days_known = -(history.agg(F.min(day)).first()[0] or 0)
-    weeks = min(max(days_known // 7, 1), TREND_WEEKS)
-    recent = materialize(_without_sales(history.where(day >= -7 * weeks)))
+    ordinary = materialize(_without_sales(history))
 
-    weekday_share = ratio(F.sum("orders"), recent.agg(F.sum("orders")).scalar())
-    shares = recent.groupBy("weekday").agg(weekday_share.alias("share"))
+    weighted = F.sum(F.col("orders") * _recency())
+    weekday_share = ratio(weighted, ordinary.agg(weighted).scalar())
+    shares = ordinary.groupBy("weekday").agg(weekday_share.alias("share"))
     weekly = F.greatest(F.col("level") + F.col("slope") * F.floor(day / 7), F.lit(0.0))
     return (
-        _weekly_trends(history.select("customer_state").distinct(), recent, weeks)
+        _weekly_trends(history.select("customer_state").distinct(), ordinary, days_known)
         .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .withColumn("weekday", day % 7)
         .join(shares, "weekday", "left")
@@ -52,29 +56,45 @@ def forecast_orders(orders: DataFrame, start: date, days: int = 28) -> DataFrame
     )
 
 
-def _without_sales(recent: DataFrame) -> DataFrame:
+def _without_sales(history: DataFrame) -> DataFrame:
     """Add `week` and `weekday`, and scale sale days down to the usual volume of their weekday."""
     total, usual = F.col("total"), F.col("usual")
+    around = (-USUAL_WITHIN_DAYS, USUAL_WITHIN_DAYS)
+    like_days = Window.partitionBy("weekday").orderBy("day").rangeBetween(*around)
     corrections = (
-        recent.groupBy("day")
+        history.groupBy("day")
         .agg(F.sum("orders").alias("total"))
         .withColumns({"week": F.floor(F.col("day") / 7), "weekday": F.pmod("day", 7)})
-        .withColumn("usual", F.percentile(total, 0.5).over(Window.partitionBy("weekday")))
+        .withColumn("usual", F.percentile(total, 0.5).over(like_days))
     )
     factor = F.when(total > usual * SALE_FACTOR, usual / total).otherwise(1)
-    return recent.join(corrections, "day").select(
+    return history.join(corrections, "day").select(
         "customer_state", "week", "weekday", (F.col("orders") * factor).alias("orders")
     )
 
 
-def _weekly_trends(states: DataFrame, recent: DataFrame, weeks: int) -> DataFrame:
-    """Per state, the `level` of week 0 and the `slope` per week. Weeks without orders count."""
-    totals = recent.groupBy("customer_state", "week").agg(F.sum("orders").alias("orders"))
-    orders = or_zero("orders")
-    slope = or_zero(F.regr_slope(orders, "week"))
+def _recency() -> Column:
+    return F.pow(2.0, F.col("week") / HALF_LIFE_WEEKS)
+
+
+def _weekly_trends(states: DataFrame, history: DataFrame, days_known: int) -> DataFrame:
+    """Per state, the `level` of week 0 and the `slope` per week, by weighted least squares.
+
+    Weeks without orders count. An incomplete first week is scaled up, and weighs that much less.
+    """
+    totals = history.groupBy("customer_state", "week").agg(F.sum("orders").alias("orders"))
+    week = F.col("week")
+    covered = F.least((days_known + 7 * (week + 1)) / 7, F.lit(1.0))
+    orders, weight = or_zero("orders") / covered, _recency() * covered
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value) / F.sum(weight)
+
+    covariance = mean(week * orders) - mean(week) * mean(orders)
+    slope = F.when(F.count("*") > 1, covariance / (mean(week**2) - mean(week) ** 2)).otherwise(0)
     return (
-        states.withColumn("week", F.explode(F.sequence(F.lit(-weeks), F.lit(-1))))
+        states.withColumn("week", F.explode(F.sequence(F.lit(-days_known // 7), F.lit(-1))))
         .join(totals, ["customer_state", "week"], "left")
         .groupBy("customer_state")
-        .agg((F.avg(orders) - slope * F.avg("week")).alias("level"), slope.alias("slope"))
+        .agg((mean(orders) - slope * mean(week)).alias("level"), slope.alias("slope"))
     )

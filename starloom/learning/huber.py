@@ -7,7 +7,6 @@ leave the cluster. It is meant for a handful of features.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,9 +16,8 @@ from pyspark.sql import functions as F
 
 from starloom.storage.scratch import materialize, scratch_scope
 
-log = logging.getLogger(__name__)
-
-MAX_PASSES = 100
+# A fit takes some ten passes. One that is still unproven after so many is an error.
+MAX_PASSES = 1000
 
 # The fit ends once its mean loss is proven to be this close to the least possible.
 RELATIVE_TOLERANCE = 5e-4
@@ -68,7 +66,7 @@ def fit_huber(rows: DataFrame, label: str, features: Sequence[str]) -> HuberFit
             if gap <= RELATIVE_TOLERANCE * sums.loss + ABSOLUTE_TOLERANCE * sums.rows:
                 break
         else:
-            log.warning("The fit of %s was not proven optimal in %d passes", label, MAX_PASSES)
+            raise ArithmeticError(f"The fit of {label} is unproven after {MAX_PASSES} passes")
     return HuberFit(features, best.tolist(), sums.rows, sums.loss / sums.rows)
 
 

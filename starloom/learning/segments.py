@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from functools import partial
-from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
@@ -19,11 +18,8 @@ MEASURES = ["trip_distance", "fare_amount", "trip_duration_min"]
 # K-means can end in a poor optimum or with an empty cluster, so the best of a few starts is kept.
 _SEEDS = (1, 2, 3)
 
-
-class _Clustering(NamedTuple):
-    model: KMeansModel
-    # The numbers of the non-empty clusters, by ascending mean distance.
-    by_distance: list[int]
+# The fit ends only when this share of the trips is nearest to the mean of its own segment.
+STABLE_SHARE = 0.99
 
 
 def segment_trips(trips: DataFrame, segments: int = 5) -> DataFrame:
@@ -40,15 +36,10 @@ def segment_trips(trips: DataFrame, segments: int = 5) -> DataFrame:
             return used.select("trip_id", F.lit(1).alias("segment"))
         features = _standardised_logs(points)
         points = points.withColumn("features", features)
-        starts = [partial(_fit, points, clusters, seed) for seed in _SEEDS]
-        model, by_distance = min(
-            run_together(trips.sparkSession, *starts),
-            key=lambda fit: (-len(fit.by_distance), fit.model.summary.trainingCost),
-        )
-    segment = F.array_position(F.lit(by_distance), F.col("prediction")).cast("int")
-    return model.transform(used.withColumn("features", features)).select(
-        "trip_id", segment.alias("segment")
-    )
+        fits = run_together(trips.sparkSession, *[partial(_fit, points, clusters, s) for s in _SEEDS])
+        centres, by_distance = _settled(points, clusters, min(fits)[1])
+    segment = F.array_position(F.lit(by_distance), _nearest(centres)["cluster"]).cast("int")
+    return used.withColumn("features", features).select("trip_id", segment.alias("segment"))
 
 
 def _weighted_mean(value: Column) -> Column:
@@ -66,16 +57,55 @@ def _standardised_logs(points: DataFrame) -> Column:
             for value in centred
         ]
     ).first()
-    return array_to_vector(F.array(*[c * scale for c, scale in zip(centred, scales, strict=True)]))
+    return F.array(*[value * scale for value, scale in zip(centred, scales, strict=True)])
+
+
+def _fit(points: DataFrame, clusters: int, seed: int) -> tuple[float, list[list[float]]]:
+    """The cost and the centres of one start."""
+    vectors = points.withColumn("features", array_to_vector("features"))
+    model = KMeans(k=clusters, weightCol="count", seed=seed, tol=0.01, maxIter=200).fit(vectors)
+    return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
 
 
-def _fit(points: DataFrame, clusters: int, seed: int) -> _Clustering:
-    model = KMeans(k=clusters, weightCol="count", seed=seed, tol=0.01, maxIter=200).fit(points)
-    distances = (
-        model.transform(points)
-        .groupBy("prediction")
-        .agg(_weighted_mean(F.col("trip_distance").cast("double")).alias("miles"))
-        .collect()
+def _nearest(centres: list[list[float]]) -> Column:
+    """The squared `distance` to the nearest centre, and that `cluster`'s number."""
+    distances = [
+        sum((F.col("features")[axis] - value) ** 2 for axis, value in enumerate(centre))
+        for centre in centres
+    ]
+    tagged = [F.struct(d.alias("distance"), F.lit(n).alias("cluster")) for n, d in enumerate(distances)]
+    return F.array_min(F.array(*tagged))
+
+
+def _settled(
+    points: DataFrame, clusters: int, centres: list[list[float]]
+) -> tuple[list[list[float]], list[int]]:
+    """Go on until no cluster is empty and they are stable: the centres, and their order by miles.
+
+    Every step lowers the cost, so the steps come to an end.
+    """
+    while True:
+        found = _describe(points, centres)
+        means = [cluster.mean for cluster in found]
+        if len(found) < clusters:
+            centres = [*means, max(cluster.farthest for cluster in found).features]
+            continue
+        stays = _nearest(centres)["cluster"] == _nearest(means)["cluster"]
+        if points.agg(_weighted_mean(stays.cast("int"))).first()[0] >= STABLE_SHARE:
+            return centres, sorted(range(clusters), key=lambda number: found[number].miles)
+        centres = means
+
+
+def _describe(points: DataFrame, centres: list[list[float]]) -> list[Row]:
+    """The non-empty clusters in order, with their mean, their mean miles and their farthest point."""
+    means = [_weighted_mean(F.col("features")[axis]) for axis in range(len(MEASURES))]
+    described = (
+        points.withColumn("nearest", _nearest(centres))
+        .groupBy("nearest.cluster")
+        .agg(
+            F.array(*means).alias("mean"),
+            _weighted_mean(F.col("trip_distance").cast("double")).alias("miles"),
+            F.max(F.struct("nearest.distance", "features")).alias("farthest"),
+        )
     )
-    distances.sort(key=lambda cluster: (cluster.miles, cluster.prediction))
-    return _Clustering(model, [cluster.prediction for cluster in distances])
+    return sorted(described.collect())

@@ -12,7 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import wall_clock
-from starloom.learning import anomalies, duration, forecast, lateness, queries, segments, tariff
+from starloom.learning import (
+    anomalies,
+    duration,
+    forecast,
+    huber,
+    lateness,
+    queries,
+    segments,
+    tariff,
+)
 from starloom.plans.orders import PURCHASED_AT
 from starloom.plans.staged import read_clean_trips, read_delivered_orders
 from starloom.schemas import RAW_ORDERS, RAW_TRIPS
@@ -60,7 +69,7 @@ def test_the_tariff_has_the_least_loss(spark, request, tables):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_the_tariff_is_found_when_many_fares_are_absurd(spark, seed, caplog):
+def test_the_tariff_is_found_when_many_fares_are_absurd(spark, seed):
     random = np.random.default_rng(seed)
     miles, minutes = random.integers(1, 900, 10) / 100, random.integers(1, 60, 10)
     fares = np.where(np.arange(10) < 4, 9_999_999_999, 3 + 2 * miles + minutes / 2).round(2)
@@ -73,7 +82,12 @@ def test_the_tariff_is_found_when_many_fares_are_absurd(spark, seed, caplog):
     planes = [np.linalg.lstsq(design[[*t]], fares[[*t]])[0] for t in combinations(range(10), 3)]
     least_error = min(np.abs(fares - design @ plane).mean() for plane in planes)
     assert tariff.fit_tariff(frame(spark, RAW_TRIPS, rows)).mean_loss <= least_error * 1.001
-    assert "not proven optimal" not in caplog.text
+
+
+def test_an_unproven_tariff_is_an_error(spark, sample_tables, monkeypatch):
+    monkeypatch.setattr(huber, "MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="unproven"):
+        queries.robust_fare_tariff(spark, sample_tables)
 
 
 def test_the_tariff_of_identical_trips_and_of_none(spark):
@@ -202,7 +216,19 @@ def test_the_forecast_follows_trend_and_weekday_and_ignores_sales_and_the_future
     rows += [order(None), order("nowhere", customer_state=None), order("x", **{PURCHASED_AT: None})]
     result = rows_of(forecast.forecast_orders(frame(spark, RAW_ORDERS, rows * 2), start, days=8))
     assert [row[2] for row in result] == [40, 3, 0, 0, 0, 0, 0, 0]
-    assert [row[3] for row in result] == pytest.approx([6.2, 0, 0, 0, 0, 0, 0, 7.2])
+    weeks = np.arange(-5, 0)
+    slope, level = np.polyfit(weeks, [1, 2, 4, 4, 5], 1, w=2 ** (weeks / forecast.HALF_LIFE_WEEKS / 2))
+    assert [row[3] for row in result] == pytest.approx([level, 0, 0, 0, 0, 0, 0, level + slope])
+
+
+def test_orders_of_any_age_move_the_forecast(spark, sample_tables):
+    orders = read_delivered_orders(spark, sample_tables)
+    old = orders.where(F.year(PURCHASED_AT) == 2022).withColumn("order_id", F.upper("order_id"))
+    plain, doubled = (
+        forecast.forecast_orders(rows, queries.FORECAST_START).agg(F.sum("forecast_orders")).first()
+        for rows in (orders, orders.union(old))
+    )
+    assert doubled[0] != pytest.approx(plain[0], rel=0.005)
 
 
 def test_planted_faults_stand_out_for_the_right_reason(spark, sample_tables):
