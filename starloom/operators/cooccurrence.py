@@ -1,7 +1,7 @@
 """Exact counts of the item pairs that share at least two baskets, for baskets of any size.
 
-Pairing the items of a small basket costs a bounded amount per item. Large baskets are pruned
-first, in two ways that lose no result:
+An item with a single basket is dropped at once. Pairing the others in a small basket costs a
+bounded amount per item. Large baskets are pruned first, in two more ways that lose no result:
 
 - Copies of a basket are paired once, and count as often as there are copies.
 - Two items that share two baskets share one that is the largest of neither. So an item is set
@@ -21,31 +21,66 @@ from starloom.storage.scratch import materialize
 LARGE_BASKET = 64
 
 
-def repeated_pairs(entries: DataFrame, large_basket: int = LARGE_BASKET) -> DataFrame:
+def repeated_pairs(
+    entries: DataFrame, large_basket: int = LARGE_BASKET, min_percent: int = 0
+) -> DataFrame:
     """Pairs of items `a` < `b` with the number of baskets that they have `shared`, if above one.
 
-    `entries` holds stored, distinct (basket, item) rows. `large_basket` changes how the work is
-    done, never the result.
+    `baskets_a` and `baskets_b` count each item's own baskets, of which the shared ones must be at
+    least `min_percent`; items too unequal for that are never paired. `entries` holds stored,
+    distinct (basket, item) rows. `large_basket` changes how the work is done, never the result.
     """
+    counts = entries.groupBy("item").agg(F.count("*").alias("baskets"))
+    recurring = materialize(counts.where(F.col("baskets") > 1))
+    counted = lookup(entries, recurring, ["item"], "inner", row_count="baskets")
+    # From here on an item carries its count along, so that the pairs need not be joined to it.
+    entries = materialize(counted.select("basket", F.struct("item", "baskets").alias("item")))
+
     sizes = entries.groupBy("basket").agg(F.count("*").alias("size"))
     large = materialize(sizes.where(F.col("size") > large_basket))
+    needed = F.greatest("a.baskets", "b.baskets") * min_percent
+    comparable = F.least("a.baskets", "b.baskets") * 100 >= needed
     if large.isEmpty():
         left, right = (entries.withColumnRenamed("item", side) for side in ("a", "b"))
-        pairs = _count_pairs(left, right, F.lit(1))
+        pairs = _count_pairs(left, right, F.lit(1), comparable)
     else:
-        sized = lookup(entries, large, ["basket"])
-        pairs = _count_around_largest(_without_copies(sized), large_basket)
-    return pairs.where(F.col("shared") > 1)
+        sized = materialize(lookup(entries, large, ["basket"], row_count="size"))
+        pairs = _count_around_largest(materialize(_without_copies(sized)), large_basket, comparable)
+    return pairs.where((F.col("shared") > 1) & (F.col("shared") * 100 >= needed)).select(
+        *[F.col(f"{side}.item").alias(side) for side in ("a", "b")],
+        "shared",
+        *[F.col(f"{side}.baskets").alias(f"baskets_{side}") for side in ("a", "b")],
+    )
+
+
+def twins(entries: DataFrame) -> DataFrame:
+    """Each `item` with two or more baskets, and as its `twin` the least item with just those.
+
+    Twins share baskets with any other item equally often, so one of them can stand for all.
+    """
+    members = materialize(
+        entries.groupBy("item")
+        .agg(F.count("*").alias("baskets"), _set_fingerprint("basket"))
+        .where(F.col("baskets") > 1)
+    )
+    same_baskets = ["baskets", "fingerprint"]
+    groups = members.groupBy(*same_baskets).agg(F.min("item").alias("twin"), F.count("*").alias("n"))
+    return lookup(members, materialize(groups), same_baskets, row_count="n").select("item", "twin")
+
+
+def _set_fingerprint(member: str) -> Column:
+    """Aggregate: 128 bits that identify a set of distinct members."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), member)) for seed in (1, 2)]
+    return F.struct(*halves).alias("fingerprint")
 
 
 def _without_copies(sized: DataFrame) -> DataFrame:
     """Of large baskets equal in size and 128-bit fingerprint, keep one and count the `copies`."""
     is_small = F.col("size").isNull()
-    fingerprint = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (1, 2)])
     originals = (
         sized.where(~is_small)
         .groupBy("basket", "size")
-        .agg(fingerprint.alias("fingerprint"))
+        .agg(_set_fingerprint("item"))
         .groupBy("size", "fingerprint")
         .agg(F.min("basket").alias("basket"), F.count("*").alias("copies"))
     )
@@ -56,27 +91,28 @@ def _without_copies(sized: DataFrame) -> DataFrame:
     )
 
 
-def _count_around_largest(sized: DataFrame, tile_width: int) -> DataFrame:
+def _count_around_largest(sized: DataFrame, tile_width: int, wanted: Column) -> DataFrame:
     # A basket with copies makes pairs on its own, so no item is set aside in it.
     in_large = materialize(sized.where(F.col("size").isNotNull() & (F.col("copies") == 1)))
     largest = materialize(
         in_large.groupBy("item").agg(F.max_by("basket", F.struct("size", "basket")).alias("aside"))
     )
     paired = lookup(sized, largest, ["item"]).where(~F.col("basket").eqNullSafe(F.col("aside")))
-    pairs = materialize(_count_in_tiles(paired, tile_width))
+    pairs = materialize(_count_in_tiles(paired, tile_width, wanted))
+    # Both sides of these joins are plain shuffles, whose hot keys adaptive execution splits.
     for own, other in (("a", "b"), ("b", "a")):
-        pairs = lookup(pairs, largest.toDF(own, f"aside_{own}"), [own])
+        pairs = pairs.join(largest.toDF(own, f"aside_{own}"), own, "left")
         members = in_large.select(
             F.col("basket").alias(f"aside_{own}"),
             F.col("item").alias(other),
             F.col("basket").alias(f"found_{own}"),
         )
-        pairs = lookup(pairs, members, [f"aside_{own}", other])
+        pairs = pairs.join(members, [f"aside_{own}", other], "left")
     found = F.array_distinct(F.array_compact(F.array("found_a", "found_b")))
     return pairs.select("a", "b", (F.col("shared") + F.size(found)).alias("shared"))
 
 
-def _count_in_tiles(sized: DataFrame, tile_width: int) -> DataFrame:
+def _count_in_tiles(sized: DataFrame, tile_width: int, wanted: Column) -> DataFrame:
     """What is left of a large basket is cut into tiles, which go to different tasks."""
     tiles = F.coalesce(F.ceil(F.col("size") / tile_width), F.lit(1))
     own_tile = F.pmod(F.xxhash64("item"), tiles)
@@ -84,11 +120,11 @@ def _count_in_tiles(sized: DataFrame, tile_width: int) -> DataFrame:
     tiled = sized.select("copies", "basket", "item", own_tile, every_tile)
     left = tiled.toDF("copies", "basket", "a", "i", "j")
     right = tiled.drop("copies").toDF("basket", "b", "j", "i")
-    return _count_pairs(left, right, F.col("copies"))
+    return _count_pairs(left, right, F.col("copies"), wanted)
 
 
-def _count_pairs(left: DataFrame, right: DataFrame, weight: Column) -> DataFrame:
+def _count_pairs(left: DataFrame, right: DataFrame, weight: Column, wanted: Column) -> DataFrame:
     meeting_place = [name for name in right.columns if name != "b"]
     # A broadcast would leave all pairing to the few tasks that read the other side.
     together = left.join(right.hint("merge"), meeting_place).where(F.col("a") < F.col("b"))
-    return together.groupBy("a", "b").agg(F.sum(weight).alias("shared"))
+    return together.where(wanted).groupBy("a", "b").agg(F.sum(weight).alias("shared"))

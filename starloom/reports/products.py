@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.amounts import ratio
 from starloom.operators.components import linked_groups
-from starloom.operators.cooccurrence import repeated_pairs
-from starloom.operators.joins import lookup, null_safe_join
+from starloom.operators.cooccurrence import repeated_pairs, twins
+from starloom.operators.joins import null_safe_join
 from starloom.plans.orders import CATEGORY
 from starloom.reports.sales import revenue
 from starloom.storage.scratch import materialize
@@ -33,29 +33,27 @@ def top_per_category(orders: DataFrame, places: int = 10) -> DataFrame:
 
 def bought_together(orders: DataFrame) -> DataFrame:
     """The product pairs that share two or more orders, and their lift over chance."""
-    entries, products = _baskets(orders)
+    entries = _baskets(orders)
     order_count = entries.agg(F.count_distinct("basket").cast("double")).scalar()
-    expected = F.col("orders_a").cast("double") * F.col("orders_b")
-    return _pairs(entries, products).select(
-        F.col("a").alias("product_a"),
-        F.col("b").alias("product_b"),
-        F.col("shared").alias("shared_orders"),
-        "orders_a",
-        "orders_b",
-        ratio(F.col("shared") * order_count, expected).alias("lift"),
+    pairs = repeated_pairs(entries).toDF(
+        "product_a", "product_b", "shared_orders", "orders_a", "orders_b"
     )
+    expected = F.col("orders_a").cast("double") * F.col("orders_b")
+    return pairs.withColumn("lift", ratio(F.col("shared_orders") * order_count, expected))
 
 
 def families(orders: DataFrame, min_percent: int = 2) -> DataFrame:
     """Every product's family: all products that chains of regular joint purchases connect.
 
     Two products are linked if they share two or more orders, and those are at least `min_percent`
-    of the orders of each. The percentage keeps a bestseller from linking everything.
+    of the orders of each. The percentage keeps a bestseller from linking everything. Products
+    with just the same orders are linked in any case, so only one of them is paired with others.
     """
-    entries, products = _baskets(orders)
-    is_regular = F.col("shared") * 100 >= F.greatest("orders_a", "orders_b") * min_percent
-    links = _pairs(entries, products).where(is_regular)
-    nodes = products.select(F.col("item").alias("node"), F.lit(1).alias("weight"))
+    entries = _baskets(orders)
+    alike = materialize(twins(entries).where(F.col("item") != F.col("twin")))
+    distinct = materialize(entries.join(alike, "item", "left_anti"))
+    links = repeated_pairs(distinct, min_percent=min_percent).select("a", "b").union(alike)
+    nodes = entries.select(F.col("item").alias("node"), F.lit(1).alias("weight")).distinct()
     return linked_groups(nodes, links).select(
         F.col("node").alias("product_id"),
         F.col("group_id").alias("family_id"),
@@ -63,16 +61,7 @@ def families(orders: DataFrame, min_percent: int = 2) -> DataFrame:
     )
 
 
-def _baskets(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distinct products of each order, and each product's number of orders."""
-    entries = materialize(
-        orders.select("order_id", "product_id").toDF("basket", "item").dropna().distinct()
-    )
-    return entries, materialize(entries.groupBy("item").agg(F.count("*").alias("baskets")))
-
-
-def _pairs(entries: DataFrame, products: DataFrame) -> DataFrame:
-    pairs = materialize(repeated_pairs(entries))
-    for side in ("a", "b"):
-        pairs = lookup(pairs, products.toDF(side, f"orders_{side}"), [side], "inner")
-    return pairs
+def _baskets(orders: DataFrame) -> DataFrame:
+    """The distinct products of each order."""
+    entries = orders.select("order_id", "product_id").toDF("basket", "item")
+    return materialize(entries.dropna().distinct())

@@ -17,6 +17,8 @@ from starloom.operators.cooccurrence import repeated_pairs
 from starloom.operators.joins import lookup, narrowed_to
 from starloom.operators.proximity import chain_clusters
 from starloom.operators.sketches import frequent_values
+from starloom.reports.products import families
+from starloom.storage.scratch import materialize
 from tests.support.comparing import assert_same_rows, rows_of
 from tests.support.sessions import settings
 
@@ -48,7 +50,8 @@ def test_lookup_equals_a_join_and_spreads_hot_and_null_keys(spark, how):
 
 
 def test_a_counted_hot_key_is_spread_even_from_a_single_partition(spark):
-    rows = spark.range(0, 20_000, 1, 1).withColumn("key", F.greatest(F.col("id"), F.lit(19_000)))
+    key = F.greatest(F.col("id"), F.lit(19_000))
+    rows = materialize(spark.range(0, 20_000, 1, 1).withColumn("key", key))
     counts = rows.groupBy("key").count()
     found = lookup(rows, counts, ["key"], row_count="count")
     assert_same_rows(found.collect(), rows.join(counts, "key").collect())
@@ -112,8 +115,20 @@ def test_repeated_pairs_equal_brute_force_however_baskets_are_handled(spark, lar
     entries = [(basket, item) for basket, items in enumerate(baskets) for item in items]
     shared = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
     rows = spark.createDataFrame(entries, "basket int, item int")
-    found = repeated_pairs(rows, large_basket)
-    assert rows_of(found) == sorted((a, b, count) for (a, b), count in shared.items() if count > 1)
+    own = Counter(item for _, item in entries)
+    expected = sorted((a, b, count, own[a], own[b]) for (a, b), count in shared.items() if count > 1)
+    assert rows_of(repeated_pairs(rows, large_basket)) == expected
+    regular = [pair for pair in expected if 100 * pair[2] >= 60 * max(pair[3:])]
+    assert rows_of(repeated_pairs(rows, large_basket, min_percent=60)) == regular
+
+
+def test_two_giant_orders_give_their_family_without_being_paired(spark):
+    first, second = (
+        spark.range(start, start + 20_000).select(F.lit(name), "id").toDF("order_id", "product_id")
+        for name, start in (("first", 0), ("second", 10))
+    )
+    sizes = families(first.union(second)).groupBy("family_size").count()
+    assert rows_of(sizes) == [(1, 20), (19_990, 19_990)]
 
 
 def test_a_giant_basket_is_counted_without_being_paired(spark):
