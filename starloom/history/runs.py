@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starloom.storage.scratch import materialize
+from starloom.storage.scratch import materialize, scratch_folder
+from starloom.storage.table import Table
 
 RUN = "run_no"
 
@@ -17,14 +18,20 @@ def in_run_order() -> WindowSpec:
     return Window.orderBy(RUN)
 
 
-def each_run(extracts: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """Each run's number and its state of the table, oldest first.
+def each_run(
+    extracts: DataFrame, numbers: Iterable[int] | None = None
+) -> Iterator[tuple[int, DataFrame]]:
+    """The number and the state of the table of each run, or of the given ones, oldest first.
 
+    The extracts are split by run in one pass, so that no run reads the rows of the others.
     Extracts without any rows are one empty run, so that a job still creates its table.
     """
-    numbers = sorted(row[RUN] for row in extracts.select(RUN).distinct().collect())
-    for number in numbers or [0]:
-        yield number, extracts.where(F.col(RUN) == number).drop(RUN)
+    split = Table(extracts.sparkSession, scratch_folder(extracts.sparkSession))
+    split.append(extracts, partition_by=[RUN])
+    if numbers is None:
+        numbers = [int(name) for (name,) in split.partitions()] or [0]
+    for number in sorted(numbers):
+        yield number, split.read([(str(number),)]).drop(RUN)
 
 
 def run_sequence(extracts: DataFrame) -> DataFrame:

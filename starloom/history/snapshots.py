@@ -2,6 +2,9 @@
 
 A mart can be rebuilt from the sources at any time; a history cannot. A run closes and opens
 versions in one change of the table, so a stopped run leaves no trace and can be repeated.
+
+Open versions lie in ranges of trip ids, and closed ones in a partition that is only added to. A
+run finds the changed trips from narrow columns, and rewrites only the ranges that hold them.
 """
 
 from __future__ import annotations
@@ -10,35 +13,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.history.runs import RUN
-from starloom.operators.versions import versions_by_timestamp, versions_by_value
+from starloom.operators import versions
+from starloom.operators.joins import narrowed_to, semi_join
 from starloom.plans.trips import TRIP_VALUES
-from starloom.storage.table import Batch
+from starloom.storage.keyed import KeyedTable
+from starloom.storage.scratch import materialize, scratch_scope
+from starloom.storage.table import Batch, Table
 from starloom.storage.warehouse import Warehouse
 
 TRIP_HISTORY = "snapshots/trip_history"
 TRIP_VALUE_HISTORY = "snapshots/trip_value_history"
 
+_KEY = "trip_id"
+
 
 def snapshot_trips(warehouse: Warehouse, raw: DataFrame) -> None:
     """One run: open a version of each trip that is new or whose load time has advanced.
 
     Every column of `raw` is kept. A column that is new is null in the earlier versions.
     """
-    snapshot_extracts(warehouse, raw.withColumn(RUN, F.lit(1)))
+    snapshot_extracts(warehouse.table(TRIP_HISTORY), raw.withColumn(RUN, F.lit(1)))
 
 
-def snapshot_extracts(
-    warehouse: Warehouse, extracts: DataFrame, batch: Batch | None = None
-) -> None:
+def snapshot_extracts(table: Table, extracts: DataFrame, batch: Batch | None = None) -> None:
     """Any number of whole runs in one pass, with the same outcome as one after the other."""
-    table = warehouse.table(TRIP_HISTORY)
-    history = table.read() if table.exists() else None
-    table.merge(trip_versions(history, extracts), ["trip_id", "valid_from"], batch=batch)
+    history = KeyedTable(table, [_KEY], settled=F.col("valid_to").isNotNull())
+    with scratch_scope():
+        current = None
+        if table.exists():
+            current = history.near(extracts)
+            rivals = narrowed_to(current, extracts, [_KEY])
+            changed = materialize(versions.advanced_keys(rivals, extracts, _KEY, "loaded_at", RUN))
+            current, extracts = _of_trips(current, changed), _of_trips(extracts, changed)
+        history.upsert(trip_versions(current, extracts), batch=batch)
 
 
 def trip_versions(history: DataFrame | None, extracts: DataFrame) -> DataFrame:
     """The versions that the extracts open or close. Without a history, that is all of them."""
-    return versions_by_timestamp(history, extracts, "trip_id", "loaded_at", RUN)
+    return versions.versions_by_timestamp(history, extracts, _KEY, "loaded_at", RUN)
 
 
 def snapshot_trip_values(warehouse: Warehouse, raw: DataFrame, run_no: int) -> None:
@@ -46,7 +58,17 @@ def snapshot_trip_values(warehouse: Warehouse, raw: DataFrame, run_no: int) -> N
 
     A run whose number is not above the last one applied changes nothing.
     """
-    table = warehouse.table(TRIP_VALUE_HISTORY)
-    history = table.read() if table.exists() else None
-    changes = versions_by_value(history, raw, "trip_id", TRIP_VALUES, run_no)
-    table.merge(changes, ["trip_id", "from_run"], batch=Batch("snapshot", run_no))
+    table, is_closed = warehouse.table(TRIP_VALUE_HISTORY), F.col("to_run").isNotNull()
+    history = KeyedTable(table, [_KEY], settled=is_closed)
+    with scratch_scope():
+        current = None
+        if table.exists():
+            current = history.unsettled()
+            changed = materialize(versions.differing_keys(current, raw, _KEY, TRIP_VALUES))
+            current, raw = _of_trips(current, changed), _of_trips(raw, changed)
+        changes = versions.versions_by_value(current, raw, _KEY, TRIP_VALUES, run_no)
+        history.upsert(changes, batch=Batch("snapshot", run_no))
+
+
+def _of_trips(rows: DataFrame, changed: DataFrame) -> DataFrame:
+    return semi_join(narrowed_to(rows, changed, [_KEY]), changed, [_KEY])

@@ -138,7 +138,7 @@ def gate_deliveries(files: DataFrame, parsed: DataFrame, rule: SizeRule) -> Data
 
 def new_trips(gated: DataFrame, parsed: DataFrame, stored: DataFrame) -> DataFrame:
     """The first accepted record of each trip that is not stored yet."""
-    known = narrowed_to(stored, parsed, ["trip_id"])
+    known = narrowed_to(stored, materialize(parsed.select("trip_id")), ["trip_id"])
     return rows_to_insert(_offers(gated, parsed), known, ["trip_id"], _arrival_order())
 
 
@@ -184,11 +184,9 @@ def conflicting_resends(gated: DataFrame, parsed: DataFrame, stored: DataFrame)
 
 def _offers(gated: DataFrame, parsed: DataFrame) -> DataFrame:
     """The accepted records of the deliveries that pass the gate, stamped with their arrival."""
-    arrivals = gated.where(F.col("status") == LOADED).select(
-        "file_id", "file_name", F.col("arrived_at").alias("loaded_at")
-    )
+    arrivals = gated.where(F.col("status") == LOADED).select("file_id", "file_name", "arrived_at")
     return lookup(accepted_records(parsed), arrivals, ["file_id"], "inner")
 
 
 def _arrival_order() -> Column:
-    return F.struct("loaded_at", "file_id", "line_no")
+    return F.struct("arrived_at", "file_id", "line_no")

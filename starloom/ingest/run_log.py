@@ -42,7 +42,13 @@ def log_runs(warehouse: Warehouse, runs: Sequence[Run], batch: Batch | None = No
     log.append(entries.withColumn("id", F.col("id") + last_id), batch)
 
 
-def log_deliveries(warehouse: Warehouse, gated: Sequence[Row], batch: Batch | None = None) -> None:
-    """Log one run for each delivery of a load, loaded or refused, in order of arrival."""
+def log_deliveries(
+    warehouse: Warehouse,
+    gated: Sequence[Row],
+    batch: Batch | None = None,
+    now: datetime | None = None,
+) -> None:
+    """Log a run for each delivery, loaded or refused, as of `now` or else of its arrival."""
     in_order = sorted(gated, key=lambda row: (row.arrived_at, row.file_id))
-    log_runs(warehouse, [Run(row.run_date, row.status, row.arrived_at) for row in in_order], batch)
+    runs = [Run(row.run_date, row.status, now or row.arrived_at) for row in in_order]
+    log_runs(warehouse, runs, batch)

@@ -12,6 +12,36 @@ from starloom.functions.keys import version_key
 from starloom.operators.joins import lookup
 
 
+def advanced_keys(
+    open_versions: DataFrame, states: DataFrame, key: str, updated_at: str, run: str
+) -> DataFrame:
+    """The keys that `versions_by_timestamp` has to see: the unseen, the updated and the repeated."""
+    offered = states.select(key, run, updated_at, F.lit(False).alias("is_stored"))
+    stored = open_versions.select(key, "valid_from", F.lit(True).alias("is_stored"))
+    matters = (
+        ~F.bool_or("is_stored")
+        | (F.max(updated_at) > F.max("valid_from"))
+        | (F.count(run) > F.count_distinct(run))
+    )
+    both = offered.unionByName(stored, allowMissingColumns=True).repartition(key)
+    return both.groupBy(key).agg(matters.alias("matters")).where("matters").select(key)
+
+
+def differing_keys(
+    open_versions: DataFrame, state: DataFrame, key: str, values: Sequence[str]
+) -> DataFrame:
+    """The keys that `versions_by_value` has to see, found by shuffling a hash of the values."""
+    # Spark's hashes skip nulls, so where the nulls are is hashed as well.
+    digest = F.xxhash64(*values, *[F.col(name).isNull() for name in values]).alias("digest")
+    stored, offered = (
+        rows.select(key, digest, F.lit(sign).alias("sign"))
+        for rows, sign in ((open_versions, -1), (state, 1))
+    )
+    matters = (F.sum("sign") != 0) | (F.min("digest") != F.max("digest"))
+    compared = stored.union(offered).groupBy(key).agg(matters.alias("matters"))
+    return compared.where("matters").select(key)
+
+
 def versions_by_timestamp(
     history: DataFrame | None, states: DataFrame, key: str, updated_at: str, run: str
 ) -> DataFrame:

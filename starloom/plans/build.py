@@ -5,7 +5,7 @@ Each table is swapped in whole, so a stopped build leaves every table readable a
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
 from starloom.functions.amounts import total
+from starloom.history.changes import daily_revenue_table
 from starloom.history.incremental import INCREMENTAL_FACT, update_trip_fact
 from starloom.plans import orders, trips
 from starloom.schemas import TOTAL
 from starloom.storage.scratch import scratch_scope
 from starloom.storage.warehouse import Warehouse, publish_view
 
+TRIP_MART = "trip_fact_by_date"
+
 # Each relation of the trip build, and the column that its control total sums.
 TRIP_RELATIONS = {
     "clean_trips": "fare_amount",
@@ -61,24 +64,36 @@ def order_views(raw_orders: DataFrame) -> dict[str, DataFrame]:
 def build_trip_warehouse(
     warehouse: Warehouse,
     raw_trips: DataFrame,
-    zones: DataFrame,
+    zones: DataFrame | None,
     only: Collection[str] = TRIP_RELATIONS.keys(),
 ) -> None:
     """Publish the three trip views, replace five tables and update the incremental fact.
 
-    No table reads another, so they are written side by side, and `only` may name any of them.
+    The fact follows its date dimension, so that a stop leaves none of its dates unknown. The other
+    tables are written side by side. `only` may name any of them, and without `zones` the location
+    dimension is left as it is.
     """
     clean = _publish(trip_views(raw_trips))["clean_trips"]
-    tables = {
-        "trip_fact": trips.trip_fact(clean),
-        "daily_revenue": trips.daily_revenue(clean),
-        "long_trip_revenue": trips.long_trip_revenue(clean),
-        "trip_date_dimension": trips.trip_date_dimension(clean),
-        "location_dimension": trips.location_dimension(zones),
-    }
-    steps = {name: partial(warehouse.table(name).replace, rows) for name, rows in tables.items()}
-    steps[INCREMENTAL_FACT] = partial(update_trip_fact, warehouse, raw_trips)
-    run_together(warehouse.spark, *[step for name, step in steps.items() if name in only])
+
+    def replacing(name: str, rows: DataFrame) -> dict[str, Callable[[], None]]:
+        return {name: partial(warehouse.table(name).replace, rows)}
+
+    def in_turn(steps: Mapping[str, Callable[[], None]]) -> None:
+        for name, step in steps.items():
+            if name in only:
+                step()
+
+    days = trips.daily_revenue(clean)
+    chains = [
+        replacing("trip_date_dimension", trips.trip_date_dimension(clean))
+        | replacing("trip_fact", trips.trip_fact(clean)),
+        replacing("long_trip_revenue", trips.long_trip_revenue(clean)),
+        {"daily_revenue": partial(daily_revenue_table(warehouse).replace, days)},
+        {INCREMENTAL_FACT: partial(update_trip_fact, warehouse, raw_trips)},
+    ]
+    if zones is not None:
+        chains.append(replacing("location_dimension", trips.location_dimension(zones)))
+    run_together(warehouse.spark, *[partial(in_turn, chain) for chain in chains])
 
 
 def build_order_star(warehouse: Warehouse, raw_orders: DataFrame) -> None:
@@ -96,6 +111,18 @@ def build_order_star(warehouse: Warehouse, raw_orders: DataFrame) -> None:
         warehouse.table("order_fact").replace(orders.order_fact(delivered, customers, products))
 
 
+def refresh_trip_mart(warehouse: Warehouse, raw_trips: DataFrame) -> DataFrame:
+    """Replace the trip fact that is stored by pickup date, and report its partitions as read back."""
+    fact = trips.trip_fact(trips.clean_trips(raw_trips)).select("*", trips.pickup_date())
+    stored = warehouse.store(TRIP_MART, fact, partition_by=["pickup_date"])
+    return stored.groupBy("pickup_date").agg(
+        F.count("*").alias("row_count"),
+        F.min("trip_id").alias("min_trip_id"),
+        F.max("trip_id").alias("max_trip_id"),
+        _control_total("total_amount"),
+    )
+
+
 def trip_build_report(warehouse: Warehouse) -> DataFrame:
     """Row count and control total of each relation of a finished trip build, as read back."""
     figures = {name: [_control_total(amount)] for name, amount in TRIP_RELATIONS.items()}

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from starloom.functions.amounts import or_zero, order_value, total, total_or_zero
 from starloom.functions.keys import date_key
 from starloom.operators.checks import duplicates
-from starloom.operators.joins import lookup
 from starloom.plans.calendar import date_dimension
 from starloom.storage.scratch import materialize
 
@@ -55,6 +54,7 @@ def order_fact(orders: DataFrame, customers: DataFrame, products: DataFrame) ->
 
     The dimensions add no column, so only ids with several dimension rows affect the result.
     Those are few, and while they are few enough to broadcast the order rows are never shuffled.
+    Beyond that both sides of each join are plain shuffles, whose hot keys adaptive execution splits.
     """
     fact = orders.select(
         "order_id",
@@ -123,6 +123,6 @@ def _order_header(purchased_at: str) -> list[Column]:
 
 
 def _once_per_match(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    matched = lookup(fact, materialize(duplicates(dimension, key)), [key])
+    matched = fact.join(materialize(duplicates(dimension, key)), key, "left")
     copies = F.sequence(F.lit(1), F.coalesce("occurrences", F.lit(1)))
     return matched.withColumn("_copy", F.explode(copies)).select(*fact.columns)

@@ -8,14 +8,16 @@ quarantine. Records do not span lines, so a large file is read by many tasks.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql.types import StructType
 
+from starloom.concurrency import run_together
 from starloom.functions.amounts import or_zero
 from starloom.functions.parsing import split_csv
 from starloom.operators.joins import lookup
@@ -26,18 +28,28 @@ from starloom.storage import files
 from starloom.storage.scratch import materialize
 
 _DELIVERY = StructType([column for column in TRIP_FILES.schema if column.name != "header_line"])
-_PART = StructType().add("file_id", LongType()).add("part", StringType())
+_PART = (
+    StructType()
+    .add("file_id", "long")
+    .add("part_no", "long")
+    .add("part", "string")
+    .add("header_line", "string")
+)
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """A CSV file with a header, or a folder of such files that count as one, in name order."""
+    """A CSV file with a header, or a folder of such files that count as one, in name order.
+
+    Unless it is `registered`, its id is only its place in one listing.
+    """
 
     file_id: int
     file_name: str
     run_date: date
     arrived_at: datetime
     parts: tuple[str, ...]
+    registered: bool = False
 
 
 def find_deliveries(
@@ -72,51 +84,56 @@ def describe_deliveries(
     deliveries = []
     for entry in entries:
         file_id, due_on, arrived_at = facts[entry.name]
-        deliveries.append(Delivery(file_id, entry.name, due_on, arrived_at, parts_of(spark, entry)))
+        parts, registered = _parts_of(spark, entry), register is not None
+        deliveries.append(Delivery(file_id, entry.name, due_on, arrived_at, parts, registered))
     return sorted(deliveries, key=lambda delivery: (delivery.arrived_at, delivery.file_id))
 
 
-def parts_of(spark: SparkSession, entry: files.Entry) -> tuple[str, ...]:
-    """The files that make up an inbox entry, without those of no bytes."""
-    parts = files.list_folder(spark, entry.location) if entry.is_folder else [entry]
-    return tuple(part.location for part in parts if part.size and not part.is_folder)
-
-
 def delivery_table(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame:
     """The deliveries as rows: file_id, file_name, run_date, arrived_at."""
     return inline_table(spark, [vars(delivery) for delivery in deliveries], _DELIVERY)
 
 
 def read_records(
-    spark: SparkSession, deliveries: Sequence[Delivery], names: Sequence[str]
+    spark: SparkSession,
+    deliveries: Sequence[Delivery],
+    names: Sequence[str],
+    convert: Callable[[DataFrame], DataFrame] = lambda records: records,
 ) -> DataFrame:
     """One row per non-empty line below a header: file_id, line_no, line_text and the named fields.
 
-    Lines are numbered from 1 below the header, empty ones included. Each task numbers its own
-    split of a file; the lines in earlier splits come from a table with one row per split.
+    The files are scanned once, and what `convert` makes of the rows is stored. It must keep every
+    row, and pass `file_id` and `line_no` on untouched. Lines are numbered from 1 below the header,
+    empty ones included. Each task knows only a line's place in its own split of a file; the lines
+    in earlier splits are added afterwards, from a table with one row per split.
     """
-    parts = [
-        {"file_id": delivery.file_id, "part": files.qualified(spark, part)}
-        for delivery in deliveries
-        for part in delivery.parts
-    ]
-    # Landed first, since both passes must see the same splits even if the cluster changes size.
-    lines = materialize(_read_lines(spark, [row["part"] for row in parts]))
-    splits = _describe_splits(lines, inline_table(spark, parts, _PART))
-    layouts = materialize(_with_field_positions(splits, names))
+    parts = _read_headers(spark, deliveries)
+    layouts = _with_field_positions(inline_table(spark, parts, _PART), names)
+    unknown_file = F.raise_error(F.format_string("%s is not a part of any delivery", "part"))
+    place = F.struct("part_no", "split_start", "sequence", is_record().alias("is_record"))
+    # The layouts have one small row per file, like the list of files that the scan itself holds.
+    lines = (
+        _read_lines(spark, [row["part"] for row in parts])
+        .join(F.broadcast(layouts), "part", "left")
+        .withColumns({"file_id": F.coalesce("file_id", unknown_file), "line_no": place})
+    )
+    landed = materialize(convert(_named_fields(lines, names)))
+
+    placed = landed.select("*", "line_no.*")
+    splits = materialize(_describe_splits(placed))
     place_in_split = F.col("sequence") - F.col("first_sequence")
-    below_header = (
-        lookup(lines, layouts, ["path", "split_start"], "inner")
-        .where(place_in_split >= 0)
+    return (
+        lookup(placed, splits, ["part_no", "split_start"], "inner", row_count="line_count")
+        .where(F.col("is_record") & (place_in_split >= 0))
         .withColumn("line_no", F.col("lines_before") + place_in_split + 1)
+        .select(*landed.columns)
     )
-    return _named_fields(below_header, names)
 
 
 def archived_records(headers: DataFrame, lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """What `read_records` gives, for deliveries kept as tables of their headers and lines."""
     layouts = _with_field_positions(headers.select("file_id", "header_line"), names)
-    lines = spread_if_small(lines, "file_id", "line_no")
+    lines = spread_if_small(lines.where(is_record()), "file_id", "line_no")
     return _named_fields(lookup(lines, layouts, ["file_id"], "inner"), names)
 
 
@@ -132,44 +149,49 @@ def _registered_facts(register: DataFrame, names: list[str]) -> dict[str, tuple]
     return {row.file_name: (row.file_id, row.run_date, row.arrived_at) for row in listed}
 
 
+def _parts_of(spark: SparkSession, entry: files.Entry) -> tuple[str, ...]:
+    """The files that make up an inbox entry, without those of no bytes."""
+    parts = files.list_folder(spark, entry.location) if entry.is_folder else [entry]
+    return tuple(part.location for part in parts if part.size and not part.is_folder)
+
+
+def _read_headers(spark: SparkSession, deliveries: Sequence[Delivery]) -> list[dict]:
+    """A row for each file with its header, for which only its first bytes are fetched."""
+
+    def described(file_id: int, part_no: int, part: str) -> dict:
+        values = file_id, part_no, files.qualified(spark, part), files.first_line(spark, part)
+        return dict(zip(_PART.fieldNames(), values, strict=True))
+
+    parts = [(delivery.file_id, part) for delivery in deliveries for part in delivery.parts]
+    reads = [partial(described, file_id, n, part) for n, (file_id, part) in enumerate(parts)]
+    return run_together(spark, *reads)
+
+
 def _read_lines(spark: SparkSession, parts: Sequence[str]) -> DataFrame:
     literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", part) for part in parts]
+    # Spark reports paths as URIs, in which a plus sign is not an encoded space.
+    part = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return spark.read.text(literal_paths).select(
-        F.col("_metadata.file_path").alias("path"),
+        part.alias("part"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("sequence"),
         F.col("value").alias("line_text"),
     )
 
 
-def _describe_splits(lines: DataFrame, parts: DataFrame) -> DataFrame:
-    """Per split: its delivery, its file's header, where it starts and how many lines precede it."""
+def _describe_splits(lines: DataFrame) -> DataFrame:
+    """Per split: where its lines below the header start, and how many precede them."""
     header_lines = (F.col("split_start") == 0).cast("int")
-    # Spark reports paths as URIs, in which a plus sign is not an encoded space.
-    part = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
-    earlier = Window.partitionBy("file_id").orderBy("part", "split_start")
-    header = F.when(F.col("split_start") == 0, F.col("first_line"))
-    unknown_file = F.raise_error(F.format_string("%s is not a part of any delivery", "part"))
+    in_order = Window.partitionBy("file_id").orderBy("part_no", "split_start")
+    before = F.sum("line_count").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        lines.groupBy("path", "split_start")
+        lines.groupBy("file_id", "part_no", "split_start")
         .agg(
             (F.min("sequence") + header_lines).alias("first_sequence"),
             (F.count("*") - header_lines).alias("line_count"),
-            F.min_by("line_text", "sequence").alias("first_line"),
-        )
-        .withColumn("part", part)
-        .join(parts, "part", "left")
-        .withColumn("file_id", F.coalesce("file_id", unknown_file))
-        .select(
-            "path",
-            "split_start",
-            "file_id",
-            "first_sequence",
-            F.last(header, ignorenulls=True).over(earlier).alias("header_line"),
-            or_zero(
-                F.sum("line_count").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-            ).alias("lines_before"),
         )
+        .withColumn("lines_before", or_zero(before))
+        .drop("file_id")
     )
 
 
@@ -190,8 +212,6 @@ def _with_field_positions(headers: DataFrame, names: Sequence[str]) -> DataFrame
 def _named_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     origin = ["file_id", "line_no", "line_text"]
     fields = {name: F.get("fields", F.col("positions")[i]) for i, name in enumerate(names)}
-    return (
-        lines.where(is_record())
-        .select(*origin, "positions", split_csv(F.col("line_text")).alias("fields"))
-        .select(*origin, *[F.nullif(text, F.lit("")).alias(name) for name, text in fields.items()])
-    )
+    split = lines.select(*origin, "positions", split_csv(F.col("line_text")).alias("fields"))
+    named = [F.nullif(text, F.lit("")).alias(name) for name, text in fields.items()]
+    return split.select(*origin, *named)

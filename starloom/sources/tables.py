@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starloom.schemas import Source
+from starloom.storage import files
 from starloom.storage.table import Table
 
 # By default a stream ignores a new file whose modification time is a week behind the newest one.
@@ -40,7 +41,12 @@ def read_location(
 def stream_source(
     spark: SparkSession, source_dir: str, source: Source, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read `<source_dir>/<name>.parquet` as a stream, in which each new file is picked up once."""
+    """Read `<source_dir>/<name>.parquet` as a stream, in which each new file is picked up once.
+
+    It must exist. A warehouse table cannot be streamed, since its files are rewritten at times.
+    """
+    if not files.exists(spark, f"{source_dir}/{source.name}.parquet"):
+        raise FileNotFoundError(f"A stream needs {source.name}.parquet in {source_dir}")
     reader = spark.readStream.schema(source.schema).options(**NO_FILE_AGE_LIMIT)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

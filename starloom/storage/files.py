@@ -56,6 +56,30 @@ def list_folder(spark: SparkSession, location: str) -> list[Entry]:
     return [entry for entry in entries if not entry.name.startswith((".", "_"))]
 
 
+def folder_names(spark: SparkSession, location: str) -> list[str]:
+    """The names of the folders in a folder, hidden ones included."""
+    file_system, path = _resolve_existing(spark, location)
+    listing = file_system.listStatus(path)
+    return sorted(status.getPath().getName() for status in listing if status.isDirectory())
+
+
+def first_line(spark: SparkSession, location: str, max_bytes: int = 1 << 20) -> str:
+    """The first line of a text file as Spark would read it, unpacked and without byte order mark.
+
+    A first line of `max_bytes` or more is no header, and is an error.
+    """
+    file_system, path = resolve(spark, location)
+    hadoop = spark._jvm.org.apache.hadoop
+    codec = hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(path)
+    line = hadoop.io.Text()
+    with closing(file_system.open(path)) as raw:
+        stream = raw if codec is None else codec.createInputStream(raw)
+        with closing(hadoop.util.LineReader(stream)) as reader:
+            if reader.readLine(line, max_bytes, max_bytes) >= max_bytes:
+                raise ValueError(f"The first line of {location} has over {max_bytes} bytes")
+    return line.toString().removeprefix("\N{BYTE ORDER MARK}")
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The contents of a small UTF-8 file."""
     file_system, path = resolve(spark, location)

@@ -1,31 +1,37 @@
 """Parquet tables that change all at once or not at all.
 
 Overwriting a Parquet folder deletes it first, so a stopped job loses the table, and a job cannot
-overwrite what it reads. Here each write goes to a new folder below `data/`, and takes effect when
-a small file below `versions/` names it as part of the table. Nothing is ever deleted, so readers
-are not disturbed by a write; `stale_paths` lists what a retention job may clear.
+overwrite what it reads. Here Spark writes to a new folder below `data/`, with its own partition
+folders if asked to, and the write takes effect when a small file below `versions/` names the
+folders that make up the table. Nothing is ever deleted, so readers are not disturbed by a write;
+`stale_paths` lists what a retention job may clear.
 """
 
 from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.operators.joins import anti_join, narrowed_to, semi_join
-from starloom.operators.sizes import size_in_bytes
+from starloom.operators.projection import quoted
+from starloom.operators.sizes import clustered_by
 from starloom.storage import files
-from starloom.storage.scratch import scratch_scope
 
-# A merge rewrites a table whole while it stays this small, so it does not splinter into tiny files.
-SMALL_TABLE_BYTES = 8 * 1024 * 1024
+# A partition column of this name serves storage only, and is not shown to readers.
+HIDDEN_PARTITION = "_part"
+
+# The values of a partition's columns, as text.
+Partition = tuple[str | None, ...]
+
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -40,14 +46,10 @@ class Batch:
 class _Version:
     number: int = 0
     schema: StructType = field(default_factory=StructType)
+    partition_by: list[str] = field(default_factory=list)
     paths: list[str] = field(default_factory=list)
     last_batches: dict[str, int] = field(default_factory=dict)
 
-    def includes(self, batch: Batch | None) -> bool:
-        if batch is None or batch.writer not in self.last_batches:
-            return False
-        return batch.number <= self.last_batches[batch.writer]
-
 
 @dataclass(frozen=True)
 class Table:
@@ -60,110 +62,113 @@ class Table:
         """Whether any write has taken effect."""
         return self._has_version(1)
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned rows."""
-        current = self._current()
-        if not current.number:
-            raise FileNotFoundError(f"No table has been written at {self.location}")
-        return self._scan(current.schema, current.paths)
+    def has_applied(self, batch: Batch | None) -> bool:
+        """Whether this batch, or a later one of its writer, has taken effect."""
+        if batch is None:
+            return False
+        return batch.number <= self._current().last_batches.get(batch.writer, batch.number - 1)
+
+    def mark_applied(self, batch: Batch) -> None:
+        """Note a batch that changes no row, so that earlier batches are ignored from now on."""
+        current = self._existing()
+        self._commit(current, current.paths, batch)
+
+    def partition_columns(self) -> list[str]:
+        """The columns by which the table is partitioned."""
+        return self._current().partition_by
+
+    def partitions(self) -> set[Partition]:
+        """The partitions that hold rows."""
+        return set(map(_partition_of, self._current().paths))
+
+    def read(self, only: Collection[Partition] | None = None) -> DataFrame:
+        """The table, or some partitions, as it is now. Later writes do not change these rows."""
+        current = self._existing()
+        paths = [path for path in current.paths if only is None or _partition_of(path) in only]
+        return self._scan(current, paths).drop(HIDDEN_PARTITION)
+
+    def read_last_write(self) -> DataFrame:
+        """The rows that the latest write put into the table."""
+        current = self._existing()
+        latest = [path.split("/")[0] for path in current.paths[-1:]]
+        paths = [path for path in current.paths if path.split("/")[0] in latest]
+        return self._scan(current, paths).drop(HIDDEN_PARTITION)
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
         """The table, or no rows of the given schema if it was never written."""
-        if self.exists():
-            return self.read()
-        columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-        return self.spark.range(1).select(*columns).where(F.lit(False))
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make the rows, and their schema, the whole table."""
-        current = self._current()
-        self._commit(current, rows.schema, [self._write(rows)])
-
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows, creating the table if it is missing. New columns are null in older rows."""
-        current = self._current()
-        if not current.includes(batch):
-            schema = _widened(current.schema, rows.schema)
-            self._commit(current, schema, [*current.paths, self._write(rows)], batch)
+        return self.read() if self.exists() else self._scan(_Version(schema=schema), [])
 
-    @contextmanager
-    def appending(self, rows: DataFrame, batch: Batch | None = None) -> Iterator[DataFrame]:
-        """Write the rows and yield them as written. They are added if the block succeeds."""
-        current = self._current()
-        schema = _widened(current.schema, rows.schema)
-        added = self._write(rows)
-        yield self._scan(rows.schema, [added])
-        if not current.includes(batch):
-            self._commit(current, schema, [*current.paths, added], batch)
-
-    def merge(
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Make the rows, their schema and this partitioning the whole table.
+
+        As in any partitioned Parquet, an empty text in a partition column reads back as null.
+        """
+        version = replace(self._current(), schema=rows.schema, partition_by=list(partition_by))
+        self._commit(version, self._write(clustered_by(rows, partition_by), partition_by))
+
+    def append(
         self,
         rows: DataFrame,
-        keys: Sequence[str],
-        deleted: DataFrame | None = None,
         batch: Batch | None = None,
+        partition_by: Sequence[str] = (),
+        replacing: Collection[Partition] = (),
     ) -> None:
-        """Drop the stored rows whose keys occur in `rows` or in `deleted`, and add `rows`.
+        """Add rows, and in the same change drop what the `replacing` partitions held before.
 
-        Only the key columns of the table are searched, and only the files that hold one of the
-        keys are rewritten. Null keys match each other.
-        """
-        current = self._current()
-        if current.includes(batch):
-            return
-        schema = _widened(current.schema, rows.schema)
-        added = self._write(rows)
-        outdated = self._scan(schema, [added]).select(*keys)
-        if deleted is not None:
-            outdated = outdated.unionByName(deleted.select(*keys))
-        kept = self._paths_without(current, outdated) if current.number else []
-        self._commit(current, schema, [*kept, added], batch)
-
-    def compact(self, cluster_by: Sequence[str] = ()) -> None:
-        """Rewrite the table into evenly sized files after many small writes.
-
-        Clustering by the merge key makes later merges touch fewer files.
+        A missing table is created with `partition_by`. New columns are null in older rows.
         """
-        rows = self.read()
-        self.replace(rows.orderBy(*cluster_by) if cluster_by else rows.hint("rebalance"))
+        if not self.has_applied(batch):
+            version = self._extended(rows.schema, partition_by)
+            kept = [path for path in version.paths if _partition_of(path) not in replacing]
+            self._commit(version, [*kept, *self._write(rows, version.partition_by)], batch)
+
+    @contextmanager
+    def appending(self, rows: DataFrame, batch: Batch | None = None) -> Iterator[DataFrame]:
+        """Write the rows and yield them as written. They are added if the block succeeds."""
+        version = self._extended(rows.schema, ())
+        added = self._write(rows, version.partition_by)
+        yield self._scan(version, added)
+        if not self.has_applied(batch):
+            self._commit(version, [*version.paths, *added], batch)
+
+    def compact(self) -> None:
+        """Rewrite the table into evenly sized files after many small writes."""
+        current = self._existing()
+        rows = self._scan(current, current.paths)
+        self.replace(rows if current.partition_by else rows.hint("rebalance"), current.partition_by)
 
     def stale_paths(self) -> list[str]:
-        """Data files that are not part of the table: replaced, or left by a stopped write.
+        """Folders that are not part of the table: replaced, or left by a stopped write.
 
         A write in progress looks the same, so ask only while no job is writing the table.
         """
-        live = set(self._current().paths)
-        return [
-            part.location
-            for folder in files.list_folder(self.spark, f"{self.location}/data")
-            if folder.name not in live
-            for part in files.list_folder(self.spark, folder.location)
-            if _relative(part.location) not in live
-        ]
-
-    def _paths_without(self, version: _Version, outdated: DataFrame) -> list[str]:
-        keys = outdated.columns
-        stored = self._scan(version.schema, version.paths)
-        if size_in_bytes(stored) + size_in_bytes(outdated) < SMALL_TABLE_BYTES:
-            return [self._write(anti_join(stored, outdated, keys).coalesce(1))]
-        located = stored.select(*keys, F.col("_metadata.file_path").alias("_file"))
-        with scratch_scope():
-            hits = semi_join(narrowed_to(located, outdated, keys), outdated, keys)
-            touched = {_relative(file) for (file,) in hits.select("_file").distinct().collect()}
-        if not touched:
-            return version.paths
-        survivors = anti_join(self._scan(version.schema, sorted(touched)), outdated, keys)
-        untouched = set(map(_relative, stored.inputFiles())) - touched
-        return [*sorted(untouched), self._write(survivors)]
-
-    def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
-        locations = [f"{self.location}/data/{path}" for path in paths]
-        return self.spark.read.schema(schema).parquet(*locations)
-
-    def _write(self, rows: DataFrame) -> str:
-        folder = uuid4().hex
-        rows.write.parquet(f"{self.location}/data/{folder}")
-        return folder
+        current, data = self._current(), f"{self.location}/data"
+        live_writes = {path.split("/")[0] for path in current.paths}
+        stale = set(files.folder_names(self.spark, data)) - live_writes
+        for write in live_writes:
+            stale.update(self._folders_below(write, len(current.partition_by)))
+        return [f"{data}/{path}" for path in sorted(stale.difference(current.paths))]
+
+    def _scan(self, version: _Version, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            columns = [F.lit(None).cast(each.dataType).alias(each.name) for each in version.schema]
+            return self.spark.range(1).select(*columns).where(F.lit(False))
+        # To Spark the folder of a write is one more partition level, so one scan covers them all.
+        schema = StructType([*version.schema]).add("_write", "string")
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.location}/data")
+        rows = reader.parquet(*[f"{self.location}/data/{path}" for path in paths])
+        return rows.select(*map(quoted, version.schema.fieldNames()))
+
+    def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> list[str]:
+        write = f"_write={uuid4().hex}"
+        rows.write.partitionBy(*partition_by).parquet(f"{self.location}/data/{write}")
+        return self._folders_below(write, len(partition_by))
+
+    def _folders_below(self, path: str, depth: int) -> list[str]:
+        if not depth:
+            return [path]
+        names = files.folder_names(self.spark, f"{self.location}/data/{path}")
+        return [leaf for name in names for leaf in self._folders_below(f"{path}/{name}", depth - 1)]
 
     def _has_version(self, number: int) -> bool:
         return files.exists(self.spark, f"{self.location}/versions/{number}.json")
@@ -179,20 +184,28 @@ class Table:
         if not number:
             return _Version()
         stored = json.loads(files.read_text(self.spark, f"{self.location}/versions/{number}.json"))
-        schema = StructType.fromJson(stored["schema"])
-        return _Version(number, schema, stored["paths"], stored["last_batches"])
+        return _Version(**stored | {"schema": StructType.fromJson(stored["schema"])})
 
-    def _commit(
-        self, base: _Version, schema: StructType, paths: list[str], batch: Batch | None = None
-    ) -> None:
+    def _existing(self) -> _Version:
+        if not (current := self._current()).number:
+            raise FileNotFoundError(f"No table has been written at {self.location}")
+        return current
+
+    def _extended(self, schema: StructType, partition_by: Sequence[str]) -> _Version:
+        if not (current := self._current()).number:
+            return _Version(schema=schema, partition_by=list(partition_by))
+        return replace(current, schema=_widened(current.schema, schema))
+
+    def _commit(self, base: _Version, paths: list[str], batch: Batch | None = None) -> None:
         last_batches = base.last_batches | ({batch.writer: batch.number} if batch else {})
-        contents = {"schema": schema.jsonValue(), "paths": paths, "last_batches": last_batches}
-        name = f"{base.number + 1}.json"
-        files.publish(self.spark, f"{self.location}/versions", name, json.dumps(contents).encode())
+        version = replace(base, number=base.number + 1, paths=paths, last_batches=last_batches)
+        contents = json.dumps(vars(version) | {"schema": version.schema.jsonValue()}).encode()
+        files.publish(self.spark, f"{self.location}/versions", f"{version.number}.json", contents)
 
 
-def _relative(file_location: str) -> str:
-    return "/".join(file_location.split("/")[-2:])
+def _partition_of(path: str) -> Partition:
+    values = (unquote(folder.partition("=")[2]) for folder in path.split("/")[1:])
+    return tuple(None if value == _NULL_FOLDER else value for value in values)
 
 
 def _widened(stored: StructType, incoming: StructType) -> StructType:

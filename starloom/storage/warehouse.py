@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.concurrency import run_together
+from starloom.storage import files
 from starloom.storage.scratch import scratch_folder
 from starloom.storage.table import Table
 
@@ -27,9 +28,19 @@ class Warehouse:
         """The current rows of a table."""
         return self.table(name).read()
 
-    def store(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table's contents and return it as read back."""
-        self.table(name).replace(rows)
+    def table_names(self, below: str = "") -> list[str]:
+        """The names of all tables, such as `daily_revenue` or `snapshots/trip_history`."""
+        names = []
+        for entry in files.list_folder(self.spark, f"{self.location}/{below}"):
+            if self.table(below + entry.name).exists():
+                names.append(below + entry.name)
+            elif entry.is_folder and not below:
+                names += self.table_names(f"{entry.name}/")
+        return names
+
+    def store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace all of a table's contents and partitions, and return it as read back."""
+        self.table(name).replace(rows, partition_by)
         return self.read(name)
 
     def store_all(self, tables: Mapping[str, DataFrame]) -> None:

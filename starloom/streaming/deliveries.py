@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
+from itertools import takewhile
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.ingest.load import load_deliveries
 from starloom.ingest.records import DELIVERY_RULE
 from starloom.operators.checks import SizeRule
-from starloom.sources.deliveries import describe_deliveries, parts_of
-from starloom.sources.tables import NO_FILE_AGE_LIMIT
+from starloom.sources.deliveries import Delivery, describe_deliveries
+from starloom.sources.tables import NO_FILE_AGE_LIMIT, inline_table
 from starloom.storage import files
 from starloom.storage.table import Batch
 from starloom.storage.warehouse import Warehouse
 from starloom.streaming.job import StreamJob
 
+# Which batch of which stream took each delivery, so that a replayed batch takes the same ones.
+CLAIMS = "watched_deliveries"
+
+_CLAIM = StructType().add("writer", "string").add("number", "long").add("file_name", "string")
 _FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -30,29 +38,39 @@ def load_job(
 
     The stream carries only the names of new files, never their contents. The batch load then
     reads them, so each keeps its own header and is gated as a whole, and large ones are split.
+    A batch also takes every waiting delivery that comes before one of its own, so deliveries load
+    in order of arrival and id, and `files_per_batch` never changes which record wins.
     """
-    spark = warehouse.spark
+    spark, claims = warehouse.spark, warehouse.table(CLAIMS)
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema(_FILE_COLUMNS)
         .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, **NO_FILE_AGE_LIMIT)
-        .load(inbox)
+        .load(files.describe(spark, inbox).location)
         .select("_metadata.file_path")
     )
 
     def load(new_files: DataFrame, batch: Batch) -> None:
-        locations = {unquote(row.file_path) for row in new_files.collect()}
-        entries = _deliveries_starting_with(spark, inbox, locations)
-        load_deliveries(warehouse, describe_deliveries(spark, entries, None, register), rule, batch)
+        own_claims = claims.read_or_empty(_CLAIM).where(F.col("writer") == batch.writer)
+        taken_by = {row.file_name: row.number for row in own_claims.collect()}
+        is_replay = claims.has_applied(batch)
+        wanted = batch.number if is_replay else None
+        entries = [e for e in files.list_folder(spark, inbox) if taken_by.get(e.name) == wanted]
+        deliveries = describe_deliveries(spark, entries, None, register)
+        if not is_replay:
+            deliveries = _due(deliveries, {unquote(row.file_path) for row in new_files.collect()})
+            claimed = [vars(batch) | {"file_name": delivery.file_name} for delivery in deliveries]
+            claims.append(inline_table(spark, claimed, _CLAIM).coalesce(1), batch)
+        load_deliveries(warehouse, deliveries, rule, batch)
 
     return StreamJob(warehouse, "trip_load", arrivals, load)
 
 
-def _deliveries_starting_with(
-    spark: SparkSession, inbox: str, locations: set[str]
-) -> list[files.Entry]:
-    """The inbox entries whose first part is among the files; each thus belongs to one batch."""
-    root = files.describe(spark, inbox).location
-    names = {location.removeprefix(f"{root}/").split("/")[0] for location in locations}
-    entries = [files.describe(spark, f"{root}/{name}") for name in names]
-    return [entry for entry in entries if locations.intersection(parts_of(spark, entry)[:1])]
+def _due(waiting: Sequence[Delivery], announced: Collection[str]) -> list[Delivery]:
+    """The waiting deliveries up to the last announced one, and the empty ones right after it.
+
+    A file of no bytes starts a batch like any other, but Spark yields no row for it.
+    """
+    places = (n for n, each in enumerate(waiting, 1) if any(p in announced for p in each.parts))
+    count = max(places, default=0)
+    return [*waiting[:count], *takewhile(lambda delivery: not delivery.parts, waiting[count:])]

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.functions.dates import month_start
+from starloom.storage.keyed import KeyedTable
 from starloom.storage.scratch import scratch_scope
 from starloom.storage.table import Batch
 from starloom.storage.warehouse import Warehouse
@@ -55,14 +57,12 @@ class StreamJob:
             self.apply(rows, Batch(query_id or self.name, number))
 
 
-def keep_aggregate(
-    warehouse: Warehouse, name: str, aggregate: DataFrame, keys: Sequence[str]
-) -> StreamJob:
-    """Keep a table equal to a streaming aggregate by upserting the groups that each batch changes.
+def keep_aggregate(warehouse: Warehouse, name: str, aggregate: DataFrame, moment: str) -> StreamJob:
+    """Keep a table equal to a streaming aggregate, rewriting the months that each batch changes.
 
-    There is no watermark, so no row is ever too late. That suits aggregates whose number of
-    groups, and with it the stream's state, is bounded by the calendar.
+    There is no watermark, so no row is ever too late. That suits aggregates with one group per
+    date or `moment`, whose number, and with it the stream's state, is bounded by the calendar.
     """
-    table = warehouse.table(name)
+    table = KeyedTable(warehouse.table(name), [moment], month_start(moment))
     # A replayed batch is merged again: that is harmless, and Spark needs it to rebuild its state.
-    return StreamJob(warehouse, name, aggregate, lambda rows, _: table.merge(rows, keys), "update")
+    return StreamJob(warehouse, name, aggregate, lambda rows, _: table.upsert(rows), "update")

@@ -1,7 +1,7 @@
 """Streams over arriving order rows, any of which may come again at any time.
 
 Recognising a repeat takes everything seen so far. That is as large as the data, so it is kept in
-a warehouse table instead of the stream's state store.
+a warehouse table instead of the stream's state store, and a batch reads only its own partitions.
 """
 
 from __future__ import annotations
@@ -19,21 +19,27 @@ from starloom.plans.orders import (
     delivered_orders,
     item_value,
 )
+from starloom.storage.keyed import KeyedTable
 from starloom.storage.scratch import materialize
-from starloom.storage.table import Batch, Table
+from starloom.storage.table import Batch
 from starloom.storage.warehouse import Warehouse
 from starloom.streaming.job import StreamJob
 
-CUSTOMER_DIMENSION = "customer_dimension"
+# No batch job writes to these tables, so streams and builds can share a warehouse.
+CUSTOMER_DIMENSION = "live_customer_dimension"
 CATEGORY_REVENUE = "category_revenue"
 COUNTED_ITEMS = "counted_order_items"
 
+# Stored rows are found by this number, so it cannot change for an existing table.
+CUSTOMER_BUCKETS = 32
+
 _ITEM = ["order_id", "item_no", "product_id", CATEGORY, PURCHASED_AT, "price", "freight_value"]
 
 
 def customer_dimension_job(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
     """Add each combination of customer, city and state to the dimension once."""
-    table = warehouse.table(CUSTOMER_DIMENSION)
+    bucket = F.pmod(F.xxhash64(*CUSTOMER_COLUMNS), F.lit(CUSTOMER_BUCKETS))
+    table = KeyedTable(warehouse.table(CUSTOMER_DIMENSION), CUSTOMER_COLUMNS, bucket)
     customers = delivered_orders(raw).select(*CUSTOMER_COLUMNS)
 
     def add_unseen(rows: DataFrame, batch: Batch) -> None:
@@ -44,30 +50,31 @@ def customer_dimension_job(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
 
 def category_revenue_job(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
     """Keep items and revenue per month and category current, counting each item once."""
-    totals, counted = warehouse.table(CATEGORY_REVENUE), warehouse.table(COUNTED_ITEMS)
     groups = ["purchase_month", CATEGORY]
+    totals = KeyedTable(warehouse.table(CATEGORY_REVENUE), groups, F.year("purchase_month"))
+    counted = KeyedTable(warehouse.table(COUNTED_ITEMS), _ITEM, month_start(PURCHASED_AT))
 
     def count_unseen(rows: DataFrame, batch: Batch) -> None:
         items = materialize(_unseen(rows, counted))
         changed = items.groupBy(month_start(PURCHASED_AT).alias("purchase_month"), CATEGORY).agg(
             F.count("*").alias("item_count"), total(item_value()).alias("revenue")
         )
-        if totals.exists():
+        if totals.table.exists():
             changed = (
-                changed.unionByName(semi_join(totals.read(), changed, groups))
+                changed.unionByName(semi_join(totals.near(changed), changed, groups))
                 .groupBy(*groups)
                 .agg(F.sum("item_count").alias("item_count"), total("revenue").alias("revenue"))
             )
         # In this order, a replay after a stop in between finds the same items and only notes them.
-        totals.merge(changed, groups, batch=batch)
+        totals.upsert(changed, batch=batch)
         counted.append(items, batch)
 
     arriving_items = delivered_orders(raw).select(*_ITEM)
     return StreamJob(warehouse, CATEGORY_REVENUE, arriving_items, count_unseen)
 
 
-def _unseen(rows: DataFrame, table: Table) -> DataFrame:
-    if not table.exists():
+def _unseen(rows: DataFrame, seen: KeyedTable) -> DataFrame:
+    if not seen.table.exists():
         return rows.distinct()
     batch = materialize(rows.distinct())
-    return anti_join(batch, narrowed_to(table.read(), batch, rows.columns), rows.columns)
+    return anti_join(batch, narrowed_to(seen.near(batch), batch, seen.keys), seen.keys)

@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.history.runs import RUN
-from starloom.history.snapshots import TRIP_HISTORY
 from starloom.schemas import RAW_ORDERS, RAW_TRIPS, TRIP_EXTRACTS
 from starloom.sources.tables import stream_source
 from starloom.storage.warehouse import Warehouse
@@ -72,7 +71,7 @@ def stream_trip_history(
     warehouse = Warehouse(spark, warehouse_dir)
     arriving = stream_source(spark, source_dir, TRIP_EXTRACTS)
     trips.history_job(warehouse, arriving).catch_up()
-    return warehouse.read(TRIP_HISTORY)
+    return warehouse.read(trips.TRIP_HISTORY)
 
 
 def stream_customer_dimension(

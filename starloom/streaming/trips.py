@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,12 +15,15 @@ from starloom.operators.increments import rows_to_upsert
 from starloom.operators.joins import narrowed_to
 from starloom.plans import trips
 from starloom.quality.loads import TRIP_FRESHNESS
+from starloom.storage.keyed import KeyedTable
 from starloom.storage.scratch import materialize
 from starloom.storage.table import Batch
 from starloom.storage.warehouse import Warehouse
 from starloom.streaming.job import StreamJob, keep_aggregate
 
-DAILY_REVENUE = "daily_revenue"
+# No batch job writes to these tables, so streams and builds can share a warehouse.
+DAILY_REVENUE = "live_daily_revenue"
+TRIP_HISTORY = "snapshots/live_trip_history"
 TRIP_WINDOWS = "trip_windows"
 LATEST_TRIP_FACT = "latest_trip_fact"
 ACCEPTED_TRIPS = "accepted_trips"
@@ -35,7 +36,7 @@ ACCEPTED = "accepted"
 def daily_revenue_job(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
     """Keep the daily revenue table current, however late a trip arrives."""
     days = trips.daily_revenue(trips.clean_trips(raw))
-    return keep_aggregate(warehouse, DAILY_REVENUE, days, ["pickup_date"])
+    return keep_aggregate(warehouse, DAILY_REVENUE, days, "pickup_date")
 
 
 def windows_job(
@@ -53,7 +54,7 @@ def windows_job(
             "total_revenue",
         )
     )
-    return keep_aggregate(warehouse, TRIP_WINDOWS, windows, ["window_start"])
+    return keep_aggregate(warehouse, TRIP_WINDOWS, windows, "window_start")
 
 
 def quality_job(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
@@ -117,19 +118,21 @@ def upsert_job(warehouse: Warehouse, extracts: DataFrame) -> StreamJob:
 
     Load times are compared per trip, so unlike the incremental fact this loses no late row.
     """
-    table = warehouse.table(LATEST_TRIP_FACT)
+    fact = KeyedTable(warehouse.table(LATEST_TRIP_FACT), ["trip_id"])
     recency = F.struct("loaded_at", F.bitwise_not(RUN).alias("reversed_run"))
 
     def upsert(rows: DataFrame, batch: Batch) -> None:
-        stored = table.read_or_empty(rows.schema)
-        if table.exists():
-            rows = materialize(rows)
-            stored = narrowed_to(stored, rows, ["trip_id"])
-        table.merge(rows_to_upsert(rows, stored, ["trip_id"], recency), ["trip_id"], batch=batch)
+        rows = materialize(rows)
+        stored = narrowed_to(fact.near(rows), rows, fact.keys)
+        fact.upsert(rows_to_upsert(rows, stored, fact.keys, recency), batch=batch)
 
     return StreamJob(warehouse, LATEST_TRIP_FACT, fact_rows(extracts, RUN), upsert)
 
 
 def history_job(warehouse: Warehouse, extracts: DataFrame) -> StreamJob:
     """Keep the type-2 trip history current. Runs must arrive in order, any number per batch."""
-    return StreamJob(warehouse, "trip_history", extracts, partial(snapshot_extracts, warehouse))
+
+    def snapshot(rows: DataFrame, batch: Batch) -> None:
+        snapshot_extracts(warehouse.table(TRIP_HISTORY), materialize(rows), batch)
+
+    return StreamJob(warehouse, "trip_history", extracts, snapshot)

@@ -17,10 +17,10 @@ def stopped_before_changing(table_name: str) -> Iterator[None]:
     """Expect the block to be stopped as it is about to change the named table."""
     publish = files.publish
 
-    def publish_or_stop(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    def publish_or_stop(spark: SparkSession, folder: str, name: str, contents: bytes) -> None:
         if folder.endswith(f"/{table_name}/versions"):
             raise InterruptedError("stopped by the test")
-        publish(spark, folder, name, text)
+        publish(spark, folder, name, contents)
 
     with (
         patch.object(files, "publish", publish_or_stop),

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from starloom.functions.dates import wall_clock
 from starloom.history import changes, incremental, snapshots
 from starloom.schemas import RAW_TRIPS
-from starloom.storage import table as table_module
 from tests.support.comparing import rows_of
 from tests.support.rows import at, frame, trip
 from tests.support.stopping import stopped_before_changing
@@ -30,9 +32,8 @@ def state(spark):
     return build
 
 
-@pytest.fixture(autouse=True)
-def merge_file_by_file(monkeypatch):
-    monkeypatch.setattr(table_module, "SMALL_TABLE_BYTES", 0)
+def data_files(warehouse):
+    return set(Path(warehouse.location).rglob("*.parquet"))
 
 
 def stored_fares(warehouse):
@@ -114,8 +115,44 @@ def test_daily_revenue_leaves_unchanged_days_alone_and_drops_emptied_ones(spark,
         changes.update_daily_revenue(warehouse, frame(spark, RAW_TRIPS, rows))
         return set(warehouse.read("daily_revenue").inputFiles())
 
-    files_of_first_day = run(1)
-    run(1, 2, 3)
-    assert files_of_first_day < run(1, 3, 3)
+    first_build, written = run(1, 2, 3, 4), data_files(warehouse)
+    assert run(1, 2, 3, 4) == first_build and data_files(warehouse) == written
+    changed = run(1, 3, 3, 4)
+    assert (len(changed & first_build), len(changed - first_build)) == (2, 1)
     days = rows_of(warehouse.read("daily_revenue"), "pickup_date", "total_trips")
-    assert days == [(date(2024, 1, 1), 1), (date(2024, 1, 3), 2)]
+    assert days == [(date(2024, 1, 1), 1), (date(2024, 1, 3), 2), (date(2024, 1, 4), 1)]
+
+
+@pytest.mark.parametrize(
+    ("name", "run", "versions"),
+    [
+        (incremental.INCREMENTAL_FACT, lambda w, raw, _: incremental.update_trip_fact(w, raw), 0),
+        (snapshots.TRIP_HISTORY, lambda w, raw, _: snapshots.snapshot_trips(w, raw), 100),
+        (snapshots.TRIP_VALUE_HISTORY, snapshots.snapshot_trip_values, 100),
+    ],
+)
+def test_a_few_corrections_rewrite_one_range_and_no_closed_version(
+    spark, warehouse, state, name, run, versions
+):
+    def corrected(fare, moment):
+        ids = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(299_999)))
+        is_corrected = F.col("trip_id").between(1000, 1049)
+        changed = {
+            "fare_amount": F.when(is_corrected, fare).otherwise(F.col("fare_amount")),
+            "loaded_at": F.when(is_corrected, wall_clock(moment)).otherwise(F.col("loaded_at")),
+        }
+        return state({0: (10, T1)}).withColumn("trip_id", ids).withColumns(changed)
+
+    run(warehouse, corrected(10, T1), 1)
+    run(warehouse, corrected(11, T2), 2)
+    before = set(warehouse.read(name).inputFiles())
+    run(warehouse, corrected(12, T3), 3)
+    replaced = before - set(warehouse.read(name).inputFiles())
+    assert len({Path(file).parent for file in replaced}) == 1
+    assert 50_000 < spark.read.parquet(*replaced).count() < 100_000
+    assert warehouse.read(name).count() == 300_000 + versions
+    assert warehouse.read(name).where("fare_amount = 12").count() == 50
+
+    written = data_files(warehouse)
+    run(warehouse, corrected(12, T3), 4)
+    assert data_files(warehouse) == written

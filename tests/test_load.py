@@ -6,7 +6,9 @@ import os
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from starloom.history.incremental import INCREMENTAL_FACT, update_trip_fact
 from starloom.ingest import load
 from starloom.ingest.run_log import Run, log_runs
 from starloom.operators.checks import SizeRule, TooFewRows
@@ -56,6 +58,8 @@ def assert_mixed_records_are_loaded_once(warehouse):
         (6, "tip_amount", "missing"),
         (7, "pickup_datetime", "invalid"),
     ]
+    counts = ["file_id", "rows_read", "rows_inserted", "rows_duplicate", "rows_rejected"]
+    assert rows_of(warehouse.read(load.LOAD_COUNTERS), *counts) == [(1, 8, 2, 2, 4)]
 
 
 def test_loading_again_changes_no_trip_and_logs_another_run(warehouse, inbox):
@@ -66,7 +70,7 @@ def test_loading_again_changes_no_trip_and_logs_another_run(warehouse, inbox):
     assert log == [(1, RUN_DATE, "LOADED"), (2, RUN_DATE, "LOADED")]
 
 
-@pytest.mark.parametrize("table", [load.QUARANTINE, RAW_TRIPS.name, "run_log"])
+@pytest.mark.parametrize("table", [load.QUARANTINE, load.LOAD_COUNTERS, RAW_TRIPS.name, "run_log"])
 def test_a_retry_after_a_stop_neither_loses_nor_doubles(warehouse, inbox, table):
     with stopped_before_changing(table):
         run_load(warehouse, inbox)
@@ -112,6 +116,32 @@ def test_revenue_is_written_only_after_the_load_and_counts_each_trip_once(spark,
     assert rows_of(days) == [(date(2024, 1, 5), 1, 1, 22), (date(2024, 1, 6), 2, 1, 44)]
 
 
+def test_a_loaded_trip_that_is_corrected_later_reaches_the_fact(warehouse, inbox):
+    os.utime(inbox / "mixed.csv", (1, 1))
+    run_load(warehouse, inbox)
+    update_trip_fact(warehouse, load.stored_trips(warehouse))
+    correction = {
+        "fare_amount": F.lit(77).cast("decimal(12,2)"),
+        "loaded_at": F.lit("2030-01-01").cast("timestamp_ntz"),
+    }
+    corrected = load.stored_trips(warehouse).where("trip_id = 2").withColumns(correction)
+    update_trip_fact(warehouse, corrected)
+    assert (2, 77) in rows_of(warehouse.read(INCREMENTAL_FACT), "trip_id", "fare_amount")
+
+
+def test_a_backfill_brings_old_files_into_the_fact_even_after_a_stop(spark, warehouse, inbox):
+    os.utime(inbox / "mixed.csv", (1, 1))
+    update_trip_fact(warehouse, load.stored_trips(warehouse))
+    deliveries, now = find_deliveries(spark, str(inbox), RUN_DATE), at("2024-04-15 02:00")
+    with stopped_before_changing(INCREMENTAL_FACT):
+        load.backfill(warehouse, deliveries, now, ANY_SIZE)
+    load.backfill(warehouse, deliveries, now, ANY_SIZE)
+    assert_mixed_records_are_loaded_once(warehouse)
+    fact = rows_of(warehouse.read(INCREMENTAL_FACT), "trip_id", "loaded_at")
+    assert fact[1:] == [(2, now), (6, now)]
+    assert rows_of(warehouse.read("run_log"), "run_date", "created_at") == [(RUN_DATE, now)] * 2
+
+
 def test_a_run_needs_a_date_to_be_logged(warehouse):
     now = at("2024-03-10 02:30")
     with pytest.raises(ValueError, match="run_date"):

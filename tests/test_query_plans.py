@@ -5,15 +5,19 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from starloom.catalog import QUERIES
+from starloom.ingest.load import load_deliveries
 from starloom.operators.increments import above_high_water
-from starloom.plans import trips
-from starloom.plans.staged import read_clean_trips, read_order_fact
+from starloom.plans import orders, trips
+from starloom.plans.staged import read_clean_trips, read_delivered_orders, read_order_fact
 from starloom.schemas import RAW_TRIPS
+from starloom.sources.deliveries import find_deliveries
 from tests.support.comparing import rows_of
-from tests.support.rows import frame, trip
+from tests.support.rows import frame, record, trip, write_csv
+from tests.support.sessions import settings
 
 
 @pytest.fixture
@@ -25,6 +29,19 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of everything that is written as Parquet during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, location: str) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, location)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return plans
+
+
 def steps(plan: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
@@ -48,7 +65,35 @@ def test_nothing_is_broadcast_to_the_order_fact_beyond_the_limit(
     assert "Broadcast" not in plan_of(read_order_fact(spark, sample_tables))
 
 
-def test_the_high_water_mark_skips_earlier_days_but_not_unknown_ones(spark, warehouse, plan_of):
+def test_a_large_order_fact_takes_three_scans_and_two_joins(
+    spark, sample_tables, written_plans, as_if_large
+):
+    QUERIES["order_fact"](spark, sample_tables)
+    plans = "".join(written_plans)
+    assert plans.count("EqualTo(order_status,delivered)") == 3 and plans.count("SortMergeJoin") == 2
+
+
+def test_a_hot_product_of_the_order_fact_is_spread(spark, sample_tables, as_if_large):
+    delivered = read_delivered_orders(spark, sample_tables)
+    hot = delivered.withColumn("product_id", F.when(F.col("price") > 0, "hot"))
+    fact = orders.order_fact(hot, orders.customer_dimension(hot), orders.product_dimension(hot))
+    small_partitions = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    }
+    with settings(spark, small_partitions):
+        tasks = fact.withColumn("task", F.spark_partition_id()).toPandas().task
+    assert tasks.value_counts(normalize=True).max() < 0.3
+
+
+def test_a_load_scans_its_files_once_and_sorts_no_lines(spark, warehouse, tmp_path, written_plans):
+    write_csv(tmp_path / "trips.csv", map(record, range(100)))
+    load_deliveries(warehouse, find_deliveries(spark, str(tmp_path / "trips.csv")))
+    (landing,) = [plan for plan in written_plans if "FileScan text" in plan]
+    assert not re.search("Sort|Exchange hashpartitioning", landing) and "bad_field" in landing
+
+
+def test_pruning_by_date_skips_earlier_days_but_not_unknown_ones(spark, warehouse, plan_of):
     def loaded(*moments):
         return frame(spark, RAW_TRIPS, [trip(1, loaded_at=moment) for moment in moments])
 

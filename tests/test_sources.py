@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.ingest.load import extract_table, load_zones
-from starloom.schemas import RAW_ORDERS, RAW_TRIPS, TAXI_ZONES
+from starloom.schemas import RAW_ORDERS, RAW_TRIPS, TAXI_ZONES, Source
 from starloom.sources.database import read_database
 from starloom.sources.deliveries import find_deliveries, read_records
 from starloom.sources.tables import conform, read_location
@@ -60,10 +60,10 @@ def test_no_file_is_lost_however_its_location_is_spelled(spark, tmp_path, scheme
         assert rows_of(records, "line_no", "n") == [(n, str(n)) for n in range(1, 41)]
 
 
-def test_lines_that_fit_no_delivery_are_an_error_not_a_loss(spark, tmp_path):
+def test_a_part_that_is_no_file_is_an_error_not_a_loss(spark, tmp_path):
     write_csv(tmp_path / "a.csv", ["1"], header="n")
     (delivery,) = find_deliveries(spark, str(tmp_path))
-    with pytest.raises(Exception, match="a.csv is not a part of any delivery"):
+    with pytest.raises(Exception, match="Is a directory"):
         read_records(spark, [replace(delivery, parts=(str(tmp_path),))], ["n"])
 
 
@@ -100,3 +100,26 @@ def test_a_text_key_divides_the_read_without_losing_rows(spark):
     rows = [order(order_id) for order_id in ["00ab", "4000", "4000", "ff", "Z", "", None]]
     read = read_database(spark, embedded_database(spark, RAW_ORDERS, rows), RAW_ORDERS, 4)
     assert_same_rows(read.collect(), frame(spark, RAW_ORDERS, rows).collect())
+
+
+def test_text_keys_with_a_common_prefix_are_read_evenly_and_with_unknown_columns(spark):
+    rows = [order(f"shop's order {n:04}") for n in range(200)]
+    declared = Source(RAW_ORDERS.name, RAW_ORDERS.schema[:1])
+    read = read_database(spark, embedded_database(spark, RAW_ORDERS, rows), declared, 4)
+    assert read.dtypes == frame(spark, RAW_ORDERS, []).dtypes
+    assert_same_rows(read.collect(), frame(spark, RAW_ORDERS, rows).collect())
+    assert all(45 < size < 55 for _, size in read.groupBy(F.spark_partition_id()).count().collect())
+
+
+@pytest.mark.parametrize("zone", ["Asia/Kolkata", "America/New_York"])
+def test_database_timestamps_keep_their_wall_clock_in_any_zone(spark, zone):
+    moments = ["2024-03-10 02:30:00.000001", "2024-11-03 01:30:00", "1500-03-01 00:00:00"]
+    rows = [trip(n, loaded_at=moment) for n, moment in enumerate(moments)]
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone(zone))
+    try:
+        read = read_database(spark, embedded_database(spark, RAW_TRIPS, rows), RAW_TRIPS).collect()
+    finally:
+        zones.setDefault(before)
+    assert_same_rows(read, frame(spark, RAW_TRIPS, rows).collect())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -9,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.storage import files
-from starloom.storage import table as table_module
+from starloom.storage.keyed import KeyedTable
 from starloom.storage.scratch import (
     SHARED_FOLDER_SETTING,
     materialize,
+    materialize_outcome,
     scratch_folder,
     scratch_scope,
 )
@@ -35,9 +37,12 @@ def pairs(spark):
     return build
 
 
-@pytest.fixture
-def no_table_is_small(monkeypatch):
-    monkeypatch.setattr(table_module, "SMALL_TABLE_BYTES", 0)
+def by_tens(table: Table) -> KeyedTable:
+    return KeyedTable(table, ["key"], F.floor(F.col("key") / 10))
+
+
+def files_of(table: Table) -> set[str]:
+    return set(table.read().inputFiles())
 
 
 def test_a_table_that_was_never_written_is_missing(table, pairs):
@@ -55,11 +60,12 @@ def test_a_table_can_be_replaced_from_itself_without_disturbing_readers(table, p
     assert rows_of(table.read()) == [(2,)]
 
 
-@pytest.mark.parametrize("change", [Table.replace, Table.append, lambda t, r: t.merge(r, ["key"])])
+@pytest.mark.parametrize("change", [Table.replace, Table.append, KeyedTable.upsert])
 def test_a_stopped_write_leaves_the_table_as_it_was(table, pairs, change):
-    table.replace(pairs((1, "a")))
+    target = by_tens(table) if change is KeyedTable.upsert else table
+    target.replace(pairs((1, "a")))
     with stopped_before_changing("things"):
-        change(table, pairs((1, "b")))
+        change(target, pairs((1, "b")))
     assert rows_of(table.read()) == [(1, "a")]
     assert table.stale_paths()
 
@@ -74,28 +80,58 @@ def test_a_batch_is_applied_once_per_writer(table, pairs):
     for writer, number in [("x", 0), ("x", 0), ("x", 1), ("x", 0), ("y", 0)]:
         table.append(pairs((number, writer)), Batch(writer, number))
     table.compact()
-    table.merge(pairs((0, "replayed")), ["key"], batch=Batch("x", 1))
+    by_tens(table).upsert(pairs((0, "replayed")), batch=Batch("x", 1))
     assert rows_of(table.read()) == [(0, "x"), (0, "y"), (1, "x")]
 
 
-@pytest.mark.parametrize("size_limit", [0, table_module.SMALL_TABLE_BYTES])
-def test_merge_replaces_adds_and_deletes_by_key(table, pairs, monkeypatch, size_limit):
-    monkeypatch.setattr(table_module, "SMALL_TABLE_BYTES", size_limit)
-    table.replace(pairs((1, "old"), (1, "older"), (2, "kept"), (3, "deleted"), (None, "old")))
-    table.merge(pairs((1, "new"), (4, "a"), (4, "b"), (None, "new")), ["key"], pairs((3, None)))
+@pytest.mark.parametrize("keyed", [by_tens, lambda table: KeyedTable(table, ["key"])])
+def test_an_upsert_replaces_adds_and_deletes_by_key(table, pairs, keyed):
+    table.replace(pairs((1, "old"), (1, "older"), (2, "kept"), (33, "deleted"), (None, "old")))
+    keyed(table).upsert(pairs((1, "new"), (4, "a"), (4, "b"), (None, "new")), pairs((33, None)))
     assert rows_of(table.read()) == [(1, "new"), (2, "kept"), (4, "a"), (4, "b"), (None, "new")]
 
 
-def test_merge_rewrites_only_the_files_that_hold_a_key(table, pairs, no_table_is_small):
-    table.replace(pairs((1, "a"), (2, "b")))
-    untouched = set(table.read().inputFiles())
-    table.append(pairs((3, "c"), (4, "d")))
-    (touched,) = set(table.read().inputFiles()) - untouched
-    table.merge(pairs((3, "new")), ["key"])
-    table.merge(pairs((5, "e")), ["key"])
-    assert untouched < set(table.read().inputFiles())
-    assert [Path(path).name for path in table.stale_paths()] == [Path(touched).name]
-    assert rows_of(table.read()) == [(1, "a"), (2, "b"), (3, "new"), (4, "d"), (5, "e")]
+def test_an_upsert_reads_and_rewrites_only_the_partitions_of_its_keys(table, pairs):
+    by_tens(table).replace(pairs((1, "a"), (2, "b"), (13, "c"), (14, "d")))
+    (touched,) = by_tens(table).near(pairs((13, None))).inputFiles()
+    untouched = files_of(table) - {touched}
+    by_tens(table).upsert(pairs((13, "new")))
+    by_tens(table).upsert(pairs((25, "e")))
+    by_tens(table).upsert(pairs())
+    assert untouched < files_of(table)
+    assert [Path(path).parts[-2:] for path in table.stale_paths()] == [Path(touched).parts[-3:-1]]
+    assert rows_of(table.read()) == [(1, "a"), (2, "b"), (13, "new"), (14, "d"), (25, "e")]
+
+
+@pytest.mark.parametrize("key", ["id", "xxhash64(id)"])
+def test_key_ranges_split_as_the_table_grows_however_keys_are_spread(spark, table, key):
+    def rows(start, end, value):
+        return spark.range(start, end).select(F.expr(key).alias("key"), F.lit(value).alias("value"))
+
+    keyed = KeyedTable(table, ["key"])
+    keyed.upsert(rows(0, 100, "first"))
+    assert len(table.partitions()) == 1
+    keyed.upsert(rows(50, 450_000, "second"))
+    assert len(table.partitions()) == 5
+    assert 60_000 < keyed.near(rows(7, 8, "")).count() < 120_000
+    keyed.upsert(rows(200_000, 200_050, "third"))
+    counts = rows_of(table.read().groupBy("value").count())
+    assert counts == [("first", 50), ("second", 449_900), ("third", 50)]
+
+
+def test_a_partitioned_refresh_leaves_no_old_partition_and_prunes_reads(spark, warehouse):
+    def mart(*rows):
+        return spark.createDataFrame(list(rows), "day date, shop string, sales int")
+
+    first, second = date(1, 1, 1), date(2024, 3, 10)
+    old = [(first, "a/b %", 1), (second, "x", 2), (None, None, 3)]
+    assert rows_of(warehouse.store("mart", mart(*old), ["day", "shop"])) == old
+    assert rows_of(warehouse.table("mart").read([("0001-01-01", "a/b %")])) == old[:1]
+    with stopped_before_changing("mart"):
+        warehouse.store("mart", mart((second, "y", 4)), ["day"])
+    assert rows_of(warehouse.read("mart")) == old
+    assert rows_of(warehouse.store("mart", mart((second, "y", 4)), ["day"])) == [(second, "y", 4)]
+    assert warehouse.store("mart", mart(), ["day"]).collect() == []
 
 
 def test_a_table_gains_columns_but_never_changes_a_type(table, pairs):
@@ -131,6 +167,17 @@ def test_a_scope_removes_only_its_own_scratch(spark):
     assert outside.count() == 3
 
 
+def test_an_outcome_outlasts_the_scratch_that_led_to_it(spark):
+    used = []
+
+    def steps():
+        used.append(materialize(spark.range(3)))
+        return used[0].select(F.sum("id"))
+
+    assert rows_of(materialize_outcome(spark, steps)) == [(3,)]
+    assert not files.exists(spark, used[0].inputFiles()[0])
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

@@ -11,7 +11,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from starloom.definitions import sql_definition
-from starloom.history.snapshots import TRIP_HISTORY
 from starloom.ingest import load
 from starloom.operators.checks import SizeRule
 from starloom.schemas import RAW_ORDERS, RAW_TRIPS, TRIP_EXTRACTS
@@ -61,7 +60,7 @@ def test_history_takes_one_or_several_runs_per_batch(spark, warehouse, awkward_t
         return queries.stream_trip_history(spark, str(tmp_path), warehouse.location)
 
     deliver_and_catch_up(RUNS[:1])
-    with stopped_before_changing(TRIP_HISTORY):
+    with stopped_before_changing(trips.TRIP_HISTORY):
         deliver_and_catch_up(RUNS[1:2])
     history = deliver_and_catch_up(RUNS[2:])
     assert_matches_sql(history, sql_definition("stream_trip_history"), awkward_tables)
@@ -108,3 +107,34 @@ def test_each_delivery_in_the_inbox_is_loaded_and_logged_once(warehouse, tmp_pat
     assert counters == [("first.csv", 1), ("second", 1), ("small and old.csv", 0)]
     log = rows_of(warehouse.read("run_log"), "id", "status")
     assert log == [(1, "LOADED"), (2, "LOADED"), (3, "SKIPPED")]
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 2, 100])
+def test_files_that_arrive_at_once_load_alike_in_any_batches(warehouse, tmp_path, files_per_batch):
+    for number in (2, 3, 1):
+        lines = [record(7, fare_amount=number), record(number)]
+        write_csv(tmp_path / "inbox" / f"t_{number}.csv", lines)
+        os.utime(tmp_path / "inbox" / f"t_{number}.csv", (9, 9))
+    job = load_job(warehouse, str(tmp_path / "inbox"), SizeRule(1), None, files_per_batch)
+    with stopped_before_changing(RAW_TRIPS.name):
+        job.catch_up()
+    job.catch_up()
+    stored = rows_of(load.stored_trips(warehouse), "trip_id", "file_id", "fare_amount")
+    assert stored == [(1, 1, 20), (2, 2, 20), (3, 3, 20), (7, 1, 1)]
+
+    (tmp_path / "inbox" / "nothing.csv").touch()
+    job.catch_up()
+    log = rows_of(warehouse.read("run_log"), "id", "status")
+    assert log == [(1, "LOADED"), (2, "LOADED"), (3, "LOADED"), (4, "SKIPPED")]
+
+
+def test_an_order_batch_reads_only_the_items_of_its_own_months(spark, warehouse, tmp_path):
+    def deliver(*rows):
+        write_source(tmp_path / "source", RAW_ORDERS, rows)
+        return queries.stream_category_revenue(spark, str(tmp_path / "source"), warehouse.location)
+
+    deliver(order("may"), order("june", order_purchase_timestamp="2023-06-01"))
+    # Deliberately corrupted for the test, so that reading June would fail.
+    (june,) = Path(warehouse.location, orders.COUNTED_ITEMS).glob("data/*/*2023-06-01/*.parquet")
+    june.write_bytes(b"unreadable")
+    assert rows_of(deliver(order("may"), order("may too")), "item_count") == [(1,), (2,)]
