@@ -16,18 +16,20 @@ from pathlib import Path
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from starloom.catalog import QUERIES
-from starloom.history import changes, incremental, snapshots
+from starloom.history import changes, incremental, nightly, snapshots
 from starloom.ingest import load
 from starloom.ingest.records import DELIVERY_RULE
 from starloom.ingest.run_log import SUCCESS, Run, log_runs
 from starloom.operators.checks import FreshnessLimits, SizeRule, TooFewRows
+from starloom.plans import published
 from starloom.plans import queries as plans
+from starloom.plans.build import refresh_trip_mart
 from starloom.quality.loads import TRIP_FRESHNESS, freshness
-from starloom.quality.warehouse import audit_foreign_keys, check_warehouse
+from starloom.quality.warehouse import audit_foreign_keys, check_warehouse, store_offenders
 from starloom.schemas import RAW_ORDERS, RAW_TRIPS, TRIP_EXTRACTS
 from starloom.session import build_session
 from starloom.sources.database import DatabaseTable
-from starloom.sources.deliveries import find_deliveries
+from starloom.sources.deliveries import Delivery, find_deliveries
 from starloom.sources.tables import read_source, stream_source
 from starloom.storage.warehouse import Warehouse, export
 from starloom.streaming import deliveries as delivery_streams
@@ -65,15 +67,21 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
-    """Load CSV deliveries into the stored trip table, and print the counts of each."""
-    deliveries = find_deliveries(spark, options.input, options.run_date)
-    _print(load.load_deliveries(Warehouse(spark, options.warehouse), deliveries, _rule(options)))
+    """Load CSV deliveries, stamped with --now or else their files' times, and print the counts."""
+    warehouse, deliveries = Warehouse(spark, options.warehouse), _deliveries(spark, options)
+    _print(load.load_deliveries(warehouse, deliveries, _rule(options), now=options.now))
+
+
+def _backfill(spark: SparkSession, options: Namespace) -> None:
+    """Load overdue CSV deliveries under the run's clock, and update the incremental fact."""
+    warehouse, deliveries = Warehouse(spark, options.warehouse), _deliveries(spark, options)
+    _print(load.backfill(warehouse, deliveries, _now(options), _rule(options)))
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Load CSV deliveries, then rebuild the table `loaded_daily_revenue`."""
-    deliveries = find_deliveries(spark, options.input, options.run_date)
-    load.refresh_daily_revenue(Warehouse(spark, options.warehouse), deliveries, _rule(options))
+    warehouse, deliveries = Warehouse(spark, options.warehouse), _deliveries(spark, options)
+    load.refresh_daily_revenue(warehouse, deliveries, _rule(options))
 
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
@@ -94,8 +102,11 @@ def _extract(spark: SparkSession, options: Namespace) -> None:
     url = settings.pop("url")
     properties = {name: str(value) for name, value in settings.items()}
     table = DatabaseTable(url, options.table, options.key, properties)
-    source = RAW_TRIPS if options.into == RAW_TRIPS.name else RAW_ORDERS
-    load.extract_table(Warehouse(spark, options.warehouse), table, source, options.partitions)
+    warehouse = Warehouse(spark, options.warehouse)
+    if options.into == RAW_ORDERS.name:
+        load.stage_orders(warehouse, table, RAW_ORDERS, options.partitions)
+    else:
+        load.extract_table(warehouse, table, RAW_TRIPS, options.partitions)
 
 
 def _build_trips(spark: SparkSession, options: Namespace) -> None:
@@ -110,8 +121,20 @@ def _build_orders(spark: SparkSession, options: Namespace) -> None:
 
 def _update_fact(spark: SparkSession, options: Namespace) -> None:
     """Upsert the newly loaded trips into the incremental fact."""
-    warehouse = Warehouse(spark, options.warehouse)
-    incremental.update_trip_fact(warehouse, _raw_trips(spark, options), options.full_refresh)
+    warehouse, raw = Warehouse(spark, options.warehouse), _raw_trips(spark, options)
+    incremental.update_trip_fact(warehouse, raw, options.full_refresh, options.prune_by)
+
+
+def _refresh_mart(spark: SparkSession, options: Namespace) -> None:
+    """Replace the trip fact that is stored with a partition for each pickup date."""
+    refresh_trip_mart(Warehouse(spark, options.warehouse), _raw_trips(spark, options))
+
+
+def _nightly(spark: SparkSession, options: Namespace) -> None:
+    """If the trips are fresh, update their history, fact and revenue; check them; log the run."""
+    warehouse, raw = Warehouse(spark, options.warehouse), _raw_trips(spark, options)
+    outcome = nightly.run_nightly(warehouse, raw, _now(options), _limits(options))
+    _print([outcome.freshness, *outcome.checks, Row(run=outcome.status)])
 
 
 def _update_revenue(spark: SparkSession, options: Namespace) -> None:
@@ -133,8 +156,10 @@ def _snapshot_values(spark: SparkSession, options: Namespace) -> None:
 def _check(spark: SparkSession, options: Namespace) -> None:
     """Run all declared checks on a built warehouse; fail if any does."""
     warehouse = Warehouse(spark, options.warehouse)
-    raw_orders = read_source(spark, options.source, RAW_ORDERS)
-    report = check_warehouse(warehouse, _raw_trips(spark, options), raw_orders).collect()
+    views = published.staging_views(warehouse)
+    report = check_warehouse(warehouse, views).collect()
+    if options.offenders:
+        store_offenders(warehouse, views, Warehouse(spark, options.offenders))
     _print(sorted(report))
     if failed := sum(row.status == "fail" for row in report):
         raise UnfitData(f"{failed} of {len(report)} checks failed")
@@ -150,8 +175,7 @@ def _audit_keys(spark: SparkSession, options: Namespace) -> None:
 
 def _freshness(spark: SparkSession, options: Namespace) -> None:
     """Check the age of the newest loaded trip; fail above the error limit."""
-    limits = FreshnessLimits(options.warn_hours, options.error_hours)
-    verdict = freshness(_raw_trips(spark, options), _now(options), limits).first()
+    verdict = freshness(_raw_trips(spark, options), _now(options), _limits(options)).first()
     _print([verdict])
     if verdict.status == "error":
         raise UnfitData("The raw trips are stale")
@@ -165,7 +189,7 @@ def _log_run(spark: SparkSession, options: Namespace) -> None:
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
-    """Keep a table current from the files that arrive in a source table's folder."""
+    """Keep a table current from the files that arrive in a plain Parquet source table."""
     make_job, source = STREAMS[options.stream]
     arriving = stream_source(spark, options.source, source)
     make_job(Warehouse(spark, options.warehouse), arriving).start(options.every).awaitTermination()
@@ -173,20 +197,22 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a query, and export its rows or show the first of them."""
-    rows = QUERIES[options.query](spark, options.source)
-    if options.output:
-        export(rows, options.output, options.format, options.partition_by)
-    else:
-        rows.show(truncate=False)
+    _deliver(QUERIES[options.query](spark, options.source), options)
+
+
+def _sql(spark: SparkSession, options: Namespace) -> None:
+    """Run SQL on a warehouse's tables and views, and export its rows or show the first of them."""
+    published.open_warehouse(spark, options.warehouse)
+    _deliver(spark.sql(options.statement), options)
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite a table into evenly sized files."""
-    Warehouse(spark, options.warehouse).table(options.table).compact(options.cluster_by)
+    Warehouse(spark, options.warehouse).table(options.table).compact()
 
 
 def _stale_files(spark: SparkSession, options: Namespace) -> None:
-    """List the files that a table no longer uses."""
+    """List the folders that a table no longer uses."""
     for location in Warehouse(spark, options.warehouse).table(options.table).stale_paths():
         print(location)
 
@@ -195,6 +221,22 @@ def _raw_trips(spark: SparkSession, options: Namespace) -> DataFrame:
     return read_source(spark, options.source, RAW_TRIPS)
 
 
+def _deliveries(spark: SparkSession, options: Namespace) -> list[Delivery]:
+    register = spark.read.parquet(options.register) if options.register else None
+    return find_deliveries(spark, options.input, options.run_date, register)
+
+
+def _deliver(rows: DataFrame, options: Namespace) -> None:
+    if options.output:
+        export(rows, options.output, options.format, options.partition_by)
+    else:
+        rows.show(truncate=False)
+
+
+def _limits(options: Namespace) -> FreshnessLimits:
+    return FreshnessLimits(options.warn_hours, options.error_hours)
+
+
 def _rule(options: Namespace) -> SizeRule:
     return SizeRule(options.min_rows, options.on_fail)
 
@@ -213,7 +255,7 @@ def _print(report: Sequence[Row]) -> None:
 
 
 _OPTIONS = {
-    "--source": dict(required=True, help="folder of source tables, or a warehouse that holds them"),
+    "--source": dict(required=True, help="folder of Parquet tables; batch jobs also take a warehouse"),
     "--warehouse": dict(required=True, help="folder of the warehouse's tables"),
     "--input": dict(required=True, help="a CSV file, or a folder of them"),
     "--run-date": dict(type=date.fromisoformat, help="the day that the run is for"),
@@ -226,38 +268,45 @@ _OPTIONS = {
     "--partitions": dict(type=int, default=8, help="parallel database connections"),
     "--full-refresh": dict(action="store_true", help="rebuild the table from all trips"),
     "--run-no": dict(type=int, required=True, help="a number above that of the previous run"),
-    "--now": dict(type=datetime.fromisoformat, help="the clock; by default the time in UTC"),
+    "--now": dict(type=datetime.fromisoformat, help="the run's clock; by default the time in UTC"),
     "--warn-hours": dict(type=_hours, default=TRIP_FRESHNESS.warn_after, help="age that warns"),
     "--error-hours": dict(type=_hours, default=TRIP_FRESHNESS.error_after, help="age that fails"),
     "--status": dict(default=SUCCESS, help="how the run ended"),
     "--output": dict(help="a new folder for the result"),
     "--format": dict(choices=["parquet", "orc", "json", "csv"], default="parquet"),
     "--partition-by": dict(nargs="+", default=[], metavar="COLUMN"),
-    "--cluster-by": dict(nargs="+", default=[], metavar="COLUMN"),
+    "--register": dict(help="Parquet list of the files: file_name, file_id, run_date, arrived_at"),
+    "--prune-by": dict(metavar="COLUMN", help="a column that always holds the date of loaded_at"),
+    "--offenders": dict(help="a folder in which to store the rows that fail each check"),
+    "statement": dict(help="a SELECT statement"),
     "stream": dict(choices=list(STREAMS)),
     "query": dict(choices=sorted(QUERIES), metavar="QUERY", help="one of the queries below"),
     "table": dict(help="the table's name"),
 }
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
-    "load": (_load, "--input --warehouse --run-date --min-rows --on-fail"),
-    "refresh": (_refresh, "--input --warehouse --run-date --min-rows --on-fail"),
+    "load": (_load, "--input --warehouse --run-date --register --min-rows --on-fail --now"),
+    "backfill": (_backfill, "--input --warehouse --run-date --register --min-rows --on-fail --now"),
+    "refresh": (_refresh, "--input --warehouse --run-date --register --min-rows --on-fail"),
     "watch": (_watch, "--input --warehouse --min-rows --on-fail --every"),
     "load-zones": (_load_zones, "--input --warehouse"),
     "extract": (_extract, "table --connection --warehouse --into --key --partitions"),
     "build-trips": (_build_trips, "--source --warehouse"),
     "build-orders": (_build_orders, "--source --warehouse"),
-    "update-fact": (_update_fact, "--source --warehouse --full-refresh"),
+    "update-fact": (_update_fact, "--source --warehouse --full-refresh --prune-by"),
+    "refresh-mart": (_refresh_mart, "--source --warehouse"),
+    "nightly": (_nightly, "--source --warehouse --now --warn-hours --error-hours"),
     "update-revenue": (_update_revenue, "--source --warehouse"),
     "snapshot": (_snapshot, "--source --warehouse"),
     "snapshot-values": (_snapshot_values, "--source --warehouse --run-no"),
-    "check": (_check, "--source --warehouse"),
+    "check": (_check, "--warehouse --offenders"),
     "audit-keys": (_audit_keys, "--warehouse"),
     "freshness": (_freshness, "--source --now --warn-hours --error-hours"),
     "log-run": (_log_run, "--warehouse --run-date --status --now"),
     "stream": (_stream, "stream --source --warehouse --every"),
     "query": (_query, "query --source --output --format --partition-by"),
-    "compact": (_compact, "table --warehouse --cluster-by"),
+    "sql": (_sql, "statement --warehouse --output --format --partition-by"),
+    "compact": (_compact, "table --warehouse"),
     "stale-files": (_stale_files, "table --warehouse"),
 }
 

@@ -7,8 +7,9 @@ warehouse if none is given. The others work out all runs in one pass.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.history import changes, customers, incremental, snapshots
+from starloom.history import changes, customers, incremental, nightly, snapshots
 from starloom.history.runs import RUN, each_run
 from starloom.operators.versions import valid_at
 from starloom.plans.staged import read_delivered_orders
@@ -57,6 +58,24 @@ def daily_revenue_incremental(
     return warehouse.read("daily_revenue")
 
 
+def nightly_warehouse_run(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """How each build run's nightly cycle ended, and what the warehouse held after it."""
+    warehouse = Warehouse(spark, warehouse_dir)
+
+    def report(run_no: int | None, status: str | None) -> DataFrame:
+        run = F.lit(run_no).cast("long").alias(RUN), F.lit(status).cast("string").alias("status")
+        return nightly.stored_totals(warehouse).select(*run, "*")
+
+    clocks = dict(read_source(spark, source_dir, BUILD_RUNS).select(RUN, "started_at").collect())
+    reports = report(None, None).limit(0)
+    for run_no, raw in each_run(read_source(spark, source_dir, TRIP_EXTRACTS), clocks):
+        outcome = nightly.run_nightly(warehouse, raw, clocks[run_no])
+        reports = reports.union(report(run_no, outcome.status))
+    return reports
+
+
 def incremental_run_counters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each incremental run's high-water mark, and the trips it added, replaced or missed."""
     return incremental.run_counters(read_source(spark, source_dir, TRIP_EXTRACTS))

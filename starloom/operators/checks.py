@@ -13,6 +13,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import lookup
+from starloom.operators.projection import quoted
+from starloom.storage.scratch import materialize
+
 log = logging.getLogger(__name__)
 
 
@@ -56,6 +60,20 @@ class Check:
     column: str
     amounts: tuple[str, ...] = ()
 
+    def offence(self) -> Column:
+        """Whether a row fails a check that looks at one row at a time."""
+        if self.kind == Kind.NOT_NULL:
+            return F.col(self.column).isNull()
+        return any_negative(self.amounts or [self.column])
+
+    def offending_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows that fail, with all their columns. All rows that share a value are not unique."""
+        if self.kind != Kind.UNIQUE:
+            return rows.where(self.offence())
+        repeated = materialize(duplicates(rows, self.column).toDF(self.column, "_rows"))
+        offending = lookup(rows, repeated, [self.column], "inner", row_count="_rows")
+        return offending.select(*map(quoted, rows.columns))
+
 
 def check_report(relations: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """One row per check with its number of failures and `pass` or `fail`.
@@ -69,10 +87,8 @@ def check_report(relations: Mapping[str, DataFrame], checks: Sequence[Check]) ->
             if check.kind == Kind.UNIQUE:
                 repeated = duplicates(relations[name], check.column)
                 reports.append(_count_failures(repeated, {check: F.lit(True)}))
-            elif check.kind == Kind.NOT_NULL:
-                row_checks[check] = F.col(check.column).isNull()
             else:
-                row_checks[check] = any_negative(check.amounts or [check.column])
+                row_checks[check] = check.offence()
         if row_checks:
             reports.append(_count_failures(relations[name], row_checks))
     status = F.when(F.col("failures") == 0, "pass").otherwise("fail")

@@ -6,11 +6,16 @@ or in a throwaway one if none is given, and are returned as read back.
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.plans import build, orders, trips
+from starloom.concurrency import run_together
+from starloom.history.runs import RUN, each_run
+from starloom.plans import build, cities, orders, published, trips
 from starloom.plans.staged import read_clean_trips, read_delivered_orders, read_order_fact
-from starloom.schemas import RAW_ORDERS, RAW_TRIPS, TAXI_ZONES
+from starloom.schemas import RAW_ORDERS, RAW_TRIPS, TAXI_ZONES, TRIP_EXTRACTS
 from starloom.sources.tables import read_source
 from starloom.storage.warehouse import Warehouse, publish_view
 
@@ -93,6 +98,11 @@ def customer_dimension(
     return Warehouse(spark, warehouse_dir).store("customer_dimension", customers)
 
 
+def conformed_customer_cities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every spelling of a customer city, mapped to one name per state."""
+    return cities.conformed_cities(read_delivered_orders(spark, source_dir))
+
+
 def product_dimension(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -121,6 +131,7 @@ def trip_warehouse_build(
     warehouse = Warehouse(spark, warehouse_dir)
     raw_trips = read_source(spark, source_dir, RAW_TRIPS)
     build.build_trip_warehouse(warehouse, raw_trips, read_source(spark, source_dir, TAXI_ZONES))
+    published.note_source(warehouse, RAW_TRIPS, source_dir)
     return build.trip_build_report(warehouse)
 
 
@@ -130,4 +141,30 @@ def order_star_build(
     """Build the order star, and report what was published."""
     warehouse = Warehouse(spark, warehouse_dir)
     build.build_order_star(warehouse, read_source(spark, source_dir, RAW_ORDERS))
+    published.note_source(warehouse, RAW_ORDERS, source_dir)
     return build.order_build_report(warehouse)
+
+
+def warehouse_catalog(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Build and rebuild both stars, then list all columns as a new session finds them by name."""
+    location = Warehouse(spark, warehouse_dir).location
+    builds = (trip_warehouse_build, order_star_build)
+    for _ in range(2):
+        run_together(spark, *[partial(each, spark, source_dir, location) for each in builds])
+    later = spark.newSession()
+    return published.column_listing(later, published.open_warehouse(later, location))
+
+
+def partitioned_mart_refresh(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The date partitions of the trip mart after its full refresh from each run's extract."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    build.refresh_trip_mart(warehouse, read_source(spark, source_dir, RAW_TRIPS))
+    reports = [
+        build.refresh_trip_mart(warehouse, raw).select(F.lit(run_no).cast("long").alias(RUN), "*")
+        for run_no, raw in each_run(read_source(spark, source_dir, TRIP_EXTRACTS))
+    ]
+    return reduce(DataFrame.unionByName, reports)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.concurrency import run_together
 from starloom.operators import checks
 from starloom.operators.profile import column_profile
-from starloom.plans.build import build_order_star, build_trip_warehouse
+from starloom.plans import build
 from starloom.plans.staged import read_clean_trips, read_delivered_orders, read_order_fact
 from starloom.quality import loads, orders, trips
 from starloom.quality.warehouse import (
@@ -20,8 +20,10 @@ from starloom.quality.warehouse import (
     TRIP_AMOUNTS,
     audit_foreign_keys,
     check_warehouse,
+    list_offenders,
+    store_offenders,
 )
-from starloom.schemas import BUILD_RUNS, RAW_ORDERS, RAW_TRIPS, RUN_LOG, TAXI_ZONES, TRIP_EXTRACTS
+from starloom.schemas import BUILD_RUNS, RAW_ORDERS, RAW_TRIPS, RUN_LOG, TRIP_EXTRACTS
 from starloom.sources.tables import read_source
 from starloom.storage.warehouse import Warehouse
 
@@ -31,9 +33,16 @@ def warehouse_check_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return check_warehouse(*_trial_build(spark, source_dir, CHECKED_RELATIONS))
 
 
+def failed_check_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build a throwaway warehouse, store the rows that fail its checks, and list them by key."""
+    offenders = Warehouse(spark)
+    store_offenders(*_trial_build(spark, source_dir, CHECKED_RELATIONS), offenders)
+    return list_offenders(offenders)
+
+
 def star_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build a throwaway warehouse and count the null and orphaned foreign keys of both facts."""
-    warehouse, _, _ = _trial_build(spark, source_dir, LINKED_RELATIONS)
+    warehouse, _ = _trial_build(spark, source_dir, LINKED_RELATIONS)
     return audit_foreign_keys(warehouse)
 
 
@@ -118,15 +127,14 @@ def order_revenue_inflation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _trial_build(
     spark: SparkSession, source_dir: str, needed: Collection[str]
-) -> tuple[Warehouse, DataFrame, DataFrame]:
-    """A warehouse with at least the `needed` relations, and the raw trips and orders behind it."""
-    raw_trips, raw_orders, zones = (
-        read_source(spark, source_dir, source) for source in (RAW_TRIPS, RAW_ORDERS, TAXI_ZONES)
-    )
+) -> tuple[Warehouse, dict[str, DataFrame]]:
+    """A warehouse with at least the `needed` relations, and its staging views."""
+    raw_trips = read_source(spark, source_dir, RAW_TRIPS)
+    raw_orders = read_source(spark, source_dir, RAW_ORDERS)
     warehouse = Warehouse(spark)
     run_together(
         spark,
-        partial(build_order_star, warehouse, raw_orders),
-        partial(build_trip_warehouse, warehouse, raw_trips, zones, needed),
+        partial(build.build_order_star, warehouse, raw_orders),
+        partial(build.build_trip_warehouse, warehouse, raw_trips, None, needed),
     )
-    return warehouse, raw_trips, raw_orders
+    return warehouse, build.trip_views(raw_trips) | build.order_views(raw_orders)

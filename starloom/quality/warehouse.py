@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from starloom.concurrency import run_together
 from starloom.operators.checks import Check, Kind, check_report, foreign_key_report
-from starloom.plans.build import order_views, trip_views
+from starloom.storage.scratch import scratch_scope
 from starloom.storage.warehouse import Warehouse
 
 TRIP_AMOUNTS = ("fare_amount", "tip_amount", "total_amount")
@@ -46,11 +49,51 @@ CHECKED_RELATIONS = {check.relation for check in DECLARED_CHECKS}
 LINKED_RELATIONS = {name for fact, keys in FOREIGN_KEYS.items() for name in (fact, *keys.values())}
 
 
-def check_warehouse(warehouse: Warehouse, raw_trips: DataFrame, raw_orders: DataFrame) -> DataFrame:
-    """Run all declared checks on the stored tables and on the views over the two sources."""
-    relations = trip_views(raw_trips) | order_views(raw_orders)
-    relations |= {name: warehouse.read(name) for name in CHECKED_RELATIONS - relations.keys()}
-    return check_report(relations, DECLARED_CHECKS)
+def check_warehouse(
+    warehouse: Warehouse,
+    views: Mapping[str, DataFrame],
+    checks: Sequence[Check] = DECLARED_CHECKS,
+) -> DataFrame:
+    """Run checks on the stored tables and on the staging views, and count the failures of each."""
+    return check_report(_relations(warehouse, views, checks), checks)
+
+
+def store_offenders(
+    warehouse: Warehouse,
+    views: Mapping[str, DataFrame],
+    offenders: Warehouse,
+    checks: Sequence[Check] = DECLARED_CHECKS,
+) -> None:
+    """Replace a table for each check with the rows that fail it, which may be none."""
+    relations = _relations(warehouse, views, checks)
+
+    def store(check: Check) -> None:
+        rows = check.offending_rows(relations[check.relation])
+        offenders.table(offenders_name(check)).replace(rows)
+
+    with scratch_scope():
+        run_together(warehouse.spark, *[partial(store, check) for check in checks])
+
+
+def offenders_name(check: Check) -> str:
+    """The table that holds a check's offending rows, such as `order_fact_unique_order_id`."""
+    return f"{check.relation}_{check.kind}_{check.column}"
+
+
+def list_offenders(offenders: Warehouse, checks: Sequence[Check] = DECLARED_CHECKS) -> DataFrame:
+    """How many stored rows offend each check, by the key of their relation as text."""
+    keys = _KEYS | {"delivered_orders": "order_id"}
+    listed = [
+        offenders.read(offenders_name(check)).select(
+            F.lit(check.relation).alias("relation"),
+            F.lit(check.kind.value).alias("check_name"),
+            F.lit(check.column).alias("column_name"),
+            F.col(keys[check.relation]).cast("string").alias("key_value"),
+        )
+        for check in checks
+    ]
+    rows = reduce(DataFrame.union, listed)
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("offending_rows"))
 
 
 def audit_foreign_keys(warehouse: Warehouse) -> DataFrame:
@@ -62,3 +105,10 @@ def audit_foreign_keys(warehouse: Warehouse) -> DataFrame:
         for fact, keys in FOREIGN_KEYS.items()
     )
     return trip_fact.unionByName(order_fact)
+
+
+def _relations(
+    warehouse: Warehouse, views: Mapping[str, DataFrame], checks: Sequence[Check]
+) -> dict[str, DataFrame]:
+    names = {check.relation for check in checks}
+    return {name: views[name] if name in views else warehouse.read(name) for name in names}

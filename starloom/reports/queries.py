@@ -19,6 +19,11 @@ def performance_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.performance_by_location(read_delivered_orders(spark, source_dir))
 
 
+def payment_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments, orders and money received per month and payment type."""
+    return sales.payment_mix(read_delivered_orders(spark, source_dir))
+
+
 def daily_order_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders and revenue per purchase day."""
     return sales.daily_trend(read_delivered_orders(spark, source_dir))

@@ -6,7 +6,7 @@ row of its customer and product, which would inflate every sum.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.amounts import or_zero, ratio, total
@@ -146,3 +146,29 @@ def revenue_cube(orders: DataFrame) -> DataFrame:
             total("revenue").alias("revenue"),
         )
     )
+
+
+def payment_mix(orders: DataFrame) -> DataFrame:
+    """Payments, orders and money per month and payment type, counting each payment once.
+
+    An order belongs to the month of its earliest row. By then it has one row per payment type, so
+    the window over an order stays small however many rows it had.
+    """
+    first_seen = F.min(PURCHASED_AT).alias(PURCHASED_AT)
+    month = month_start(F.min(PURCHASED_AT).over(Window.partitionBy("order_id")))
+    month_total = F.sum("paid_value").over(Window.partitionBy("purchase_month"))
+    return (
+        orders.where(F.col("order_id").isNotNull())
+        .groupBy("order_id", "payment_type", "payment_no", "payment_value")
+        .agg(first_seen)
+        .groupBy("order_id", "payment_type")
+        .agg(first_seen, F.count("*").alias("payments"), total("payment_value").alias("paid"))
+        .withColumn("purchase_month", month)
+        .groupBy("purchase_month", "payment_type")
+        .agg(
+            F.sum("payments").alias("payment_count"),
+            F.count("*").alias("order_count"),
+            total("paid").alias("paid_value"),
+        )
+        .withColumn("paid_share", ratio(F.col("paid_value"), month_total))
+    )

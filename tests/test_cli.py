@@ -8,9 +8,10 @@ from starloom.catalog import QUERIES
 from starloom.cli import main
 from starloom.history.snapshots import TRIP_HISTORY, TRIP_VALUE_HISTORY
 from starloom.schemas import RAW_ORDERS, RAW_TRIPS, TAXI_ZONES
+from starloom.storage.warehouse import Warehouse
 from tests.support.comparing import rows_of
 from tests.support.database import embedded_database
-from tests.support.rows import order, record, trip, write_csv, write_source
+from tests.support.rows import at, order, record, trip, write_csv, write_source
 
 
 @pytest.fixture
@@ -34,7 +35,10 @@ def test_from_csv_files_to_marts_and_histories(warehouse, tmp_path, capsys):
     for command in [
         "build-trips",
         "update-fact --full-refresh",
+        "update-fact --prune-by load_date",
         "update-revenue",
+        "refresh-mart",
+        "nightly",
         "snapshot",
         "snapshot-values --run-no 1",
     ]:
@@ -43,7 +47,14 @@ def test_from_csv_files_to_marts_and_histories(warehouse, tmp_path, capsys):
 
     assert rows_of(warehouse.read("daily_revenue"), "total_trips", "total_revenue") == [(100, 2200)]
     assert warehouse.read(TRIP_HISTORY).count() == warehouse.read(TRIP_VALUE_HISTORY).count() == 100
-    assert rows_of(warehouse.read("run_log"), "id", "status") == [(1, "LOADED"), (2, "SUCCESS")]
+    assert rows_of(warehouse.read("run_log"), "status") == [("LOADED",), ("SUCCESS",), ("SUCCESS",)]
+    assert run(f"stream daily-revenue --source {warehouse.location} {target}") == 1
+    assert run(f"stream daily-revenue --source {tmp_path}/nowhere {target}") == 1
+
+    capsys.readouterr()
+    statement = "SELECT count(*) * 1001 FROM clean_trips JOIN trip_history USING (trip_id)"
+    assert main(["sql", statement, *target.split()]) == 0
+    assert "100100" in capsys.readouterr().out
 
 
 def test_an_extract_is_extended_by_watched_and_refreshed_files(spark, warehouse, tmp_path):
@@ -59,6 +70,9 @@ def test_an_extract_is_extended_by_watched_and_refreshed_files(spark, warehouse,
     write_csv(tmp_path / "inbox" / "b.csv", [record(3)])
     assert run(f"refresh {from_inbox} --min-rows 1") == 0
     assert rows_of(warehouse.read("loaded_daily_revenue"), "total_trips", "new_trips") == [(3, 2)]
+    write_csv(tmp_path / "inbox" / "c.csv", [record(4)])
+    assert run(f"load {from_inbox} --min-rows 1 --now 2030-01-01") == 0
+    assert rows_of(warehouse.read("raw_trips"), "trip_id", "loaded_at")[-1] == (4, at("2030-01-01"))
 
 
 def test_the_help_describes_every_query(capsys):
@@ -71,11 +85,16 @@ def test_the_help_describes_every_query(capsys):
 def test_the_exit_code_tells_whether_a_check_failed(warehouse, source_dir, tmp_path, capsys):
     locations = f"--source {source_dir} --warehouse {warehouse.location}"
     assert run(f"build-trips {locations}") == run(f"build-orders {locations}") == 0
-    assert run(f"check {locations}") == run(f"audit-keys --warehouse {warehouse.location}") == 0
+    check = f"check --warehouse {warehouse.location} --offenders {tmp_path}/offenders"
+    offenders = Warehouse(warehouse.spark, f"{tmp_path}/offenders")
+    assert run(check) == run(f"audit-keys --warehouse {warehouse.location}") == 0
     assert capsys.readouterr().out.count("status=pass") == 17
     write_source(tmp_path / "source", RAW_ORDERS, [order("b", price=None)])
-    assert run(f"check {locations}") == 1
+    assert run(check) == 1
     assert capsys.readouterr().out.count("status=pass") == 16
+    assert rows_of(offenders.read("delivered_orders_not_null_price"), "order_id") == [("b",)]
+    (tmp_path / "source" / "raw_orders.parquet" / "part-001.parquet").unlink()
+    assert run(check) == 0 and offenders.read("delivered_orders_not_null_price").isEmpty()
 
 
 def test_freshness_takes_the_clock_and_both_limits(source_dir, capsys):
@@ -95,7 +114,7 @@ def test_a_query_is_exported(source_dir, tmp_path):
 def test_a_streamed_table_is_compacted_and_its_old_files_are_listed(warehouse, source_dir, capsys):
     target = f"--warehouse {warehouse.location}"
     assert run(f"stream customers --source {source_dir} {target}") == 0
-    assert run(f"compact customer_dimension {target} --cluster-by customer_id") == 0
-    assert run(f"stale-files customer_dimension {target}") == 0
-    assert ".parquet" in capsys.readouterr().out
-    assert rows_of(warehouse.read("customer_dimension")) == [("c1", "north", "AA")]
+    assert run(f"compact live_customer_dimension {target}") == 0
+    assert run(f"stale-files live_customer_dimension {target}") == 0
+    assert "/data/" in capsys.readouterr().out
+    assert rows_of(warehouse.read("live_customer_dimension")) == [("c1", "north", "AA")]

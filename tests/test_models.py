@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.plans import build, orders, queries, trips
+from starloom.definitions import sql_definition
+from starloom.plans import build, orders, published, queries, trips
 from starloom.schemas import RAW_ORDERS, RAW_TRIPS, TAXI_ZONES
-from tests.support.comparing import rows_of
+from tests.support.comparing import connect, rows_of
 from tests.support.rows import frame, order, trip, write_source
 from tests.support.stopping import stopped_before_changing
 
@@ -100,8 +100,7 @@ def test_the_order_fact_repeats_a_row_for_each_matching_dimension_row(spark):
 
 def test_a_rebuild_replaces_all_tables_but_the_incremental_fact(spark, source_dir, warehouse):
     queries.trip_warehouse_build(spark, source_dir, warehouse.location)
-    stored = {path.name for path in Path(warehouse.location).iterdir()}
-    assert len(stored) == 6 and not spark.catalog.tableExists("long_trips")
+    assert len(warehouse.table_names()) == 6 and not spark.catalog.tableExists("long_trips")
 
     later = frame(spark, RAW_TRIPS, [trip(10, loaded_at="2024-02-01")])
     build.build_trip_warehouse(warehouse, later, frame(spark, TAXI_ZONES, []))
@@ -118,3 +117,35 @@ def test_a_stopped_order_build_keeps_the_old_fact_and_can_be_rerun(spark, wareho
     assert rows_of(warehouse.read("order_fact"), "order_id") == [("old",)]
     build.build_order_star(warehouse, new)
     assert rows_of(warehouse.read("order_fact"), "order_id") == [("new",)]
+
+
+def test_a_stopped_first_build_leaves_no_fact_without_its_dates(spark, source_dir, warehouse):
+    with stopped_before_changing("trip_date_dimension"):
+        queries.trip_warehouse_build(spark, source_dir, warehouse.location)
+    assert not warehouse.table("trip_fact").exists()
+
+
+def test_a_later_session_finds_tables_as_built_and_views_as_their_source_is(
+    spark, source_dir, warehouse, tmp_path
+):
+    queries.trip_warehouse_build(spark, source_dir, warehouse.location)
+    write_source(tmp_path / "source", RAW_TRIPS, [trip(10)])
+    later = spark.newSession()
+    assert published.open_warehouse(later, warehouse.location).keys() == build.TRIP_RELATIONS.keys()
+    newer = later.sql("SELECT trip_id FROM clean_trips ANTI JOIN trip_fact USING (trip_id)")
+    assert rows_of(newer) == [(10,)]
+
+
+def test_the_catalog_counts_every_column_of_every_relation(spark, awkward_tables):
+    listed = queries.warehouse_catalog(spark, awkward_tables).collect()
+    kinds = {row.relation: row.kind for row in listed}
+    assert sorted(kinds.values()) == ["table"] * 10 + ["view"] * 4
+    with connect(awkward_tables) as connection:
+        for name in kinds.keys() - {"incremental_trip_fact", "location_dimension"}:
+            expected = connection.sql(sql_definition(name))
+            rows = expected.fetchall()
+            columns = sorted((row for row in listed if row.relation == name), key=lambda r: r[3])
+            assert [(row.column_name, row.row_count, row.null_count) for row in columns] == [
+                (column, len(rows), sum(row[at] is None for row in rows))
+                for at, column in enumerate(expected.columns)
+            ]

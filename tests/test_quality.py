@@ -6,12 +6,15 @@ from datetime import timedelta
 
 import pytest
 
+from starloom.history import nightly
 from starloom.operators import checks
 from starloom.operators.checks import Check, Kind
+from starloom.quality import queries
 from starloom.quality.loads import freshness
-from starloom.schemas import RAW_TRIPS
+from starloom.schemas import RAW_ORDERS, RAW_TRIPS
 from tests.support.comparing import rows_of
-from tests.support.rows import at, frame, trip
+from tests.support.rows import at, frame, order, trip, write_source
+from tests.support.stopping import stopped_before_changing
 
 NOW = at("2024-03-10 08:00")
 
@@ -73,3 +76,22 @@ def test_senseless_rules_are_refused():
         checks.SizeRule(1, "ignore")
     with pytest.raises(ValueError, match="warn_after"):
         checks.FreshnessLimits(warn_after=timedelta(days=2))
+
+
+def test_the_audits_need_only_trips_and_orders(spark, tmp_path):
+    write_source(tmp_path, RAW_TRIPS, [trip(1)])
+    source_dir = write_source(tmp_path, RAW_ORDERS, [order("a")])
+    assert queries.warehouse_check_report(spark, source_dir).count() == 17
+    assert queries.star_key_audit(spark, source_dir).count() == 4
+
+
+def test_a_nightly_run_skips_stale_trips_reports_faults_and_can_be_rerun(spark, warehouse):
+    raw = frame(spark, RAW_TRIPS, [trip(1, tip_amount=-1, loaded_at=NOW)])
+    assert nightly.run_nightly(warehouse, raw, NOW + timedelta(days=2)).status == "SKIPPED"
+    assert warehouse.table_names() == ["run_log"]
+    with stopped_before_changing("daily_revenue"):
+        nightly.run_nightly(warehouse, raw, NOW)
+    outcome = nightly.run_nightly(warehouse, raw, NOW)
+    assert [check.column_name for check in outcome.checks if check.failures] == ["amounts"]
+    assert rows_of(nightly.stored_totals(warehouse)) == [(1, 1, 1, 20, 22)]
+    assert rows_of(warehouse.read("run_log"), "id", "status") == [(1, "SKIPPED"), (2, "SUCCESS")]
