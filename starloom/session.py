@@ -20,8 +20,8 @@ def build_session(
 ) -> SparkSession:
     """Start a session. The master and cluster size come from `spark-submit` or from `settings`.
 
-    The jobs run on any other session too: none of them changes a session setting, and no result
-    depends on the session's time zone or ANSI mode.
+    The jobs run on any other session too: they leave its settings as they found them, and no
+    result depends on its time zone or ANSI mode.
     """
     options = {**DEFAULT_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
