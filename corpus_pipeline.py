@@ -7,6 +7,8 @@ words, the mix never takes it. An empty table gives an empty result at every sta
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from starloom.llm.queries import (
     read_table,
 )
 from starloom.llm.secret_scan import redact_secrets
+from starloom.session import build_session
 from starloom.storage.scratch import materialize_outcome
 
 
@@ -73,3 +76,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize_outcome(spark, lambda: stage(spark, after(count - 1), sf_dir))
 
     return after(len(STAGES))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("source", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.source).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
