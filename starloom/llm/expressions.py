@@ -49,9 +49,10 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     """
 
     def doubled(sums: Column, stride: Column) -> Column:
-        return F.transform(
-            sums, lambda own, at: F.when(at < stride, own).otherwise(combine(sums[at - stride], own))
-        )
+        def extended(own: Column, at: Column) -> Column:
+            return F.when(at < stride, own).otherwise(combine(sums[at - stride], own))
+
+        return F.transform(sums, extended)
 
     def scan(start: Column) -> Column:
         levels = F.sequence(F.lit(0), F.floor(F.log2(F.size(start) + 1)))

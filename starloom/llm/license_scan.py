@@ -19,7 +19,7 @@ from starloom.operators.projection import constant
 
 # Digits, small letters and everything beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_RULE_TYPE = "array<struct<rule: int, label: string, priority: int, keyword: string, pattern: string>>"
+_RULE_TYPE = "array<struct<rule int, label string, priority int, keyword string, pattern string>>"
 
 
 def scan_licenses(

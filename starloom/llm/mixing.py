@@ -134,7 +134,7 @@ def _rows(entries: DataFrame, sources: DataFrame) -> DataFrame:
     """One row per input row, with its source's figures. In a struct the null source joins too."""
     row = F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("row")
     rows = entries.select("entry", row, F.struct("entry.source").alias("queue"))
-    queues = sources.select(F.struct("source").alias("queue"), "source_size", "source_rows", "target")
+    queues = sources.withColumn("queue", F.struct("source")).drop("source", "weight")
     return lookup(rows, queues, ["queue"], "inner", row_count="source_rows")
 
 

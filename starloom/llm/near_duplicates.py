@@ -51,7 +51,9 @@ class Similarity:
         return pa.array(100 * shared >= self.percent * (left.sizes + right.sizes - shared))
 
 
-def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def near_duplicate_classes(
+    documents: DataFrame, similarity: Similarity = Similarity()
+) -> DataFrame:
     """For each document of (`doc_id`, `text`): `doc_id`, `n_shingles`, `component_id` and `kept`.
 
     `component_id` is the least id that chains of links reach, and `kept` says that it is the
@@ -79,8 +81,8 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
         classes = _classes(documents, _sketches(documents, similarity), similarity)
         return classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
 
-    dropped = materialize_outcome(documents.sparkSession, find_dropped)
-    return documents.join(broadcast_if_few(dropped), documents.doc_id == dropped.doc_id, "left_anti")
+    dropped = broadcast_if_few(materialize_outcome(documents.sparkSession, find_dropped))
+    return documents.join(dropped, documents.doc_id == dropped.doc_id, "left_anti")
 
 
 def _sketches(documents: DataFrame, similarity: Similarity) -> DataFrame:

@@ -31,7 +31,7 @@ _QUERIES_AT_ONCE = 64
 
 @dataclass(frozen=True)
 class Quantizer:
-    """The centre of the vectors, and a random isometry into as many dimensions as a code has bits."""
+    """The centre of the vectors, and a random isometry into one dimension per bit of a code."""
 
     centre: np.ndarray
     rotation: np.ndarray

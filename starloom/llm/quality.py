@@ -73,7 +73,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Gaussian:
-    """A class's mean, with the inverse Cholesky factor of its covariance, which is computed once."""
+    """A class's mean, and the inverse Cholesky factor of its covariance, computed only once."""
 
     mean: np.ndarray
     whitening: np.ndarray

@@ -62,9 +62,8 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each text without the lines and passages that came earlier, and what was removed from it."""
     cleaned = remove_repeated_lines(read_documents(spark, source_dir).select("doc_id", "text"))
-    removed_chars = F.aggregate(
-        "removed_spans", F.lit(0).cast("long"), lambda sum_, span: sum_ + span["end"] - span["start"]
-    )
+    lengths = F.transform("removed_spans", lambda span: span["end"] - span["start"])
+    removed_chars = F.aggregate(lengths, F.lit(0).cast("long"), lambda total, own: total + own)
     return cleaned.select(
         "doc_id",
         F.size("removed_spans").cast("long").alias("n_removed"),

@@ -143,7 +143,8 @@ def peak_entropy(candidate: Column, character_class: CharacterClass) -> Column:
         empty = state(F.array_repeat(F.lit(0), len(alphabet)), F.lit(0.0), F.lit(terms[-1]))
         return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), empty, slide)["least"]
 
-    numbered = F.transform(F.split(candidate, ""), lambda each: F.position(each, F.lit(alphabet)) - 1)
+    characters = F.split(candidate, "")
+    numbered = F.transform(characters, lambda each: F.position(each, F.lit(alphabet)) - 1)
     return math.log2(window) - let(numbered, least_total) / window
 
 
@@ -180,7 +181,9 @@ def _assignments(text: Column) -> Column:
     return F.filter(valued, lambda match: F.length(match["text"]) >= _MIN_ASSIGNED_CHARS)
 
 
-def _random_strings(text: Column, character_class: CharacterClass, allowed: Sequence[str]) -> Column:
+def _random_strings(
+    text: Column, character_class: CharacterClass, allowed: Sequence[str]
+) -> Column:
     def looks_random(match: Column) -> Column:
         is_varied = peak_entropy(match["text"], character_class) >= character_class.min_bits
         if not allowed:

@@ -116,7 +116,7 @@ class TokenCounter:
 
 
 def _chunked(split: SplitTexts, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' symbols in padded rows, and the row at which each text starts and the last ends."""
+    """The texts' symbols in padded rows, and the offsets between the rows of each text."""
     symbols = split.data + split.ends_word * np.uint16(WORD_END)
     symbols[split.special] = np.where(split.ends_word[split.special], SPECIAL_TOKEN, PADDING)
     sizes = np.diff(split.offsets)

@@ -50,7 +50,7 @@ def text_function(
 
 def text_slices(*columns: pa.Array) -> Iterator[list[pa.Array]]:
     """Runs of whole rows with about `SLICE_BYTES` of text. A longer row is a slice of its own."""
-    sizes = sum(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) for texts in columns)
+    sizes = np.sum([pc.binary_length(texts).fill_null(0) for texts in columns], 0, np.int64)
     offsets, start = offsets_of(sizes + _ROW_BYTES), 0
     while start < len(sizes):
         stop = max(start + 1, np.searchsorted(offsets, offsets[start] + SLICE_BYTES) - 1)

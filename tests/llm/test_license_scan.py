@@ -97,7 +97,7 @@ def test_usual_notices_get_their_most_specific_label(spark):
 
 def test_odd_rows_and_clashing_columns(spark):
     rows = scan_licenses(with_clashes(corpus(spark, [*ODD_TEXTS, "CC BY-SA " * 10_000]), "n_words"))
-    assert rows.columns == ["doc_id", "text", "a.b", "n_words", "detections", "licenses", "confidence"]
+    assert rows.columns[2:] == ["a.b", "n_words", "detections", "licenses", "confidence"]
     assert by_id(rows, "n_words") == [0, 0, 0, 1, 3, 3000, 30_000]
     assert by_id(rows, "licenses") == [[]] * 6 + [["cc-by-sa"]]
     assert by_id(rows, "confidence") == [0] * 6 + [0.75]

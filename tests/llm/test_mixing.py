@@ -97,5 +97,6 @@ def test_the_query_on_the_sample(spark, sample_tables):
     targets = reshared_targets(sizes, weights, sizes.total(), 3)
     longest = max(row.size for row in rows)
     for row in rows:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken <= 3 * row.size and abs(taken[row.source] - row.target) <= longest

@@ -54,7 +54,7 @@ def test_the_bounds_hold_and_rule_out_most_vectors():
 
 def test_unusable_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0] * 3]
-    rows = [(1, [1.0, 0.0]), (3, [1.0, 1.0]), (2, [1.0, -1.0]), (2, [1.0, -1.0]), (None, [1.0, 0.0])]
+    rows = [(1, [1.0, 0.0]), (3, [1.0, 1.0]), *[(2, [1.0, -1.0])] * 2, (None, [1.0, 0.0])]
     table = with_clashes(vectors_of(spark, rows + list(enumerate(unusable, 10))), "code", "block")
     found = build_index(table).search(table.where("vec_id = 1 or vec_id >= 10"))
     assert rows_of(found) == [(1, 1, 2, 1.0), (1, 2, 2, 1.0), (1, 3, 3, 1.0)]

@@ -71,7 +71,7 @@ def test_without_both_labels_every_text_gets_the_prior(spark, labels, score):
 def test_held_out_labels_do_not_reach_the_model(spark):
     documents, labels = corpus(spark, GOOD + JUNK), labels_of(spark, LABELS)
     held_out = [at for at, _ in LABELS if zlib.crc32(str(at).encode()) % 5 == 0]
-    flipped = F.when(F.col("doc_id").isin(held_out), 1 - F.col("quality")).otherwise(F.col("quality"))
+    flipped = F.col("quality").bitwiseXOR(F.col("doc_id").isin(held_out).cast("int"))
     honest = queries.quality_model(documents, labels)
     misled = queries.quality_model(documents, labels.withColumn("quality", flipped))
     assert honest.classes[0].mean == pytest.approx(misled.classes[0].mean)
@@ -81,6 +81,7 @@ def test_held_out_accuracy_on_the_sample(spark, larger_sample_tables):
     labels = sample_column(larger_sample_tables, "labels", "doc_id", "quality")
     rows = queries.quality_scores(spark, larger_sample_tables).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
-    tested = [(row.predicted, labels[row.doc_id]) for row in rows if row.held_out and row.doc_id in labels]
+    held_out = [row for row in rows if row.held_out and row.doc_id in labels]
+    tested = [(row.predicted, labels[row.doc_id]) for row in held_out]
     assert np.mean([predicted == label for predicted, label in tested]) >= 0.95
     assert np.mean([predicted for predicted, label in tested if label]) >= 0.98

@@ -69,8 +69,8 @@ def test_odd_rows_and_clashing_columns(spark):
     assert by_id(remove_repeated_lines(corpus(spark, ODD_TEXTS[:5])), "text") == ODD_TEXTS[:5]
     assert remove_repeated_lines(corpus(spark, [])).collect() == []
     texts = [FOOTER, FOOTER, f"﻿a\n{FOOTER}", f"{FOOTER}\n" * 30_000, f"{FOOTER}\nb"]
-    rows = with_clashes(corpus(spark, texts, [1, 1, 2, 2, None]), "removed_spans", "rank", "identity")
-    cleaned = remove_repeated_lines(rows)
+    rows = corpus(spark, texts, [1, 1, 2, 2, None])
+    cleaned = remove_repeated_lines(with_clashes(rows, "removed_spans", "rank", "identity"))
     assert cleaned.columns == ["doc_id", "text", "rank", "identity", "a.b", "removed_spans"]
     expected = [(1, FOOTER), (1, FOOTER), (2, ""), (2, "﻿a\n"), (None, "b")]
     assert rows_of(cleaned, "doc_id", "text") == expected

@@ -75,9 +75,9 @@ def test_incremental_entropy_is_that_of_the_best_window(spark, each):
         for _ in range(100)
     ]
     texts.append(each.alphabet[0] * width)
-    peaks = by_id(corpus(spark, texts).withColumn("peak", peak_entropy(F.col("text"), each)), "peak")
+    peaks = corpus(spark, texts).withColumn("peak", peak_entropy(F.col("text"), each))
     expected = [max(entropy(t[at : at + width]) for at in range(len(t) - width + 1)) for t in texts]
-    assert peaks == pytest.approx(expected, abs=1e-9)
+    assert by_id(peaks, "peak") == pytest.approx(expected, abs=1e-9)
 
 
 def test_entropy_finds_keys_that_no_pattern_knows(spark):

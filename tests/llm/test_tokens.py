@@ -47,7 +47,8 @@ def test_counts_and_ids_are_the_librarys_wherever_chunks_are_cut(texts):
 
 def test_words_that_span_many_chunks():
     genome = "".join(random.Random(0).choices("ACGT", k=30_000))
-    texts = ["x" + "a" * 50_000, "ab" * 9_000, "=" * 9_999, " " * 5_000 + "x", "007" * 4_000, genome]
+    texts = ["x" + "a" * 50_000, "ab" * 9_000, "=" * 9_999, " " * 5_000 + "x", "007" * 4_000]
+    texts.append(genome)
     counter = TokenCounter(ByteLevelTokenizer(FILE), lanes=300)
     assert counter.count(pa.array(texts)).tolist() == library_counts(texts)
 
