@@ -255,7 +255,7 @@ def _print(report: Sequence[Row]) -> None:
 
 
 _OPTIONS = {
-    "--source": dict(required=True, help="folder of Parquet tables; batch jobs also take a warehouse"),
+    "--source": dict(required=True, help="folder of Parquet tables; or, in batch, a warehouse"),
     "--warehouse": dict(required=True, help="folder of the warehouse's tables"),
     "--input": dict(required=True, help="a CSV file, or a folder of them"),
     "--run-date": dict(type=date.fromisoformat, help="the day that the run is for"),

@@ -36,8 +36,9 @@ def segment_trips(trips: DataFrame, segments: int = 5) -> DataFrame:
             return used.select("trip_id", F.lit(1).alias("segment"))
         features = _standardised_logs(points)
         points = points.withColumn("features", features)
-        fits = run_together(trips.sparkSession, *[partial(_fit, points, clusters, s) for s in _SEEDS])
-        centres, by_distance = _settled(points, clusters, min(fits)[1])
+        starts = [partial(_fit, points, clusters, seed) for seed in _SEEDS]
+        _, best = min(run_together(trips.sparkSession, *starts))
+        centres, by_distance = _settled(points, clusters, best)
     segment = F.array_position(F.lit(by_distance), _nearest(centres)["cluster"]).cast("int")
     return used.withColumn("features", features).select("trip_id", segment.alias("segment"))
 
@@ -73,7 +74,10 @@ def _nearest(centres: list[list[float]]) -> Column:
         sum((F.col("features")[axis] - value) ** 2 for axis, value in enumerate(centre))
         for centre in centres
     ]
-    tagged = [F.struct(d.alias("distance"), F.lit(n).alias("cluster")) for n, d in enumerate(distances)]
+    tagged = [
+        F.struct(distance.alias("distance"), F.lit(number).alias("cluster"))
+        for number, distance in enumerate(distances)
+    ]
     return F.array_min(F.array(*tagged))
 
 
@@ -97,7 +101,7 @@ def _settled(
 
 
 def _describe(points: DataFrame, centres: list[list[float]]) -> list[Row]:
-    """The non-empty clusters in order, with their mean, their mean miles and their farthest point."""
+    """The non-empty clusters in order, each with its mean, mean miles and farthest point."""
     means = [_weighted_mean(F.col("features")[axis]) for axis in range(len(MEASURES))]
     described = (
         points.withColumn("nearest", _nearest(centres))

@@ -67,7 +67,7 @@ class Check:
         return any_negative(self.amounts or [self.column])
 
     def offending_rows(self, rows: DataFrame) -> DataFrame:
-        """The rows that fail, with all their columns. All rows that share a value are not unique."""
+        """The rows that fail, with all their columns. Rows that share a value all fail."""
         if self.kind != Kind.UNIQUE:
             return rows.where(self.offence())
         repeated = materialize(duplicates(rows, self.column).toDF(self.column, "_rows"))

@@ -63,9 +63,9 @@ def twins(entries: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("baskets"), _set_fingerprint("basket"))
         .where(F.col("baskets") > 1)
     )
-    same_baskets = ["baskets", "fingerprint"]
-    groups = members.groupBy(*same_baskets).agg(F.min("item").alias("twin"), F.count("*").alias("n"))
-    return lookup(members, materialize(groups), same_baskets, row_count="n").select("item", "twin")
+    alike = ["baskets", "fingerprint"]
+    groups = members.groupBy(*alike).agg(F.min("item").alias("twin"), F.count("*").alias("items"))
+    return lookup(members, materialize(groups), alike, row_count="items").select("item", "twin")
 
 
 def _set_fingerprint(member: str) -> Column:

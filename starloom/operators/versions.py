@@ -15,7 +15,7 @@ from starloom.operators.joins import lookup
 def advanced_keys(
     open_versions: DataFrame, states: DataFrame, key: str, updated_at: str, run: str
 ) -> DataFrame:
-    """The keys that `versions_by_timestamp` has to see: the unseen, the updated and the repeated."""
+    """The keys that `versions_by_timestamp` has to see: the unseen, updated and repeated ones."""
     offered = states.select(key, run, updated_at, F.lit(False).alias("is_stored"))
     stored = open_versions.select(key, "valid_from", F.lit(True).alias("is_stored"))
     matters = (

@@ -112,7 +112,7 @@ def build_order_star(warehouse: Warehouse, raw_orders: DataFrame) -> None:
 
 
 def refresh_trip_mart(warehouse: Warehouse, raw_trips: DataFrame) -> DataFrame:
-    """Replace the trip fact that is stored by pickup date, and report its partitions as read back."""
+    """Replace the trip fact that is stored by pickup date, and report its stored partitions."""
     fact = trips.trip_fact(trips.clean_trips(raw_trips)).select("*", trips.pickup_date())
     stored = warehouse.store(TRIP_MART, fact, partition_by=["pickup_date"])
     return stored.groupBy("pickup_date").agg(

@@ -26,7 +26,8 @@ def conformed_cities(orders: DataFrame) -> DataFrame:
         .withColumn("city_key", city_key(F.col("customer_city")))
     )
     commonest = F.min_by("customer_city", F.struct(-F.col("order_count"), "customer_city"))
-    names = spellings.dropna(subset="city_key").groupBy(*city).agg(commonest.alias("canonical_city"))
+    keyed = spellings.where(F.col("city_key").isNotNull())
+    names = keyed.groupBy(*city).agg(commonest.alias("canonical_city"))
     return null_safe_join(spellings, names, city).select(
         "customer_state", "customer_city", "city_key", "canonical_city", "order_count"
     )

@@ -54,7 +54,7 @@ def order_fact(orders: DataFrame, customers: DataFrame, products: DataFrame) ->
 
     The dimensions add no column, so only ids with several dimension rows affect the result.
     Those are few, and while they are few enough to broadcast the order rows are never shuffled.
-    Beyond that both sides of each join are plain shuffles, whose hot keys adaptive execution splits.
+    Beyond that each join is of two plain shuffles, whose hot keys adaptive execution splits.
     """
     fact = orders.select(
         "order_id",

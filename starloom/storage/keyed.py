@@ -37,7 +37,7 @@ class KeyedTable:
     settled: Column | None = None
 
     def near(self, batch: DataFrame) -> DataFrame:
-        """The stored rows, without the settled ones, of the partitions in which a batch has keys."""
+        """The unsettled rows of the partitions in which a batch has keys."""
         if self.table.partition_columns() != [HIDDEN_PARTITION]:
             return self.table.read_or_empty(batch.schema)
         return self.table.read(self._partitions_of(batch))

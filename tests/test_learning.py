@@ -217,7 +217,8 @@ def test_the_forecast_follows_trend_and_weekday_and_ignores_sales_and_the_future
     result = rows_of(forecast.forecast_orders(frame(spark, RAW_ORDERS, rows * 2), start, days=8))
     assert [row[2] for row in result] == [40, 3, 0, 0, 0, 0, 0, 0]
     weeks = np.arange(-5, 0)
-    slope, level = np.polyfit(weeks, [1, 2, 4, 4, 5], 1, w=2 ** (weeks / forecast.HALF_LIFE_WEEKS / 2))
+    weights = 2 ** (weeks / forecast.HALF_LIFE_WEEKS)
+    slope, level = np.polyfit(weeks, [1, 2, 4, 4, 5], 1, w=np.sqrt(weights))
     assert [row[3] for row in result] == pytest.approx([level, 0, 0, 0, 0, 0, 0, level + slope])
 
 

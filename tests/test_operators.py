@@ -116,7 +116,7 @@ def test_repeated_pairs_equal_brute_force_however_baskets_are_handled(spark, lar
     shared = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
     rows = spark.createDataFrame(entries, "basket int, item int")
     own = Counter(item for _, item in entries)
-    expected = sorted((a, b, count, own[a], own[b]) for (a, b), count in shared.items() if count > 1)
+    expected = sorted((a, b, n, own[a], own[b]) for (a, b), n in shared.items() if n > 1)
     assert rows_of(repeated_pairs(rows, large_basket)) == expected
     regular = [pair for pair in expected if 100 * pair[2] >= 60 * max(pair[3:])]
     assert rows_of(repeated_pairs(rows, large_basket, min_percent=60)) == regular
