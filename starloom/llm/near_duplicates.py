@@ -3,7 +3,8 @@
 1. Documents with equal sets become one node, so exact copies cost nothing further.
 2. Nodes meet in the buckets of tensored MinHash tables. A half key that no other node has is
    dropped first, so most unique documents enter no table at all.
-3. Each member of a bucket is compared with the bucket's most central member only.
+3. Each member of a bucket is compared with two hubs only: the most central member, which edited
+   copies resemble most, and the smallest, which documents around a shared passage resemble most.
 4. A bucket whose members now lie in one component is settled. Links that others may still hide
    are found by exact prefix filtering, so no bucket is capped and none is expanded into pairs.
 """
@@ -109,12 +110,13 @@ def _classes(documents: DataFrame, sketches: DataFrame, similarity: Similarity)
         worded.groupBy("digest").agg(
             F.min("doc_id").alias("node"),
             F.count("*").alias("copies"),
+            F.first("n_shingles").alias("n_shingles"),
             F.first("half_keys").alias("half_keys"),
         )
     )
     stars = materialize(_stars(nodes))
     texts = materialize(_texts_of(documents, stars))
-    partial = connected_components(_verified(stars.select("node", "centre"), texts, similarity))
+    partial = connected_components(_verified(stars.select("node", "hub"), texts, similarity))
     unsettled = materialize(texts.join(_unsettled_nodes(stars, partial), "node"))
     hidden = _verified(_remaining_candidates(unsettled, similarity), unsettled, similarity)
 
@@ -127,24 +129,32 @@ def _classes(documents: DataFrame, sketches: DataFrame, similarity: Similarity)
 
 
 def _stars(nodes: DataFrame) -> DataFrame:
-    """Each `node` with each `centre` of its shared buckets, and whether one of them is `crowded`.
+    """Each `node` with each `hub` of its shared buckets, and whether one of them is `crowded`.
 
-    Near copies meet in most tables, but under few centres, so this is far smaller than the tables.
+    Near copies meet in most tables, but under few hubs, so this is far smaller than the tables.
     """
-    halves = nodes.select("node", F.explode("half_keys").alias("half_key"))
+    halves = nodes.select("node", "n_shingles", F.explode("half_keys").alias("half_key"))
     size, is_shared = F.count("*").alias("size"), F.col("size") > 1
     entries = (
         with_group_figures(halves, "half_key", size, having=is_shared)
-        .groupBy("node")
+        .groupBy("node", "n_shingles")
         .agg(
             F.sort_array(F.collect_list("half_key")).alias("half_keys"),
             F.sum("size").alias("agreements"),
         )
-        .select("node", "agreements", F.explode(table_keys(F.col("half_keys"))).alias("table_key"))
+        .withColumn("table_key", F.explode(table_keys(F.col("half_keys"))))
+        .drop("half_keys")
     )
     centre = F.max(F.struct("agreements", "node"))["node"].alias("centre")
-    members = with_group_figures(entries, "table_key", size, centre, having=is_shared)
-    return members.groupBy("node", "centre").agg((F.max("size") > 2).alias("crowded"))
+    smallest = F.max(F.struct(-F.col("n_shingles"), "agreements", "node"))["node"].alias("smallest")
+    crowded = F.col("size") > 2
+    hubs = F.when(crowded, F.array("centre", "smallest")).otherwise(F.array("centre"))
+    return (
+        with_group_figures(entries, "table_key", size, centre, smallest, having=is_shared)
+        .withColumn("hub", F.explode(hubs))
+        .groupBy("node", "hub")
+        .agg(F.bool_or(crowded).alias("crowded"))
+    )
 
 
 def _texts_of(documents: DataFrame, stars: DataFrame) -> DataFrame:
@@ -172,10 +182,10 @@ def _unsettled_nodes(stars: DataFrame, components: DataFrame) -> DataFrame:
     placed = (
         stars.where("crowded")
         .join(components, "node", "left")
-        .select("centre", "node", F.coalesce("component", "node").alias("component"))
+        .select("hub", "node", F.coalesce("component", "node").alias("component"))
     )
     is_mixed = (F.min("component") < F.max("component")).alias("is_mixed")
-    unsettled = with_group_figures(placed, "centre", is_mixed, having=F.col("is_mixed"))
+    unsettled = with_group_figures(placed, "hub", is_mixed, having=F.col("is_mixed"))
     return unsettled.select("node", "component").distinct()
 
 

@@ -23,7 +23,7 @@ def crossing_candidates(sets: DataFrame, percent: int) -> DataFrame:
 
     `sets` is stored, and has the columns `node`, `component` and `shingles`.
     """
-    prefixes = materialize(_prefixes(sets, percent))
+    prefixes = materialize(_promising(_prefixes(sets, percent), percent))
     # Every crossing pair has a member outside a shingle's largest component, so that component
     # is never paired with itself, however large it is.
     met = with_group_figures(
@@ -70,5 +70,12 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _promising(prefixes: DataFrame, percent: int) -> DataFrame:
+    """The entries with enough shingles left to match at least the smallest set that they meet."""
+    met = with_group_figures(prefixes, "shingle", F.min("size").alias("smallest"))
+    could_match = (100 + percent) * F.col("left") >= percent * (F.col("size") + F.col("smallest"))
+    return met.where(could_match).drop("smallest")
+
+
 def _crosses() -> Column:
     return (F.min("component") < F.max("component")).alias("crosses")

@@ -117,6 +117,18 @@ def test_neither_a_shared_passage_nor_a_large_component_makes_candidates(spark):
     assert rows_of(crossing_candidates(sets, 80)) == [(600, 601)]
 
 
+def test_many_documents_around_one_passage_are_classed_without_pairing_them(spark):
+    own_words = [1 + at % 30 for at in range(30_000)]
+    passage = prose(1, 81)
+    texts = [
+        " ".join([passage, *(f"own{at}x{word}" for word in range(count))])
+        for at, count in enumerate(own_words)
+    ]
+    classes = near_duplicate_classes(corpus(spark, texts), Similarity(2))
+    expected = [(at, 0 if count < 20 else at) for at, count in enumerate(own_words)]
+    assert rows_of(classes, "doc_id", "component_id") == expected
+
+
 def test_the_query_on_the_sample(spark, sample_tables):
     texts = sample_column(sample_tables, "documents", "doc_id", "text")
     expected = all_pairs_classes([texts[doc_id] for doc_id in range(len(texts))], 2)
