@@ -43,11 +43,9 @@ class CharacterClass:
     window: int
     min_bits: float
 
-    @property
-    def candidates(self) -> str:
-        """The pattern of the alphabet's longest runs that hold a window at least."""
-        members = "".join(rf"\x{ord(character):02X}" for character in self.alphabet)
-        return f"[{members}]{{{self.window},}}"
+    def __post_init__(self) -> None:
+        if not 0 < self.window < 128 or not self.alphabet.isascii():
+            raise ValueError("A window holds 1 to 127 characters of an ASCII alphabet")
 
 
 # A random window falls below its class's threshold a few times in a hundred.
@@ -123,36 +121,52 @@ def peak_entropy(candidate: Column, character_class: CharacterClass) -> Column:
     def state(counts: Column, total: Column, least: Column) -> Column:
         return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"))
 
+    # The counts are one byte per character of the alphabet, so that one is set in a single step.
+    def count_of(counts: Column, symbol: Column) -> Column:
+        return F.ascii(F.substring(counts, symbol, 1).cast("string"))
+
+    def changed(counts: Column, symbol: Column, by: int) -> Column:
+        return F.overlay(counts, F.char(count_of(counts, symbol) + by).cast("binary"), symbol, 1)
+
     def least_total(symbols: Column) -> Column:
-        def slide(before: Column, at: Column) -> Column:
-            counts, enters, leaves = before["counts"], symbols[at], F.get(symbols, at - window)
-            lost = F.when(at >= window, gains[counts[leaves] - 1]).otherwise(0.0)
-            total = before["total"] + gains[counts[enters]] - lost
-            moved = state(
-                F.transform(
-                    counts,
-                    lambda count, symbol: F.when(symbol == enters, count + 1)
-                    .when(symbol == leaves, count - 1)
-                    .otherwise(count),
-                ),
-                total,
-                F.least(before["least"], F.when(at >= window - 1, total)),
+        def leave(before: Column, at: Column) -> Column:
+            counts, symbol = before["counts"], symbols[at - window]
+            total = before["total"] - gains[count_of(counts, symbol) - 1]
+            return F.when(at < window, before).otherwise(
+                state(changed(counts, symbol, -1), total, before["least"])
             )
-            return F.when(enters == leaves, before).otherwise(moved)
 
-        empty = state(F.array_repeat(F.lit(0), len(alphabet)), F.lit(0.0), F.lit(terms[-1]))
+        def enter(before: Column, at: Column) -> Column:
+            counts, symbol = before["counts"], symbols[at]
+            total = before["total"] + gains[count_of(counts, symbol)]
+            least = F.least(before["least"], F.when(at >= window - 1, total))
+            return state(changed(counts, symbol, 1), total, least)
+
+        def slide(before: Column, at: Column) -> Column:
+            return let(leave(before, at), lambda shortened: enter(shortened, at))
+
+        empty = state(F.lit(bytes(len(alphabet))), F.lit(0.0), F.lit(terms[-1]))
         return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), empty, slide)["least"]
 
-    characters = F.split(candidate, "")
-    numbered = F.transform(characters, lambda each: F.position(each, F.lit(alphabet)) - 1)
+    numbered = F.transform(F.split(candidate, ""), lambda each: F.position(each, F.lit(alphabet)))
     return math.log2(window) - let(numbered, least_total) / window
 
 
 def _secrets(text: Column, classes: Sequence[CharacterClass], allow_list: Sequence[str]) -> Column:
+    # Most texts have no long run of any alphabet, which one pass tells for all classes.
+    alphabets, windows = "".join(c.alphabet for c in classes), [c.window for c in classes]
+    has_runs = text.rlike(_runs(alphabets, min(windows))) if classes else F.lit(False)
+    suspect = F.when(has_runs, text).otherwise("")
+    return let(suspect, lambda bound: _findings(text, bound, classes, allow_list))
+
+
+def _findings(
+    text: Column, suspect: Column, classes: Sequence[CharacterClass], allow_list: Sequence[str]
+) -> Column:
     groups = [
         ("assign", _assignments(text)),
         *((kind, matches(text, F.lit(pattern))) for kind, pattern in _KEY_PATTERNS.items()),
-        *((each.kind, _random_strings(text, each, allow_list)) for each in classes),
+        *((each.kind, _random_strings(suspect, each, allow_list)) for each in classes),
     ]
 
     def labelled(order: int, kind: str, found: Column) -> Column:
@@ -190,4 +204,11 @@ def _random_strings(
             return is_varied
         return ~match["text"].rlike("|".join(f"(?:{pattern})" for pattern in allowed)) & is_varied
 
-    return F.filter(matches(text, F.lit(character_class.candidates)), looks_random)
+    candidates = _runs(character_class.alphabet, character_class.window)
+    return F.filter(matches(text, F.lit(candidates)), looks_random)
+
+
+def _runs(alphabet: str, min_length: int) -> str:
+    """The pattern of whole runs of an alphabet that have at least this length."""
+    members = "".join(rf"\x{ord(character):02X}" for character in sorted(set(alphabet)))
+    return f"(?<![{members}])[{members}]{{{min_length},}}"
