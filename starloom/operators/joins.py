@@ -19,6 +19,8 @@ HOT_KEY_SHARE = 0.002
 
 # A hot key gets one salt for so many of its rows, which bounds the copies of its table rows.
 ROWS_PER_SALT = 64
+# Salts are hashed to partitions, which takes several for each to come out even.
+_SALTS_PER_PARTITION = 4
 
 # A block is 2^12 consecutive integer keys.
 _KEY_BLOCK_BITS = 12
@@ -67,7 +69,8 @@ def lookup(
     else:
         heavy = table.where(F.col(row_count) > ROWS_PER_SALT).select(F.expr(key_hash), row_count)
         heaviest = heavy.orderBy(F.desc(row_count)).limit(round(1 / HOT_KEY_SHARE))
-    salts = _salt_count(key_hash, dict(heaviest.collect()), shuffle_partitions(rows))
+    most = _SALTS_PER_PARTITION * shuffle_partitions(rows)
+    salts = _salt_count(key_hash, dict(heaviest.collect()), most)
     # The contents spread the rows of one input partition, and the partition separates identical
     # rows. Unlike a random number, both are the same when a lost task is run again.
     hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind]
