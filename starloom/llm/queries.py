@@ -91,8 +91,9 @@ def token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The place of every piece of every document in the training sequences."""
-    return packing_plan(read_documents(spark, source_dir))
+    """The place of every piece in the training sequences, with a checksum in place of its ids."""
+    pieces = training_pieces(read_documents(spark, source_dir))
+    return Packer(SEQUENCE_LENGTH).pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -146,10 +147,9 @@ def quality_model(documents: DataFrame, labels: DataFrame) -> QualityModel:
     return fit_quality_model(documents, labels.where(~_held_out()))
 
 
-def packing_plan(documents: DataFrame) -> DataFrame:
-    """The packed pieces of documents, with a checksum in place of their ids."""
-    pieces = token_pieces(documents, tokenizer_path(TOKENIZER), SEQUENCE_LENGTH, END_OF_DOCUMENT)
-    return Packer(SEQUENCE_LENGTH).pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def training_pieces(documents: DataFrame) -> DataFrame:
+    """The documents as pieces of token ids that fit into a training sequence."""
+    return token_pieces(documents, tokenizer_path(TOKENIZER), SEQUENCE_LENGTH, END_OF_DOCUMENT)
 
 
 def _held_out() -> Column:

@@ -91,8 +91,8 @@ def test_documents_can_be_read_back_from_the_sequences(spark):
 
 
 def test_null_and_repeated_ids_are_packed_as_often_as_they_occur(spark):
-    pieces = queries.packing_plan(corpus(spark, ["one two"] * 3, [None, 1, 1])).collect()
-    assert sequence_fills(pieces, 1024) == [9]
+    pieces = queries.training_pieces(corpus(spark, ["one two"] * 3, [None, 1, 1]))
+    assert sequence_fills(Packer(1024).pack(pieces).collect(), 1024) == [9]
 
 
 def test_the_query_on_the_sample(spark, sample_tables):
