@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from starloom.llm import mixing
 from starloom.llm.expressions import word_count
 from starloom.llm.near_duplicates import drop_near_duplicates
+from starloom.llm.packing import Packer
 from starloom.llm.queries import (
     MIN_QUALITY,
-    packing_plan,
+    SEQUENCE_LENGTH,
     quality_model,
     read_documents,
     read_table,
+    training_pieces,
 )
 from starloom.llm.secret_scan import redact_secrets
 from starloom.session import build_session
@@ -53,8 +55,8 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
-    return packing_plan(docs)
+    """Cut the documents into pieces of token `ids`, each with its place in a training sequence."""
+    return Packer(SEQUENCE_LENGTH).pack(training_pieces(docs))
 
 
 STAGES = [
