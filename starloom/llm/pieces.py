@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import struct
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from starloom.llm.tokenizer import ByteLevelTokenizer, spelled
-from starloom.llm.workers import text_function
+from starloom.llm.workers import ship_library, text_slices
 
 # Ids are little-endian unsigned 32-bit integers, which data loaders can map straight into memory.
 ID_BYTES = 4
@@ -33,16 +34,27 @@ def token_pieces(
     """
     spark = documents.sparkSession
     encoder = spark.sparkContext.broadcast(WordEncoder(ByteLevelTokenizer(tokenizer_file)))
-    encode = text_function(spark, lambda texts: encoder.value.encode(texts), "binary")
-    ids = F.concat(encode("text"), F.lit(_packed([end_id])))
-
+    ship_library(spark)
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Ids outweigh their text, so each slice is handed on before the next is encoded.
+        for batch in batches:
+            done = 0
+            for (texts,) in text_slices(batch["text"]):
+                ids = encoder.value.encode(texts)
+                yield pa.record_batch({"doc_id": batch["doc_id"].slice(done, len(ids)), "ids": ids})
+                done += len(ids)
+
+    schema = StructType([documents.schema["doc_id"]]).add("ids", "binary")
     total = (F.length("ids") / ID_BYTES).cast("long")
     last_piece = F.floor((total - 1) / max_length).cast("int")
     end = total - (last_piece - F.col("piece")).cast("long") * max_length
     start = F.greatest(end - max_length, F.lit(0))
     first_byte, byte_count = ((value * ID_BYTES).cast("int") for value in (start, end - start))
     return (
-        documents.select("doc_id", ids.alias("ids"))
+        documents.select("doc_id", "text")
+        .mapInArrow(encoded, schema)
+        .withColumn("ids", F.concat("ids", F.lit(_packed([end_id]))))
         .withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
         .select(
             "doc_id",
@@ -59,7 +71,7 @@ class WordEncoder:
     """Gives the ids that the `tokenizers` library gives, but asks it only about unseen words."""
 
     tokenizer: ByteLevelTokenizer
-    remembered_words: int = 400_000
+    remembered_words: int = 500_000
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each of these non-null texts, as bytes."""
@@ -69,22 +81,34 @@ class WordEncoder:
         words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        ids = pa.array(map(self._word_ids, distinct), pa.binary()).take(coded.indices)
+        ids = pa.array(map(self._word_ids.__getitem__, distinct), pa.binary()).take(coded.indices)
         per_text = pa.LargeListArray.from_arrays(np.searchsorted(bounds, split.offsets), ids)
         return pc.binary_join(per_text, b"")
 
     @cached_property
-    def _word_ids(self) -> Callable[[bytes], bytes]:
-        model = Tokenizer.from_str(self.tokenizer.definition).model
-        special_ids = self.tokenizer.special_ids
-
-        @lru_cache(maxsize=self.remembered_words)
-        def word_ids(word: bytes) -> bytes:
-            if word in special_ids:
-                return _packed([special_ids[word]])
-            return _packed([token.id for token in model.tokenize(spelled(word))])
-
-        return word_ids
+    def _word_ids(self) -> _WordIds:
+        return _WordIds(self.tokenizer, self.remembered_words)
+
+
+class _WordIds(dict):
+    """The ids of words. Frequent ones come early, so a full table is kept for a long while."""
+
+    def __init__(self, tokenizer: ByteLevelTokenizer, capacity: int) -> None:
+        self._model = Tokenizer.from_str(tokenizer.definition).model
+        self._special_ids = tokenizer.special_ids
+        self._capacity = capacity
+        self._misses = 0
+
+    def __missing__(self, word: bytes) -> bytes:
+        if word in self._special_ids:
+            return _packed([self._special_ids[word]])
+        ids = _packed([token.id for token in self._model.tokenize(spelled(word))])
+        self._misses += 1
+        if self._misses % (10 * self._capacity) == 0:
+            self.clear()
+        if len(self) < self._capacity:
+            self[word] = ids
+        return ids
 
 
 def _packed(ids: list[int]) -> bytes:

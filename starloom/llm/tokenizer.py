@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
 import re
@@ -24,8 +25,9 @@ _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
 # Tokenizer files spell a printable byte as itself, and the others as characters from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_SPELLING = {byte: 0x100 + at for at, byte in enumerate(sorted({*range(0x100)} - {*_PRINTABLE}))}
-_READING = {character: byte for byte, character in _SPELLING.items()}
+_OTHERS = [byte for byte in range(0x100) if byte not in _PRINTABLE]
+_READING = dict(enumerate(_OTHERS, start=0x100))
+_SPELLING = "".join(chr(b if b in _PRINTABLE else 0x100 + _OTHERS.index(b)) for b in range(0x100))
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -35,7 +37,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 def spelled(word: bytes) -> str:
     """Bytes as a tokenizer file writes them."""
-    return word.decode("latin-1").translate(_SPELLING)
+    return codecs.charmap_decode(word, "strict", _SPELLING)[0]
 
 
 @dataclass(frozen=True)
