@@ -1,5 +1,6 @@
 """Operators that turn a raw text corpus into training data for language models.
 
 Nothing else in the library depends on this package. Operators that add columns to their input
-replace any input column of the same name, and pass all other columns on untouched.
+replace any input column of the same name, and pass all other columns on untouched. Bytes of a
+text that are no UTF-8 are read as the replacement character.
 """

@@ -20,48 +20,6 @@ from starloom.operators.windows import SlicedWindow, row_number, running_sum
 from starloom.storage.scratch import materialize, materialize_outcome
 
 
-@dataclass(frozen=True)
-class Mix:
-    """A planned mix. `entry` holds a document's `doc_id`, `source` and `size`.
-
-    `sources` has each source's `source_size`, `weight` and `target`. `entries` has each distinct
-    entry with its number of input `rows`. `schedule` has one row for each time that an entry is
-    taken: `entry`, `row` (from 0), `epoch` (from 0), `finish` and `position` (from 1).
-    """
-
-    size: Column
-    sources: DataFrame
-    entries: DataFrame
-    schedule: DataFrame
-
-    def report(self) -> DataFrame:
-        """For each input row its `size`, `source_size`, `target`, `taken` tokens and `copies`."""
-        copies = self.schedule.groupBy("entry", "row").agg(F.count("*").alias("copies"))
-        counted = _rows(self.entries, self.sources).join(copies, ["entry", "row"], "left")
-        return counted.fillna(0, "copies").select(
-            "entry.doc_id",
-            "entry.size",
-            "source_size",
-            "target",
-            (F.col("copies") * F.col("entry.size")).alias("taken"),
-            "copies",
-            "entry.source",
-        )
-
-    def apply(self, documents: DataFrame, position: str | None = None) -> DataFrame:
-        """The measured documents, once for each time that they are taken.
-
-        `position` names a column to add for their place in the mix. Rows equal in id, source and
-        size are interchangeable: any one of them stands for all.
-        """
-        wrapped = documents.select(_entry(self.size), F.struct("*").alias("document"))
-        taken = wrapped.dropDuplicates(["entry"]).join(self.schedule, "entry")
-        if position is None:
-            return taken.select("document.*")
-        others = [f"document.{name}" for name in columns_except(documents, position)]
-        return taken.select(*others, F.col("position").alias(position))
-
-
 def measure(documents: DataFrame, size: Column) -> Corpus:
     """Take the size of each row of (`doc_id`, `source`, ...). A null or negative size is 0."""
     entries = documents.select(_entry(size)).groupBy("entry").agg(F.count("*").alias("rows"))
@@ -111,6 +69,48 @@ class Corpus:
         return sources.withColumn("target", F.least(cap.cast("double"), F.col("weight") * level))
 
 
+@dataclass(frozen=True)
+class Mix:
+    """A planned mix. `entry` holds a document's `doc_id`, `source` and `size`.
+
+    `sources` has each source's `source_size`, `weight` and `target`. `entries` has each distinct
+    entry with its number of input `rows`. `schedule` has one row for each time that an entry is
+    taken: `entry`, `row` (from 0), `epoch` (from 0), `finish` and `position` (from 1).
+    """
+
+    size: Column
+    sources: DataFrame
+    entries: DataFrame
+    schedule: DataFrame
+
+    def report(self) -> DataFrame:
+        """For each input row its `size`, `source_size`, `target`, `taken` tokens and `copies`."""
+        copies = self.schedule.groupBy("entry", "row").agg(F.count("*").alias("copies"))
+        counted = _rows(self.entries, self.sources).join(copies, ["entry", "row"], "left")
+        return counted.fillna(0, "copies").select(
+            "entry.doc_id",
+            "entry.size",
+            "source_size",
+            "target",
+            (F.col("copies") * F.col("entry.size")).alias("taken"),
+            "copies",
+            "entry.source",
+        )
+
+    def apply(self, documents: DataFrame, position: str | None = None) -> DataFrame:
+        """The measured documents, once for each time that they are taken.
+
+        `position` names a column to add for their place in the mix. Rows equal in id, source and
+        size are interchangeable: any one of them stands for all.
+        """
+        wrapped = documents.select(_entry(self.size), F.struct("*").alias("document"))
+        taken = wrapped.dropDuplicates(["entry"]).join(self.schedule, "entry")
+        if position is None:
+            return taken.select("document.*")
+        others = [f"document.{name}" for name in columns_except(documents, position)]
+        return taken.select(*others, F.col("position").alias(position))
+
+
 def _water_level(sources: DataFrame, cap: Column, budget: int) -> float:
     """The tokens per unit of weight at which capped and uncapped targets add up to the budget."""
     level = 0.0

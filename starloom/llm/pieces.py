@@ -52,7 +52,7 @@ def token_pieces(
     start = F.greatest(end - max_length, F.lit(0))
     first_byte, byte_count = ((value * ID_BYTES).cast("int") for value in (start, end - start))
     return (
-        documents.select("doc_id", "text")
+        documents.select("doc_id", F.make_valid_utf8("text").alias("text"))
         .mapInArrow(encoded, schema)
         .withColumn("ids", F.concat("ids", F.lit(_packed([end_id]))))
         .withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))

@@ -115,7 +115,8 @@ def _identity() -> Column:
 def _later_occurrences(documents: DataFrame, units: Units, rank: Column | None) -> DataFrame:
     ship_library(documents.sparkSession)
     order = (F.lit(0) if rank is None else rank).cast("double")
-    placed = documents.select(order.alias("rank"), _identity(), "text")
+    text = F.make_valid_utf8("text").alias("text")
+    placed = documents.select(order.alias("rank"), _identity(), text)
     hashed = placed.select("rank", "identity.*", "text").mapInArrow(
         lambda batches: (_hashed_units(batch, units) for batch in batches), _UNIT_COLUMNS
     )

@@ -38,14 +38,15 @@ def text_function(
 ) -> Callable[..., Column]:
     """A column function from one that maps arrays of texts, free of nulls, to as many results.
 
-    A null text reaches `compute` as an empty one.
+    A null text reaches `compute` as an empty one, and bytes that are no UTF-8 as U+FFFD.
     """
     ship_library(spark)
 
     def apply(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(*parts) for parts in text_slices(*columns)])
 
-    return F.arrow_udf(apply, return_type)
+    function = F.arrow_udf(apply, return_type)
+    return lambda *texts: function(*map(F.make_valid_utf8, texts))
 
 
 def text_slices(*columns: pa.Array) -> Iterator[list[pa.Array]]:
