@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm import mixing
 from starloom.llm.expressions import joined_labels, text_or_empty, word_count
+from starloom.llm.fingerprints import fingerprint
 from starloom.llm.license_rules import RULES, Priority, Rule
 from starloom.llm.license_scan import scan_licenses
 from starloom.llm.near_duplicates import Similarity, near_duplicate_classes
@@ -54,6 +55,11 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return corpus.mix(weights, max_epochs=3).report()
 
 
+def fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's anchors and their distinct hashes."""
+    return fingerprint(read_documents(spark, source_dir)).select("doc_id", "anchors", "fingerprint")
+
+
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's class, where texts that share 80% of their word pairs are linked."""
     return near_duplicate_classes(read_documents(spark, source_dir), Similarity(shingle_words=2))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from starloom.llm.__main__ import main
 from starloom.llm.fingerprints import INNER, KMER, fingerprint, likeness, shared_passages
 from starloom.llm.queries import read_table
 from tests.llm.support import (
@@ -90,3 +91,9 @@ def test_likeness_of_equal_unrelated_and_empty_texts(spark):
 
 def test_the_plan_is_native(spark, sample_tables):
     assert_native_and_local(fingerprint(read_table(spark, sample_tables, "documents")))
+
+
+def test_the_command_writes_a_row_for_every_document(spark, sample_tables, tmp_path):
+    main(["fingerprints", sample_tables, str(tmp_path / "out")])
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert written.count() == read_table(spark, sample_tables, "documents").count()
