@@ -175,9 +175,9 @@ def _audit_keys(spark: SparkSession, options: Namespace) -> None:
 
 def _freshness(spark: SparkSession, options: Namespace) -> None:
     """Check the age of the newest loaded trip; fail above the error limit."""
-    verdict = freshness(_raw_trips(spark, options), _now(options), _limits(options)).first()
-    _print([verdict])
-    if verdict.status == "error":
+    age = freshness(_raw_trips(spark, options), _now(options), _limits(options)).first()
+    _print([age])
+    if age.status == "error":
         raise UnfitData("The raw trips are stale")
 
 

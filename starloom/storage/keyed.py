@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.joins import anti_join
 from starloom.operators.ranges import even_cuts, range_start
-from starloom.operators.sizes import clustered_by
+from starloom.operators.sizes import clustered_by, fits_broadcast
 from starloom.storage.scratch import materialize, scratch_scope
 from starloom.storage.table import HIDDEN_PARTITION, Batch, Partition, Table
 
@@ -19,6 +19,7 @@ from starloom.storage.table import HIDDEN_PARTITION, Batch, Partition, Table
 # table's size: a million rows lie in 7 ranges, and a million million in 7,800.
 RANGE_ROWS = 16_384
 
+_LAYOUT = [HIDDEN_PARTITION]
 _SETTLED = "settled"
 
 
@@ -37,24 +38,25 @@ class KeyedTable:
     settled: Column | None = None
 
     def near(self, batch: DataFrame) -> DataFrame:
-        """The unsettled rows of the partitions in which a batch has keys."""
-        if self.table.partition_columns() != [HIDDEN_PARTITION]:
+        """At least the unsettled rows of the partitions in which a batch has keys."""
+        if self.table.partition_columns() != _LAYOUT:
             return self.table.read_or_empty(batch.schema)
-        return self.table.read(self._partitions_of(batch))
+        stored = self._unsettled_partitions()
+        return self.table.read(self._partitions_of(batch) if len(stored) > 1 else stored)
 
     def unsettled(self) -> DataFrame:
         """All stored rows but the settled ones."""
-        return self.table.read(self.table.partitions() - {(_SETTLED,)})
+        return self.table.read(self._unsettled_partitions())
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the whole table."""
-        self.table.replace(self._placed(rows, self._splitting(rows, [], 0)), [HIDDEN_PARTITION])
+        self.table.replace(self._placed(rows, self._splitting(rows, [], 0)), _LAYOUT)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows whose keys are not stored yet."""
         self._adopt()
         placed = self._placed(rows, self._range_starts())
-        self.table.append(clustered_by(placed, [HIDDEN_PARTITION]), batch, [HIDDEN_PARTITION])
+        self.table.append(clustered_by(placed, _LAYOUT), batch, _LAYOUT)
 
     def upsert(
         self, rows: DataFrame, deleted: DataFrame | None = None, batch: Batch | None = None
@@ -84,20 +86,26 @@ class KeyedTable:
     ) -> None:
         keys = kept.select(*self.keys).unionByName(added.select(*self.keys))
         starts = self._splitting(keys, self._range_starts(), len(touched))
-        # The kept rows are read partition by partition, so they need no shuffle.
-        clustered = clustered_by(self._placed(added, starts), [HIDDEN_PARTITION])
-        rows = self._placed(kept, starts).unionByName(clustered, allowMissingColumns=True)
-        self.table.append(rows, batch, [HIDDEN_PARTITION], replacing=touched)
+        kept, added = self._placed(kept, starts), self._placed(added, starts)
+        if fits_broadcast(added.select(*self.keys)):
+            # No join has shuffled the kept rows, so they still come partition by partition.
+            rows = kept.unionByName(clustered_by(added, _LAYOUT), allowMissingColumns=True)
+        else:
+            rows = clustered_by(kept.unionByName(added, allowMissingColumns=True), _LAYOUT)
+        self.table.append(rows, batch, _LAYOUT, replacing=touched)
 
     def _adopt(self) -> None:
         """Lay out a table that a plain full refresh has written."""
-        if self.table.exists() and self.table.partition_columns() != [HIDDEN_PARTITION]:
+        if self.table.exists() and self.table.partition_columns() != _LAYOUT:
             self.replace(self.table.read())
 
     def _range_starts(self) -> list[int]:
         if self.partition is not None:
             return []
-        return sorted(int(name) for (name,) in self.table.partitions() if name != _SETTLED)
+        return sorted(int(name) for (name,) in self._unsettled_partitions())
+
+    def _unsettled_partitions(self) -> set[Partition]:
+        return self.table.partitions() - {(_SETTLED,)}
 
     def _splitting(self, rows: DataFrame, starts: list[int], rewritten: int) -> list[int]:
         """The starts of the ranges, with more if the rows have outgrown the rewritten ones."""

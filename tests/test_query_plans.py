@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from starloom.catalog import QUERIES
+from starloom.history.snapshots import snapshot_trips
 from starloom.ingest.load import load_deliveries
 from starloom.operators.increments import above_high_water
 from starloom.plans import orders, trips
@@ -93,6 +94,17 @@ def test_a_load_scans_its_files_once_and_sorts_no_lines(spark, warehouse, tmp_pa
     assert not re.search("Sort|Exchange hashpartitioning", landing) and "bad_field" in landing
 
 
+def test_a_small_snapshot_shuffles_no_versions_of_other_trips(spark, warehouse, written_plans):
+    ids = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(50_000)))
+    snapshot_trips(warehouse, frame(spark, RAW_TRIPS, [trip(0)]).withColumn("trip_id", ids))
+    written_plans.clear()
+    snapshot_trips(warehouse, frame(spark, RAW_TRIPS, [trip(7, loaded_at="2030-01-01")]))
+    finding, versioning, rewriting = written_plans
+    assert "SortMergeJoin" not in finding + versioning + rewriting
+    assert re.search("BroadcastHashJoin .*LeftSemi", finding)
+    assert "Exchange" not in rewriting.partition("LeftAnti")[0]
+
+
 def test_pruning_by_date_skips_earlier_days_but_not_unknown_ones(spark, warehouse, plan_of):
     def loaded(*moments):
         return frame(spark, RAW_TRIPS, [trip(1, loaded_at=moment) for moment in moments])
