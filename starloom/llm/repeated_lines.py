@@ -3,15 +3,16 @@
 Texts are cut into units, which are normalised and hashed to 128 bits. Of all units with one digest
 the earliest stays, and the others are cut out of their texts. A passage that was pasted into the
 middle of a line would escape that, so the sentences of each line are units as well, and are cut
-out where enough repeated ones follow each other.
+out where enough repeated ones follow each other. A long passage need not keep to sentences or lines
+at all: every window of words that has come before is cut out too.
 """
 
 from __future__ import annotations
 
 import re
-import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -23,6 +24,7 @@ from xxhash import xxh3_128_digest
 
 from starloom.llm.expressions import columns_except, merged_spans, replace_spans
 from starloom.llm.facts import broadcast_if_few
+from starloom.llm.word_windows import anchors, normalised, windows
 from starloom.llm.workers import ship_library, text_slices
 from starloom.storage.scratch import materialize_outcome
 
@@ -31,10 +33,14 @@ PARAGRAPHS = r"\n(?:[^\S\n]*+\n)+"
 
 _SENTENCE_END = re.compile(r"[.!?]\s+|[。！？]\s*")
 _PLACE = ["rank", "doc_id", "text_hash"]
-_UNIT_COLUMNS = (
+_DIGEST = ["digest_high", "digest_low"]
+_HASHED_COLUMNS = (
     "rank double, doc_id long, text_hash long, digest_high long, digest_low long, "
-    "start int, end int, whole boolean, outranked boolean"
+    "outranked boolean, outranks boolean"
 )
+_SPAN_FIELDS = {"start": "int", "end": "int"}
+_UNIT_FIELDS = _SPAN_FIELDS | {"offset": "int", "chars": "int", "whole": "boolean"}
+_NUMPY_TYPES = {"int": "i4", "boolean": "?"}
 
 
 @dataclass(frozen=True)
@@ -42,30 +48,37 @@ class Units:
     """How texts are cut, and how much repeated text is too little to remove.
 
     `separator` is the pattern that ends a line. Lines under `min_line_chars` normalised characters
-    repeat by chance and stay. Repeated sentences go in runs of `min_passage_chars`; None leaves
-    the inside of lines alone. Sentences are cut every `clause_words` words, counted from their
-    end, so a pasted passage that starts in mid-sentence keeps fewer than that many of its words.
+    repeat by chance and stay. Repeated sentences go in runs of `min_passage_chars`, which continue
+    over line breaks and repeated lines; None leaves the inside of lines alone. Sentences are cut
+    every `clause_words` words, counted from their end. A repeat of at least `window_words` words
+    between white space goes from its first word to its last, wherever those stand.
     """
 
     separator: str = LINES
     min_line_chars: int = 20
     min_passage_chars: int | None = 80
     clause_words: int = 20
+    window_words: int = 51
 
-    def of(self, text: str) -> Iterator[tuple[bytes, int, int, bool]]:
-        """The digest, start and end of each unit, and whether it is a whole line."""
-        start = 0
+    def of(self, text: str) -> Iterator[tuple[bytes, int, int, int, int, bool]]:
+        """The digest, start, end, offset and length of each unit, and whether it is a whole line.
+
+        Offsets add up the lengths of units only, so that units on either side of a break touch.
+        """
+        start = offset = 0
         breaks = [match.span() for match in re.finditer(self.separator, text)]
         for end, next_start in [*breaks, (len(text), len(text))]:
             line = normalised(text[start:end])
+            chars = end - start if line else 0
             if line and len(line) >= self.min_line_chars:
-                yield xxh3_128_digest(line.encode()), start, next_start, True
+                yield xxh3_128_digest(line.encode()), start, next_start, offset, chars, True
                 for low, high in pairwise(self._inner_cuts(text, start, end)):
-                    yield xxh3_128_digest(normalised(text[low:high]).encode()), low, high, False
-            start = next_start
+                    digest = xxh3_128_digest(normalised(text[low:high]).encode())
+                    yield digest, low, high, offset + low - start, high - low, False
+            start, offset = next_start, offset + chars
 
     def _inner_cuts(self, text: str, start: int, end: int) -> list[int]:
-        if self.min_passage_chars is None or end - start < self.min_passage_chars:
+        if self.min_passage_chars is None:
             return []
         cuts = {start, end, *(match.end() for match in _SENTENCE_END.finditer(text, start, end))}
         for low, high in pairwise(sorted(cuts)):
@@ -75,11 +88,6 @@ class Units:
         return sorted(cuts) if len(cuts) > 2 else []
 
 
-def normalised(unit: str) -> str:
-    """The unit in compatibility form, without case, and with single blanks between its words."""
-    return " ".join(unicodedata.normalize("NFKC", unit).casefold().split())
-
-
 def remove_repeated_lines(
     documents: DataFrame, units: Units = Units(), rank: Column | None = None
 ) -> DataFrame:
@@ -91,10 +99,12 @@ def remove_repeated_lines(
     text is left, and null and empty texts stay as they are. Rows equal in id and text count as one
     document and get the same result.
     """
-    spans = materialize_outcome(
-        documents.sparkSession,
-        lambda: _removed_spans(_later_occurrences(documents, units, rank), units),
-    )
+    spark = documents.sparkSession
+    ship_library(spark)
+    order = (F.lit(0) if rank is None else rank).cast("double")
+    text = F.make_valid_utf8("text").alias("text")
+    placed = documents.select(order.alias("rank"), _identity(), text)
+    spans = materialize_outcome(spark, lambda: _removed_spans(placed, units))
     # In a struct, the documents' own columns cannot clash with those of the spans.
     wrapped = documents.select(F.struct("*").alias("document"), _identity())
     removed = F.coalesce("removed_spans", F.array())
@@ -112,57 +122,113 @@ def _identity() -> Column:
     return F.struct(doc_id, F.xxhash64("text").alias("text_hash")).alias("identity")
 
 
-def _later_occurrences(documents: DataFrame, units: Units, rank: Column | None) -> DataFrame:
-    ship_library(documents.sparkSession)
-    order = (F.lit(0) if rank is None else rank).cast("double")
-    text = F.make_valid_utf8("text").alias("text")
-    placed = documents.select(order.alias("rank"), _identity(), text)
-    hashed = placed.select("rank", "identity.*", "text").mapInArrow(
-        lambda batches: (_hashed_units(batch, units) for batch in batches), _UNIT_COLUMNS
+def _removed_spans(placed: DataFrame, units: Units) -> DataFrame:
+    found = _repeated_units(placed, units)
+    if units.min_passage_chars is not None:
+        found = found.unionByName(_repeated_windows(placed, units.window_words))
+    return _merged_per_document(found, "removed_spans")
+
+
+def _repeated_units(placed: DataFrame, units: Units) -> DataFrame:
+    """The spans of repeated lines, and of the runs of repeated units that are long enough."""
+    later = _later_occurrences(_hashed(placed, units.of, _UNIT_FIELDS))
+    spans = F.collect_set(F.when(F.col("whole"), F.struct("start", "end")))
+    if units.min_passage_chars is not None:
+        spans = F.concat(spans, _long_runs(units.min_passage_chars))
+    per_document = later.groupBy("doc_id", "text_hash").agg(spans.alias("spans"))
+    return per_document.select("doc_id", "text_hash", F.inline("spans"))
+
+
+def _long_runs(min_chars: int) -> Column:
+    """Aggregate units to the spans of those runs of them that have at least this length."""
+
+    # Edges compare by offset, a start before an end, and carry their place in the text along.
+    def edge(offset: Column, side: str) -> Column:
+        closes = F.lit(side == "end").alias("closes")
+        return F.struct(offset.alias("offset"), closes, F.col(side).alias("at")).alias(side)
+
+    unit = F.struct(edge(F.col("offset"), "start"), edge(F.col("offset") + F.col("chars"), "end"))
+    runs = F.filter(
+        merged_spans(F.collect_list(unit)),
+        lambda run: run["end"]["offset"] - run["start"]["offset"] >= min_chars,
     )
-    # Only the earliest occurrence in each batch competes with other batches. The outranked ones
-    # pass through the shuffle under keys of their own, so a very frequent line is no hot key.
-    contest = F.when(F.col("outranked"), F.xxhash64(*_PLACE, "start")).alias("contest")
-    earliest_first = Window.partitionBy("digest_high", "digest_low", "contest").orderBy(
+    return F.transform(
+        runs, lambda run: F.struct(*[run[side]["at"].alias(side) for side in ("start", "end")])
+    )
+
+
+def _repeated_windows(placed: DataFrame, words: int) -> DataFrame:
+    """The spans that repeated windows cover. One with a unique anchor is unique, and is skipped."""
+    spark = placed.sparkSession
+    rivals = F.count("*").over(Window.partitionBy(*_DIGEST, "contest"))
+    shared = (
+        _hashed(placed, partial(anchors, words=words), _SPAN_FIELDS)
+        .withColumn("shared", F.col("outranked") | F.col("outranks") | (rivals > 1))
+        .where("shared")
+    )
+    stretches = materialize_outcome(spark, lambda: _merged_per_document(shared, "stretches"))
+    suspects = placed.join(broadcast_if_few(stretches, "stretches"), "identity")
+    later = _later_occurrences(
+        _hashed(suspects, partial(windows, words=words), _SPAN_FIELDS, "stretches")
+    )
+    covered = materialize_outcome(spark, lambda: _merged_per_document(later, "spans"))
+    return covered.select("identity.*", F.inline("spans"))
+
+
+def _merged_per_document(spans: DataFrame, name: str) -> DataFrame:
+    merged = merged_spans(F.collect_list(F.struct("start", "end")))
+    per_document = spans.groupBy("doc_id", "text_hash").agg(merged.alias(name))
+    return per_document.select(F.struct("doc_id", "text_hash").alias("identity"), name)
+
+
+def _later_occurrences(hashed: DataFrame) -> DataFrame:
+    earliest_first = Window.partitionBy(*_DIGEST, "contest").orderBy(
         *map(F.asc_nulls_last, _PLACE), "start"
     )
     is_later = F.col("outranked") | (F.rank().over(earliest_first) > 1)
-    return hashed.select("*", contest).withColumn("later", is_later).where("later")
+    return hashed.withColumn("later", is_later).where("later")
 
 
-def _hashed_units(batch: pa.RecordBatch, units: Units) -> pa.RecordBatch:
-    """The units of a batch, marked `outranked` unless they are its first with their digest."""
-    places = batch.select(_PLACE)
-    numbered = pa.table(places).append_column("row", pa.array(np.arange(batch.num_rows)))
+def _hashed(
+    placed: DataFrame, cut: Callable[..., Iterator[tuple]], fields: dict[str, str], *arguments: str
+) -> DataFrame:
+    """A row for each digest and its `fields` that `cut` makes of a text and the other columns."""
+
+    def hashed_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start = 0
+            for (texts,) in text_slices(batch["text"]):
+                rows = batch.slice(start, len(texts))
+                units = map(cut, texts.to_pylist(), *[rows[name].to_pylist() for name in arguments])
+                yield _hashed_units(rows.select(_PLACE), units, fields)
+                start += len(texts)
+
+    columns = ", ".join([_HASHED_COLUMNS, *(f"{name} {kind}" for name, kind in fields.items())])
+    inputs = placed.select("rank", "identity.*", "text", *arguments)
+    # Only the earliest occurrence in each slice competes with other slices. The outranked ones
+    # pass through the shuffle under keys of their own, so a very frequent line is no hot key.
+    contest = F.when(F.col("outranked"), F.xxhash64(*_PLACE, "start"))
+    return inputs.mapInArrow(hashed_slices, columns).withColumn("contest", contest)
+
+
+def _hashed_units(
+    places: pa.RecordBatch, units: Iterator[Iterator[tuple]], fields: dict[str, str]
+) -> pa.RecordBatch:
+    """The units of a slice. One is `outranked` by an earlier equal one, and `outranks` a later."""
+    numbered = pa.table(places).append_column("row", pa.array(np.arange(places.num_rows)))
     distinct = numbered.group_by(_PLACE, use_threads=False).aggregate([("row", "min")])
     rows = distinct.sort_by([(name, "ascending") for name in _PLACE])["row_min"].to_numpy()
 
-    layout = np.dtype([("digest", "V16"), ("start", "i4"), ("end", "i4"), ("whole", "?")])
-    texts = (text for (part,) in text_slices(batch["text"]) for text in part.to_pylist())
-    per_row = [np.fromiter(units.of(text), layout) for text in texts]
+    layout = np.dtype([("digest", "V16"), *((name, _NUMPY_TYPES[fields[name]]) for name in fields)])
+    per_row = [np.fromiter(of_row, layout) for of_row in units]
     found = np.concatenate([per_row[row] for row in rows])
     high, low = np.frombuffer(found["digest"].tobytes(), np.int64).reshape(-1, 2).T
     by_digest = np.lexsort([low, high])
-    outranked = np.zeros(len(found), bool)
-    outranked[by_digest[1:]] = (np.diff(high[by_digest]) == 0) & (np.diff(low[by_digest]) == 0)
+    equal = (np.diff(high[by_digest]) == 0) & (np.diff(low[by_digest]) == 0)
+    outranked, outranks = np.zeros((2, len(found)), bool)
+    outranked[by_digest[1:]] = outranks[by_digest[:-1]] = equal
 
     owners = pc.take(places, np.repeat(rows, [len(per_row[row]) for row in rows]))
     columns = {name: owners[name] for name in _PLACE} | {"digest_high": high, "digest_low": low}
-    columns |= {name: found[name] for name in ("start", "end", "whole")}
-    return pa.record_batch(columns | {"outranked": outranked})
-
-
-def _removed_spans(later: DataFrame, units: Units) -> DataFrame:
-    span = F.struct("start", "end")
-    per_document = later.groupBy("doc_id", "text_hash").agg(
-        F.collect_set(F.when(F.col("whole"), span)).alias("lines"),
-        F.collect_set(F.when(~F.col("whole"), span)).alias("sentences"),
-    )
-    passages = F.filter(
-        merged_spans(F.col("sentences")),
-        lambda run: run["end"] - run["start"] >= (units.min_passage_chars or 0),
-    )
-    return per_document.where((F.size("lines") > 0) | (F.size(passages) > 0)).select(
-        F.struct("doc_id", "text_hash").alias("identity"),
-        merged_spans(F.concat("lines", passages)).alias("removed_spans"),
-    )
+    columns |= {"outranked": outranked, "outranks": outranks}
+    return pa.record_batch(columns | {name: found[name] for name in fields})

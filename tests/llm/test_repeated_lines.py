@@ -32,6 +32,10 @@ def without(text, spans):
     return text
 
 
+def run_on_words(seed, words):
+    return prose(seed, words).replace(".", "").split()
+
+
 def test_only_the_earliest_of_equal_lines_stays(spark, as_if_large):
     pick = random.Random(0)
     lines = [prose(seed, 1 + seed % 12) for seed in range(80)] + [FOOTER] * 30
@@ -54,6 +58,29 @@ def test_a_passage_pasted_into_a_line_is_cut_out(spark):
         assert len(text.split()) < 13 + 30 + Units().clause_words
 
 
+def test_a_long_repeat_goes_whole_wherever_it_starts_and_ends(spark, as_if_large):
+    texts, expected = [], []
+    for at in range(40):
+        passage = run_on_words(at, 51 + at % 3)
+        before, after = ["😀a¨b", *run_on_words(100 + at, at)], run_on_words(200 + at, 1 + at)
+        first = " ".join([*run_on_words(300 + at, 7), *passage, *run_on_words(400 + at, 5)])
+        copy = " ".join(passage).upper().replace(" ", "\n", at % 4)
+        texts += [first, " ".join([*before, copy, *after])]
+        expected += [first, " ".join([*before, *after])]
+    twice, too_short = (" ".join(run_on_words(500 + words, words)) for words in (51, 50))
+    texts += [f"a {twice} b {twice} c", f"d {too_short} e", f"f {too_short} g h"]
+    expected += [f"a {twice} b c", *texts[-2:]]
+    assert by_id(remove_repeated_lines(corpus(spark, texts)), "text") == expected
+
+
+def test_runs_of_sentences_continue_over_line_breaks(spark):
+    passage = f"{prose(1, 9)}\n\n{prose(2, 9)}"
+    texts = [f"{prose(10 + at, 9)} {passage} {prose(20 + at, 9)}" for at in range(2)]
+    texts.append(f"{prose(12, 9)} {prose(1, 9)} {prose(2, 9)}\n{prose(22, 9)}")
+    expected = [texts[0], f"{prose(11, 9)} {prose(21, 9)}", f"{prose(12, 9)} \n{prose(22, 9)}"]
+    assert by_id(remove_repeated_lines(corpus(spark, texts)), "text") == expected
+
+
 def test_short_chance_repeats_are_left_alone(spark):
     texts = [f"Yes.\n{prose(seed, 18)} It is so. {prose(seed + 9, 18)}" for seed in range(3)]
     assert by_id(remove_repeated_lines(corpus(spark, texts)), "text") == texts
