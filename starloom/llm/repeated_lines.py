@@ -26,7 +26,7 @@ from starloom.llm.expressions import columns_except, merged_spans, replace_spans
 from starloom.llm.facts import broadcast_if_few
 from starloom.llm.word_windows import anchors, normalised, windows
 from starloom.llm.workers import ship_library, text_slices
-from starloom.storage.scratch import materialize_outcome
+from starloom.storage.scratch import materialize, materialize_outcome
 
 LINES = r"\n"
 PARAGRAPHS = r"\n(?:[^\S\n]*+\n)+"
@@ -39,19 +39,31 @@ _HASHED_COLUMNS = (
     "outranked boolean, outranks boolean"
 )
 _SPAN_FIELDS = {"start": "int", "end": "int"}
-_UNIT_FIELDS = _SPAN_FIELDS | {"offset": "int", "chars": "int", "whole": "boolean"}
+_UNIT_FIELDS = {
+    **_SPAN_FIELDS,
+    "offset": "int",
+    "chars": "int",
+    "whole": "boolean",
+    "short": "boolean",
+}
 _NUMPY_TYPES = {"int": "i4", "boolean": "?"}
 
+# Less than a character of a short line tells, so the chance of meeting that line is overrated.
+_BITS_PER_CHAR = 1.5
+
 
 @dataclass(frozen=True)
 class Units:
     """How texts are cut, and how much repeated text is too little to remove.
 
-    `separator` is the pattern that ends a line. Lines under `min_line_chars` normalised characters
-    repeat by chance and stay. Repeated sentences go in runs of `min_passage_chars`, which continue
-    over line breaks and repeated lines; None leaves the inside of lines alone. Sentences are cut
-    every `clause_words` words, counted from their end. A repeat of at least `window_words` words
-    between white space goes from its first word to its last, wherever those stand.
+    `separator` is the pattern that ends a line. Repeated sentences and lines go in runs of
+    `min_passage_chars`, which continue over line breaks; None judges each line alone. Sentences are
+    cut every `clause_words` words, counted from their end. A repeat of at least `window_words`
+    words between white space goes from its first word to its last, wherever those stand.
+
+    Lines under `min_line_chars` normalised characters may repeat by chance. They go as part of a
+    passage or of a copied text of that length, or if the documents that repeat them number
+    `min_excess_documents` more than chance explains for their length and the size of the corpus.
     """
 
     separator: str = LINES
@@ -59,23 +71,32 @@ class Units:
     min_passage_chars: int | None = 80
     clause_words: int = 20
     window_words: int = 51
+    min_excess_documents: int = 10
 
-    def of(self, text: str) -> Iterator[tuple[bytes, int, int, int, int, bool]]:
-        """The digest, start, end, offset and length of each unit, and whether it is a whole line.
+    def of(self, text: str) -> Iterator[tuple[bytes, int, int, int, int, bool, bool]]:
+        """The digest, start, end, offset and length of each unit, then `whole` and `short`.
 
-        Offsets add up the lengths of units only, so that units on either side of a break touch.
+        One repeat suffices to remove a whole unit; a short one is a line that needs more. Offsets
+        add up the lengths of units only, so that units on either side of a break touch.
         """
-        start = offset = 0
+        start = offset = n_lines = 0
+        has_short = False
         breaks = [match.span() for match in re.finditer(self.separator, text)]
         for end, next_start in [*breaks, (len(text), len(text))]:
-            line = normalised(text[start:end])
-            chars = end - start if line else 0
-            if line and len(line) >= self.min_line_chars:
-                yield xxh3_128_digest(line.encode()), start, next_start, offset, chars, True
-                for low, high in pairwise(self._inner_cuts(text, start, end)):
+            if line := normalised(text[start:end]):
+                short = len(line) < self.min_line_chars
+                chars = len(line) if short else end - start
+                digest = xxh3_128_digest(line.encode())
+                yield digest, start, next_start, offset, chars, not short, short
+                for low, high in pairwise([] if short else self._inner_cuts(text, start, end)):
                     digest = xxh3_128_digest(normalised(text[low:high]).encode())
-                    yield digest, low, high, offset + low - start, high - low, False
-            start, offset = next_start, offset + chars
+                    yield digest, low, high, offset + low - start, high - low, False, False
+                offset, n_lines, has_short = offset + chars, n_lines + 1, has_short or short
+            start = next_start
+        # A copy of a text that is too short for a run is still known by all its lines together.
+        if has_short and n_lines > 1 and offset < (self.min_passage_chars or 0):
+            if len(lines := normalised(text)) >= self.min_line_chars:
+                yield xxh3_128_digest(lines.encode()), 0, len(text), 0, offset, True, False
 
     def _inner_cuts(self, text: str, start: int, end: int) -> list[int]:
         if self.min_passage_chars is None:
@@ -132,11 +153,24 @@ def _removed_spans(placed: DataFrame, units: Units) -> DataFrame:
 def _repeated_units(placed: DataFrame, units: Units) -> DataFrame:
     """The spans of repeated lines, and of the runs of repeated units that are long enough."""
     later = _later_occurrences(_hashed(placed, units.of, _UNIT_FIELDS))
+    later = materialize(later.select("doc_id", "text_hash", *_DIGEST, *_UNIT_FIELDS))
     spans = F.collect_set(F.when(F.col("whole"), F.struct("start", "end")))
     if units.min_passage_chars is not None:
         spans = F.concat(spans, _long_runs(units.min_passage_chars))
     per_document = later.groupBy("doc_id", "text_hash").agg(spans.alias("spans"))
-    return per_document.select("doc_id", "text_hash", F.inline("spans"))
+    n_documents = placed.select("identity.*").distinct().count()
+    frequent = _frequent_lines(later.where("short"), n_documents, units.min_excess_documents)
+    return per_document.select("doc_id", "text_hash", F.inline("spans")).unionByName(frequent)
+
+
+def _frequent_lines(later: DataFrame, n_documents: int, min_excess: int) -> DataFrame:
+    """The spans of those repeats whose line is repeated in far more documents than by chance."""
+    by_chance = n_documents * F.pow(2.0, -_BITS_PER_CHAR * F.max("chars"))
+    excess = F.count_distinct(F.struct("doc_id", "text_hash")) - by_chance
+    lines = later.groupBy(*_DIGEST).agg(excess.alias("excess"))
+    frequent = materialize(lines.where(F.col("excess") >= min_excess).select(*_DIGEST))
+    repeats = later.join(broadcast_if_few(frequent), _DIGEST)
+    return repeats.select("doc_id", "text_hash", "start", "end")
 
 
 def _long_runs(min_chars: int) -> Column:
@@ -159,20 +193,18 @@ def _long_runs(min_chars: int) -> Column:
 
 def _repeated_windows(placed: DataFrame, words: int) -> DataFrame:
     """The spans that repeated windows cover. One with a unique anchor is unique, and is skipped."""
-    spark = placed.sparkSession
     rivals = F.count("*").over(Window.partitionBy(*_DIGEST, "contest"))
     shared = (
         _hashed(placed, partial(anchors, words=words), _SPAN_FIELDS)
         .withColumn("shared", F.col("outranked") | F.col("outranks") | (rivals > 1))
         .where("shared")
     )
-    stretches = materialize_outcome(spark, lambda: _merged_per_document(shared, "stretches"))
+    stretches = materialize(_merged_per_document(shared, "stretches"))
     suspects = placed.join(broadcast_if_few(stretches, "stretches"), "identity")
     later = _later_occurrences(
         _hashed(suspects, partial(windows, words=words), _SPAN_FIELDS, "stretches")
     )
-    covered = materialize_outcome(spark, lambda: _merged_per_document(later, "spans"))
-    return covered.select("identity.*", F.inline("spans"))
+    return later.select("doc_id", "text_hash", "start", "end")
 
 
 def _merged_per_document(spans: DataFrame, name: str) -> DataFrame:

@@ -81,6 +81,21 @@ def test_runs_of_sentences_continue_over_line_breaks(spark):
     assert by_id(remove_repeated_lines(corpus(spark, texts)), "text") == expected
 
 
+def test_short_lines_go_in_long_runs_and_in_copied_texts(spark):
+    menu, verse = "\n".join(run_on_words(1, 20)), "\n".join(run_on_words(2, 5))
+    padded = "Yes." + " " * 90 + "\n" * 90 + "No."
+    texts = [f"a\n{menu}\nb", f"c\n{menu}\nd", verse, verse, padded, padded]
+    expected = [texts[0], "c\nd", verse, "", padded, padded]
+    assert by_id(remove_repeated_lines(corpus(spark, texts)), "text") == expected
+
+
+def test_a_short_line_goes_if_far_more_documents_repeat_it_than_by_chance(spark):
+    bodies = [prose(seed, 9) + "\nI" * (seed < 15) for seed in range(40)]
+    bodies.append("".join(f"Once more\n{prose(seed, 9)}\n" for seed in range(100, 130)))
+    texts = [f"Read more\n{body}" for body in bodies]
+    assert by_id(remove_repeated_lines(corpus(spark, texts)), "text") == [texts[0], *bodies[1:]]
+
+
 def test_short_chance_repeats_are_left_alone(spark):
     texts = [f"Yes.\n{prose(seed, 18)} It is so. {prose(seed + 9, 18)}" for seed in range(3)]
     assert by_id(remove_repeated_lines(corpus(spark, texts)), "text") == texts
