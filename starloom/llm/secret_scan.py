@@ -36,12 +36,16 @@ PATTERN_KINDS = ("assign", *_KEY_PATTERNS)
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """An ASCII alphabet of keys, and the bits per character from which a window looks random."""
+    """An ASCII alphabet of keys, and the bits per character from which a window looks random.
+
+    A `fallback` class reports only spans that no pattern or earlier class has reported.
+    """
 
     kind: str
     alphabet: str
     window: int
     min_bits: float
+    fallback: bool = False
 
     def __post_init__(self) -> None:
         if not 0 < self.window < 128 or not self.alphabet.isascii():
@@ -53,6 +57,8 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 20, 3.0),
     CharacterClass("entropy_base32", string.ascii_uppercase + "234567", 24, 3.6),
     CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 24, 4.0),
+    CharacterClass("entropy_lower", string.ascii_lowercase + string.digits, 16, 3.1, True),
+    CharacterClass("entropy_short", string.ascii_letters + string.digits + "+/_-", 16, 3.3, True),
 )
 
 # Patterns of candidates that are varied but harmless.
@@ -60,9 +66,15 @@ ALLOW_LIST = (
     # A word or a number.
     r"^(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)$",
     # Names and paths made of words, perhaps with short numbers: snake_case, camelCase, v2/docs.
-    r"^(?:[A-Z]?[a-z]{3,}+|[A-Z][a-z]++|[+/_-]"
+    # Lower-case letters with several numbers and no separator are more likely a key.
+    r"^(?!(?:[a-z]*+[0-9]++){2}[a-z0-9]*+$)"
+    r"(?:[A-Z]?[a-z]{3,}+|[A-Z][a-z]++|[+/_-]"
     r"|(?<![A-Za-z0-9])(?:[a-z]++|[A-Z]++)?+[0-9]{0,8}+(?![A-Za-z0-9])[+/_-]?"
     r"|(?<=[a-z]{3})[0-9]{1,4}+)++$",
+    # Short names with an acronym: ThreadingTCPServer.
+    r"^(?=.{0,23}$)(?:[A-Z]?[a-z]{3,}+|[A-Z][a-z]{2}|_)*+[A-Z]{1,6}(?:[A-Z][a-z]{2,}+)*+$",
+    # Digits in groups, perhaps with an exponent.
+    r"^[0-9+/_-]++(?:[eE][+-][0-9]++)?$",
     # A UUID.
     r"(?i)^[a-z/_-]*[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}[a-z/_-]*$",
     # Placeholders, and alphabets written out.
@@ -183,7 +195,20 @@ def _findings(
         return F.transform(found, finding)
 
     findings = F.concat(*[labelled(order, *group) for order, group in enumerate(groups)])
-    return F.sort_array(findings)["secret"]
+    fallbacks = [each.kind for each in classes if each.fallback]
+
+    def without_repeats(ordered: Column) -> Column:
+        def is_new(own: Column, at: Column) -> Column:
+            # Findings with one start are neighbours, and each group has at most one of them.
+            reach = F.least(at, F.lit(len(groups)))
+            return ~own["kind"].isin(fallbacks) | ~F.exists(
+                F.slice(ordered, at - reach + 1, reach),
+                lambda other: (other["start"] == own["start"]) & (other["end"] == own["end"]),
+            )
+
+        return F.filter(ordered, is_new)
+
+    return let(F.sort_array(findings)["secret"], without_repeats)
 
 
 def _assignments(text: Column) -> Column:

@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -92,6 +93,23 @@ def test_nearly_all_random_keys_are_found(spark):
     assert sum(map(bool, kinds_in(spark, keys))) >= 0.99 * len(keys)
 
 
+def test_short_and_lower_case_keys_are_redacted(spark):
+    # The keys are made up for the test.
+    pick = random.Random(0)
+    lower, mixed = string.ascii_lowercase + string.digits, string.ascii_letters + string.digits
+    shapes = [(mixed, 16, 0.97), (mixed, 22, 0.99), (lower, 16, 0.9), (lower, 24, 0.98)]
+    shapes += [(lower, 32, 0.99), (lower, 40, 0.99)]
+    keys = ["".join(pick.choices(chars, k=k)) for chars, k, _ in shapes for _ in range(500)]
+    redacted = by_id(redact_secrets(corpus(spark, [f"use {key} here" for key in keys])), "text")
+    for at, (_, _, share) in enumerate(shapes):
+        assert redacted[500 * at : 500 * (at + 1)].count("use [SECRET] here") >= share * 500
+
+
+def test_words_names_and_numbers_as_long_as_short_keys_are_no_secrets(spark):
+    harmless = ["uncopyrightables", "ThreadingTCPServer", "base64decodestring", "31415_92653_58970"]
+    assert not any(kinds_in(spark, harmless))
+
+
 def test_the_allow_list_suppresses_harmless_strings(spark):
     harmless = [
         "TheQuickBrownFoxJumpsOverLazyDogs",
