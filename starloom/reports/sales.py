@@ -6,6 +6,8 @@ row of its customer and product, which would inflate every sum.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from starloom.functions.dates import is_weekend, month_start
 from starloom.plans.orders import CATEGORY, PURCHASED_AT
 from starloom.storage.scratch import materialize
 
+_CUBE_BITS = {"customer_state": 4, CATEGORY: 2, "year": 1}
+_GRAND_TOTAL = sum(_CUBE_BITS.values())
+
 
 def order_count() -> Column:
     """Aggregate: the distinct orders among the rows."""
@@ -113,41 +118,55 @@ def revenue_cube(orders: DataFrame) -> DataFrame:
 
     `rolled_up` adds 4 if the state is left out, 2 for the category and 1 for the year.
 
-    A plain cube with two distinct counts shuffles each row sixteen times. Here the cells of each
-    order and each customer are first brought together, already reduced to one row per cell, so
-    the eight subsets are de-duplicated in place and only their totals are shuffled.
+    A plain cube with two distinct counts shuffles each row sixteen times. Here an order or a
+    customer counts in just one of its cells within each group. Counts then add up like revenue,
+    so only the totals of the cells are repeated for the eight subsets.
     """
-    bits = {"customer_state": 4, CATEGORY: 2, "year": 1}
-    is_order = F.col("is_order")
-    members = (
-        orders.withColumn("is_order", F.explode(F.lit([True, False])))
-        .groupBy(
-            "customer_state",
-            CATEGORY,
-            F.year(PURCHASED_AT).alias("year"),
-            is_order,
-            F.when(is_order, F.col("order_id")).otherwise(F.col("customer_id")).alias("member"),
-        )
-        .agg(F.sum(F.when(is_order, F.col("total_order_value"))).alias("revenue"))
-    )
+    rows = orders.withColumn("year", F.year(PURCHASED_AT))
+    members = {"order_count": "order_id", "customer_count": "customer_id"}
+    cells = rows.groupBy(*_CUBE_BITS).agg(revenue())
+    for name, member in members.items():
+        counted = _member_cells(rows, member).groupBy(*_CUBE_BITS, "counts_in")
+        cells = cells.unionByName(counted.agg(F.count("*").alias(name)), allowMissingColumns=True)
     subset = [
         F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)).alias(name)
-        for name, bit in bits.items()
+        for name, bit in _CUBE_BITS.items()
     ]
+    counts_here = F.bit_get("counts_in", "rolled_up") == 1
+    counts = [or_zero(F.sum(F.when(counts_here, F.col(name)))).alias(name) for name in members]
     return (
-        members.repartition("member")
-        .withColumn("rolled_up", F.explode(F.lit(list(range(8)))))
-        .groupBy("rolled_up", *subset, is_order, "member")
-        .agg(F.sum("revenue").alias("revenue"))
-        .groupBy("rolled_up", *bits)
-        .agg(
-            F.count(F.when(is_order, F.col("member"))).alias("order_count"),
-            F.count(F.when(~is_order, F.col("member"))).alias("customer_count"),
-            total("revenue").alias("revenue"),
-        )
+        cells.withColumn("rolled_up", F.explode(F.lit(list(range(_GRAND_TOTAL + 1)))))
+        .groupBy("rolled_up", *subset)
+        .agg(*counts, total("revenue").alias("revenue"))
     )
 
 
+def _member_cells(rows: DataFrame, member: str) -> DataFrame:
+    """Each member's distinct cells. The first one in a group has bit `rolled_up` of `counts_in`.
+
+    Sorted by two dimensions, a cell opens a group of the first, or of both, if it differs in them
+    from the cell before it. Three such orders cover all subsets of one and of two dimensions.
+    """
+
+    def flag(opens: Column, *kept: str) -> Column:
+        return opens.cast("int") * (1 << (_GRAND_TOTAL - sum(_CUBE_BITS[name] for name in kept)))
+
+    def differs(name: str) -> Column:
+        return ~F.col("before")[name].eqNullSafe(F.col(name))
+
+    names, is_first = list(_CUBE_BITS), F.col("before").isNull()
+    cells = rows.where(F.col(member).isNotNull()).select(member, *names).distinct()
+    flags = flag(F.lit(True), *names) + flag(is_first)
+    for major, minor in pairwise([*names, names[0]]):
+        in_order = Window.partitionBy(member).orderBy(major, minor)
+        before = F.lag(F.struct(major, minor)).over(in_order)
+        opens = is_first | differs(major)
+        flags += flag(opens, major) + flag(opens | differs(minor), major, minor)
+        cells = cells.withColumn("before", before).select(member, *names, flags.alias("counts_in"))
+        flags = F.col("counts_in")
+    return cells
+
+
 def payment_mix(orders: DataFrame) -> DataFrame:
     """Payments, orders and money per month and payment type, counting each payment once.
 
