@@ -10,9 +10,10 @@ at all: every window of words that has come before is cut out too.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+import unicodedata
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
@@ -24,14 +25,15 @@ from xxhash import xxh3_128_digest
 
 from starloom.llm.expressions import columns_except, merged_spans, replace_spans
 from starloom.llm.facts import broadcast_if_few
-from starloom.llm.word_windows import anchors, normalised, windows
+from starloom.llm.word_windows import anchors, normalised, numbered, windows
 from starloom.llm.workers import ship_library, text_slices
 from starloom.storage.scratch import materialize, materialize_outcome
 
 LINES = r"\n"
 PARAGRAPHS = r"\n(?:[^\S\n]*+\n)+"
 
-_SENTENCE_END = re.compile(r"[.!?]\s+|[。！？]\s*")
+# A pattern that begins with one class of characters is searched faster than alternatives are.
+_SENTENCE_END = re.compile(r"[.!?。！？](?:\s+|(?<=[。！？]))")
 _PLACE = ["rank", "doc_id", "text_hash"]
 _DIGEST = ["digest_high", "digest_low"]
 _HASHED_COLUMNS = (
@@ -81,15 +83,21 @@ class Units:
         """
         start = offset = n_lines = 0
         has_short = False
+        folded = text.casefold()
+        in_place = len(folded) == len(text) and unicodedata.is_normalized("NFKC", text)
         breaks = [match.span() for match in re.finditer(self.separator, text)]
         for end, next_start in [*breaks, (len(text), len(text))]:
-            if line := normalised(text[start:end]):
+            # No white space but the blank is printable, so a plain line's units need only trimming.
+            line = folded[start:end].strip()
+            plain = in_place and "  " not in line and line.isprintable()
+            if line := line if plain else normalised(text[start:end]):
                 short = len(line) < self.min_line_chars
                 chars = len(line) if short else end - start
                 digest = xxh3_128_digest(line.encode())
                 yield digest, start, next_start, offset, chars, not short, short
-                for low, high in pairwise([] if short else self._inner_cuts(text, start, end)):
-                    digest = xxh3_128_digest(normalised(text[low:high]).encode())
+                for low, high in pairwise([] if short else self._cuts(text, start, end, plain)):
+                    unit = folded[low:high].strip() if plain else normalised(text[low:high])
+                    digest = xxh3_128_digest(unit.encode())
                     yield digest, low, high, offset + low - start, high - low, False, False
                 offset, n_lines, has_short = offset + chars, n_lines + 1, has_short or short
             start = next_start
@@ -98,15 +106,25 @@ class Units:
             if len(lines := normalised(text)) >= self.min_line_chars:
                 yield xxh3_128_digest(lines.encode()), 0, len(text), 0, offset, True, False
 
-    def _inner_cuts(self, text: str, start: int, end: int) -> list[int]:
+    def _cuts(self, text: str, start: int, end: int, plain: bool) -> list[int]:
+        """The ascending edges of a line's sentences and clauses; none if it is all one piece."""
         if self.min_passage_chars is None:
             return []
-        cuts = {start, end, *(match.end() for match in _SENTENCE_END.finditer(text, start, end))}
-        for low, high in pairwise(sorted(cuts)):
-            if len(text[low:high].split(None, self.clause_words)) > self.clause_words:
-                words = [low + match.start() for match in re.finditer(r"\S+", text[low:high])]
-                cuts.update(words[-self.clause_words : 0 : -self.clause_words])
-        return sorted(cuts) if len(cuts) > 2 else []
+        cuts = [start]
+        for high in [*map(re.Match.end, _SENTENCE_END.finditer(text, start, end)), end]:
+            if (low := cuts[-1]) == high:
+                continue
+            if not plain or text.count(" ", low, high) >= self.clause_words:
+                backwards, taken = text[low:high][::-1], [0]
+                while clause := self._clause.match(backwards, taken[-1]):
+                    taken.append(clause.end())
+                cuts += [high - chars for chars in taken[:0:-1]]
+            cuts.append(high)
+        return cuts if len(cuts) > 2 else []
+
+    @cached_property
+    def _clause(self) -> re.Pattern[str]:
+        return re.compile(r"\s*+\S++" * self.clause_words + r"(?=\s++\S)")
 
 
 def remove_repeated_lines(
@@ -144,7 +162,8 @@ def _identity() -> Column:
 
 
 def _removed_spans(placed: DataFrame, units: Units) -> DataFrame:
-    found = _repeated_units(placed, units)
+    # The units' shuffles and scratch are released before the windows need the disk.
+    found = materialize_outcome(placed.sparkSession, lambda: _repeated_units(placed, units))
     if units.min_passage_chars is not None:
         found = found.unionByName(_repeated_windows(placed, units.window_words))
     return _merged_per_document(found, "removed_spans")
@@ -152,7 +171,7 @@ def _removed_spans(placed: DataFrame, units: Units) -> DataFrame:
 
 def _repeated_units(placed: DataFrame, units: Units) -> DataFrame:
     """The spans of repeated lines, and of the runs of repeated units that are long enough."""
-    later = _later_occurrences(_hashed(placed, units.of, _UNIT_FIELDS))
+    later = _later_occurrences(_hashed(placed, partial(_units_of, units=units), _UNIT_FIELDS))
     later = materialize(later.select("doc_id", "text_hash", *_DIGEST, *_UNIT_FIELDS))
     spans = F.collect_set(F.when(F.col("whole"), F.struct("start", "end")))
     if units.min_passage_chars is not None:
@@ -163,6 +182,15 @@ def _repeated_units(placed: DataFrame, units: Units) -> DataFrame:
     return per_document.select("doc_id", "text_hash", F.inline("spans")).unionByName(frequent)
 
 
+def _units_of(texts: Sequence[str], units: Units) -> dict[str, np.ndarray]:
+    fields = [(name, _NUMPY_TYPES[kind]) for name, kind in _UNIT_FIELDS.items()]
+    layout = np.dtype([("digest", "V16"), *fields])
+    per_text = [np.fromiter(units.of(text), layout) for text in texts]
+    found = np.frombuffer(b"".join(own.tobytes() for own in per_text), layout)
+    rows = np.repeat(np.arange(len(texts)), [len(own) for own in per_text])
+    return {"row": rows} | {name: found[name] for name in layout.names}
+
+
 def _frequent_lines(later: DataFrame, n_documents: int, min_excess: int) -> DataFrame:
     """The spans of those repeats whose line is repeated in far more documents than by chance."""
     by_chance = n_documents * F.pow(2.0, -_BITS_PER_CHAR * F.max("chars"))
@@ -222,16 +250,16 @@ def _later_occurrences(hashed: DataFrame) -> DataFrame:
 
 
 def _hashed(
-    placed: DataFrame, cut: Callable[..., Iterator[tuple]], fields: dict[str, str], *arguments: str
+    placed: DataFrame, cut: Callable[..., dict], fields: dict[str, str], *arguments: str
 ) -> DataFrame:
-    """A row for each digest and its `fields` that `cut` makes of a text and the other columns."""
+    """A row for each digest and its `fields` that `cut` makes of texts and the other columns."""
 
     def hashed_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             start = 0
             for (texts,) in text_slices(batch["text"]):
                 rows = batch.slice(start, len(texts))
-                units = map(cut, texts.to_pylist(), *[rows[name].to_pylist() for name in arguments])
+                units = cut(texts.to_pylist(), *[rows[name] for name in arguments])
                 yield _hashed_units(rows.select(_PLACE), units, fields)
                 start += len(texts)
 
@@ -244,23 +272,34 @@ def _hashed(
 
 
 def _hashed_units(
-    places: pa.RecordBatch, units: Iterator[Iterator[tuple]], fields: dict[str, str]
+    places: pa.RecordBatch, units: dict[str, np.ndarray], fields: dict[str, str]
 ) -> pa.RecordBatch:
     """The units of a slice. One is `outranked` by an earlier equal one, and `outranks` a later."""
-    numbered = pa.table(places).append_column("row", pa.array(np.arange(places.num_rows)))
-    distinct = numbered.group_by(_PLACE, use_threads=False).aggregate([("row", "min")])
+    indexed = pa.table(places).append_column("row", pa.array(np.arange(places.num_rows)))
+    distinct = indexed.group_by(_PLACE, use_threads=False).aggregate([("row", "min")])
     rows = distinct.sort_by([(name, "ascending") for name in _PLACE])["row_min"].to_numpy()
 
-    layout = np.dtype([("digest", "V16"), *((name, _NUMPY_TYPES[fields[name]]) for name in fields)])
-    per_row = [np.fromiter(of_row, layout) for of_row in units]
-    found = np.concatenate([per_row[row] for row in rows])
-    high, low = np.frombuffer(found["digest"].tobytes(), np.int64).reshape(-1, 2).T
-    by_digest = np.lexsort([low, high])
+    offsets = np.searchsorted(units["row"], np.arange(places.num_rows + 1))
+    owner, place = numbered(np.diff(offsets)[rows])
+    in_order = offsets[rows][owner] + place
+    high, low = units["digest"].take(in_order).view(np.int64).reshape(-1, 2).T
+    by_digest = _stably_sorted_repeats(high, low)
     equal = (np.diff(high[by_digest]) == 0) & (np.diff(low[by_digest]) == 0)
-    outranked, outranks = np.zeros((2, len(found)), bool)
+    outranked, outranks = np.zeros((2, len(in_order)), bool)
     outranked[by_digest[1:]] = outranks[by_digest[:-1]] = equal
 
-    owners = pc.take(places, np.repeat(rows, [len(per_row[row]) for row in rows]))
+    owners = pc.take(places, rows[owner])
     columns = {name: owners[name] for name in _PLACE} | {"digest_high": high, "digest_low": low}
     columns |= {"outranked": outranked, "outranks": outranks}
-    return pa.record_batch(columns | {name: found[name] for name in fields})
+    columns |= {name: units[name][in_order].astype(_NUMPY_TYPES[fields[name]]) for name in fields}
+    return pa.record_batch(columns)
+
+
+def _stably_sorted_repeats(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """The places of the digests that share their high half. Only they need the slow stable sort."""
+    order = np.argsort(high)
+    ties = np.flatnonzero(np.diff(high[order]) == 0)
+    is_shared = np.zeros(len(high), bool)
+    is_shared[order[ties]] = is_shared[order[ties + 1]] = True
+    shared = np.flatnonzero(is_shared)
+    return shared[np.lexsort([low[shared], high[shared]])]

@@ -3,18 +3,27 @@
 A window's anchor is the least hash among the shorter runs of words inside it. It depends on nothing
 outside the window, so equal windows have equal anchors wherever they stand. Neighbouring windows
 mostly share theirs, which makes anchors far fewer than windows.
+
+Many texts are taken at once. Results are columns in the order of the texts, which `row` numbers.
 """
 
 from __future__ import annotations
 
-import re
 import unicodedata
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import pairwise
+from collections.abc import Sequence
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+import pyarrow as pa
+from xxhash import xxh3_128_digest
+
+from starloom.llm.words import PerText, mixed
+from starloom.llm.workers import offsets_of
+
+# The ideographic space is the last white space; the entry after it stands for all later characters.
+_IS_SPACE = np.array([chr(code).isspace() for code in range(ord("\u3000") + 2)])
+_IS_SPACE_BYTE = _IS_SPACE[:128].tobytes() + bytes(128)
+# The white space beyond ASCII that the compatibility form leaves as it is.
+_WIDE_SPACES = "\x85\u1680\u2028\u2029"
 
 
 def normalised(unit: str) -> str:
@@ -22,41 +31,98 @@ def normalised(unit: str) -> str:
     return " ".join(unicodedata.normalize("NFKC", unit).casefold().split())
 
 
-def anchors(text: str, words: int) -> Iterator[tuple[bytes, int, int]]:
-    """Each anchor as a digest, with the start and exclusive end of the numbers of its windows.
+def numbered(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each item of lists with these sizes, the number of its list and its place in it."""
+    offsets = offsets_of(sizes)
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    return owners, np.arange(offsets[-1]) - offsets[owners]
+
+
+def anchors(texts: Sequence[str], words: int) -> dict[str, np.ndarray]:
+    """Each anchor as a `digest`, with the `start` and exclusive `end` of its windows' numbers.
 
     Every window belongs to one entry, and two equal windows never belong to the same one.
     """
-    hashes = _word_hashes(text)
-    if len(hashes) < words:
-        return
+    hashes = _word_hashes(texts)
     width = max(1, words // 3)
-    totals = np.concatenate([np.zeros(1, np.uint64), hashes.cumsum()])
+    totals = np.concatenate([np.zeros(1, np.uint64), hashes.values.cumsum()])
     runs = totals[width:] - totals[:-width]
-    least = sliding_window_view(runs, words - width + 1).argmin(axis=1)
-    least += np.arange(len(least))
-    changes = np.flatnonzero(np.diff(least)) + 1
-    for start, end in pairwise([0, *changes.tolist(), len(least)]):
-        yield int(runs[least[start]]).to_bytes(16), start, end
+    rows, numbers = numbered(np.maximum(hashes.sizes - words + 1, 0))
+    firsts = hashes.offsets[rows] + numbers
+    least = _sliding_minimum(runs, words - width + 1)[firsts]
+    # An entry also ends where its run leaves the window, although an equal run may take over.
+    opens = numbers == 0
+    opens[1:] |= (least[1:] != least[:-1]) | (runs[firsts[:-1]] == least[:-1])
+    entries = np.flatnonzero(opens)
+    return {
+        "row": rows[entries],
+        "digest": np.repeat(least[entries], 2).view("V16"),
+        "start": numbers[entries],
+        "end": numbers[entries] + np.diff(entries, append=len(opens)),
+    }
 
 
-def windows(
-    text: str, stretches: Sequence[Mapping[str, int]], words: int
-) -> Iterator[tuple[bytes, int, int]]:
-    """The digest, start and end in code points of each window whose number is in a stretch.
+def windows(texts: Sequence[str], stretches: pa.ListArray, words: int) -> dict[str, np.ndarray]:
+    """The `digest`, `start` and `end` in code points of each window whose number is in a stretch.
 
     A window takes the blanks after its last word along, but no line break.
     """
-    hashes = _word_hashes(text).data
-    spans = [match.span() for match in re.finditer(r"\S+[^\S\r\n]*", text)]
-    for stretch in stretches:
-        for at in range(stretch["start"], stretch["end"]):
-            yield xxh3_128_digest(hashes[at : at + words]), spans[at][0], spans[at + words - 1][1]
+    hashes = _word_hashes(texts)
+    low, high = (stretches.flatten().field(side).to_numpy() for side in ("start", "end"))
+    stretch, place = numbered(high - low)
+    rows = numbered(stretches.value_lengths().to_numpy())[0][stretch]
+    firsts = hashes.offsets[rows] + low[stretch] + place
+    data, size = hashes.values.tobytes(), 8 * words
+    digests = b"".join([xxh3_128_digest(data[at : at + size]) for at in (8 * firsts).tolist()])
+
+    codes = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le"), "<u4")
+    starts = np.append(_word_edges(_IS_SPACE.take(codes, mode="clip"))[0], len(codes))
+    breaks = np.flatnonzero((codes == ord("\n")) | (codes == ord("\r")))
+    line_ends = breaks[np.searchsorted(breaks, starts[firsts + words - 1])]
+    origins = offsets_of([len(text) + 1 for text in texts])[rows]
+    return {
+        "row": rows,
+        "digest": np.frombuffer(digests, "V16"),
+        "start": starts[firsts] - origins,
+        "end": np.minimum(starts[firsts + words], line_ends) - origins,
+    }
+
+
+def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    covered = 1
+    while step := min(covered, width - covered):
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
+def _word_edges(is_space: np.ndarray) -> np.ndarray:
+    """The starts and the ends of the words of a text that ends in white space."""
+    return np.flatnonzero(np.diff(is_space, prepend=True)).reshape(-1, 2).T
+
+
+def _word_hashes(texts: Sequence[str]) -> PerText:
+    """Each word's hash: a sum over its blocks of eight bytes, each mixed with its place."""
+    folded = [_folded(text).encode() for text in texts]
+    data = b" ".join([*folded, b" " * 8])
+    starts, ends = _word_edges(np.frombuffer(data.translate(_IS_SPACE_BYTE), bool))
+    n_blocks = (ends - starts + 7) // 8
+    word, place = numbered(n_blocks)
+    block_starts = starts[word] + 8 * place
+    bytes_left = (ends[word] - block_starts).view(np.uint64)
+    blocks = np.ndarray(len(data) - 7, "<u8", data, strides=1)[block_starts]
+    # This drops the bytes that a word's last block has read beyond it.
+    blocks <<= 64 - 8 * np.minimum(bytes_left, 8)
+    totals = mixed(mixed(blocks) + bytes_left).cumsum()[offsets_of(n_blocks)[1:] - 1]
+    offsets = np.searchsorted(starts, offsets_of([len(text) + 1 for text in folded]))
+    return PerText(np.diff(totals, prepend=np.uint64(0)), offsets)
 
 
-def _word_hashes(text: str) -> np.ndarray:
-    words = normalised(text).encode().split()
+def _folded(text: str) -> str:
+    """As many words as the text has, each of them normalised, with ASCII white space between."""
+    if unicodedata.is_normalized("NFKC", text) and not any(wide in text for wide in _WIDE_SPACES):
+        return text.casefold()
+    whole, words = normalised(text), text.split()
+    if whole.count(" ") < len(words):
+        return whole
     # The compatibility form of a few characters holds a blank, which must not split their word.
-    if not unicodedata.is_normalized("NFKC", text) and len(words) != len(text.split()):
-        words = [normalised(word).encode() for word in text.split()]
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+    return " ".join(normalised(word).replace(" ", "\N{NO-BREAK SPACE}") for word in words)

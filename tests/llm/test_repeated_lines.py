@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
+from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from starloom.llm import queries
+from starloom.llm import queries, repeated_lines
 from starloom.llm.repeated_lines import PARAGRAPHS, Units, normalised, remove_repeated_lines
+from starloom.storage.scratch import application_folder
 from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, sample_column, with_clashes
 from tests.support.comparing import rows_of
 from tests.support.sessions import settings
@@ -129,3 +133,25 @@ def test_spans_lead_from_the_original_to_the_cleaned_text(spark, sample_tables):
         assert row.removed_chars == len(original) - len(row.text)
         if first_with[original] != row.doc_id:
             assert all(len(normalised(line)) < 20 for line in row.text.split("\n"))
+
+
+def test_plain_lines_get_the_same_digests_without_normalising_each_unit(monkeypatch):
+    plain = f"{prose(1, 90)}\nÉté {' '.join(run_on_words(2, 70))}"
+    expected = [digest for digest, *_ in Units().of(plain.upper().replace(" ", " \t"))]
+    monkeypatch.setattr(repeated_lines, "normalised", slow_way := Mock(wraps=normalised))
+    assert [digest for digest, *_ in Units().of(plain)] == expected
+    assert len(expected) == 16 and slow_way.call_count == 0
+
+
+def test_the_digests_of_units_leave_the_disk_before_windows_are_made(spark, monkeypatch):
+    folder, find_windows = Path(application_folder(spark)), repeated_lines._repeated_windows
+    earlier, stored = set(folder.rglob("part-*.parquet")), set()
+
+    def watched(*arguments):
+        for part in set(folder.rglob("part-*.parquet")) - earlier:
+            stored.update(pq.read_schema(part).names)
+        return find_windows(*arguments)
+
+    monkeypatch.setattr(repeated_lines, "_repeated_windows", watched)
+    assert by_id(remove_repeated_lines(corpus(spark, [FOOTER, FOOTER])), "text") == [FOOTER, ""]
+    assert "start" in stored and "digest_high" not in stored
