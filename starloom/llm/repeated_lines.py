@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from starloom.llm.expressions import columns_except, merged_spans, replace_spans
+from starloom.llm.expressions import columns_except, let, merged_spans, replace_spans
 from starloom.llm.facts import broadcast_if_few
 from starloom.llm.word_windows import anchors, normalised, numbered, windows
 from starloom.llm.workers import ship_library, text_slices
@@ -37,8 +37,7 @@ _SENTENCE_END = re.compile(r"[.!?。！？](?:\s+|(?<=[。！？]))")
 _PLACE = ["rank", "doc_id", "text_hash"]
 _DIGEST = ["digest_high", "digest_low"]
 _HASHED_COLUMNS = (
-    "rank double, doc_id long, text_hash long, digest_high long, digest_low long, "
-    "outranked boolean, outranks boolean"
+    "rank double, doc_id long, text_hash long, digest_high long, digest_low long, outranked boolean"
 )
 _SPAN_FIELDS = {"start": "int", "end": "int"}
 _UNIT_FIELDS = {
@@ -48,7 +47,15 @@ _UNIT_FIELDS = {
     "whole": "boolean",
     "short": "boolean",
 }
-_NUMPY_TYPES = {"int": "i4", "boolean": "?"}
+_ANCHOR_FIELDS = {
+    **_SPAN_FIELDS,
+    "span_start": "int",
+    "span_end": "int",
+    "anchor": "long",
+    "variant": "boolean",
+    "contested": "boolean",
+}
+_NUMPY_TYPES = {"int": "i4", "long": "i8", "boolean": "?"}
 
 # Less than a character of a short line tells, so the chance of meeting that line is overrated.
 _BITS_PER_CHAR = 1.5
@@ -205,13 +212,15 @@ def _long_runs(min_chars: int) -> Column:
     """Aggregate units to the spans of those runs of them that have at least this length."""
 
     # Edges compare by offset, a start before an end, and carry their place in the text along.
-    def edge(offset: Column, side: str) -> Column:
+    def edge(unit: Column, side: str) -> Column:
+        offset = unit["offset"] + unit["chars"] if side == "end" else unit["offset"]
         closes = F.lit(side == "end").alias("closes")
-        return F.struct(offset.alias("offset"), closes, F.col(side).alias("at")).alias(side)
+        return F.struct(offset.alias("offset"), closes, unit[side].alias("at")).alias(side)
 
-    unit = F.struct(edge(F.col("offset"), "start"), edge(F.col("offset") + F.col("chars"), "end"))
+    units = F.collect_list(F.struct("start", "end", "offset", "chars"))
+    edges = F.transform(units, lambda unit: F.struct(edge(unit, "start"), edge(unit, "end")))
     runs = F.filter(
-        merged_spans(F.collect_list(unit)),
+        let(edges, merged_spans),
         lambda run: run["end"]["offset"] - run["start"]["offset"] >= min_chars,
     )
     return F.transform(
@@ -220,19 +229,54 @@ def _long_runs(min_chars: int) -> Column:
 
 
 def _repeated_windows(placed: DataFrame, words: int) -> DataFrame:
-    """The spans that repeated windows cover. One with a unique anchor is unique, and is skipped."""
-    rivals = F.count("*").over(Window.partitionBy(*_DIGEST, "contest"))
-    shared = (
-        _hashed(placed, partial(anchors, words=words), _SPAN_FIELDS)
-        .withColumn("shared", F.col("outranked") | F.col("outranks") | (rivals > 1))
-        .where("shared")
-    )
-    stretches = materialize(_merged_per_document(shared, "stretches"))
+    """The spans that repeated windows cover.
+
+    The neighbouring windows of an anchor go as one if all their words came before. They are
+    compared one by one only where the same anchor stands among different words.
+    """
+    shared = materialize(_shared_anchors(placed, words))
+    stretches = materialize(_merged_per_document(shared.where(~F.col("copied")), "stretches"))
     suspects = placed.join(broadcast_if_few(stretches, "stretches"), "identity")
     later = _later_occurrences(
         _hashed(suspects, partial(windows, words=words), _SPAN_FIELDS, "stretches")
     )
-    return later.select("doc_id", "text_hash", "start", "end")
+    copies = shared.where("copied").select("doc_id", "text_hash", "span_start", "span_end")
+    return later.select("doc_id", "text_hash", "start", "end").union(copies)
+
+
+def _shared_anchors(placed: DataFrame, words: int) -> DataFrame:
+    """The entries that are `copied` from an earlier one, or whose anchor has several wordings."""
+    entries = _hashed(placed, partial(_anchors_of, words=words), _ANCHOR_FIELDS)
+    # One wording of an anchor stands for its slice, so a very frequent phrase is no hot key either.
+    entries = entries.withColumn("contest", _own_key(F.col("outranked") | F.col("variant")))
+    # In this order one shuffle and one sort serve both windows.
+    same_anchor = (
+        Window.partitionBy("anchor", "contest")
+        .orderBy(*_DIGEST, *_earliest_first())
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    contested = F.max("contested").over(same_anchor)
+    for half in _DIGEST:
+        contested |= F.min(half).over(same_anchor) != F.max(half).over(same_anchor)
+    return (
+        entries.withColumn("contested", contested)
+        .withColumn("copied", _is_later("anchor", "contest", *_DIGEST))
+        .where(F.col("copied") | F.col("contested"))
+        .select("doc_id", "text_hash", "start", "end", "span_start", "span_end", "copied")
+    )
+
+
+def _anchors_of(texts: Sequence[str], words: int) -> dict[str, np.ndarray]:
+    """The entries of `anchors`, with their wording as their digest.
+
+    A `variant` is worded unlike the first entry of its anchor, which makes all of them `contested`.
+    """
+    found = anchors(texts, words)
+    anchor, wording = found["digest"].view(np.int64)[::2], found["wording"]
+    _, firsts, group = np.unique(anchor, return_index=True, return_inverse=True)
+    variant = wording != wording[firsts[group]]
+    contested = np.isin(group, group[variant])
+    return found | {"digest": wording, "anchor": anchor, "variant": variant, "contested": contested}
 
 
 def _merged_per_document(spans: DataFrame, name: str) -> DataFrame:
@@ -242,11 +286,20 @@ def _merged_per_document(spans: DataFrame, name: str) -> DataFrame:
 
 
 def _later_occurrences(hashed: DataFrame) -> DataFrame:
-    earliest_first = Window.partitionBy(*_DIGEST, "contest").orderBy(
-        *map(F.asc_nulls_last, _PLACE), "start"
-    )
-    is_later = F.col("outranked") | (F.rank().over(earliest_first) > 1)
-    return hashed.withColumn("later", is_later).where("later")
+    return hashed.withColumn("later", _is_later(*_DIGEST, "contest")).where("later")
+
+
+def _is_later(*alike: str) -> Column:
+    rivals = Window.partitionBy(*alike).orderBy(*_earliest_first())
+    return F.col("outranked") | (F.rank().over(rivals) > 1)
+
+
+def _earliest_first() -> list[Column]:
+    return [*map(F.asc_nulls_last, _PLACE), F.asc("start")]
+
+
+def _own_key(is_settled: Column) -> Column:
+    return F.when(is_settled, F.xxhash64(*_PLACE, "start"))
 
 
 def _hashed(
@@ -267,14 +320,14 @@ def _hashed(
     inputs = placed.select("rank", "identity.*", "text", *arguments)
     # Only the earliest occurrence in each slice competes with other slices. The outranked ones
     # pass through the shuffle under keys of their own, so a very frequent line is no hot key.
-    contest = F.when(F.col("outranked"), F.xxhash64(*_PLACE, "start"))
+    contest = _own_key(F.col("outranked"))
     return inputs.mapInArrow(hashed_slices, columns).withColumn("contest", contest)
 
 
 def _hashed_units(
     places: pa.RecordBatch, units: dict[str, np.ndarray], fields: dict[str, str]
 ) -> pa.RecordBatch:
-    """The units of a slice. One is `outranked` by an earlier equal one, and `outranks` a later."""
+    """The units of a slice. One is `outranked` by an earlier equal one."""
     indexed = pa.table(places).append_column("row", pa.array(np.arange(places.num_rows)))
     distinct = indexed.group_by(_PLACE, use_threads=False).aggregate([("row", "min")])
     rows = distinct.sort_by([(name, "ascending") for name in _PLACE])["row_min"].to_numpy()
@@ -285,12 +338,12 @@ def _hashed_units(
     high, low = units["digest"].take(in_order).view(np.int64).reshape(-1, 2).T
     by_digest = _stably_sorted_repeats(high, low)
     equal = (np.diff(high[by_digest]) == 0) & (np.diff(low[by_digest]) == 0)
-    outranked, outranks = np.zeros((2, len(in_order)), bool)
-    outranked[by_digest[1:]] = outranks[by_digest[:-1]] = equal
+    outranked = np.zeros(len(in_order), bool)
+    outranked[by_digest[1:]] = equal
 
     owners = pc.take(places, rows[owner])
     columns = {name: owners[name] for name in _PLACE} | {"digest_high": high, "digest_low": low}
-    columns |= {"outranked": outranked, "outranks": outranks}
+    columns |= {"outranked": outranked}
     columns |= {name: units[name][in_order].astype(_NUMPY_TYPES[fields[name]]) for name in fields}
     return pa.record_batch(columns)
 

@@ -42,6 +42,8 @@ def anchors(texts: Sequence[str], words: int) -> dict[str, np.ndarray]:
     """Each anchor as a `digest`, with the `start` and exclusive `end` of its windows' numbers.
 
     Every window belongs to one entry, and two equal windows never belong to the same one.
+    `wording` is a digest of all the words in an entry's windows, which together cover the code
+    points from `span_start` to `span_end`.
     """
     hashes = _word_hashes(texts)
     width = max(1, words // 3)
@@ -54,11 +56,17 @@ def anchors(texts: Sequence[str], words: int) -> dict[str, np.ndarray]:
     opens = numbers == 0
     opens[1:] |= (least[1:] != least[:-1]) | (runs[firsts[:-1]] == least[:-1])
     entries = np.flatnonzero(opens)
+    sizes = np.diff(entries, append=len(opens))
+    low, high = firsts[entries], firsts[entries] + sizes + words - 1
+    span_start, span_end = _spans(texts, rows[entries], low, high)
     return {
         "row": rows[entries],
         "digest": np.repeat(least[entries], 2).view("V16"),
         "start": numbers[entries],
-        "end": numbers[entries] + np.diff(entries, append=len(opens)),
+        "end": numbers[entries] + sizes,
+        "wording": _digests(hashes, low, high),
+        "span_start": span_start,
+        "span_end": span_end,
     }
 
 
@@ -72,20 +80,27 @@ def windows(texts: Sequence[str], stretches: pa.ListArray, words: int) -> dict[s
     stretch, place = numbered(high - low)
     rows = numbered(stretches.value_lengths().to_numpy())[0][stretch]
     firsts = hashes.offsets[rows] + low[stretch] + place
-    data, size = hashes.values.tobytes(), 8 * words
-    digests = b"".join([xxh3_128_digest(data[at : at + size]) for at in (8 * firsts).tolist()])
+    start, end = _spans(texts, rows, firsts, firsts + words)
+    digests = _digests(hashes, firsts, firsts + words)
+    return {"row": rows, "digest": digests, "start": start, "end": end}
 
+
+def _digests(hashes: PerText, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The digest of the words from each `low` to its exclusive `high`."""
+    data, edges = hashes.values.tobytes(), zip((8 * low).tolist(), (8 * high).tolist(), strict=True)
+    return np.frombuffer(b"".join([xxh3_128_digest(data[at:to]) for at, to in edges]), "V16")
+
+
+def _spans(
+    texts: Sequence[str], rows: np.ndarray, low: np.ndarray, high: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words from each `low` to its exclusive `high` start and end in their text."""
     codes = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le"), "<u4")
     starts = np.append(_word_edges(_IS_SPACE.take(codes, mode="clip"))[0], len(codes))
     breaks = np.flatnonzero((codes == ord("\n")) | (codes == ord("\r")))
-    line_ends = breaks[np.searchsorted(breaks, starts[firsts + words - 1])]
+    line_ends = breaks[np.searchsorted(breaks, starts[high - 1])]
     origins = offsets_of([len(text) + 1 for text in texts])[rows]
-    return {
-        "row": rows,
-        "digest": np.frombuffer(digests, "V16"),
-        "start": starts[firsts] - origins,
-        "end": np.minimum(starts[firsts + words], line_ends) - origins,
-    }
+    return starts[low] - origins, np.minimum(starts[high], line_ends) - origins
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from pathlib import Path
 from unittest.mock import Mock
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from starloom.llm import queries, repeated_lines
@@ -30,6 +32,17 @@ def first_lines_only(texts):
         yield "".join(kept)
 
 
+def first_windows_only(documents, size):
+    seen = set()
+    for doc_id, text in documents:
+        words, repeated = text.split(), set()
+        for at in range(len(words) - size + 1):
+            if (window := tuple(words[at : at + size])) in seen:
+                repeated.update(range(at, at + size))
+            seen.add(window)
+        yield doc_id, "".join(f"{word} " for at, word in enumerate(words) if at not in repeated)
+
+
 def without(text, spans):
     for start, end in reversed(spans):
         text = text[:start] + text[end:]
@@ -155,3 +168,36 @@ def test_the_digests_of_units_leave_the_disk_before_windows_are_made(spark, monk
     monkeypatch.setattr(repeated_lines, "_repeated_windows", watched)
     assert by_id(remove_repeated_lines(corpus(spark, [FOOTER, FOOTER])), "text") == [FOOTER, ""]
     assert "start" in stored and "digest_high" not in stored
+
+
+def test_only_the_ends_of_a_copied_passage_are_compared_window_by_window(spark, monkeypatch):
+    compared, windows = spark.sparkContext.accumulator(0), repeated_lines.windows
+
+    def counted(texts, stretches, words):
+        found = windows(texts, stretches, words)
+        compared.add(len(found["row"]))
+        return found
+
+    monkeypatch.setattr(repeated_lines, "windows", counted)
+    passage = " ".join(run_on_words(1, 2000))
+    texts = [f"before{at} {passage} after{at}" for at in range(10)]
+    expected = [texts[0], *[f"before{at} after{at}" for at in range(1, 10)]]
+    assert by_id(remove_repeated_lines(corpus(spark, texts)), "text") == expected
+    assert 0 < compared.value < 100 * len(texts)
+
+
+@pytest.mark.parametrize("batch_rows", ["2", "1000"])
+def test_overlapping_and_edited_copies_lose_exactly_their_repeated_windows(spark, batch_rows):
+    pick, source, documents = random.Random(0), run_on_words(1, 900), []
+    for doc_id in [*range(80), None]:
+        start = pick.randrange(850)
+        words = [word if pick.random() > 0.03 else "edited" for word in source[start : start + 90]]
+        documents.append((doc_id, " ".join([f"own{doc_id}", *words * pick.choice([1, 2]), ""])))
+    expected = list(first_windows_only(documents, 9))
+    odd = [(0, None), (1, ""), (None, None), (2, " \n")]
+    ids, texts = zip(*documents, *documents[::4], *odd, strict=True)
+    windows_alone = Units(clause_words=200, window_words=9)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        cleaned = remove_repeated_lines(corpus(spark, texts, ids), windows_alone)
+    found = Counter((row.doc_id, row.text) for row in cleaned.collect())
+    assert found == Counter([*expected, *expected[::4], *odd])

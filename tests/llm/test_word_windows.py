@@ -57,3 +57,16 @@ def test_equal_windows_have_one_anchor_but_entries_of_their_own(words):
         assert len(set(own)) == len(own)
         assert all(anchor_of.setdefault(content, digest) == digest for content in own)
     assert not contents
+
+
+@pytest.mark.parametrize("words", [1, 4, 51])
+def test_an_entry_has_the_wording_and_the_span_of_its_windows(words):
+    texts = mixed_texts()
+    known = {(row, number): rest for row, number, *rest in each_window(texts, words)}
+    found, pairs = anchors(texts, words), set()
+    names = ["row", "start", "end", "wording", "span_start", "span_end"]
+    for row, start, end, wording, *span in zip(*[found[n].tolist() for n in names], strict=True):
+        starts, ends, contents = zip(*[known[row, at] for at in range(start, end)], strict=True)
+        assert span == [starts[0], ends[-1]]
+        pairs.add((contents, wording))
+    assert len(pairs) == len(dict(pairs)) == len(set(found["wording"].tolist()))
