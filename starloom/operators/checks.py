failed_check_rows: scan a relation once for all its row-level checks

Symptom: Building a warehouse from 2.2 million rows and storing the offenders of its checks read 24.0 million rows.
Evidence: Every not-null and non-negative check scanned its whole relation: five scans of the clean trips, two of the delivered orders and two of the order fact.
Fix: One scan per relation sets aside the rows that fail any of these checks, and each check fills its own table from those. The stored offenders are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 714 -> 627 s, shuffle 2.49 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 7.15 -> 4.91 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 222 -> 222 MB; at 6 GB of input CPU 2776 -> 2690 s, shuffle 22.72 -> 22.72 GB, spill 0.00 -> 0.00 GB, read 42.11 -> 28.86 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 371 -> 371 MB; with hot keys, at 1 GB of input CPU 1817 -> 1806 s, shuffle 4.49 -> 4.49 GB, spill 1.17 -> 1.27 GB, read 9.75 -> 7.07 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 1346 -> 1246 MB.

@@ -10,6 +10,7 @@ from datetime import timedelta
 from enum import StrEnum
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,6 +76,27 @@ class Check:
         return offending.select(*map(quoted, rows.columns))
 
 
+def scan_groups(checks: Sequence[Check]) -> list[list[Check]]:
+    """The row-level checks of each relation together, and each uniqueness check by itself."""
+    row_checks: dict[str, list[Check]] = {}
+    for check in checks:
+        if check.kind != Kind.UNIQUE:
+            row_checks.setdefault(check.relation, []).append(check)
+    return [*([check] for check in checks if check.kind == Kind.UNIQUE), *row_checks.values()]
+
+
+def suspect_rows(rows: DataFrame, group: Sequence[Check]) -> DataFrame:
+    """At least the rows that fail a check of one of the `scan_groups`, for one scan of `rows`."""
+    if len(group) == 1:
+        return rows
+    try:
+        suspects = rows.where(reduce(operator.or_, [check.offence() for check in group]))
+    except AnalysisException:
+        # A check that does not fit the relation raises on its own, and must not stop the others.
+        return rows
+    return materialize(suspects)
+
+
 def check_report(relations: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """One row per check with its number of failures and `pass` or `fail`.
 

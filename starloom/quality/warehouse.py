@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
-from starloom.operators.checks import Check, Kind, check_report, foreign_key_report
+from starloom.operators.checks import (
+    Check,
+    Kind,
+    check_report,
+    foreign_key_report,
+    scan_groups,
+    suspect_rows,
+)
 from starloom.storage.scratch import scratch_scope
 from starloom.storage.warehouse import Warehouse
 
@@ -64,15 +71,21 @@ def store_offenders(
     offenders: Warehouse,
     checks: Sequence[Check] = DECLARED_CHECKS,
 ) -> None:
-    """Replace a table for each check with the rows that fail it, which may be none."""
-    relations = _relations(warehouse, views, checks)
+    """Replace a table for each check with the rows that fail it, which may be none.
+
+    All row-level checks of a relation share one scan of it.
+    """
+    spark, relations = warehouse.spark, _relations(warehouse, views, checks)
+
+    def store(group: Sequence[Check]) -> None:
+        rows = suspect_rows(relations[group[0].relation], group)
+        run_together(spark, *[partial(replace_table, check, rows) for check in group])
 
-    def store(check: Check) -> None:
-        rows = check.offending_rows(relations[check.relation])
-        offenders.table(offenders_name(check)).replace(rows)
+    def replace_table(check: Check, rows: DataFrame) -> None:
+        offenders.table(offenders_name(check)).replace(check.offending_rows(rows))
 
     with scratch_scope():
-        run_together(warehouse.spark, *[partial(store, check) for check in checks])
+        run_together(spark, *[partial(store, group) for group in scan_groups(checks)])
 
 
 def offenders_name(check: Check) -> str:

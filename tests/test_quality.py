@@ -5,12 +5,14 @@ from __future__ import annotations
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from starloom.history import nightly
 from starloom.operators import checks
 from starloom.operators.checks import Check, Kind
 from starloom.quality import queries
 from starloom.quality.loads import freshness
+from starloom.quality.warehouse import offenders_name, store_offenders
 from starloom.schemas import RAW_ORDERS, RAW_TRIPS
 from tests.support.comparing import rows_of
 from tests.support.rows import at, frame, order, trip, write_source
@@ -46,6 +48,27 @@ def test_a_failing_check_does_not_stop_the_others(rows):
     ]
 
 
+def test_each_check_stores_its_own_offenders_with_their_nulls_and_repeats(warehouse, rows):
+    declared = [
+        Check("rows", Kind.UNIQUE, "key"),
+        Check("rows", Kind.NOT_NULL, "key"),
+        Check("rows", Kind.NOT_NULL, "tip"),
+        Check("rows", Kind.NON_NEGATIVE, "amounts", ("fare", "tip")),
+    ]
+    for relation, counts in [(rows.union(rows), [6, 4, 6, 4]), (rows.limit(0), [0, 0, 0, 0])]:
+        store_offenders(warehouse, {"rows": relation}, warehouse, declared)
+        stored = [rows_of(warehouse.read(offenders_name(check))) for check in declared]
+        assert stored == [rows_of(check.offending_rows(relation)) for check in declared]
+        assert list(map(len, stored)) == counts
+
+
+def test_a_check_of_a_missing_column_leaves_the_others_to_store_their_offenders(warehouse, rows):
+    declared = [Check("rows", Kind.NOT_NULL, "toll"), Check("rows", Kind.NOT_NULL, "tip")]
+    with pytest.raises(AnalysisException, match="toll"):
+        store_offenders(warehouse, {"rows": rows}, warehouse, declared)
+    assert warehouse.read("rows_not_null_tip").count() == 3
+
+
 def test_foreign_keys_that_are_null_or_unknown_are_counted_apart(spark, rows):
     dimensions = {"key": spark.sql("SELECT explode(array(2, 2, 3)) AS key"), "tip": rows}
     report = checks.foreign_key_report("fact", rows, dimensions)

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from starloom.catalog import QUERIES
 from starloom.history.snapshots import snapshot_trips
 from starloom.ingest.load import load_deliveries
+from starloom.operators.checks import Kind
 from starloom.operators.increments import above_high_water
 from starloom.plans import orders, trips
 from starloom.plans.staged import read_clean_trips, read_delivered_orders, read_order_fact
+from starloom.quality.warehouse import DECLARED_CHECKS, store_offenders
 from starloom.schemas import RAW_TRIPS
 from starloom.sources.deliveries import find_deliveries
 from tests.support.comparing import rows_of
@@ -94,6 +96,21 @@ def test_a_load_scans_its_files_once_and_sorts_no_lines(spark, warehouse, tmp_pa
     assert not re.search("Sort|Exchange hashpartitioning", landing) and "bad_field" in landing
 
 
+def test_the_row_checks_of_a_view_store_their_offenders_from_one_scan(
+    spark, sample_tables, warehouse, written_plans
+):
+    views = {
+        "clean_trips": read_clean_trips(spark, sample_tables),
+        "delivered_orders": read_delivered_orders(spark, sample_tables),
+    }
+    on_views = [check for check in DECLARED_CHECKS if check.relation in views]
+    row_checks = [check for check in on_views if check.kind != Kind.UNIQUE]
+    store_offenders(warehouse, views, warehouse, row_checks)
+    assert len(warehouse.table_names()) == 7
+    for view_filter in (r"passenger_count#\d+ > 0", r"order_status#\d+ = delivered"):
+        assert len([plan for plan in written_plans if re.search(view_filter, plan)]) == 1
+
+
 def test_a_small_snapshot_shuffles_no_versions_of_other_trips(spark, warehouse, written_plans):
     ids = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(50_000)))
     snapshot_trips(warehouse, frame(spark, RAW_TRIPS, [trip(0)]).withColumn("trip_id", ids))
