@@ -136,9 +136,14 @@ def gate_deliveries(files: DataFrame, parsed: DataFrame, rule: SizeRule) -> Data
     )
 
 
-def new_trips(gated: DataFrame, parsed: DataFrame, stored: DataFrame) -> DataFrame:
-    """The first accepted record of each trip that is not stored yet."""
-    known = narrowed_to(stored, materialize(parsed.select("trip_id")), ["trip_id"])
+def new_trips(
+    gated: DataFrame, parsed: DataFrame, stored: DataFrame, n_records: int | None = None
+) -> DataFrame:
+    """The first accepted record of each trip that is not stored yet.
+
+    Unless `parsed` is a stored relation, `n_records` should tell its size for the plan of the join.
+    """
+    known = narrowed_to(stored, parsed, ["trip_id"], n_records)
     return rows_to_insert(_offers(gated, parsed), known, ["trip_id"], _arrival_order())
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.catalog import QUERIES
 from starloom.history.snapshots import snapshot_trips
 from starloom.ingest.load import load_deliveries
-from starloom.operators.checks import Kind
+from starloom.operators.checks import Kind, SizeRule
 from starloom.operators.increments import above_high_water
 from starloom.plans import orders, trips
 from starloom.plans.staged import read_clean_trips, read_delivered_orders, read_order_fact
@@ -96,6 +96,21 @@ def test_a_load_scans_its_files_once_and_sorts_no_lines(spark, warehouse, tmp_pa
     assert not re.search("Sort|Exchange hashpartitioning", landing) and "bad_field" in landing
 
 
+def test_a_small_load_narrows_the_stored_trips_without_a_copy_of_its_ids(
+    spark, warehouse, tmp_path, written_plans
+):
+    ids = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(50_000)))
+    warehouse.store(RAW_TRIPS.name, frame(spark, RAW_TRIPS, [trip(0)]).withColumn("trip_id", ids))
+    # Made up for the test: a stored id, a new one twice, an empty line and a record without an id.
+    write_csv(tmp_path / "trips.csv", [record(7), record(-1), record(-1), "", record("")])
+    written_plans.clear()
+    deliveries = find_deliveries(spark, str(tmp_path / "trips.csv"))
+    (counts,) = load_deliveries(warehouse, deliveries, SizeRule(1))
+    assert (counts.rows_inserted, counts.rows_duplicate, counts.rows_rejected) == (1, 2, 1)
+    (inserting,) = [plan for plan in written_plans if re.search(r"parquet \S*trip_id", plan)]
+    assert re.search("BroadcastHashJoin .*LeftSemi", inserting)
+
+
 def test_the_row_checks_of_a_view_store_their_offenders_from_one_scan(
     spark, sample_tables, warehouse, written_plans
 ):

@@ -9,6 +9,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.operators.ranges import even_cuts
 from starloom.storage import files
 from starloom.storage.keyed import KeyedTable
 from starloom.storage.scratch import (
@@ -119,6 +120,42 @@ def test_key_ranges_split_as_the_table_grows_however_keys_are_spread(spark, tabl
     assert counts == [("first", 50), ("second", 449_900), ("third", 50)]
 
 
+def test_a_table_is_laid_out_in_key_ranges_with_one_pass_before_its_write(spark, table):
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        passes.add(1)
+        yield from batches
+
+    rows = spark.range(0, 150_000, 1, 1).mapInArrow(counted, "id long")
+    KeyedTable(table, ["id"]).replace(rows)
+    sizes = [table.read([partition]).count() for partition in table.partitions()]
+    assert sizes == pytest.approx([50_000] * 3, rel=0.1) and sum(sizes) == 150_000
+    assert passes.value == 2
+
+
+def test_key_ranges_are_searched_for_cuts_only_if_they_may_have_outgrown(spark, table, monkeypatch):
+    keyed = KeyedTable(table, ["id"])
+    keyed.replace(spark.range(150_000))
+    ranges = table.partitions()
+    monkeypatch.setattr("starloom.storage.keyed.even_cuts", search := Mock(wraps=even_cuts))
+    keyed.upsert(spark.range(149_990, 150_010))
+    assert search.call_count == 0
+    keyed.upsert(spark.range(150_000))
+    assert search.call_count == 1
+    assert table.partitions() == ranges and table.read().count() == 150_010
+
+
+@pytest.mark.parametrize(("key", "n_rows"), [("NULL", 70_000), ("7", 70_000), ("id", 0)])
+def test_key_ranges_take_null_keys_one_repeated_key_or_no_rows(spark, table, key, n_rows):
+    rows = spark.range(n_rows).select(F.expr(key).cast("long").alias("key"))
+    keyed = KeyedTable(table, ["key"])
+    keyed.replace(rows)
+    assert table.read().count() == n_rows
+    keyed.upsert(rows.limit(2))
+    assert rows_of(table.read()) == rows_of(rows.limit(2))
+
+
 def test_a_partitioned_refresh_leaves_no_old_partition_and_prunes_reads(spark, warehouse):
     def mart(*rows):
         return spark.createDataFrame(list(rows), "day date, shop string, sales int")
